@@ -136,12 +136,11 @@ class OrderedGroups:
 
     def _choose_cuts(self, places: DataFrame, row_count: int) -> list[str]:
         """The places, as JSON and in ascending order, after which a group's next block starts."""
-        blocks = min(4 * shuffle_partitions(places.sparkSession), MAX_BLOCKS)
-        if self._keys:
-            blocks = min(blocks, row_count // MIN_BLOCK_ROWS)
-        if blocks < 2:
+        # Blocks are dealt to partitions by hash, which is even only if there are many more blocks than partitions.
+        blocks = min(16 * shuffle_partitions(places.sparkSession), row_count // MIN_BLOCK_ROWS, MAX_BLOCKS)
+        if self._keys and blocks < 2:
             return []
-        sample_size = blocks * SAMPLES_PER_BLOCK
+        sample_size = max(blocks, 4) * SAMPLES_PER_BLOCK
         stride = max(1, -(-row_count // sample_size))
         sample = (
             places.where(F.pmod(F.xxhash64(*places.columns), F.lit(stride)) == 0)

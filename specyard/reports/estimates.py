@@ -11,7 +11,7 @@ from specyard.operators.conform import with_measures
 from specyard.operators.ordered import OrderedGroups, running
 from specyard.operators.profile import cells
 from specyard.schemas import SPEC_COLUMNS, WEIGHT_COLUMNS
-from specyard.session import shuffle_partitions
+from specyard.session import shuffle_partitions, small_table
 
 # HyperLogLog with 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -29,11 +29,15 @@ def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS
         return f"named_struct('filled', count({name}), 'sketch', {sketch}) AS {name}"
 
     per_run = records.groupBy("run_id").agg(*(F.expr(summary(quoted(column))) for column in columns))
+    # These give each column its overall row even if there are no records.
+    listed = small_table(records.sparkSession, [(column,) for column in columns], "column_name string")
     return (
         per_run.unpivot("run_id", None, "column_name", "summary")
-        .groupingSets([["run_id", "column_name"], ["column_name"]], "run_id", "column_name")
+        .unionByName(listed, allowMissingColumns=True)
+        .withColumn("run_id", F.expr("explode(array_distinct(array(run_id, NULL)))"))
+        .groupBy("run_id", "column_name")
         .agg(
-            F.sum("summary.filled").alias("non_null_count"),
+            F.expr("coalesce(sum(summary.filled), 0) AS non_null_count"),
             F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("distinct_estimate"),
         )
     )

@@ -145,7 +145,9 @@ class JdbcTable:
         )
 
     def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+        # Derby stores text in a type that it cannot compare, so there Spark must do the filtering itself.
+        reader = self.spark.read.option("pushDownPredicate", not self.url.startswith("jdbc:derby:"))
+        return reader.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
 
     def _connection(self):
         java = self.spark._jvm.java

@@ -18,18 +18,17 @@ def write_one_file_each(rows: DataFrame, content: str, folder: str) -> None:
     rows.select(content).write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def write_array_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> dict[str, int]:
-    """Write the JSON objects in the column ``record`` as files that each hold one array, and count both.
+def write_array_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> int:
+    """Write the JSON objects in the column ``record`` as files that each hold one array, and return their number.
 
-    Each task packs its own records as they stream past, so nothing is shuffled. A task fills all its files but the last.
+    Each task packs its own records as they stream past, so nothing is shuffled. Only a task's last file is not full.
     """
     arrays = records.select(F.col("record").cast("binary")).mapInArrow(
         partial(_pack, records_per_file, BYTES_PER_FILE), "content string, records bigint"
     )
     written = Observation()
-    counted = arrays.observe(written, F.expr("count(1) AS files"), F.expr("coalesce(sum(records), 0) AS records"))
-    write_one_file_each(counted, "content", folder)
-    return written.get
+    write_one_file_each(arrays.observe(written, F.expr("coalesce(sum(records), 0) AS records")), "content", folder)
+    return written.get["records"]
 
 
 def _pack(max_records: int, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,28 +6,34 @@ first half of a cut array, and passes over empty files, all without a word.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specyard.functions.strict_json import json_record_count, json_record_texts
 from specyard.operators.json_records import explode_lines, records_to_table
 from specyard.schemas import SPEC_COLUMNS
+from specyard.session import small_table
 
 UNREADABLE_FILE = "unreadable_file"
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row (``file_path``, ``content``) for a file, or for each file below a folder."""
+def read_whole_files(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
+    """One row (``file_path``, ``content``) for a file, or for each file below a folder.
+
+    Spark plans no task for a file of zero bytes. ``with_empty`` takes those from the listing that it has made anyway.
+    """
     scan = spark.read.text(path, **_WHOLE_FILES)
-    contents = scan.selectExpr("_metadata.file_path AS file_path", "value AS content")
-    # Spark plans no task for a file of zero bytes, so those are taken from the listing that it has already made.
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
-    with_bytes = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    empty = listed.join(with_bytes.select("_metadata.file_path"), "file_path", "left_anti")
-    return contents.unionByName(empty.withColumn("content", F.lit("")))
+    contents = scan.selectExpr("_metadata.file_path", "value AS content")
+    if not with_empty:
+        return contents
+    listed = scan.inputFiles()
+    planned = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    if planned.count() == len(listed):
+        return contents
+    paths = small_table(spark, [(uri.replace(":///", ":/", 1), "") for uri in listed], "file_path string, content string")
+    return contents.union(paths.join(planned, "file_path", "left_anti"))
 
 
 def stream_whole_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -37,14 +37,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern, without fetching them from the JVM."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
-
-
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, hadoop_path = _resolve(spark, folder)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 

@@ -118,3 +118,14 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def connected_sets(members: Iterable[tuple]) -> set[frozenset]:
+    """The sets of things that are connected by sharing keys, from pairs (thing, key), by brute force."""
+    by_key, set_of = {}, {}
+    for thing, key in members:
+        by_key.setdefault(key, set()).add(thing)
+    for things in by_key.values():
+        merged = frozenset(things).union(*(set_of.get(thing, ()) for thing in things))
+        set_of.update(dict.fromkeys(merged, merged))
+    return set(set_of.values())

@@ -78,6 +78,10 @@ class Commands:
         """Replace the rows of the wide table with a raw stage, and show a profile of both."""
         return load.overwrite_from_raw_stage(self.spark, self.options.raw, self._table(), self._quarantine())
 
+    def recreate(self) -> LoadResult:
+        """Make a table anew from a raw stage, with a column for every key in it."""
+        return load.recreate_from_raw_stage(self.spark, self.options.raw, self._table(), self._quarantine())
+
     def extract_append(self) -> LoadResult:
         """Extract afresh and append to the narrow table."""
         return flows.append_flow(self._plan(), self.options.raw, self._table(), self._quarantine())
@@ -201,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.load: (typed, *loading),
         Commands.append: (raw, *loading),
         Commands.overwrite: (raw, *loading),
+        Commands.recreate: (raw, *loading),
         Commands.extract_append: (_service_options, raw, *loading),
         Commands.extract_overwrite: (_service_options, raw, typed, refresh, *loading),
         Commands.compact: (raw, target, _quarantine_options),

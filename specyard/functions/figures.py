@@ -58,8 +58,8 @@ def loose_weight(text: ColumnOrName) -> dict[str, Column]:
     """
     digits = F.regexp_extract(text, _LOOSE_WEIGHT, 1)
     figure = parse_number(F.translate(F.regexp_replace(digits, r",(?=\d{3}(?!\d))", ""), ",", "."))
-    unit = F.lower(F.regexp_extract(text, _LOOSE_WEIGHT, 2))
+    in_pounds = matches(F.regexp_extract(text, _LOOSE_WEIGHT, 2), "(?i)pounds")
     return {
-        "found_unit": F.when(figure.isNotNull(), unit),
-        "weight_kg": F.when(unit == "pounds", figure * KG_PER_POUND).otherwise(figure),
+        "found_unit": F.when(figure.isNotNull(), F.when(in_pounds, "pounds").otherwise("kg")),
+        "weight_kg": F.when(in_pounds, figure * KG_PER_POUND).otherwise(figure),
     }

@@ -9,12 +9,13 @@ the source sent ``0`` or ``"0"``, parse :func:`mark_strings` of the text and rea
 :func:`unmarked`.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from specyard.functions.evaluation import bind
 from specyard.functions.text import ColumnOrName, matches
 from specyard.schemas import text_schema
 
@@ -34,14 +35,9 @@ _PRINTED_NUMBER = r'^(?:-?\d[-+.\dE]*+|"-?Infinity")\z'
 MARKED_BLANKS = (_MARK, "0", "0.0", "-0.0", "false", "[]", "{}")
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _parse_whole(text: ColumnOrName, data_type: DataType) -> Column:
     """The text as ``data_type`` if it is exactly one well-formed JSON value of that type; else null."""
-    schema = StructType([StructField("envelope", MapType(StringType(), data_type)), StructField("damage", StringType())])
+    schema = StructType().add("envelope", MapType(StringType(), data_type)).add("damage", StringType())
     enveloped = F.concat(F.lit(f'{{"envelope":{{"{_FIRST_KEY}":'), text, F.lit(f',"{_LAST_KEY}":null}}}}'))
 
     def content(parsed: Column) -> Column:
@@ -49,7 +45,7 @@ def _parse_whole(text: ColumnOrName, data_type: DataType) -> Column:
         intact = parsed["damage"].isNull() & (F.map_keys(envelope) == F.lit([_FIRST_KEY, _LAST_KEY]))
         return F.when(intact, envelope[_FIRST_KEY])
 
-    return _evaluated_once(F.from_json(enveloped, schema, _OPTIONS), content)
+    return bind(F.from_json(enveloped, schema, _OPTIONS), content)
 
 
 def json_record(text: ColumnOrName, keys: Iterable[str]) -> Column:
@@ -60,7 +56,7 @@ def json_record(text: ColumnOrName, keys: Iterable[str]) -> Column:
 def json_records(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """A JSON array of objects as an array of structs with one text field per key; null if the text is anything else."""
     parsed = _parse_whole(text, ArrayType(text_schema(keys)))
-    return _evaluated_once(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
+    return bind(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
 def json_record_count(text: ColumnOrName) -> Column:
@@ -76,7 +72,7 @@ def json_record_keys(text: ColumnOrName) -> Column:
         distinct_keys = F.transform(records, lambda record: F.array_distinct(F.map_keys(record)))
         return F.when(F.forall(records, F.isnotnull), distinct_keys)
 
-    return _evaluated_once(parsed, keys)
+    return bind(parsed, keys)
 
 
 def json_record_texts(checked_text: ColumnOrName) -> Column:
@@ -97,7 +93,7 @@ def json_entries(text: ColumnOrName) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_entries).otherwise(entries)
 
-    return _evaluated_once(_parse_whole(text, MapType(StringType(), StringType())), last_of_each_key)
+    return bind(_parse_whole(text, MapType(StringType(), StringType())), last_of_each_key)
 
 
 def mark_strings(text: ColumnOrName) -> Column:

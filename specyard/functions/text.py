@@ -48,11 +48,15 @@ def digest(text: ColumnOrName) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of ``columns`` that, unlike a plain ``xxhash64``, also depends on which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, columns))})")
+
+
 def row_text(columns: Iterable[str]) -> Column:
     """One text that is equal for two rows exactly if all their text ``columns`` are, with null equal to null.
 
-    Spark's hash functions skip nulls, so they confuse rows that hold the same text in different columns. Here every
-    value is preceded by its length and every null leaves a mark.
+    Every value is preceded by its length and every null leaves a mark, so no text can pass for that of another column.
     """
     parts = ", ".join(f"coalesce(string(octet_length({name})), '-'), {name}" for name in map(quoted, columns))
     return F.expr(f"concat_ws(':', {parts})")

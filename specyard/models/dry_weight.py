@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from specyard.operators.conform import with_measures
 from specyard.schemas import UNITS
-from specyard.storage.scratch import materialize, materialize_counted
+from specyard.storage.scratch import materialize
 from specyard.storage.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def _learn_encoding(examples: DataFrame) -> dict[str, Any]:
     common_types = examples.where("type IS NOT NULL").groupBy("type").count().orderBy(F.desc("count"), "type")
     ranges = examples.agg(
         *(F.percentile_approx(column, [0.01, 0.99], 500).alias(column) for column in PREDICTORS),
-        F.array(F.min("label"), F.max("label")).alias("label"),
+        F.expr("if(count(label) > 0, array(min(label), max(label)), NULL) AS label"),
     )
     return {"types": [row.type for row in common_types.take(TYPE_COEFFICIENTS)], "ranges": ranges.first().asDict()}
 
@@ -61,32 +61,37 @@ def _fit(examples: DataFrame) -> LinearRegressionModel:
     """Fit twice, the second time all but ignoring the labels that the first fit shows to be wrong."""
     regression = LinearRegression(solver="normal", regParam=1e-5)
     mislabelled = F.abs(F.col("prediction") - F.col("label")) > MISLABEL_DISTANCE
-    weighted = regression.fit(examples).transform(examples).withColumn("trust", F.when(mislabelled, 1e-3).otherwise(1.0))
+    first_fit = regression.fit(examples)
+    weighted = first_fit.transform(examples).withColumn("trust", F.when(mislabelled, 1e-3).otherwise(1.0))
     return regression.setWeightCol("trust").fit(weighted.drop("prediction"))
 
 
-def train(records: DataFrame, location: str) -> None:
-    """Learn from the records with a usable dry weight, and publish the model at ``location``."""
-    examples, example_count = materialize_counted(_logarithms(records).where("label IS NOT NULL"))
-    with VersionedFolder(records.sparkSession, location).publish() as version:
-        version.facts["examples"] = example_count
-        if example_count:
-            version.facts.update(_learn_encoding(examples))
-            _fit(_with_features(examples, version.facts)).save(f"{version.folder}/model")
-
-
-def score(records: DataFrame, location: str) -> DataFrame:
-    """``record_id``, ``known_kg`` if the record's dry weight is usable, and ``predicted_kg``, which never depends on it."""
-    return _predict(_logarithms(records), location)
+def _train(examples: DataFrame, location: str) -> None:
+    labelled = examples.where("label IS NOT NULL")
+    with VersionedFolder(examples.sparkSession, location).publish() as version:
+        version.facts.update(_learn_encoding(labelled))
+        if version.facts["ranges"]["label"]:
+            _fit(_with_features(labelled, version.facts)).save(f"{version.folder}/model")
 
 
 def _predict(examples: DataFrame, location: str) -> DataFrame:
     version = VersionedFolder(examples.sparkSession, location).require_current()
-    if not version.facts["examples"]:
+    if not version.facts["ranges"]["label"]:
         return examples.selectExpr("record_id", "known_kg", "double(NULL) AS predicted_kg")
     scored = LinearRegressionModel.load(f"{version.folder}/model").transform(_with_features(examples, version.facts))
     low, high = version.facts["ranges"]["label"]
-    return scored.selectExpr("record_id", "known_kg", f"exp(least(greatest(prediction, {low}D), {high}D)) AS predicted_kg")
+    within_seen_weights = f"exp(least(greatest(prediction, {low}D), {high}D))"
+    return scored.selectExpr("record_id", "known_kg", f"{within_seen_weights} AS predicted_kg")
+
+
+def train(records: DataFrame, location: str) -> None:
+    """Learn from the records with a usable dry weight, and publish the model at ``location``."""
+    _train(materialize(_logarithms(records)), location)
+
+
+def score(records: DataFrame, location: str) -> DataFrame:
+    """``record_id``, ``known_kg`` if the dry weight is usable, and ``predicted_kg``, which never depends on it."""
+    return _predict(_logarithms(records), location)
 
 
 def median_relative_error(predictions: DataFrame) -> float | None:
@@ -99,9 +104,8 @@ def train_and_fill(records: DataFrame, held_out: Column, location: str) -> DataF
 
     The held-out error is logged, and published at ``<location>/evaluation``.
     """
-    held_out = held_out.eqNullSafe(True)
-    train(records.where(~held_out), location)
-    examples = _logarithms(records.withColumn("held_out", held_out), keep=["held_out"])
+    examples = materialize(_logarithms(records.withColumn("held_out", held_out.eqNullSafe(True)), keep=["held_out"]))
+    _train(examples.where("NOT held_out"), location)
     predictions = materialize(_predict(examples.where("held_out OR label IS NULL"), location))
     with VersionedFolder(records.sparkSession, f"{location}/evaluation").publish() as evaluation:
         evaluation.facts["median_relative_error"] = median_relative_error(predictions)

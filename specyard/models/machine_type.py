@@ -1,10 +1,11 @@
 """Predict a machine's type from its optional columns, so that a record without one need not be rejected.
 
-Naive Bayes suits these records: a missing value is simply no evidence, a wild figure is one rare token rather than a
-lever, and training is a single aggregation however many records there are.
+Naive Bayes suits these records: a missing value or a wild figure is one token among many rather than a lever, and
+training is a single aggregation however many records there are.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -28,48 +29,60 @@ FEATURES = 2**14
 BIN_WIDTH = 0.05
 
 
-def _with_features(records: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and ``features``: a hashed token for each quantity's bin and for each other column's text."""
+def _tokenized(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``record_id``, ``known_type`` and ``tokens``: a hash of each quantity's bin and of each other column's text."""
     texts = [column for column in OPTIONAL_COLUMNS if column not in UNITS]
-    tokens = [f"'{column} ' || floor(ln({column}) / {BIN_WIDTH})" for column in UNITS]
-    tokens += [f"'{column} ' || nullif(replace({column}, ' '), '')" for column in texts]
-    tokenized = with_measures(records, list(UNITS), [*keep, *texts]).selectExpr(
-        *keep, f"array_compact(array({', '.join(tokens)})) AS tokens"
+    tokens = [f"hash('{column}', floor(ln({column}) / {BIN_WIDTH}))" for column in UNITS]
+    tokens += [f"hash('{column}', nullif(trim({column}), ''))" for column in texts]
+    return with_measures(records, list(UNITS), ["record_id", "type", *keep, *texts]).selectExpr(
+        "record_id", "nullif(type, '') AS known_type", *keep, f"array({', '.join(tokens)}) AS tokens"
     )
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(tokenized).drop("tokens")
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(examples)
 
 
 def _labels(labelled: DataFrame) -> dict[str, str]:
-    """Each type's folded name with its commonest spelling. Rare spellings are evidence for that type, not new types."""
-    spellings = labelled.groupBy("type").count()
-    types = spellings.groupBy(folded("type")).agg(F.expr("min_by(type, struct(-count, type))"))
+    """Each type's folded name with its commonest spelling. A rare spelling is evidence for that type, not a new one."""
+    spellings = labelled.groupBy("known_type").count()
+    types = spellings.groupBy(folded("known_type")).agg(F.expr("min_by(known_type, struct(-count, known_type))"))
     found = types.limit(MAX_TYPES + 1).collect()
     if len(found) > MAX_TYPES:
         raise ConfigurationError(f"type has more than {MAX_TYPES} different values, too many to be categories")
     return dict(sorted(found))
 
 
-def train(records: DataFrame, location: str) -> None:
-    """Learn from the records that have a type, and publish the model at ``location``."""
-    labelled = records.where("type != ''")
+def _train(examples: DataFrame, location: str) -> None:
+    labelled = examples.where("known_type IS NOT NULL")
     labels = _labels(labelled)
-    with VersionedFolder(records.sparkSession, location).publish() as version:
+    with VersionedFolder(examples.sparkSession, location).publish() as version:
         version.facts["labels"] = list(labels.values())
         if labels:
-            label = F.array_position(F.lit(list(labels)), folded("type")) - 1
-            examples = _with_features(labelled, ["type"]).withColumn("label", label)
-            NaiveBayes(smoothing=0.1).fit(examples).save(f"{version.folder}/model")
+            label = F.array_position(F.lit(list(labels)), folded("known_type")) - 1
+            # Stating the number of classes spares Spark a pass over the data to find it.
+            classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+            numbered = _with_features(labelled).select("features", label.alias("label", metadata=classes))
+            NaiveBayes(smoothing=0.1).fit(numbered).save(f"{version.folder}/model")
 
 
-def score(records: DataFrame, location: str) -> DataFrame:
-    """``record_id``, the ``known_type`` if the record has one, and the ``predicted_type``, which never depends on it."""
-    version = VersionedFolder(records.sparkSession, location).require_current()
-    known = [F.col("record_id"), F.expr("nullif(type, '') AS known_type")]
+def _predict(examples: DataFrame, location: str) -> DataFrame:
+    version = VersionedFolder(examples.sparkSession, location).require_current()
     if not version.facts["labels"]:
-        return records.select(*known, F.expr("string(NULL) AS predicted_type"))
+        return examples.selectExpr("record_id", "known_type", "string(NULL) AS predicted_type")
     model = NaiveBayesModel.load(f"{version.folder}/model").setRawPredictionCol("").setProbabilityCol("")
-    predicted = F.get(F.lit(version.facts["labels"]), F.col("prediction").cast("int"))
-    return model.transform(_with_features(records, ["record_id", "type"])).select(*known, predicted.alias("predicted_type"))
+    predicted = F.get(F.lit(version.facts["labels"]), F.col("prediction").cast("int")).alias("predicted_type")
+    return model.transform(_with_features(examples)).select("record_id", "known_type", predicted)
+
+
+def train(records: DataFrame, location: str) -> None:
+    """Learn from the records that have a type, and publish the model at ``location``."""
+    _train(_tokenized(records), location)
+
+
+def score(records: DataFrame, location: str) -> DataFrame:
+    """``record_id``, the ``known_type`` if there is one, and the ``predicted_type``, which never depends on it."""
+    return _predict(_tokenized(records), location)
 
 
 def accuracy(predictions: DataFrame) -> float | None:
@@ -82,9 +95,9 @@ def train_and_fill(records: DataFrame, held_out: Column, location: str) -> DataF
 
     The held-out accuracy is logged, and published at ``<location>/evaluation``.
     """
-    held_out = held_out.eqNullSafe(True)
-    train(records.where(~held_out), location)
-    predictions = materialize(score(records.where(held_out | F.expr("coalesce(type, '') = ''")), location))
+    examples = materialize(_tokenized(records.withColumn("held_out", held_out.eqNullSafe(True)), keep=["held_out"]))
+    _train(examples.where("NOT held_out"), location)
+    predictions = materialize(_predict(examples.where("held_out OR known_type IS NULL"), location))
     with VersionedFolder(records.sparkSession, f"{location}/evaluation").publish() as evaluation:
         evaluation.facts["accuracy"] = accuracy(predictions)
     logger.info("held-out accuracy of the type model: %s", evaluation.facts["accuracy"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
 from specyard.errors import DataQualityError
+from specyard.functions.evaluation import computed_once
 from specyard.functions.numbers import cast_integer, is_unreadable_quantity, parse_quantity
 from specyard.functions.text import quoted
 from specyard.schemas import MODEL_YEAR, NARROW_OPTIONAL_COLUMNS, UNITS, WEIGHTS, Quantity
@@ -79,11 +80,11 @@ def with_figures(records: DataFrame, quantities: Iterable[Quantity], strict: boo
 
 def with_measures(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, and the quantity ``columns`` as doubles where they are finite and positive, else null."""
-    # Generated columns are parsed once. Plain ones would be parsed again in every filter that Spark pushes down.
-    figures = F.inline(F.array(F.struct(*(parse_quantity(column, UNITS[column], "double") for column in columns))))
+    figures = F.struct(*(parse_quantity(column, UNITS[column], "double").alias(column) for column in columns))
+    parsed = records.select(*keep, computed_once(figures).alias("figures")).select(*keep, "figures.*")
     # Spark orders NaN above infinity, so the upper bound excludes it too.
     usable = (f"if({column} > 0 AND {column} < double('inf'), {column}, NULL) AS {column}" for column in columns)
-    return records.select(*keep, figures.alias(*columns)).selectExpr(*keep, *usable)
+    return parsed.selectExpr(*keep, *usable)
 
 
 def normalize(records: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,17 +1,21 @@
 """Per-group operations that stay parallel when one group holds a large share of all rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName, quoted
 from specyard.session import shuffle_partitions
+from specyard.storage.scratch import materialize
+
+# An aggregate that can be applied to its own results (F.min, F.max or F.sum), and the value that it aggregates.
+GroupFigure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
 def salt(rows: DataFrame, *columns: ColumnOrName) -> Column:
     """A number that deals the rows of a group out over the shuffle partitions, the same way in every attempt."""
-    return F.pmod(F.xxhash64(*columns), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    return F.pmod(F.xxhash64(*columns), F.lit(8 * shuffle_partitions(rows.sparkSession)))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -47,23 +51,34 @@ def with_group_sizes(chosen: DataFrame, rows: DataFrame, keys: Sequence[str], na
     return chosen.join(sizes, same_group).select(*chosen.columns, name)
 
 
-def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], row_id: str, **figures: tuple[Callable[[ColumnOrName], Column], ColumnOrName]
-) -> DataFrame:
-    """Add aggregates of its whole group to every row, as a window would, but without a group meeting in one task.
-
-    Each figure is ``(aggregate, value)``, with an aggregate that can be applied to its own results: ``F.min``,
-    ``F.max`` or ``F.sum``. Groups are salted by ``row_id``; only the salts' subtotals meet. Keys must not be null.
-    """
+def _salted_totals(
+    rows: DataFrame, keys: Sequence[str], row_id: str, figures: Mapping[str, GroupFigure]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a ``_salt``, and each group's figures once for each of its salts."""
     salted = rows.withColumn("_salt", salt(rows, row_id))
     subtotals = salted.groupBy(*keys, "_salt").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in figures.items())
     )
     group = Window.partitionBy(*keys)
-    totals = subtotals.withColumns({name: aggregate(name).over(group) for name, (aggregate, _) in figures.items()})
+    totals = {name: aggregate(name).over(group) for name, (aggregate, _) in figures.items()}
+    return salted, subtotals.withColumns(totals)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], row_id: str, **figures: GroupFigure) -> DataFrame:
+    """Add aggregates of its whole group to every row, as a window would, but without a group meeting in one task.
+
+    Groups are salted by ``row_id``, and only the salts' subtotals meet. Keys must not be null.
+    """
+    salted, totals = _salted_totals(rows, keys, row_id, figures)
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def in_repeated_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows that are not alone in their group. If such groups are few, only the keys are ever shuffled."""
+    salted, totals = _salted_totals(rows, keys, row_id, {"size": (F.sum, F.lit(1))})
+    return salted.join(materialize(totals.where("size > 1")), [*keys, "_salt"], "left_semi").drop("_salt")
+
+
 def varying_columns(columns: Iterable[str]) -> Column:
     """An aggregate: the columns that are not the same throughout the group, alphabetically and joined by commas.
 

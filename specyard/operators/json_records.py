@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from specyard.errors import LoadError
+from specyard.functions.evaluation import computed_once
 from specyard.functions import strict_json
 from specyard.functions.text import ColumnOrName, matches, quoted
 from specyard.schemas import SPEC_COLUMNS, text_schema
@@ -45,7 +46,7 @@ def explode_arrays(
         F.lit([column in blank_as_null for column in columns]),
         lambda value, drop_blank: F.when(~(drop_blank & F.array_contains(blanks, value)), strict_json.unmarked(value)),
     )
-    cleaned = marked.select(*keep, "record_no", "readable", F.explode(F.array(values)).alias("values"))
+    cleaned = marked.select(*keep, "record_no", "readable", computed_once(values).alias("values"))
     named = (f"values[{place}] AS {quoted(column)}" for place, column in enumerate(columns))
     return cleaned.selectExpr(*keep, "record_no", "readable", *named)
 
@@ -75,7 +76,7 @@ def explode_entries(rows: DataFrame, text: str, keep: Sequence[str], pick: Seque
         return F.when(strict_json.kind_of(value) == "string", strict_json.unmarked(value)).alias(key)
 
     entries = strict_json.json_entries(strict_json.mark_strings(text))
-    objects = rows.select(*keep, F.explode(F.array(entries)).alias("entries"))
+    objects = rows.select(*keep, computed_once(entries).alias("entries"))
     with_picks = objects.select("*", *map(picked, pick))
     cells = with_picks.selectExpr(*keep, *pick, "inline(concat(entries, array(NULL))) AS (key_name, value)")
     value = F.col("value")
@@ -109,16 +110,17 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, st
     return names
 
 
-def records_to_table(rows: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
+def records_to_table(rows: DataFrame, text: str, keep: Sequence[str] = (), declared: Sequence[str] = ()) -> DataFrame:
     """One row per JSON object in ``text``, with a text column for every top-level key found in any of them.
 
-    The input is read twice, once for the keys. Each column's exact key is kept in its metadata, under ``json_key``.
+    The ``declared`` keys come first, found or not. The input is read twice, once for the keys. Each column's exact key
+    is kept in its metadata, under ``json_key``.
     """
     found = rows.select(F.inline(strict_json.json_entries(text))).select("key").distinct()
-    keys = sorted(row.key for row in collect_columns(found))
+    keys = [*declared, *sorted({row.key for row in collect_columns(found)} - set(declared))]
     names = column_names(keys, keep)
     record = strict_json.json_record(text, keys).cast(text_schema(names.values()))
-    objects = rows.select(*keep, F.explode(F.array(record)).alias("record")).where("record IS NOT NULL")
+    objects = rows.select(*keep, computed_once(record).alias("record")).where("record IS NOT NULL")
     columns = (F.expr(f"record.{quoted(name)}").alias(name, metadata={"json_key": key}) for key, name in names.items())
     return objects.select(*keep, *columns)
 

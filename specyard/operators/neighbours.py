@@ -5,30 +5,31 @@ space into cells of about equal population. A point's neighbours in the sample p
 can at most be, so it is shuffled only to the cells within that reach, and the cells' findings are merged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from specyard.operators.groups import first_rows
+from specyard.operators.point_index import PointIndex, Region
 from specyard.session import shuffle_partitions
 from specyard.storage.scratch import materialize, materialize_counted
 
-# The most candidates, or sampled candidates, that are ever collected and sent to all tasks.
+# How many candidates, or sampled candidates, may be collected and sent to all tasks: about 10 MB.
 BROADCAST_POINTS = 200_000
 
 # How many candidates a cell should hold, and how many visiting points one task takes.
 CELL_POINTS = 200_000
 
 _SAMPLES_PER_CELL = 512
-_LEAF_POINTS = 96
 _SEARCH_ROWS = 10_000
-_FOUND_SCHEMA = "id bigint, place bigint, neighbour_id bigint, distance double"
+_FOUND_SCHEMA = "id bigint, place int, neighbour_id bigint, distance double"
+
+_Batches = Iterable[pa.RecordBatch]
 
 
 def nearest_of_other_owners(points: DataFrame, axes: Sequence[str], k: int, max_distance: float) -> DataFrame:
@@ -43,141 +44,91 @@ def nearest_of_other_owners(points: DataFrame, axes: Sequence[str], k: int, max_
     candidates, candidate_count = materialize_counted(first_rows(per_owner, axes, ["id"], 2 * k).drop("place"))
     search = _Search(tuple(axes), k, max_distance)
     if candidate_count > BROADCAST_POINTS:
-        return _search_by_cell(points, candidates, candidate_count, search)
+        return _search_by_cell(points, candidates, _Cells.sampled_from(candidates, candidate_count, search))
 
     shared = points.sparkSession.sparkContext.broadcast(candidates.toArrow())
-    return points.mapInArrow(lambda batches: search.find(batches, shared.value), _FOUND_SCHEMA)
-
+    return points.mapInArrow(lambda batches: search.among(shared.value, batches), _FOUND_SCHEMA)
 
-def _search_by_cell(points: DataFrame, candidates: DataFrame, candidate_count: int, search: "_Search") -> DataFrame:
-    spark = points.sparkSession
-    cell_count = max(2 * shuffle_partitions(spark), candidate_count // CELL_POINTS)
-    sample_size = min(cell_count * _SAMPLES_PER_CELL, BROADCAST_POINTS)
-    sampled = F.pmod(F.xxhash64("id"), F.lit(-(-candidate_count // sample_size))) == 0
-    sample = spark.sparkContext.broadcast(candidates.where(sampled).toArrow())
-    with_cell = StructType([*points.schema, StructField("cell", LongType())])
 
-    def cells() -> _Region:
-        return search.index(sample.value, max(1, len(sample.value) // cell_count))
+@dataclass(frozen=True)
+class _Search:
+    axes: tuple[str, ...]
+    k: int
+    max_distance: float
 
-    def place_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space = cells()
+    def among(self, candidates: pa.Table, batches: _Batches) -> Iterator[pa.RecordBatch]:
+        index = PointIndex(candidates, self.axes)
         for batch in batches:
-            yield from _copies_by_cell(batch, space.leaves_within(search.coordinates(batch), np.zeros(len(batch))))
+            distances, ids = index.nearest(batch, self.k, self.max_distance)
+            rows, places = np.nonzero(distances < self.max_distance)
+            yield pa.record_batch(
+                {
+                    "id": batch["id"].take(rows),
+                    "place": pa.array(places + 1, pa.int32()),
+                    "neighbour_id": ids[rows, places],
+                    "distance": distances[rows, places],
+                }
+            )
 
-    placed = materialize(candidates.mapInArrow(place_candidates, with_cell))
-    owner_ranges = placed.groupBy("cell").agg(F.min("owner"), F.max("owner")).collect()
-    sole_owners = {cell: least for cell, least, greatest in owner_ranges if least == greatest}
 
-    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, index = cells(), search.index(sample.value, _LEAF_POINTS)
+@dataclass(frozen=True)
+class _Cells:
+    """The cells into which a sample cuts the space. Every task derives the same ones from it."""
+
+    search: _Search
+    sample: Broadcast
+    samples_per_cell: int
+
+    @staticmethod
+    def sampled_from(candidates: DataFrame, candidate_count: int, search: _Search) -> "_Cells":
+        spark = candidates.sparkSession
+        cell_count = max(2 * shuffle_partitions(spark), candidate_count // CELL_POINTS)
+        stride = -(-candidate_count // min(cell_count * _SAMPLES_PER_CELL, BROADCAST_POINTS))
+        sample = candidates.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow()
+        return _Cells(search, spark.sparkContext.broadcast(sample), max(1, len(sample) // cell_count))
+
+    def homes(self, batches: _Batches) -> Iterator[pa.RecordBatch]:
+        """Each point with the ``cell`` that it lies in."""
+        cells = PointIndex(self.sample.value, self.search.axes, self.samples_per_cell)
         for batch in batches:
-            distances, _ = search.nearest(batch, sample.value, index)
+            yield from _copies_by_cell(batch, cells.leaves(batch))
+
+    def visits(self, batches: _Batches, sole_owners: dict[int, int]) -> Iterator[pa.RecordBatch]:
+        """Each point once for every ``cell`` that may hold one of its neighbours."""
+        cells = PointIndex(self.sample.value, self.search.axes, self.samples_per_cell)
+        sample = PointIndex(self.sample.value, self.search.axes)
+        for batch in batches:
+            distances, _ = sample.nearest(batch, self.search.k, self.search.max_distance)
             owners = batch["owner"].to_numpy()
-            in_reach = space.leaves_within(search.coordinates(batch), np.nextafter(distances[:, -1], np.inf))
+            in_reach = cells.leaves(batch, np.nextafter(distances[:, -1], np.inf))
             worthwhile = ((cell, rows[owners[rows] != sole_owners.get(cell.number)]) for cell, rows in in_reach)
             yield from _copies_by_cell(batch, worthwhile)
 
-    def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(search.find(visitors.combine_chunks().to_batches(_SEARCH_ROWS), residents))
-
-    # A cell with more visitors than one task should take is searched in slices, each with all of its candidates.
-    visits = materialize(points.mapInArrow(plan_visits, with_cell))
-    slices = F.broadcast(visits.groupBy("cell").agg(F.expr(f"ceil(count(1) / {CELL_POINTS}) AS slices")))
-    visitors = visits.join(slices, "cell").withColumn("slice", F.expr("pmod(xxhash64(id, cell), slices)"))
-    residents = placed.join(slices, "cell").withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-    by_slice = visitors.drop("slices").groupBy("cell", "slice").cogroup(residents.drop("slices").groupBy("cell", "slice"))
-    found = by_slice.applyInArrow(search_cell, _FOUND_SCHEMA)
-    return first_rows(found, ["id"], ["distance", "neighbour_id"], search.k)
-
 
-def _copies_by_cell(batch: pa.RecordBatch, rows_by_cell: Iterator[tuple["_Region", np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """One copy of each row per cell that it goes to, with the ``cell`` number."""
+def _copies_by_cell(batch: pa.RecordBatch, rows_by_cell: Iterable[tuple[Region, np.ndarray]]) -> _Batches:
     pairs = [np.stack([rows, np.full(len(rows), cell.number)]) for cell, rows in rows_by_cell]
     if pairs:
         rows, numbers = np.concatenate(pairs, axis=1)
         yield batch.take(rows).append_column("cell", pa.array(numbers))
 
 
-@dataclass(frozen=True)
-class _Region:
-    """A node of a k-d tree: a numbered leaf with ``rows``, or two ``halves`` that meet at ``cut`` on ``axis``."""
-
-    rows: np.ndarray | None = None
-    number: int = -1
-    halves: tuple["_Region", "_Region"] | None = None
-    axis: int = 0
-    cut: float = 0.0
-
-    @staticmethod
-    def split(coordinates: np.ndarray, rows: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> "_Region":
-        held = coordinates[rows]
-        if len(rows) <= leaf_size or (held == held[0]).all():
-            return _Region(rows, next(numbers))
-        axis = int((held - held[0]).std(axis=0).argmax())
-        levels, counts = np.unique(held[:, axis], return_counts=True)
-        last_low = np.abs(counts.cumsum()[:-1] - len(rows) / 2).argmin()
-        low = held[:, axis] <= levels[last_low]
-        cut = min(levels[last_low : last_low + 2].mean(), np.nextafter(levels[last_low + 1], -np.inf))
-        halves = tuple(_Region.split(coordinates, rows[side], leaf_size, numbers) for side in (low, ~low))
-        return _Region(halves=halves, axis=axis, cut=cut)
-
-    def leaves_within(
-        self, coordinates: np.ndarray, reach: np.ndarray, rows: np.ndarray | None = None
-    ) -> Iterator[tuple["_Region", np.ndarray]]:
-        """Each leaf, with the points that can reach it. The caller may shorten ``reach`` along the way."""
-        rows = np.arange(len(coordinates)) if rows is None else rows
-        if len(rows) and self.halves is None:
-            yield self, rows
-        elif len(rows):
-            offsets = coordinates[rows, self.axis] - self.cut
-            yield from self.halves[0].leaves_within(coordinates, reach, rows[offsets <= reach[rows]])
-            yield from self.halves[1].leaves_within(coordinates, reach, rows[-offsets < reach[rows]])
-
+def _search_by_cell(points: DataFrame, candidates: DataFrame, cells: _Cells) -> DataFrame:
+    with_cell = f"{points.schema.toDDL()}, cell bigint"
+    placed = materialize(candidates.mapInArrow(cells.homes, with_cell))
+    # There are fewer cells than sampled points, which bounds both this summary and the broadcast below.
+    owner_ranges = placed.groupBy("cell").agg(F.min("owner"), F.max("owner")).collect()
+    sole_owners = {cell: least for cell, least, greatest in owner_ranges if least == greatest}
+    visits = materialize(points.mapInArrow(lambda batches: cells.visits(batches, sole_owners), with_cell))
 
-@dataclass(frozen=True)
-class _Search:
-    """The part of the search that runs inside one task."""
+    # A cell with more visitors than one task should take is searched in slices, each with all of its candidates.
+    slices = F.broadcast(visits.groupBy("cell").agg(F.expr(f"ceil(count(1) / {CELL_POINTS}) AS slices")))
+    visitors = visits.join(slices, "cell").selectExpr("* EXCEPT (slices)", "pmod(xxhash64(id, cell), slices) AS slice")
+    residents = placed.join(slices, "cell").selectExpr("* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice")
+    search = cells.search
 
-    axes: tuple[str, ...]
-    k: int
-    max_distance: float
+    def search_slice(searchers: pa.Table, held: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search.among(held, searchers.to_batches(_SEARCH_ROWS)))
 
-    def coordinates(self, points: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([points[axis].to_numpy() for axis in self.axes])
-
-    def index(self, candidates: pa.Table, leaf_size: int) -> _Region:
-        return _Region.split(self.coordinates(candidates), np.arange(len(candidates)), leaf_size, count())
-
-    def nearest(self, points: pa.RecordBatch, candidates: pa.Table, index: _Region) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's k smallest distances and their candidates' ids. Unfilled places hold ``max_distance``."""
-        here, there = self.coordinates(points), self.coordinates(candidates)
-        owners, their_owners = points["owner"].to_numpy(), candidates["owner"].to_numpy()
-        their_ids = candidates["id"].to_numpy()
-        best, best_ids = np.full((len(here), self.k), self.max_distance), np.zeros((len(here), self.k), np.int64)
-
-        def compare(rows: np.ndarray, others: np.ndarray) -> None:
-            foreign = owners[rows, None] != their_owners[others]
-            rows, foreign = rows[foreign.any(axis=1)], foreign[foreign.any(axis=1)]
-            gaps = here[rows, None] - there[others]
-            distances = np.hstack([best[rows], np.where(foreign, np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps)), np.inf)])
-            ids = np.hstack([best_ids[rows], np.broadcast_to(their_ids[others], foreign.shape)])
-            closest = distances.argsort(axis=1)[:, : self.k]
-            best[rows], best_ids[rows] = np.take_along_axis(distances, closest, 1), np.take_along_axis(ids, closest, 1)
-
-        # A point's own leaf comes first, because what is found there rules out most of the others.
-        home = np.empty(len(here), np.int64)
-        for leaf, rows in index.leaves_within(here, np.zeros(len(here))):
-            home[rows] = leaf.number
-            compare(rows, leaf.rows)
-        for leaf, rows in index.leaves_within(here, best[:, -1]):
-            compare(rows[home[rows] != leaf.number], leaf.rows)
-        return best, best_ids
-
-    def find(self, batches: Iterator[pa.RecordBatch], candidates: pa.Table) -> Iterator[pa.RecordBatch]:
-        index = self.index(candidates, _LEAF_POINTS)
-        for batch in batches:
-            distances, ids = self.nearest(batch, candidates, index)
-            rows, places = np.nonzero(distances < self.max_distance)
-            found = (batch["id"].to_numpy()[rows], places + 1, ids[rows, places], distances[rows, places])
-            yield pa.record_batch(list(found), names=["id", "place", "neighbour_id", "distance"])
+    by_slice = visitors.groupBy("cell", "slice").cogroup(residents.groupBy("cell", "slice"))
+    found = by_slice.applyInArrow(search_slice, _FOUND_SCHEMA)
+    return first_rows(found, ["id"], ["distance", "neighbour_id"], search.k)

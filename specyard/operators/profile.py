@@ -43,7 +43,8 @@ def count_filled(rows: DataFrame, with_duplicates: bool = False) -> FilledCounts
     else:
         weighted = rows.withColumn("_copies", F.lit(1))
     filled = (f"sum(if({column} IS NULL, 0, _copies))" for column in columns)
-    total, distinct, *counts = (count or 0 for count in weighted.selectExpr("sum(_copies)", "count(1)", *filled).first())
+    sums = weighted.selectExpr("sum(_copies)", "count(1)", *filled).first()
+    total, distinct, *counts = (count or 0 for count in sums)
     return FilledCounts(total, total - distinct if with_duplicates else None, dict(zip(rows.columns, counts)))
 
 
@@ -53,7 +54,7 @@ def count_rows(rows: DataFrame) -> DataFrame:
 
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
-    """One row: ``total_rows``, ``distinct_rows`` and ``duplicate_rows``, comparing whole rows with null equal to null."""
+    """One row: ``total_rows``, ``distinct_rows`` and ``duplicate_rows``. Whole rows count, and null equals null."""
     copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.expr("count(1) AS _copies"))
     counts = copies.selectExpr("coalesce(sum(_copies), 0) AS total_rows", "count(1) AS distinct_rows")
     return counts.withColumn("duplicate_rows", F.expr("total_rows - distinct_rows"))

@@ -8,7 +8,7 @@ from specyard.schemas import MODEL_YEAR, NARROW_COLUMNS
 
 
 def compare_model_years(source: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """One row per model year on either side, with ``record_id``, ``warehouse_rows``, ``verdict``, ``differing_columns``.
+    """Per model year on either side: ``record_id``, ``warehouse_rows``, ``verdict`` and ``differing_columns``.
 
     ``source`` has one row per model year. A column differs somewhere exactly if it is not the same throughout the
     source row and the warehouse rows together, so one aggregation does the work of a join, and no key can be too hot.

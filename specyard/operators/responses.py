@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.strict_json import json_record_count
 from specyard.operators.json_records import explode_arrays
 from specyard.schemas import SPEC_COLUMNS
@@ -55,7 +56,7 @@ def failed_responses(log: DataFrame) -> DataFrame:
 
 def drop_empty_responses(responses: DataFrame) -> DataFrame:
     """The good responses that hold at least one record, with their ``record_count``."""
-    return responses.withColumn("record_count", F.explode(F.array(record_count()))).where("record_count > 0")
+    return responses.withColumn("record_count", computed_once(record_count())).where("record_count > 0")
 
 
 def flatten_responses(log: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:

@@ -63,7 +63,8 @@ class AnswerJournal:
 
     def last_pass(self) -> int:
         """The number of the latest pass, counted from 1; 0 before the first."""
-        return max((int(name.removeprefix("pass_no=")) for name in files.list_names(self._spark, self._folder)), default=0)
+        passes = files.list_names(self._spark, self._folder)
+        return max((int(name.removeprefix("pass_no=")) for name in passes), default=0)
 
     def read(self) -> DataFrame:
         """Every request of every pass. ``record_count`` is null where it failed."""

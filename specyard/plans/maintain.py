@@ -6,6 +6,7 @@ Each makes one change to its table, which either happens whole or not at all, an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.numbers import cast_integer
 from specyard.operators import history, responses, validate
 from specyard.operators.conform import with_integer_year, with_model_year
@@ -53,7 +54,8 @@ def append_new_rows(records: DataFrame, table: Table, quarantine: Quarantine) ->
     # One aggregation over both sides drops copies before the shuffle, and takes null as equal to null.
     offered = accepted.selectExpr(*NARROW_COLUMNS, "false AS held")
     both = offered.unionByName(table.read().selectExpr(*NARROW_COLUMNS, "true AS held"))
-    new_rows = materialize(both.groupBy(*NARROW_COLUMNS).agg(F.max("held").alias("held")).where("NOT held").drop("held"))
+    distinct_rows = both.groupBy(*NARROW_COLUMNS).agg(F.bool_or("held").alias("held"))
+    new_rows = materialize(distinct_rows.where("NOT held").drop("held"))
     table.append(new_rows)
     return new_rows
 
@@ -73,7 +75,7 @@ def replace_slices(log: DataFrame, table: Table, quarantine: Quarantine) -> Data
     to another slice are quarantined. Returns, per slice, the ``response_id`` used, ``rows_before``, ``rows_after`` and
     the records ``set_aside``.
     """
-    good = log.withColumn("record_count", F.explode(F.array(responses.record_count()))).where("record_count >= 0")
+    good = log.withColumn("record_count", computed_once(responses.record_count())).where("record_count >= 0")
     answers = materialize(newest(good, REQUEST_PAIR, RESPONSE_ORDER).select(*REQUEST_PAIR, "response_id", "body"))
     asked = answers.withColumnsRenamed({"make": "request_make", "year": "request_year"})
     records = explode_arrays(asked, "body", ["response_id", "request_make", "request_year"], NARROW_COLUMNS)

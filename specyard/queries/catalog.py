@@ -20,7 +20,8 @@ HELD_OUT_YEAR = "2022"
 
 def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = TURN_OF_THE_YEAR) -> DataFrame:
     """The wide table as it should have stood at a past moment, to audit or roll back a load."""
-    return catalog.as_of(read_table(spark, data_dir, "spec_records"), read_table(spark, data_dir, "extract_runs"), moment)
+    runs = read_table(spark, data_dir, "extract_runs")
+    return catalog.as_of(read_table(spark, data_dir, "spec_records"), runs, moment)
 
 
 def cap_records_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def similar_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard spelling for each spelling of a make, and which makes the request list lacks."""
-    return names.standard_makes(read_table(spark, data_dir, "spec_records"), read_table(spark, data_dir, "manufacturers"))
+    listed_makes = read_table(spark, data_dir, "manufacturers")
+    return names.standard_makes(read_table(spark, data_dir, "spec_records"), listed_makes)
 
 
 def model_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

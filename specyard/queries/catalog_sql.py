@@ -47,7 +47,8 @@ WITH compared AS (
         SELECT record_id, make, model, year, fetched_at, unnest([{each("'#'", CONTENT_COLUMNS)}]) AS column_name,
                unnest(earlier) AS old_text, unnest(content) AS new_text
         FROM compared WHERE earlier IS NOT NULL)
-SELECT *, CASE WHEN old_text IS NULL THEN 'filled' WHEN new_text IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
+SELECT *,
+       CASE WHEN old_text IS NULL THEN 'filled' WHEN new_text IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
 FROM pairs WHERE old_text IS DISTINCT FROM new_text
 """
 

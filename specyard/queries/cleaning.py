@@ -31,7 +31,8 @@ def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's two weights as they were written and in kilograms."""
-    return conform.with_figures(read_table(spark, data_dir, "spec_records").select("record_id", *WEIGHT_COLUMNS), WEIGHTS)
+    texts = read_table(spark, data_dir, "spec_records").select("record_id", *WEIGHT_COLUMNS)
+    return conform.with_figures(texts, WEIGHTS)
 
 
 def project_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,9 @@ _BOTH_FIGURES = " UNION ALL ".join(
     for pattern in [f"^{_FIGURE} {UNITS[column]} [(]{_FIGURE} {second_unit}[)]$"]
 )
 
-UNIT_MISMATCHES = f"SELECT * FROM ({_BOTH_FIGURES}) WHERE abs(stated_value - expected_value) > 0.1 + 0.01 * expected_value"
+UNIT_MISMATCHES = f"""
+SELECT * FROM ({_BOTH_FIGURES}) WHERE abs(stated_value - expected_value) > 0.1 + 0.01 * expected_value
+"""
 
 CONFLICTING_MODEL_YEARS = f"""
 SELECT run_id, make, model, year, count(*) AS record_count,

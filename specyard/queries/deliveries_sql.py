@@ -1,6 +1,15 @@
 """The results of the queries in ``deliveries``, stated in DuckDB's SQL."""
 
-from specyard.queries.parts_sql import FILE_RECORDS, LINE_ENTRIES, LINE_RECORDS, each, normalized, objects, texts, trimmed
+from specyard.queries.parts_sql import (
+    FILE_RECORDS,
+    LINE_ENTRIES,
+    LINE_RECORDS,
+    each,
+    normalized,
+    objects,
+    texts,
+    trimmed,
+)
 from specyard.schemas import NARROW_COLUMNS, SPEC_COLUMNS
 
 _MAKE = "CASE WHEN json_type(record, '$.make') = 'VARCHAR' THEN json_extract_string(record, '$.make') END"

@@ -51,7 +51,7 @@ def cached_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an extract after half of the years and restart it. Shows, per pair, how often it was asked and what it gave."""
+    """Stop an extract after half of the years and restart it. Per pair, how often it was asked and what it gave."""
     work = Workspace(spark, data_dir)
     journal = AnswerJournal(RawStage(spark, work.path("raw")))
     collect_answers(replace(_replay(work, "oldest"), years=range(2015, 2019)), journal)

@@ -62,7 +62,8 @@ SELECT make, year, coalesce(requests, 0) AS requests, requested_at AS last_reque
             WHEN len(records) = 0 THEN 'empty' WHEN len(records) < 30 THEN 'complete' ELSE 'at_limit' END AS outcome,
        len(records) AS record_count
 FROM {answers()}
-LEFT JOIN (SELECT make, year, count(DISTINCT response_id) AS requests FROM api_responses GROUP BY ALL) USING (make, year)
+LEFT JOIN (SELECT make, year, count(DISTINCT response_id) AS requests FROM api_responses GROUP BY ALL)
+USING (make, year)
 """
 
 EXTRACT_RUN_SUMMARY = f"""

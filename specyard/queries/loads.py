@@ -107,7 +107,8 @@ def even_sorted_layout(spark: SparkSession, data_dir: str, file_count: int | Non
     table = work.catalog_table("laid_out", file_count or max(4, task_slots(spark)))
     table.create_if_absent(TableDefinition(records.schema, sort_by=("year",)))
     table.replace(records)
-    return table.read().selectExpr("record_id", "make", "year", "_metadata.file_name", "_metadata.row_index row_in_file")
+    place = ("_metadata.file_name", "_metadata.row_index AS row_in_file")
+    return table.read().selectExpr("record_id", "make", "year", *place)
 
 
 def widen_narrow_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def bulk_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_narrow_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest record of each model year into the narrow table, and return it with what happened to each row."""
+    """Merge the newest record of each model year into the narrow table, and return it with each row's fate."""
     work = Workspace(spark, data_dir)
     return maintain.upsert_newest(work.read("spec_records"), work.narrow_table(), work.quarantine)
 

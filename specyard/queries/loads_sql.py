@@ -106,7 +106,8 @@ WITH marked AS (
                   OR {each('# IS DISTINCT FROM lag(#) OVER deliveries', CONTENT_COLUMNS, ' OR ')} AS starts
         FROM {DATED_RECORDS} WINDOW deliveries AS (PARTITION BY make, model, year ORDER BY fetched_at, record_id)),
      numbered AS (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY make, model, year ORDER BY fetched_at, record_id) AS version
+        SELECT *,
+               count(*) FILTER (starts) OVER (PARTITION BY make, model, year ORDER BY fetched_at, record_id) AS version
         FROM marked),
      counted AS (SELECT *, count(*) OVER (PARTITION BY make, model, year, version) AS record_count FROM numbered)
 SELECT {SPECS}, CAST(version AS INTEGER) AS version_no, record_id AS first_record_id, fetched_at AS valid_from,

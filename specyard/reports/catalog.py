@@ -78,9 +78,10 @@ def summarize_weights(records: DataFrame) -> DataFrame:
 
 def power_leaders(records: DataFrame, limit: int = 10) -> DataFrame:
     """The models with the most power per kilogram of dry weight in each type and year."""
-    rated = current_measures(records, ["power", "dry_weight"]).dropna().withColumn("ratio", F.expr("power / dry_weight"))
-    return first_rows(rated, ["type", "year"], [F.desc("ratio"), "make", "model"], limit).selectExpr(
-        "type", "year", "place", "make", "model", "power AS power_hp", "dry_weight AS dry_weight_kg", "ratio AS hp_per_kg"
+    measured = current_measures(records, ["power", "dry_weight"]).dropna()
+    rated = measured.withColumn("hp_per_kg", F.col("power") / F.col("dry_weight"))
+    return first_rows(rated, ["type", "year"], [F.desc("hp_per_kg"), "make", "model"], limit).selectExpr(
+        "type", "year", "place", "make", "model", "power AS power_hp", "dry_weight AS dry_weight_kg", "hp_per_kg"
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.strict_json import json_record_keys
 from specyard.functions.text import digest
 from specyard.operators.groups import with_group_figures
@@ -83,12 +84,14 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``retyped`` in each run, against the run before it."""
     kinds = materialize(
         _entries(lines, keep=("run_id",))
-        .where("key_name IS NULL OR value_kind != 'null'")
+        .where("key_name IS NULL OR value_text IS NOT NULL")
+        .dropDuplicates(["run_id", "key_name", "value_kind"])
         .groupBy("run_id", "key_name")
         .agg(F.expr("array_join(array_sort(collect_set(value_kind)), ',') AS kinds"))
     )
     runs = kinds.where("key_name IS NULL").select("run_id")
-    neighbours = OrderedGroups(runs, [], ["run_id"]).annotate(runs, before=previous("run_id"), after=following("run_id"))
+    run_order = OrderedGroups(runs, [], ["run_id"])
+    neighbours = run_order.annotate(runs, before=previous("run_id"), after=following("run_id"))
     # A run's kinds are the new side of the step that leads to it, and the old side of the step that leaves it.
     sides = kinds.where("key_name IS NOT NULL").join(neighbours, "run_id").selectExpr(
         """stack(2, run_id, before.run_id, key_name, NULL, kinds, after.run_id, run_id, key_name, kinds, NULL)
@@ -105,13 +108,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def audit_files(array_files: DataFrame) -> DataFrame:
-    """Per file: its size, whether it is ``ok``, ``empty`` or ``unreadable``, what it holds, and which file it copies."""
+    """Per file: its size, whether it is ``ok``, ``empty`` or ``unreadable``, what it holds, and what it copies."""
     parsed = array_files.select(
         "file_id",
         "file_path",
         F.expr("bigint(octet_length(content)) AS size_bytes"),
         digest("content").alias("digest"),
-        F.explode(F.array(json_record_keys("content"))).alias("keys"),
+        computed_once(json_record_keys("content")).alias("keys"),
     )
     facts = parsed.selectExpr(
         "* EXCEPT (keys)",

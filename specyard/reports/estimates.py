@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specyard.functions.text import quoted, row_text
+from specyard.functions.evaluation import computed_once
+from specyard.functions.text import quoted, row_hash
 from specyard.operators.conform import with_measures
 from specyard.operators.ordered import OrderedGroups, running
 from specyard.operators.profile import cells
@@ -20,15 +21,20 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1_000
 
 
-def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:
-    """Per column, its exact number of values and an estimate of the different ones, by run and (null run) overall."""
+def _summaries(columns: Sequence[str], sketch_function: str, size: int) -> list[Column]:
+    """For each column, an aggregate of the same name with its number of ``filled`` values and their ``sketch``."""
+    return [
+        F.expr(f"named_struct('filled', count({name}), 'sketch', {sketch_function}({name}, {size})) AS {name}")
+        for name in map(quoted, columns)
+    ]
 
-    def summary(name: str) -> str:
-        # The sketch passes over empty strings, so it is given hashes.
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {HLL_PRECISION})"
-        return f"named_struct('filled', count({name}), 'sketch', {sketch}) AS {name}"
 
-    per_run = records.groupBy("run_id").agg(*(F.expr(summary(quoted(column))) for column in columns))
+def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:
+    """Per column, its exact number of values and an estimate of the different ones, by run and (null run) overall."""
+    # The sketch passes over empty strings, so it is given hashes.
+    hashes = F.struct(*(F.expr(f"nvl2({name}, xxhash64({name}), NULL) AS {name}") for name in map(quoted, columns)))
+    hashed = records.select("run_id", computed_once(hashes).alias("hashes")).select("run_id", "hashes.*")
+    per_run = hashed.groupBy("run_id").agg(*_summaries(columns, "hll_sketch_agg", HLL_PRECISION))
     # These give each column its overall row even if there are no records.
     listed = small_table(records.sparkSession, [(column,) for column in columns], "column_name string")
     return (
@@ -45,8 +51,9 @@ def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS
 
 def summarize_runs(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:
     """Per run, its ``row_count`` and a ``sketch`` of its different rows, which is all that :func:`growth` needs."""
-    sketch = F.hll_sketch_agg(F.xxhash64(row_text(columns)), HLL_PRECISION)
-    return records.groupBy("run_id").agg(F.expr("count(1) AS row_count"), sketch.alias("sketch"))
+    hashed = records.select("run_id", computed_once(row_hash(columns)).alias("hash"))
+    sketch = F.hll_sketch_agg("hash", HLL_PRECISION)
+    return hashed.groupBy("run_id").agg(F.expr("count(1) AS row_count"), sketch.alias("sketch"))
 
 
 def growth(summaries: DataFrame) -> DataFrame:
@@ -83,13 +90,9 @@ def dominant_values(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS, s
     below a quarter of ``share``.
     """
     counters, top = ceil(14 / share), ceil(2 / share) + 1
-
-    def summary(name: str) -> str:
-        return f"named_struct('filled', count({name}), 'sketch', approx_top_k_accumulate({name}, {counters})) AS {name}"
-
     # Tasks' sketches are merged in groups first, so that no single task has to merge them all.
     task_group = F.spark_partition_id() % shuffle_partitions(records.sparkSession)
-    partial = records.groupBy(task_group.alias("tasks")).agg(*(F.expr(summary(quoted(column))) for column in columns))
+    partial = records.groupBy(task_group.alias("tasks")).agg(*_summaries(columns, "approx_top_k_accumulate", counters))
     merged = (
         partial.unpivot("tasks", None, "column_name", "summary")
         .groupBy("column_name")

@@ -67,7 +67,8 @@ def standard_models(records: DataFrame) -> DataFrame:
 def platform_families(records: DataFrame) -> DataFrame:
     """Each model with its family: all models, of any make, that shared engines or chassis connect it to."""
     signatures = [
-        F.when(F.expr(" AND ".join(f"{column} != ''" for column in columns)), row_text(columns)) for columns in SIGNATURES
+        F.when(F.expr(" AND ".join(f"{column} != ''" for column in columns)), row_text(columns))
+        for columns in SIGNATURES
     ]
     builds = materialize(
         records.dropna(subset=["make", "model"])

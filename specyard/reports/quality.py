@@ -7,10 +7,9 @@ from specyard.functions.figures import FIGURE
 from specyard.functions.numbers import cast_integer, is_unreadable_quantity
 from specyard.functions.text import matches, trimmed
 from specyard.operators.conform import with_model_year
-from specyard.operators.groups import varying_columns
+from specyard.operators.groups import in_repeated_groups, varying_columns
 from specyard.operators.profile import cells
 from specyard.schemas import CONTENT_COLUMNS, LENGTHS, MODEL_YEAR, SPEC_COLUMNS, UNITS, WEIGHT_COLUMNS
-from specyard.storage.scratch import materialize
 
 # The size that the warehouse gives a text column declared without one.
 TEXT_COLUMN_BYTES = 256
@@ -68,10 +67,9 @@ def find_unit_mismatches(records: DataFrame, absolute: float = 0.1, relative: fl
 def find_conflicts(records: DataFrame) -> DataFrame:
     """The model years for which one run got records that differ, with the columns in which they do."""
     group = ["run_id", *MODEL_YEAR]
-    dated = with_model_year(records)
     # Nearly all groups are a single record. They are ruled out on the key alone, before 38 columns are compared.
-    repeated = materialize(dated.groupBy(*group).count().where("count > 1").select(*group))
-    contents = dated.join(repeated, group, "left_semi").groupBy(*group, *CONTENT_COLUMNS).count()
+    repeated = in_repeated_groups(with_model_year(records), group, "record_id")
+    contents = repeated.groupBy(*group, *CONTENT_COLUMNS).count()
     return (
         contents.groupBy(*group)
         .agg(

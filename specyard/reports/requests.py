@@ -52,7 +52,7 @@ def coverage(makes: DataFrame, log: DataFrame, years: Iterable[int] = MODEL_YEAR
 
 
 def summarize_runs(runs: DataFrame, log: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) -> DataFrame:
-    """Per run in either table: requests, retries, failures, records, the exact 95th percentile of the wait, overtime."""
+    """Per run in either table: overtime, requests, retries, failures, records and the 95th percentile of the wait."""
     counts = {
         "requests": "count(1)",
         "retries": "count_if(attempt > 1)",

@@ -40,7 +40,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """A few rows, such as one per column of a schema, as a table that Spark can size and read without Python workers."""
+    """A few rows, such as one per column of a schema, as a table that Spark reads without Python workers."""
     schema = StructType.fromDDL(ddl)
     named_rows = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named_rows, to_arrow_schema(schema)), schema)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from specyard.functions.text import quoted
+from specyard.errors import LoadError
 from specyard.schemas import TableDefinition
 from specyard.sinks.layout import even_sorted
 from specyard.sinks.table import fit
@@ -38,26 +38,13 @@ class CatalogTable:
     def create_if_absent(self, definition: TableDefinition) -> None:
         if self.spark.catalog.tableExists(self.name):
             return
-        root = self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
-        versions = VersionedFolder(self.spark, files.absolute(self.spark, root))
+        versions = VersionedFolder(self.spark, self._default_root())
         # Without a metastore the catalog ends with the session; the next session finds the rows here again.
         version = versions.current()
         if version is None:
             with versions.publish() as version:
                 files.make_folder(self.spark, version.folder)
-        columns = ", ".join(
-            f"{quoted(field.name)} {field.dataType.simpleString()}{'' if field.nullable else ' NOT NULL'}"
-            for field in definition.schema
-        )
-        properties = {
-            _ROOT: versions.location,
-            _REQUIRED: json.dumps(definition.required),
-            _SORT_BY: json.dumps(definition.sort_by),
-        }
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {_literal(version.folder)}"
-            f" TBLPROPERTIES ({', '.join(f'{_literal(key)} = {_literal(value)}' for key, value in properties.items())})"
-        )
+        self._register(definition, versions.location, version.folder)
 
     def definition(self) -> TableDefinition:
         """The table's definition as the catalog holds it."""
@@ -86,6 +73,29 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version.folder)}")
         return observation.get["rows"]
 
+    def recreate(self, rows: DataFrame) -> int:
+        root = self._properties().get(_ROOT) if self.spark.catalog.tableExists(self.name) else self._default_root()
+        if root is None:
+            raise LoadError(f"{self.name} was made elsewhere, and dropping it could delete its files")
+        counted, observation = counting(rows)
+        with VersionedFolder(self.spark, root).publish() as version:
+            counted.write.parquet(version.folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._register(TableDefinition(rows.schema), root, version.folder)
+        return observation.get["rows"]
+
+    def _default_root(self) -> str:
+        warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
+        return files.absolute(self.spark, self.location or f"{warehouse}/{self.name}")
+
+    def _register(self, definition: TableDefinition, root: str, folder: str) -> None:
+        properties = {_ROOT: root, _REQUIRED: json.dumps(definition.required), _SORT_BY: json.dumps(definition.sort_by)}
+        assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({definition.schema.toDDL()}) USING parquet"
+            f" LOCATION {_literal(folder)} TBLPROPERTIES ({assignments})"
+        )
+
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 

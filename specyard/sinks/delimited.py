@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specyard.errors import StageError
+from specyard.functions.evaluation import computed_once
 from specyard.functions.text import quoted
 from specyard.storage import files
 from specyard.storage.versions import VersionedFolder
@@ -17,7 +18,7 @@ DELIMITER = "|"
 NULL_MARKER = r"\N"
 
 # Applied in this order and undone in the reverse, so that no escape is mistaken for text.
-_ESCAPES = {"\\": r"\134", DELIMITER: r"\174", "\n": r"\012", "\r": r"\015", "﻿": r"\357\273\277"}
+_ESCAPES = {"\\": r"\134", DELIMITER: r"\174", "\n": r"\012", "\r": r"\015", "\ufeff": r"\357\273\277"}
 _MANIFEST_SCHEMA = "file_name string, row_count bigint"
 
 
@@ -46,7 +47,7 @@ def read_delimited(spark: SparkSession, location: str, schema: StructType) -> Da
             raise StageError(f"{name} in {folder} has {found.get(name, 0)} rows instead of {row_count}")
 
     values = F.transform(F.split("value", f"[{DELIMITER}]"), _unescaped)
-    return lines.select(F.explode(F.array(values)).alias("values")).selectExpr(
+    return lines.select(computed_once(values).alias("values")).selectExpr(
         *(
             f"CAST(values[{place}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for place, field in enumerate(schema)

@@ -27,13 +27,13 @@ _STAND_INS = {"Infinity": "3.4028235E38", "-Infinity": "-3.4028235E38", "NaN": "
 
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
-    """The URL of a new Derby database in the memory of the application's JVM, for trials on a single machine.
+    """The URL of a Derby database in a new local ``folder``, for trials in a session that is a single process.
 
-    It opens no port, so other processes cannot reach it. Derby's log goes beside the local ``folder``.
+    Derby runs inside the application's JVM and opens no port, so executors in other processes cannot reach it.
     """
     path = urlparse(folder).path
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
-    return f"jdbc:derby:memory:{path};create=true"
+    return f"jdbc:derby:{path};create=true"
 
 
 @dataclass(frozen=True)
@@ -77,19 +77,19 @@ class JdbcTable:
         split_by = self.split_by or self._default_split()
         share = f"COALESCE(ABS(MOD({split_by}, {self.connections})), 0)"
         predicates = [f"{share} = {number}" for number in range(self.connections)] if split_by else None
-        return self._swap_floats(self._scan(self.name, predicates), {stored: real for real, stored in _STAND_INS.items()})
+        originals = {stand_in: original for original, stand_in in _STAND_INS.items()}
+        return self._swap_floats(self._scan(self.name, predicates), originals)
 
     def append(self, rows: DataFrame) -> int:
         definition = self.definition()
-        settled, row_count = materialize_counted(self._swap_floats(fit(rows, definition), _STAND_INS))
+        settled, row_count = self._settle(fit(rows, definition))
         with self._staged(settled, row_count, definition) as staging:
             self._execute(f"INSERT INTO {self.name} SELECT * FROM {staging}")
         return row_count
 
     def replace(self, rows: DataFrame) -> int:
         definition = self.definition()
-        # Settling the rows first finds bad ones before the table changes, and lets them be computed from the table.
-        settled, row_count = materialize_counted(self._swap_floats(fit(rows, definition), _STAND_INS))
+        settled, row_count = self._settle(fit(rows, definition))
         if self.replace_in_place:
             self._fill(self.name, settled, row_count)
         else:
@@ -97,6 +97,16 @@ class JdbcTable:
                 self._execute(f"DELETE FROM {self.name}", f"INSERT INTO {self.name} SELECT * FROM {staging}")
         return row_count
 
+    def recreate(self, rows: DataFrame) -> int:
+        settled, row_count = self._settle(rows)
+        self._create(self.name, TableDefinition(rows.schema), self.create_options, if_present="overwrite")
+        self._fill(self.name, settled, row_count)
+        return row_count
+
+    def _settle(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute and count rows before the table changes, since they may be bad or be computed from the table."""
+        return materialize_counted(self._swap_floats(rows, _STAND_INS))
+
     @contextmanager
     def _staged(self, rows: DataFrame, row_count: int, definition: TableDefinition) -> Iterator[str]:
         """The name of a new table beside this one that holds ``rows`` for the length of the block."""
@@ -126,11 +136,12 @@ class JdbcTable:
             return rows
         cases = " ".join(f"WHEN float('{old}') THEN float('{new}')" for old, new in swaps.items())
         floats = [name for name, data_type in rows.dtypes if data_type == "float"]
-        return rows.withColumns({name: F.expr(f"CASE {quoted(name)} {cases} ELSE {quoted(name)} END") for name in floats})
+        swapped = {name: F.expr(f"CASE {quoted(name)} {cases} ELSE {quoted(name)} END") for name in floats}
+        return rows.withColumns(swapped)
 
-    def _create(self, table: str, definition: TableDefinition, options: str = "") -> None:
+    def _create(self, table: str, definition: TableDefinition, options: str = "", if_present: str = "ignore") -> None:
         no_rows = self.spark.createDataFrame([], definition.schema).limit(0)
-        no_rows.write.option("createTableOptions", options).jdbc(self.url, table, "ignore", dict(self.properties))
+        no_rows.write.option("createTableOptions", options).jdbc(self.url, table, if_present, dict(self.properties))
 
     def _default_split(self) -> str:
         """A sum of the required columns' integers and text lengths, so that no single year or make decides."""

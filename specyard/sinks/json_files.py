@@ -33,7 +33,8 @@ def write_array_files(records: DataFrame, folder: str, records_per_file: int = R
 
 def _pack(max_records: int, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_array(records: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"content": pa.array([b"[%b]" % b",".join(records)], pa.string()), "records": [len(records)]})
+        content = pa.array([b"[" + b",".join(records) + b"]"], pa.string())
+        return pa.record_batch({"content": content, "records": [len(records)]})
 
     held, held_bytes = [], 0
     for batch in batches:

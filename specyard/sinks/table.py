@@ -24,6 +24,9 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, keeping its definition, and return their number."""
 
+    def recreate(self, rows: DataFrame) -> int:
+        """Make the table anew with the columns and rows of ``rows``, and return their number."""
+
 
 def fit(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """The table's columns of ``rows``, in its order and types. A null in a required column fails the write."""

@@ -13,10 +13,11 @@ from specyard.functions.strict_json import json_record_count, json_record_texts
 from specyard.operators.json_records import explode_lines, records_to_table
 from specyard.schemas import SPEC_COLUMNS
 from specyard.session import small_table
+from specyard.storage import files
 
 UNREADABLE_FILE = "unreadable_file"
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_whole_files(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
@@ -24,22 +25,21 @@ def read_whole_files(spark: SparkSession, path: str, with_empty: bool = True) ->
 
     Spark plans no task for a file of zero bytes. ``with_empty`` takes those from the listing that it has made anyway.
     """
-    scan = spark.read.text(path, **_WHOLE_FILES)
-    contents = scan.selectExpr("_metadata.file_path", "value AS content")
-    if not with_empty:
+    scan = spark.read.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    contents = scan.selectExpr("_metadata.file_path", "string(content) AS content")
+    if not with_empty or scan.count() == files.count_listed(scan):
         return contents
-    listed = scan.inputFiles()
-    planned = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    if planned.count() == len(listed):
-        return contents
-    paths = small_table(spark, [(uri.replace(":///", ":/", 1), "") for uri in listed], "file_path string, content string")
-    return contents.union(paths.join(planned, "file_path", "left_anti"))
+    listing = [(uri.replace(":///", ":/", 1), "") for uri in scan.inputFiles()]
+    listed = small_table(spark, listing, "file_path string, content string")
+    return contents.union(listed.join(contents.select("file_path"), "file_path", "left_anti"))
 
 
 def stream_whole_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that land in a folder, as a stream of (``file_id``, ``file_path``, ``content``)."""
-    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, **_WHOLE_FILES)
-    return stream.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path", "value AS content")
+    """The non-empty files that land in a folder, as a stream of (``file_id``, ``file_path``, ``content``)."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA).selectExpr(
+        "xxhash64(path) AS file_id", "path AS file_path", "string(content) AS content"
+    )
 
 
 def record_texts(array_files: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def unreadable_files(array_files: DataFrame) -> DataFrame:
     return unreadable.select("file_path", F.lit(UNREADABLE_FILE).alias("reason"))
 
 
-def scan_array_files(array_files: DataFrame) -> DataFrame:
-    """The records of the readable files, with a text column for every key that any of them has."""
-    return records_to_table(record_texts(array_files), "record")
+def scan_array_files(array_files: DataFrame, declared: Sequence[str] = ()) -> DataFrame:
+    """The records of the readable files, with a text column for each ``declared`` key and then for every other."""
+    return records_to_table(record_texts(array_files), "record", declared=declared)
 
 
 def scan_json_lines(spark: SparkSession, path: str, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:

@@ -3,7 +3,7 @@
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -43,6 +43,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, without fetching their names from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
     """How many row groups, and so how many independently readable pieces, a Parquet file has."""
     _, hadoop_path = _resolve(spark, parquet_file)

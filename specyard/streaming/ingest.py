@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.strict_json import json_record
 from specyard.functions.text import digest, row_text
 from specyard.operators import responses
@@ -104,7 +105,7 @@ class DistinctRecords(StreamJob):
         self.records = AppendedTable(spark, f"{location}/records")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = stream.select(F.explode(F.array(json_record("payload", SPEC_COLUMNS))).alias("record"))
+        parsed = stream.select(computed_once(json_record("payload", SPEC_COLUMNS)).alias("record"))
         records = parsed.where("record IS NOT NULL").select("record.*")
         return once_each(records.withColumn("digest", digest(row_text(SPEC_COLUMNS))), "digest").drop("digest")
 

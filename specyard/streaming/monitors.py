@@ -56,9 +56,11 @@ class OpenFailures(StreamJob):
         self.pairs = MergedTable(spark, f"{location}/pairs", REQUEST_PAIR, keep="open_failures > 0")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*REQUEST_PAIR, *RESPONSE_ORDER, "status", responses.record_count().isNotNull().alias("good"))
+        good = responses.record_count().isNotNull()
+        arrived = batch.select(*REQUEST_PAIR, *RESPONSE_ORDER, "status", good.alias("good"))
         if batch_id > 0:
-            earlier = self.remembered.read(before=batch_id).join(batch.select(*REQUEST_PAIR).distinct(), list(REQUEST_PAIR))
+            touched = batch.select(*REQUEST_PAIR).distinct()
+            earlier = self.remembered.read(before=batch_id).join(touched, list(REQUEST_PAIR), "left_semi")
             arrived = arrived.unionByName(earlier.drop("matters"))
 
         order = F.struct(*RESPONSE_ORDER)

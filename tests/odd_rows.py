@@ -7,7 +7,7 @@ from pathlib import Path
 from specyard.schemas import NARROW_OPTIONAL_COLUMNS
 from tests.support import at, response, write_tables
 
-MAKES = ["Alder", "Alder", "Alder", "ALDER", " Al-der", "Birch Ñ", "birchñ", "Cedar", "", " - ", "\U0001f3c1", "￮"]
+MAKES = ["Alder", "Alder", "Alder", "ALDER", " Al-der", "Birch Ñ", "birchñ", "Cedar", "", " - ", "\U0001f3c1", "\uffee"]
 WEIGHTS = [
     "142.5 kg (314.2 pounds)", "150.0 kg (330.7 pounds)", "1425.0 kg (314.2 pounds)", " 99.9 kg (220.2 pounds)\t",
     "142.5", "1.425e2 kg", "142.5kg", "142,5 KG", "1,200.0kg", "1,2,345 Pounds", "314.2 pounds", "about 7. kg", ". kg",
@@ -15,8 +15,12 @@ WEIGHTS = [
 ]
 CHOICES = {
     "make": MAKES,
-    "model": ["Swift 125", "Swift 125", "swift-125", "Swft 125", "Sift 125", "Swift 250", "Rider's \"Ñandú\"", "", "a", "b"],
-    "year": ["2019"] * 8 + ["2015", "2022", " 2019 ", "+2019", "2019.", "2019.7", ".5", "-3.9", "2e3", "99999999999", ""],
+    "model": [
+        "Swift 125", "Swift 125", "swift-125", "Swft 125", "Sift 125", "Swift 250", "Rider's \"Ñandú\"", "", "a", "b",
+    ],
+    "year": [
+        *["2019"] * 8, "2015", "2022", " 2019 ", "+2019", "2019.", "2019.7", ".5", "-3.9", "2e3", "99999999999", "",
+    ],
     "type": ["Scooter"] * 4 + ["Trail", "scooter", ""],
     "dry_weight": WEIGHTS + WEIGHTS[:2] * 15,
     "total_weight": WEIGHTS,
@@ -31,7 +35,9 @@ CHOICES = {
     "wheelbase": ["1420 mm (55.9 inches)", "1,420 mm", "1420 mm (5.9 inches)"],
     "rear_brakes": ["Drum", 'a|b\\N\t"c",\r\n\\012\rd\n', "\\N", "None", "é" * 129, "x" * 256],
 }
-OTHER_JSON = [None, 0, 0.0, 2019, 1.5, -7, False, True, "0", "false", "[]", "'quoted", ':"', [], {}, [0, "1"], {"b": "0", "a": 0}]
+OTHER_JSON = [
+    None, 0, 0.0, 2019, 1.5, -7, False, True, "0", "false", "[]", "'quoted", ':"', [], {}, [0, "1"], {"b": "0", "a": 0},
+]
 UNDECLARED = {
     "seats": [1, 2, None],
     "serial": [1, 2**63 - 1, 2**63],
@@ -43,8 +49,9 @@ UNDECLARED = {
     "never": [None],
 }
 DAMAGED = [
-    "", " ", "null", "[", '[{"make": "Al', '{"make": "Al', '["error"]', '"error"', "[null]", "[[{}]]", '[{}, "x"]', "<html>",
-    '[{"make": "Alder"}] trailing', '[{"make": "Alder"}][{}]', "{},{}", "[{'make': 'Alder'}]", '[{"make": "a\tb"}]', "17",
+    "", " ", "null", "[", '[{"make": "Al', '{"make": "Al', '["error"]', '"error"', "[null]", "[[{}]]", '[{}, "x"]',
+    "<html>", '[{"make": "Alder"}] trailing', '[{"make": "Alder"}][{}]', "{},{}", "[{'make': 'Alder'}]",
+    '[{"make": "a\tb"}]', "17",
 ]
 
 

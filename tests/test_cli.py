@@ -47,5 +47,6 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
 
 def test_the_live_service_needs_a_key(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
-    assert main(["extract", "--url", "https://specs.example", "--raw", str(tmp_path), "--quarantine", str(tmp_path)]) == 1
+    folders = ["--raw", str(tmp_path / "raw"), "--quarantine", str(tmp_path / "quarantine")]
+    assert main(["extract", "--url", "https://specs.example", *folders]) == 1
     assert API_KEY_VARIABLE in caplog.text

@@ -57,7 +57,9 @@ class Network:
             failures = {"silent": Reply(), "unknown": Reply(404, "[]"), "garbled": Reply(200, '{"error": 1}')}
             if make in failures or headers != expected_headers:
                 return failures.get(make, Reply(401, ""))
-            return Reply(429, "") if make == "busy" and first_call else Reply(200, json.dumps([{"make": make, "year": year}]))
+            if make == "busy" and first_call:
+                return Reply(429, "")
+            return Reply(200, json.dumps([{"make": make, "year": year}]))
 
         return HttpService("https://specs.example/v1", API_KEY, transport=transport, **{"first_pause_s": 0, **settings})
 

@@ -91,7 +91,7 @@ def test_row_text_tells_all_rows_apart(spark):
 def test_only_whole_arrays_of_objects_are_records(spark):
     # Deliberately damaged JSON, made up for the test.
     damaged = [*DAMAGED, None, "{}", '[{"a":NaN}]', '[{"a":1},]', '[{"a":01}]', '[{"a":"\\x"}]', '[{"a":"x\n}]', '[""]']
-    damaged += ["[{}]]", "[{}]}}", '[{}],"z":[]', '[]},"envelope":{"z":[]', "﻿[]"]
+    damaged += ["[{}]]", "[{}]}}", '[{}],"z":[]', '[]},"envelope":{"z":[]', "\ufeff[]"]
     for parse in (strict_json.json_record_count, strict_json.json_record_keys):
         assert evaluate(spark, damaged, parse("text")) == [None] * len(damaged)
     assert evaluate(spark, damaged, strict_json.json_records("text", ["a", "make"])) == [None] * len(damaged)
@@ -112,7 +112,9 @@ JSON_VALUES = st.recursive(
     max_leaves=4,
 )
 JSON_OBJECTS = st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES, min_size=1, max_size=4), min_size=30, max_size=30)
-KINDS = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+KINDS = {
+    type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object",
+}
 
 
 @FEW_LARGE_EXAMPLES
@@ -148,7 +150,8 @@ def test_validity_agrees_with_python_after_random_damage(spark, objects, chance)
     texts = [damaged(json.dumps([each, {}])) for each in objects for _ in range(10)]
     expected = list(map(count, texts))
     assert evaluate(spark, texts, strict_json.json_record_count("text")) == expected
-    assert evaluate(spark, texts, F.array_size(strict_json.json_record_keys(strict_json.mark_strings("text")))) == expected
+    marked = strict_json.mark_strings("text")
+    assert evaluate(spark, texts, F.array_size(strict_json.json_record_keys(marked))) == expected
 
 
 @pytest.mark.parametrize(

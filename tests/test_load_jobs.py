@@ -78,6 +78,15 @@ def test_overwrite_counts_duplicates_and_keeps_them(spark, delivered, table, qua
     assert table.definition().schema == WIDE_TABLE.schema
 
 
+def test_recreating_follows_the_keys_found(spark, tmp_path, table, quarantine):
+    table.create_if_absent(NARROW_TABLE)
+    for key in ("colour options", "service.interval"):
+        stage = write_files(tmp_path / key, {"a.json": [spec(dry_weight="9 kg", **{key: 5}), {}]})
+        assert load.recreate_from_raw_stage(spark, stage, table, quarantine) == load.LoadResult(2, 0)
+        assert set(table.read().columns) == {*WIDE_TABLE.columns, key}
+        assert tuples(table.read(), "year", "dry_weight_kg", f"`{key}`") == [(None, None, None), (2019, 9.0, "5")]
+
+
 def test_transform_keeps_types_and_empty_columns_and_leaves_its_input(spark, delivered, tmp_path, quarantine):
     before, typed = snapshot(delivered), str(tmp_path / "typed")
     for _ in range(2):
@@ -118,7 +127,8 @@ def replay(spark, *sent):
 def test_a_rerun_finishes_the_staged_flow_without_asking_again(spark, tmp_path, table, quarantine, monkeypatch):
     stages = (str(tmp_path / "raw"), str(tmp_path / "typed"))
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
-        broken.setattr(transform, "normalize", lambda rows, strict: rows.withColumn("year", F.raise_error("stopped").cast("int")))
+        stop = F.raise_error("stopped").cast("int")
+        broken.setattr(transform, "normalize", lambda rows, strict: rows.withColumn("year", stop))
         flows.overwrite_flow(replay(spark, spec(), spec(type=None)), *stages, table, quarantine)
     with pytest.raises(StageError):
         TypedStage(spark, stages[1]).read()
@@ -130,7 +140,7 @@ def test_a_rerun_finishes_the_staged_flow_without_asking_again(spark, tmp_path,
 @pytest.mark.parametrize("record", [spec(type=None), spec(dry_weight="128kg"), "not an object"])
 def test_the_strict_staged_flow_stops_before_loading(spark, tmp_path, catalog_table, strict, record):
     with pytest.raises(DataQualityError):
-        flows.overwrite_flow(replay(spark, record), str(tmp_path / "raw"), str(tmp_path / "typed"), catalog_table, strict)
+        flows.overwrite_flow(replay(spark, record), f"{tmp_path}/raw", f"{tmp_path}/typed", catalog_table, strict)
     assert not spark.catalog.tableExists(catalog_table.name)
 
 
@@ -162,9 +172,10 @@ def test_typed_stages_keep_unusual_floats(spark, tmp_path):
 
 def test_every_value_survives_the_delimited_files(spark, tmp_path):
     chance = random.Random(5)
-    pieces = ["\\", "|", "\n", "\r", "\t", '"', " ", "N", "134", "012", "﻿", "\x00", "🏁"]
+    pieces = ["\\", "|", "\n", "\r", "\t", '"', " ", "N", "134", "012", "\ufeff", "\x00", "🏁"]
     texts = [None, "", "\\N", "None", *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(600))]
-    rows = small_table(spark, [("﻿first", 1, ""), *zip(texts, range(999), reversed(texts))], "a string, b int, c string")
+    lines = [("\ufefffirst", 1, ""), *zip(texts, range(999), reversed(texts))]
+    rows = small_table(spark, lines, "a string, b int, c string")
     export_delimited(rows, str(tmp_path))
     assert_same(read_delimited(spark, str(tmp_path), rows.schema), rows)
 
@@ -213,7 +224,8 @@ def test_upsert_twice(spark, table, quarantine):
 def test_appending_new_rows_picks_up_where_it_stopped(spark, table, quarantine):
     arrived = records(spark, spec(model="a"), spec(model="b"), spec(model="b", power=""), spec(model="B"))
     runs = [arrived.where("model = 'a'"), arrived, arrived]
-    assert [values(maintain.append_new_rows(rows, table, quarantine), "model") for rows in runs] == [["a"], ["B", "b"], []]
+    appended = [values(maintain.append_new_rows(rows, table, quarantine), "model") for rows in runs]
+    assert appended == [["a"], ["B", "b"], []]
     assert values(table.read(), "model") == ["B", "a", "b"]
 
 

@@ -91,8 +91,9 @@ def test_growth_needs_only_the_summaries_of_earlier_runs(spark, catalog_table):
 
 
 def test_quantile_estimates(spark, data_dir):
-    selects = (f"SELECT type, '{name}' AS name, {parts_sql.measure(name)} AS kg FROM spec_records" for name in WEIGHT_COLUMNS)
-    statement = f"SELECT type, name, list(kg ORDER BY kg) FROM ({' UNION ALL '.join(selects)}) WHERE kg > 0 GROUP BY ALL"
+    usable = ", ".join(f"{parts_sql.measure(name)} AS {name}" for name in WEIGHT_COLUMNS)
+    cells = f"UNPIVOT (SELECT type, {usable} FROM spec_records) ON dry_weight, total_weight"
+    statement = f"SELECT type, name, list(value ORDER BY value) FROM ({cells}) GROUP BY ALL"
     groups = {(type_, name): np.array(weights) for type_, name, weights in tuples(run_sql(data_dir, statement))}
     found = tuples(profiles.approx_weight_quantiles(spark, data_dir))
     assert {row[:3] for row in found} == {(*key, len(weights)) for key, weights in groups.items()}
@@ -128,7 +129,8 @@ def test_rivals_are_the_true_nearest(spark, data_dir):
     own, rival = points.index.get_indexer(found.record_id), points.index.get_indexer(found.rival_record_id)
     nearest = np.sort(distances, axis=1)[:, :5]
     assert len(found) == np.isfinite(nearest).sum() == len(set(zip(own, rival))) == len(set(zip(own, found.place)))
-    assert np.allclose(found.distance, distances[own, rival]) and np.allclose(found.distance, nearest[own, found.place - 1])
+    assert np.allclose(found.distance, distances[own, rival])
+    assert np.allclose(found.distance, nearest[own, found.place - 1])
 
 
 def within_one_edit(one: str, other: str) -> bool:
@@ -187,10 +189,13 @@ def test_platform_families(spark, data_dir):
 def test_families_chain_through_engines_and_chassis(spark):
     engine, chassis = names.SIGNATURES
     chain = [
-        spec(make=f"make {no % 3}", model=str(no), **dict.fromkeys(engine, str(no // 2)), **dict.fromkeys(chassis, str((no + 1) // 2)))
+        spec(make=f"make {no % 3}", model=str(no))
+        | dict.fromkeys(engine, str(no // 2))
+        | dict.fromkeys(chassis, str((no + 1) // 2))
         for no in range(40)
     ]
-    rows = records(spark, *chain, {**chain[0], "model": "apart", "engine": "", "frame": None}, {**chain[0], "make": None})
+    unlinked = [{**chain[0], "model": "apart", "engine": "", "frame": None}, {**chain[0], "make": None}]
+    rows = records(spark, *chain, *unlinked)
     found = tuples(names.platform_families(rows))
     assert found == expected_families(rows.toArrow().to_pylist())
     assert {row[2:] for row in found} == {(1, 40, 3), (41, 1, 1)}
@@ -212,7 +217,8 @@ def test_weight_predictions_beat_the_median(spark, sample_dir):
     is_training = weights.kg.notna() & (weights.year != "2022")
     assert sorted(found.record_id) == sorted(weights.record_id[~is_training])
     assert (np.isfinite(found.predicted_kg) & (found.predicted_kg > 0)).all()
-    errors = [(abs(guess - found.known_kg) / found.known_kg).median() for guess in (found.predicted_kg, weights.kg.median())]
+    guesses = (found.predicted_kg, weights.kg[is_training].median())
+    errors = [(abs(guess - found.known_kg) / found.known_kg).median() for guess in guesses]
     assert errors[0] < min(0.05, errors[1] / 2)
 
 
@@ -220,7 +226,9 @@ def test_weight_predictions_beat_the_median(spark, sample_dir):
     ("model", "label", "other_value", "metric"),
     [(machine_type, "type", "Trail", "accuracy"), (dry_weight, "dry_weight", "7 kg", "median_relative_error")],
 )
-def test_stored_models_score_alone_and_never_see_held_out_labels(spark, odd_dir, tmp_path, model, label, other_value, metric):
+def test_stored_models_score_alone_and_never_see_held_out_labels(
+    spark, odd_dir, tmp_path, model, label, other_value, metric
+):
     everything, held_out = read_table(spark, odd_dir, "spec_records"), F.col("year") == "2022"
     relabelled = everything.withColumn(label, F.when(held_out, other_value).otherwise(F.col(label)))
     first = model.train_and_fill(everything, held_out, str(tmp_path / "first"))
@@ -251,7 +259,8 @@ def test_segments_are_tight(spark, sample_dir):
 
 def test_stored_segments_take_new_records_even_with_few_points(spark, tmp_path):
     def machines(*sizes):
-        return records(spark, *(spec(model=str(no), displacement=size, power="9", dry_weight="99") for no, size in enumerate(sizes)))
+        specs = (spec(model=str(no), displacement=size, power="9", dry_weight="99") for no, size in enumerate(sizes))
+        return records(spark, *specs)
 
     assert tuples(segments.segment_catalog(machines("50", "900", "50"), str(tmp_path)), "model", "segment") == [
         ("0", 0),

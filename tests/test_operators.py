@@ -23,11 +23,8 @@ def small_blocks(monkeypatch):
 def skewed(spark):
     """2,000 rows of which one key holds a third and the null key a fifth, with many tied times."""
     chance = random.Random(1)
-    keys = ["hot"] * 5 + [None] * 3 + [""] * 7
-    rows = [
-        (chance.choice(keys) if chance.random() < 0.6 else f"k{chance.randrange(99)}", at(chance.randrange(3) / 1e7), no)
-        for no in chance.sample(range(10**6), 2000)
-    ]
+    keys = ["hot"] * 70 + [None] * 40 + [f"k{no}" for no in range(100)]
+    rows = [(chance.choice(keys), at(chance.randrange(3) / 1e7), no) for no in chance.sample(range(10**6), 2000)]
     return small_table(spark, rows, "key string, time timestamp, id bigint").repartition(3).cache()
 
 
@@ -61,7 +58,8 @@ def test_a_hot_group_is_shared_among_tasks(spark, skewed, small_blocks):
     one_group = skewed.withColumn("key", F.expr("if(id < 0, key, 'hot')"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        numbered = ordered.OrderedGroups(one_group, ["key"], ["time", "id"]).annotate(one_group, place=ordered.position())
+        split = ordered.OrderedGroups(one_group, ["key"], ["time", "id"])
+        numbered = split.annotate(one_group, place=ordered.position())
         tasks = [task for task, _ in tuples(numbered, "spark_partition_id()", "place")]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -76,7 +74,7 @@ def test_without_a_large_group_the_window_is_plain(skewed):
 def test_exact_quantiles(skewed, small_blocks):
     numbers = skewed.selectExpr("key", "double(id % 700) AS value")
     ranked = quantiles.with_ranks(numbers.groupBy("key", "value").count(), ["key"], "value", "count")
-    found = ranked.groupBy("key").agg(quantiles.median("value").alias("a"), quantiles.percentile("value", 95).alias("b"))
+    found = ranked.groupBy("key").agg(quantiles.median("value"), quantiles.percentile("value", 95))
     by_key = {}
     for key, value in tuples(numbers):
         by_key.setdefault(key, []).append(value)
@@ -155,7 +153,8 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, broadcast_points):
     places, owners = map(np.concatenate, zip(*parts))
     rows = [(no, owner, x, y) for no, (owner, (x, y)) in enumerate(zip(owners.tolist(), places.tolist()))]
     points = small_table(spark, rows, "id bigint, owner bigint, x double, y double")
-    found = tuples(neighbours.nearest_of_other_owners(points, ["x", "y"], 5, 100.0), "id", "place", "neighbour_id", "distance")
+    result = neighbours.nearest_of_other_owners(points, ["x", "y"], 5, 100.0)
+    found = tuples(result, "id", "place", "neighbour_id", "distance")
 
     distances = np.linalg.norm(places[:, None] - places, axis=2)
     distances[owners[:, None] == owners] = np.inf
@@ -194,11 +193,13 @@ def test_union_widens_numbers_and_never_casts_text_away(spark):
         "first": small_table(spark, [(2019, 1)], "year int, seats int"),
         "second": small_table(spark, [(1.5, "x", "MY20")], "seats double, `a.b` string, year string"),
     }
-    assert tuples(conform.union_batches(batches, "batch")) == [("first", "2019", 1.0, None), ("second", "MY20", 1.5, "x")]
+    stacked = conform.union_batches(batches, "batch")
+    assert tuples(stacked) == [("first", "2019", 1.0, None), ("second", "MY20", 1.5, "x")]
 
 
 def test_any_key_can_become_a_column(spark, tmp_path):
-    lines = small_table(spark, [(1, '{"": "1", "a": "2", "A": "3", "a_2": "4", "id": "5", "x.`y` z": "6"}')], "id int, t string")
+    record = '{"": "1", "a": "2", "A": "3", "a_2": "4", "id": "5", "x.`y` z": "6"}'
+    lines = small_table(spark, [(1, record)], "id int, t string")
     json_records.records_to_table(lines, "t", keep=["id"]).write.parquet(str(tmp_path / "table"))
     cells = json_records.table_to_cells(spark.read.parquet(str(tmp_path / "table")))
     assert [key for _, key in tuples(cells, "cell_text", "column_name")] == ["", "a", "A", "a_2", "id", "x.`y` z"]

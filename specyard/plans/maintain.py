@@ -102,18 +102,20 @@ def replace_slices(log: DataFrame, table: Table, quarantine: Quarantine) -> Data
     return facts.groupBy(*REQUEST_PAIR).agg(F.max("response_id").alias("response_id"), *counts)
 
 
-def merge_history(batch: DataFrame, table: Table, earlier: DataFrame | None = None) -> int:
+def build_history(records: DataFrame, table: Table) -> int:
+    """Replace the table of versions with those of all landed ``records``, and return their number."""
+    versions = history.versions(with_model_year(records))
+    table.create_if_absent(TableDefinition(versions.schema))
+    return table.replace(versions)
+
+
+def merge_history(batch: DataFrame, earlier: DataFrame, table: Table) -> int:
     """Merge a batch of landed records into the table of versions, and return the number of versions in it.
 
-    ``earlier`` holds the records of all batches before this one. A late record can split a version that is already
+    ``earlier`` holds the records that the table was made from. A late record can split a version that is already
     closed, so the model years in the batch are rebuilt from all their records, and the others are carried over.
     """
     records = with_model_year(batch)
-    if earlier is None:
-        versions = history.versions(records)
-        table.create_if_absent(TableDefinition(versions.schema))
-        return table.replace(versions)
-
     touched = materialize(records.select(*MODEL_YEAR).distinct())
     their_past = with_model_year(earlier).join(touched, list(MODEL_YEAR), "left_semi")
     versions = history.versions(materialize(records.unionByName(their_past)))

@@ -9,10 +9,9 @@ from specyard.operators.json_records import explode_arrays, records_to_table
 from specyard.schemas import SPEC_COLUMNS
 from specyard.sinks.json_files import RECORDS_PER_FILE
 from specyard.sinks.quarantine import Quarantine
-from specyard.sources.json_files import record_texts, scan_json_lines, unreadable_files
+from specyard.sources.json_files import scan_json_lines, split_into_records, unreadable_files
 from specyard.stages import RawStage, TypedStage
 from specyard.storage import files
-from specyard.storage.scratch import materialize_counted
 from specyard.storage.versions import VersionedFolder
 
 
@@ -38,11 +37,10 @@ def compact_stage(
 ) -> int:
     """Copy a raw stage of tiny and huge files to one whose files are on average at least half full."""
     _require_apart(spark, source, target)
-    array_files = RawStage(spark, source).read_files()
-    quarantine.put("compact", unreadable_files(array_files))
-    records, record_count = materialize_counted(record_texts(array_files))
+    records, unreadable = split_into_records(RawStage(spark, source).read_files())
+    quarantine.put("compact", unreadable)
     # Each task leaves one file partly filled, so there may be no more tasks than full files.
-    tasks = record_count // records_per_file + 1
+    tasks = records.count() // records_per_file + 1
     return RawStage(spark, target).write(records.coalesce(tasks), records_per_file)
 
 

@@ -16,7 +16,7 @@ from specyard.stages import RawStage, TypedStage
 
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw stage's files with a column for every key in them, and count each column's values."""
-    table = scan_array_files(RawStage(spark, Workspace(spark, data_dir).raw_stage()).read_files())
+    table, _ = scan_array_files(RawStage(spark, Workspace(spark, data_dir).raw_stage()).read_files())
     return table_to_cells(table).groupBy("column_name").agg(F.expr("count(1) AS non_null_count"))
 
 

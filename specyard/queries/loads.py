@@ -1,6 +1,7 @@
 """Queries that load or maintain a warehouse table, and return the outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specyard.operators.conform import normalize, to_narrow_values, with_integer_year
 from specyard.operators.groups import newest
@@ -152,10 +153,15 @@ def replace_refetched_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spec_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every version of each model year with the period in which it was current, and return that table."""
+    """Every version of each model year with the period in which it was current.
+
+    The table is built from the earlier runs, and the latest run is then merged into it, as each new run would be.
+    """
     work = Workspace(spark, data_dir)
-    table = work.catalog_table("spec_history")
-    maintain.merge_history(work.read("spec_records"), table)
+    records, table = work.read("spec_records"), work.catalog_table("spec_history")
+    in_latest_run = F.col("run_id") == records.agg(F.max("run_id")).first()[0]
+    maintain.build_history(records.where(~in_latest_run), table)
+    maintain.merge_history(records.where(in_latest_run), records.where(~in_latest_run), table)
     return table.read()
 
 

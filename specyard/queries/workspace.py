@@ -9,7 +9,7 @@ from specyard.schemas import NARROW_TABLE
 from specyard.session import runs_in_one_process
 from specyard.sinks.catalog import CatalogTable
 from specyard.sinks.jdbc import JdbcTable, embedded_database
-from specyard.sinks.json_files import write_one_file_each
+from specyard.sinks.json_files import unpack_files
 from specyard.sinks.quarantine import Quarantine
 from specyard.sources.tables import read_table
 from specyard.storage.scratch import scratch_folder
@@ -58,5 +58,5 @@ class Workspace:
 
     def raw_stage(self) -> str:
         """The location of the archived raw stage, unpacked into the files that it was."""
-        write_one_file_each(self.read("raw_files", spread=True), "content", self.path("delivered"))
+        unpack_files(self.read("raw_files"), self.path("delivered"))
         return self.path("delivered")

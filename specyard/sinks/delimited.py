@@ -4,6 +4,7 @@ A row is one line and null is ``\\N``. Backslashes, bars and line breaks in a va
 the text format of SQL ``COPY``. CSV is not used because Spark's reader cannot tell its null marker from the same text.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +12,6 @@ from pyspark.sql.types import StructType
 from specyard.errors import StageError
 from specyard.functions.evaluation import computed_once
 from specyard.functions.text import quoted
-from specyard.storage import files
 from specyard.storage.versions import VersionedFolder
 
 DELIMITER = "|"
@@ -35,16 +35,18 @@ def export_delimited(rows: DataFrame, location: str) -> None:
 def read_delimited(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows of exactly the files in the manifest. Raises if one is missing or has another number of rows."""
     folder = VersionedFolder(spark, location).require_current().folder
-    manifest = dict(spark.read.json(f"{folder}/manifest", _MANIFEST_SCHEMA, mode="FAILFAST").collect())
-    missing = sorted(manifest.keys() - files.list_names(spark, f"{folder}/data"))
-    if missing:
-        raise StageError(f"{len(missing)} files in the manifest are missing from {folder}, such as {missing[0]}")
-
-    lines = spark.read.text([f"{folder}/data/{name}" for name in manifest])
-    found = dict(_row_counts(lines).collect())
-    for name, row_count in manifest.items():
-        if found.get(name, 0) != row_count:
-            raise StageError(f"{name} in {folder} has {found.get(name, 0)} rows instead of {row_count}")
+    manifest = spark.read.json(f"{folder}/manifest", _MANIFEST_SCHEMA, mode="FAILFAST")
+    try:
+        lines = spark.read.text([f"{folder}/data/{row.file_name}" for row in manifest.collect()])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise StageError(f"a file in the manifest is missing: {error.getMessage()}") from error
+
+    found = _row_counts(lines).withColumnRenamed("row_count", "found")
+    wrong = manifest.join(found, "file_name", "left").where("found IS DISTINCT FROM row_count").first()
+    if wrong:
+        raise StageError(f"{wrong.file_name} in {folder} has {wrong.found or 0} rows instead of {wrong.row_count}")
 
     values = F.transform(F.split("value", f"[{DELIMITER}]"), _unescaped)
     return lines.select(computed_once(values).alias("values")).selectExpr(

@@ -2,20 +2,43 @@
 
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from specyard.storage import files
+
 # An array file cannot be split, so one task reads it whole. These keep every such task small.
 RECORDS_PER_FILE = 1_000
 BYTES_PER_FILE = 64 * 2**20
 
 
-def write_one_file_each(rows: DataFrame, content: str, folder: str) -> None:
-    """Write the text in the column ``content`` of each row as a file of its own."""
-    rows.select(content).write.option("maxRecordsPerFile", 1).text(folder)
+def _write_one_file_each(rows: DataFrame, folder: str) -> None:
+    rows.select("content").write.option("maxRecordsPerFile", 1).text(folder)
+
+
+def unpack_files(archive: DataFrame, folder: str) -> None:
+    """Write the ``content`` of each row, which has a unique ``file_id``, as a file of its own in a new folder."""
+    target = urlsplit(files.absolute(archive.sparkSession, folder))
+    if target.scheme != "file":
+        _write_one_file_each(archive, folder)
+        return
+
+    # On a mounted folder Hadoop starts two processes for every file, which takes ten times as long as writing it.
+    def write_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                draft = Path(target.path, f".{file_id}.{TaskContext.get().taskAttemptId()}")
+                draft.write_bytes(content.as_buffer())
+                draft.replace(Path(target.path, f"{file_id}.json"))
+            yield batch.select(["file_id"])
+
+    files.make_folder(archive.sparkSession, folder)
+    archive.select("file_id", "content").mapInArrow(write_directly, "file_id bigint").count()
 
 
 def write_array_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> int:
@@ -27,7 +50,7 @@ def write_array_files(records: DataFrame, folder: str, records_per_file: int = R
         partial(_pack, records_per_file, BYTES_PER_FILE), "content string, records bigint"
     )
     written = Observation()
-    write_one_file_each(arrays.observe(written, F.expr("coalesce(sum(records), 0) AS records")), "content", folder)
+    _write_one_file_each(arrays.observe(written, F.expr("coalesce(sum(records), 0) AS records")), folder)
     return written.get["records"]
 
 

@@ -14,6 +14,7 @@ from specyard.operators.json_records import explode_lines, records_to_table
 from specyard.schemas import SPEC_COLUMNS
 from specyard.session import small_table
 from specyard.storage import files
+from specyard.storage.scratch import materialize
 
 UNREADABLE_FILE = "unreadable_file"
 
@@ -42,21 +43,26 @@ def stream_whole_files(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def record_texts(array_files: DataFrame) -> DataFrame:
-    """One row per record of the readable files, with the whole ``record`` as compact JSON."""
-    readable = F.when(json_record_count("content") > 0, json_record_texts("content"))
-    return array_files.select(F.explode(readable).alias("record"))
-
-
 def unreadable_files(array_files: DataFrame) -> DataFrame:
     """The ``file_path`` of each file that is not a JSON array of objects, with a ``reason``."""
-    unreadable = array_files.where(json_record_count("content").isNull())
+    return _report(array_files.where(json_record_count("content").isNull()))
+
+
+def split_into_records(array_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each whole ``record`` of the readable files as compact JSON, and the :func:`unreadable_files`, from one read."""
+    texts = F.when(json_record_count("content").isNotNull(), json_record_texts("content"))
+    rows = materialize(array_files.select("file_path", F.explode(texts.otherwise(F.lit([None]))).alias("record")))
+    return rows.where("record IS NOT NULL").select("record"), _report(rows.where("record IS NULL"))
+
+
+def _report(unreadable: DataFrame) -> DataFrame:
     return unreadable.select("file_path", F.lit(UNREADABLE_FILE).alias("reason"))
 
 
-def scan_array_files(array_files: DataFrame, declared: Sequence[str] = ()) -> DataFrame:
-    """The records of the readable files, with a text column for each ``declared`` key and then for every other."""
-    return records_to_table(record_texts(array_files), "record", declared=declared)
+def scan_array_files(array_files: DataFrame, declared: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The records with a text column for each ``declared`` key and every other, and the :func:`unreadable_files`."""
+    records, unreadable = split_into_records(array_files)
+    return records_to_table(records, "record", declared=declared), unreadable
 
 
 def scan_json_lines(spark: SparkSession, path: str, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from specyard.session import runs_in_one_process, task_slots
+
 # Deliveries may be late by any amount, so no watermark can retire state. It is therefore kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +45,11 @@ class StreamJob(ABC):
         """Look for new input at the interval ``every``, such as ``"1 minute"``; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _unless_set(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if runs_in_one_process(self.spark):
+            # State partitions are never merged, and Spark's default of 200 stores would swamp a single machine.
+            settings["spark.sql.shuffle.partitions"] = str(task_slots(self.spark))
+        with _unless_set(self.spark, settings):
             return writer.foreachBatch(self.write_batch).start(checkpointLocation=f"{self.location}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -91,6 +91,12 @@ class MergedTable(_BatchFolders):
         live = self._live(before)
         return (self._resolved(self._read(live)) if len(live) > 1 else self._read(live)).drop("_batch_id")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs any more."""
+        batches = self._batches()
+        needed = self._live(before=batches[-1].batch_id) if batches else []
+        return [batch.folder for batch in batches if needed and batch < needed[0]]
+
     def _live(self, before: float) -> list[_Batch]:
         """The last snapshot and the changes since."""
         batches = [batch for batch in self._batches() if batch.batch_id < before]

@@ -52,8 +52,10 @@ class Network:
             (folder / f"{uuid.uuid4()}.call").write_text(json.dumps([make, int(year)]))
             first_call = not (folder / f"{make}{year}").exists()
             (folder / f"{make}{year}").touch()
-            if make == "crash" and year == "2020" and first_call:
+            if year == "2020" and (folder / "stop").exists():
                 raise RuntimeError("the job was stopped")
+            if (make, year) == ("lost", "2020") and first_call:
+                raise RuntimeError("the executor was lost")
             failures = {"silent": Reply(), "unknown": Reply(404, "[]"), "garbled": Reply(200, '{"error": 1}')}
             if make in failures or headers != expected_headers:
                 return failures.get(make, Reply(401, ""))
@@ -162,14 +164,22 @@ def test_a_strict_failure_publishes_nothing_and_keeps_the_old_stage(spark, netwo
 
 
 def test_a_restart_asks_only_for_what_is_missing(spark, network, raw, quarantine):
-    plan = ExtractPlan(makes(spark, "crash", "unknown"), network.service(connections=1), [2019, 2020], years_per_pass=1)
+    plan = ExtractPlan(makes(spark, "a", "unknown"), network.service(connections=1), [2019, 2020], years_per_pass=1)
+    (network.folder / "stop").touch()
     with pytest.raises(Exception, match="the job was stopped"):
         extract(plan, raw, quarantine)
     assert RawStage(spark, raw).published() is None
 
+    (network.folder / "stop").unlink()
     result = extract_unless_staged(plan, raw, quarantine)
     assert (result.requests, result.failed_requests, result.staged_records) == (3, 2, 2)
-    assert (network.calls()["crash", 2019], network.calls()["unknown", 2019]) == (1, 2)
+    assert (network.calls()["a", 2019], network.calls()["unknown", 2019]) == (1, 2)
+
+
+def test_a_repeated_task_stages_no_record_twice(spark, network, raw, strict):
+    result = extract(ExtractPlan(makes(spark, "lost", "a"), network.service(connections=2)), raw, strict)
+    assert network.calls()["lost", 2020] == 2
+    assert (result.requests, result.staged_records, sum(map(len, staged_arrays(spark, raw)))) == (16, 16, 16)
 
 
 def test_a_stage_without_its_marker_is_a_miss_but_a_damaged_one_is_an_error(spark, network, raw, quarantine):

@@ -256,5 +256,5 @@ def test_history_is_the_same_however_the_records_are_batched(spark, odd_dir, cat
     everything = read_table(spark, odd_dir, "spec_records")
     batch_no = F.pmod(F.xxhash64("record_id"), F.lit(3))
     for number in (0, 1, 2, 2):
-        maintain.merge_history(everything.where(batch_no == number), catalog_table, everything.where(batch_no < number))
+        maintain.merge_history(everything.where(batch_no == number), everything.where(batch_no < number), catalog_table)
     assert_same(catalog_table.read(), run_sql(odd_dir, loads_sql.SPEC_HISTORY))

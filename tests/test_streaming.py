@@ -113,3 +113,4 @@ def test_small_batches_do_not_rewrite_a_merged_table(spark, tmp_path, monkeypatc
     kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
     assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
     assert tuples(table.read().where("id < 8")) == [(0, 5), (6, 6), (7, 7)]
+    assert table.superseded() == [str(folder) for folder in sorted(tmp_path.iterdir())[:4]]

@@ -4,6 +4,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def test_a_failed_write_raises_and_changes_nothing(spark, table, write):
     assert values(table.read(), "model") == ["old"]
 
 
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_write_survives_tasks_that_are_lost_halfway(spark, table, write):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor was lost")
+
+    rows = models(spark, *"abcdef").repartition(2)
+    table.create_if_absent(NARROW_TABLE)
+    assert getattr(table, write)(rows.mapInArrow(lost_at_first, rows.schema)) == 6
+    assert values(table.read(), "model") == list("abcdef")
+
+
 @pytest.mark.parametrize("in_place", [False, True])
 def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, database_table, monkeypatch, in_place):
     table = replace(database_table, replace_in_place=in_place)

@@ -57,7 +57,8 @@ def loose_weight(text: ColumnOrName) -> dict[str, Column]:
     A comma before exactly three digits separates thousands; any other is a decimal comma.
     """
     digits = F.regexp_extract(text, _LOOSE_WEIGHT, 1)
-    figure = parse_number(F.translate(F.regexp_replace(digits, r",(?=\d{3}(?!\d))", ""), ",", "."))
+    without_thousands = F.regexp_replace(digits, r",(?=\d{3}(?!\d))", "")
+    figure = parse_number(F.regexp_replace(without_thousands, ",", "."))
     in_pounds = matches(F.regexp_extract(text, _LOOSE_WEIGHT, 2), "(?i)pounds")
     return {
         "found_unit": F.when(figure.isNotNull(), F.when(in_pounds, "pounds").otherwise("kg")),

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
-
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever dots, spaces or backticks it holds."""
@@ -16,7 +14,8 @@ def quoted(name: str) -> str:
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    """The text without white space at either end. Spark's own ``trim`` removes only spaces."""
+    return F.regexp_replace(text, r"^\s++|(?<!\s)\s++\z", "")
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

@@ -1,7 +1,7 @@
 """Estimate the dry weight from a machine's type and its other quantities.
 
 Weights scale with sizes, so the model is linear in their logarithms, which Spark solves exactly in one aggregation.
-The total weight all but settles the matter, so records with and without one get coefficients of their own.
+The total weight all but settles the matter, so the type and the other quantities count only where it is missing.
 """
 
 import logging
@@ -47,14 +47,23 @@ def _learn_encoding(examples: DataFrame) -> dict[str, Any]:
 
 
 def _with_features(examples: DataFrame, encoding: dict[str, Any]) -> DataFrame:
-    terms = [F.lit(1.0), *(F.equal_null("type", F.lit(name)).cast("double") for name in encoding["types"])]
-    for column in PREDICTORS:
+    def in_range(column: str) -> str:
         low, high = encoding["ranges"][column] or (0.0, 0.0)
-        terms.append(F.expr(f"least(greatest({column}, {low}D), {high}D)"))
-        terms.append(F.expr(f"double({column} IS NULL)"))
-    zeros = F.array_repeat(F.lit(0.0), len(terms))
-    by_case = F.when(F.isnull("total_weight"), F.concat("terms", zeros)).otherwise(F.concat(zeros, "terms"))
-    return examples.withColumn("terms", F.array(*terms)).withColumn("features", array_to_vector(by_case))
+        return f"least(greatest({column}, {low}D), {high}D)"
+
+    others = [column for column in PREDICTORS if column != "total_weight"]
+    indirect = [
+        *(f"double(type_no <=> {number + 1})" for number in range(len(encoding["types"]))),
+        *map(in_range, others),
+        *(f"double({column} IS NULL)" for column in others),
+    ]
+    terms = F.expr(
+        f"""if(total_weight IS NULL,
+               array(0D, 0D, {', '.join(indirect)}),
+               array(1D, {in_range('total_weight')}) || array_repeat(0D, {len(indirect)}))"""
+    )
+    type_no = F.array_position(F.lit(encoding["types"]).cast("array<string>"), F.col("type"))
+    return examples.withColumn("type_no", type_no).withColumn("features", array_to_vector(terms))
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel:

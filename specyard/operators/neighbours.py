@@ -7,6 +7,7 @@ can at most be, so it is shuffled only to the cells within that reach, and the c
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from specyard.storage.scratch import materialize, materialize_counted
 BROADCAST_POINTS = 200_000
 
 # How many candidates a cell should hold, and how many visiting points one task takes.
-CELL_POINTS = 200_000
+CELL_POINTS = 50_000
 
 _SAMPLES_PER_CELL = 512
 _SEARCH_ROWS = 10_000
@@ -83,9 +84,10 @@ class _Cells:
     def sampled_from(candidates: DataFrame, candidate_count: int, search: _Search) -> "_Cells":
         spark = candidates.sparkSession
         cell_count = max(2 * shuffle_partitions(spark), candidate_count // CELL_POINTS)
-        stride = -(-candidate_count // min(cell_count * _SAMPLES_PER_CELL, BROADCAST_POINTS))
+        stride = ceil(candidate_count / min(cell_count * _SAMPLES_PER_CELL, BROADCAST_POINTS))
         sample = candidates.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow()
-        return _Cells(search, spark.sparkContext.broadcast(sample), max(1, len(sample) // cell_count))
+        # A point's reach spans k sampled points. Cells with too few of those would multiply its visits.
+        return _Cells(search, spark.sparkContext.broadcast(sample), max(4 * search.k, len(sample) // cell_count))
 
     def homes(self, batches: _Batches) -> Iterator[pa.RecordBatch]:
         """Each point with the ``cell`` that it lies in."""

@@ -8,13 +8,15 @@ taken from a summary that has one row per block. If no group is large, the plan
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from math import ceil
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from specyard.functions.text import ColumnOrName
+from specyard.functions.evaluation import bind
+from specyard.functions.text import ColumnOrName, quoted
 from specyard.session import shuffle_partitions
 
 MIN_BLOCK_ROWS = 10_000
@@ -103,9 +105,12 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
         self._keys, self._order = list(keys), list(order)
-        places = rows.select(*keys, *order)
-        cuts = self._choose_cuts(places, places.count() if row_count is None else row_count)
-        self._block = self._block_number(places, cuts) if cuts else None
+        # Cuts know a group by its hash. Groups that share one are merely cut at the same places.
+        self._group = F.xxhash64(F.struct(*keys))
+        self._place = F.struct(self._group.alias("_group"), *order)
+        cuts = self._choose_cuts(rows, rows.count() if row_count is None else row_count)
+        self._in_cut_group = self._group.isin({cut.group for cut in cuts})
+        self._block = F.when(self._in_cut_group, self._cuts_before(rows, cuts)) if cuts else None
 
     def annotate(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per figure. ``rows`` may be any subset of the rows that were sampled, with any columns."""
@@ -115,62 +120,59 @@ class OrderedGroups:
 
         blocked = rows.withColumn("_block", self._block)
         window = Window.partitionBy(*self._keys, "_block").orderBy(*self._order)
-        in_block = blocked.withColumns({name: figure.in_block(window) for name, figure in figures.items()})
         same_block = [F.col(column).eqNullSafe(F.col(f"_carry_{column}")) for column in (*self._keys, "_block")]
-        return in_block.join(F.broadcast(self._carries(blocked, figures)), same_block, "left").select(
-            *rows.columns,
-            *(figure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, figure in figures.items()),
+        combined = (each.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, each in figures.items())
+        return (
+            blocked.withColumns({name: figure.in_block(window) for name, figure in figures.items()})
+            .join(F.broadcast(self._carries(blocked, figures)), same_block, "left")
+            .select(*map(quoted, rows.columns), *combined)
         )
 
-    def _carries(self, blocked: DataFrame, figures: dict[str, Figure]) -> DataFrame:
-        """One row per block of the groups that were cut: at most two for each cut."""
-        order = F.struct(*self._order)
-        summaries = (
-            blocked.where("_block IS NOT NULL")
-            .groupBy(*self._keys, "_block")
-            .agg(*(figure.summary(order).alias(name) for name, figure in figures.items()))
-        )
-        blocks = Window.partitionBy(*self._keys).orderBy("_block")
-        carries = summaries.withColumns({name: figure.carry(name, blocks) for name, figure in figures.items()})
-        return carries.toDF(*(f"_carry_{column}" for column in carries.columns))
-
-    def _choose_cuts(self, places: DataFrame, row_count: int) -> list[str]:
-        """The places, as JSON and in ascending order, after which a group's next block starts."""
+    def _choose_cuts(self, rows: DataFrame, row_count: int) -> list[Row]:
+        """The sampled rows after which a group's next block starts, ascending, as ``place`` (JSON) and ``group``."""
         # Blocks are dealt to partitions by hash, which is even only if there are many more blocks than partitions.
-        blocks = min(16 * shuffle_partitions(places.sparkSession), row_count // MIN_BLOCK_ROWS, MAX_BLOCKS)
+        blocks = min(16 * shuffle_partitions(rows.sparkSession), row_count // MIN_BLOCK_ROWS, MAX_BLOCKS)
         if self._keys and blocks < 2:
             return []
         sample_size = max(blocks, 4) * SAMPLES_PER_BLOCK
-        stride = max(1, -(-row_count // sample_size))
+        stride = max(1, ceil(row_count / sample_size))
         sample = (
-            places.where(F.pmod(F.xxhash64(*places.columns), F.lit(stride)) == 0)
-            .orderBy(*places.columns)
+            rows.select(self._place.alias("place"))
+            .where(f"pmod(xxhash64(place), {stride}) = 0")
+            .orderBy("place")
             .limit(2 * sample_size)
-            .select(F.to_json(F.struct(*places.columns), _EXACT_TIMESTAMPS), *self._keys)
+            .select(F.to_json("place", _EXACT_TIMESTAMPS).alias("place"), F.expr("place._group AS group"))
             .collect()
         )
         return [
-            row[0]
-            for _, group in groupby(sample, key=lambda row: row[1:])
+            row
+            for _, group in groupby(sample, key=lambda row: row.group)
             for row in list(group)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
         ]
 
-    def _block_number(self, places: DataFrame, cuts: list[str]) -> Column:
-        """How many cuts lie before a row, found by binary search; null for the rows of a group without cuts."""
-        cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), _EXACT_TIMESTAMPS)
-        place = F.struct(*places.columns)
-        steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    def _cuts_before(self, rows: DataFrame, cuts: list[Row]) -> Column:
+        """How many cuts lie before a row, found by binary search."""
+        place_type = rows.select(self._place).schema[0].dataType
+        as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+        places = F.from_json(as_json, ArrayType(place_type), _EXACT_TIMESTAMPS)
+        steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cut_array, passed + step - 1) < place, passed + step).otherwise(passed)
+        def search(place: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.get(places, passed + step - 1) < place, passed + step).otherwise(passed)
 
-        def cuts_own_group(index: Column) -> Column:
-            cut = F.get(cut_array, index)
-            same_group = cut.isNotNull()
-            for key in self._keys:
-                same_group &= cut[key].eqNullSafe(F.col(key))
-            return same_group
+            return F.aggregate(steps, F.lit(0), advance)
 
-        return F.aggregate(
-            steps, F.lit(0), advance, lambda passed: F.when(cuts_own_group(passed - 1) | cuts_own_group(passed), passed)
+        return bind(self._place, search)
+
+    def _carries(self, blocked: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+        """One row per block of the groups that were cut: at most two for each cut."""
+        order = F.struct(*self._order)
+        summaries = (
+            blocked.where(self._in_cut_group)
+            .groupBy(*self._keys, "_block")
+            .agg(*(figure.summary(order).alias(name) for name, figure in figures.items()))
         )
+        blocks = Window.partitionBy(*self._keys).orderBy("_block")
+        carries = summaries.withColumns({name: figure.carry(name, blocks) for name, figure in figures.items()})
+        return carries.toDF(*(f"_carry_{column}" for column in carries.columns))

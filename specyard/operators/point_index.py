@@ -36,6 +36,7 @@ class Region:
         return cls(halves=halves, axis=axis, cut=cut)
 
     def leaves(self, places: np.ndarray, reach: np.ndarray, rows: np.ndarray) -> Iterator[tuple[Self, np.ndarray]]:
+        """Each leaf with those ``rows`` that are within their ``reach`` of it, which may shrink along the way."""
         if len(rows) and self.halves is None:
             yield self, rows
         elif len(rows):
@@ -57,33 +58,39 @@ class PointIndex:
         return np.column_stack([points[axis].to_numpy() for axis in self._axes])
 
     def leaves(self, points: Points, reach: np.ndarray | None = None) -> Iterator[tuple[Region, np.ndarray]]:
-        """Each leaf with the rows of the points that lie in it or, given a ``reach``, that close to it.
-
-        The caller may shorten ``reach`` along the way.
-        """
+        """Each leaf with the rows of the points that lie in it or, given a ``reach``, that close to it."""
         reach = np.zeros(len(points)) if reach is None else reach
         return self._root.leaves(self._places_of(points), reach, np.arange(len(points)))
 
     def nearest(self, points: Points, k: int, max_distance: float) -> tuple[np.ndarray, np.ndarray]:
         """Each point's distances to its k nearest of other owners, and their ids; ``max_distance`` fills the gaps."""
         places, owners = self._places_of(points), points["owner"].to_numpy()
-        best, best_ids = np.full((len(points), k), float(max_distance)), np.zeros((len(points), k), np.int64)
+        # An owner's points in one spot have the same answer, so only one of them searches.
+        spots = np.column_stack([owners, places.view(np.int64)])
+        _, searchers, copies = np.unique(spots, axis=0, return_index=True, return_inverse=True)
+        distances, ids = self._search(places[searchers], owners[searchers], k, max_distance)
+        return distances[copies.ravel()], ids[copies.ravel()]
+
+    def _search(self, places: np.ndarray, owners: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        everyone = np.arange(len(places))
+        best, best_ids = np.full((len(places), k), float(limit)), np.zeros((len(places), k), np.int64)
 
         def compare(rows: np.ndarray, others: np.ndarray) -> None:
+            theirs = self._places[others]
+            outside = places[rows] - places[rows].clip(theirs.min(axis=0), theirs.max(axis=0))
+            rows = rows[np.linalg.norm(outside, axis=1) < best[rows, -1]]
+            squares = sum((places[rows, axis, None] - theirs[:, axis]) ** 2 for axis in range(len(self._axes)))
             foreign = owners[rows, None] != self._owners[others]
-            rows, foreign = rows[foreign.any(axis=1)], foreign[foreign.any(axis=1)]
-            gaps = places[rows, None] - self._places[others]
-            lengths = np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps))
-            distances = np.hstack([best[rows], np.where(foreign, lengths, np.inf)])
+            distances = np.hstack([best[rows], np.where(foreign, np.sqrt(squares), np.inf)])
             ids = np.hstack([best_ids[rows], np.broadcast_to(self._ids[others], foreign.shape)])
             closest = distances.argsort(axis=1)[:, :k]
             best[rows], best_ids[rows] = np.take_along_axis(distances, closest, 1), np.take_along_axis(ids, closest, 1)
 
         # A point's own leaf comes first, because what is found there rules out most of the others.
-        home = np.empty(len(points), np.int64)
-        for leaf, rows in self.leaves(points):
+        home = np.empty(len(places), np.int64)
+        for leaf, rows in self._root.leaves(places, np.zeros(len(places)), everyone):
             home[rows] = leaf.number
             compare(rows, leaf.rows)
-        for leaf, rows in self.leaves(points, reach=best[:, -1]):
+        for leaf, rows in self._root.leaves(places, best[:, -1], everyone):
             compare(rows[home[rows] != leaf.number], leaf.rows)
         return best, best_ids

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specyard.functions.figures import tire_figures
-from specyard.functions.text import trimmed
+from specyard.functions.text import matches, trimmed
 from specyard.operators.conform import with_figures, with_integer_year, with_measures, with_model_year
 from specyard.operators.groups import first_rows, newest, with_group_sizes
 from specyard.operators.neighbours import nearest_of_other_owners
@@ -53,7 +53,7 @@ def first_per_pair(records: DataFrame, limit: int = RECORDS_PER_ANSWER) -> DataF
 def tire_sizes(records: DataFrame) -> DataFrame:
     """One row per record and ``wheel`` that has a tire text, with its notation, width, aspect ratio and rim size."""
     wheels = records.selectExpr("record_id", "stack(2, 'front', front_tire, 'rear', rear_tire) AS (wheel, text)")
-    described = wheels.withColumn("text", trimmed("text")).where("text != ''")
+    described = wheels.where(matches("text", r"\S")).withColumn("text", trimmed("text"))
     return described.withColumns(tire_figures("text")).drop("text")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specyard.functions.figures import FIGURE
 from specyard.functions.numbers import cast_integer, is_unreadable_quantity
-from specyard.functions.text import matches, trimmed
+from specyard.functions.text import matches
 from specyard.operators.conform import with_model_year
 from specyard.operators.groups import in_repeated_groups, varying_columns
 from specyard.operators.profile import cells
@@ -48,15 +48,15 @@ def find_unit_mismatches(records: DataFrame, absolute: float = 0.1, relative: fl
 
     def two_figures(column: str, second_unit: str, factor: float) -> Column:
         well_formed = matches(column, rf"^\s*+{FIGURE} {UNITS[column]} \({FIGURE} {second_unit}\)\s*+\z")
-        return F.struct(F.lit(column), F.lit(factor), F.when(well_formed, trimmed(column)))
+        return F.struct(F.lit(column), F.lit(UNITS[column]), F.lit(factor), F.when(well_formed, F.col(column)))
 
     values = F.array(*(two_figures(column, *second) for column, second in SECOND_UNITS.items()))
     return (
-        records.select("record_id", F.inline(values).alias("column_name", "factor", "text"))
+        records.select("record_id", F.inline(values).alias("column_name", "unit", "factor", "text"))
         .selectExpr(
             "record_id",
             "column_name",
-            "double(substring_index(text, ' ', 1)) AS metric_value",
+            "double(substring_index(text, unit, 1)) AS metric_value",
             "double(substring_index(substring_index(text, '(', -1), ' ', 1)) AS stated_value",
             "metric_value * factor AS expected_value",
         )

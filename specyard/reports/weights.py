@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.figures import loose_weight
 from specyard.functions.numbers import is_unreadable_quantity
 from specyard.operators import quantiles
@@ -16,7 +17,8 @@ from specyard.storage.scratch import materialize
 def repair_unreadable(records: DataFrame) -> DataFrame:
     """Each weight text that the plain parser refuses, with the kilograms that a more forgiving reading finds in it."""
     unreadable = cells(records, WEIGHT_COLUMNS, keep=["record_id"]).where(is_unreadable_quantity("value", "kg"))
-    return unreadable.withColumnRenamed("value", "raw_text").withColumns(loose_weight("raw_text"))
+    texts = unreadable.select("record_id", "column_name", computed_once(F.col("value")).alias("raw_text"))
+    return texts.withColumns(loose_weight("raw_text"))
 
 
 def weight_ratios(weights: DataFrame) -> DataFrame:

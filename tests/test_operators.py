@@ -66,6 +66,14 @@ def test_a_hot_group_is_shared_among_tasks(spark, skewed, small_blocks):
     assert max(np.bincount(tasks)) < len(tasks) / 3
 
 
+def test_thousands_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_BLOCK_ROWS", 20)
+    monkeypatch.setattr(ordered, "shuffle_partitions", lambda session: 1000)
+    rows = spark.range(100_000)
+    numbered = ordered.OrderedGroups(rows, [], ["id"]).annotate(rows, place=ordered.position())
+    assert numbered.where("place = id + 1").count() == 100_000
+
+
 def test_without_a_large_group_the_window_is_plain(skewed):
     plan = physical_plan(ordered.OrderedGroups(skewed, ["key"], ["id"]).annotate(skewed, place=ordered.position()))
     assert "Join" not in plan

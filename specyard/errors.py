@@ -26,4 +26,4 @@ class DataQualityError(SpecyardError):
 
 
 class LoadError(SpecyardError):
-    """Rows do not fit a table, or the table did not receive the rows that were sent."""
+    """A table is missing, cannot take the rows, or did not receive the rows that were sent."""

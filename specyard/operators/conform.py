@@ -16,11 +16,11 @@ from specyard.schemas import MODEL_YEAR, NARROW_OPTIONAL_COLUMNS, UNITS, WEIGHTS
 
 def project_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and types. Other columns are dropped; absent ones become null."""
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({quoted(field.name) if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {quoted(field.name)}"
+            f"CAST({quoted(field.name) if field.name.lower() in present else 'NULL'}"
+            f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in schema
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from specyard.functions.evaluation import computed_once
 from specyard.functions.numbers import cast_integer
 from specyard.operators import history, responses, validate
-from specyard.operators.conform import with_integer_year, with_model_year
+from specyard.operators.conform import union_batches, with_integer_year, with_model_year
 from specyard.operators.groups import newest
 from specyard.operators.json_records import explode_arrays
 from specyard.operators.reconcile import compare_model_years
@@ -26,7 +26,10 @@ from specyard.schemas import (
 )
 from specyard.sinks.quarantine import Quarantine
 from specyard.sinks.table import Table
-from specyard.storage.scratch import materialize
+from specyard.storage.scratch import materialize, materialize_counted
+
+# A merge of up to this many model years picks their rows out of the table first, instead of shuffling all of it.
+BROADCAST_KEYS = 500_000
 
 
 def upsert_newest(records: DataFrame, table: Table, quarantine: Quarantine) -> DataFrame:
@@ -35,12 +38,16 @@ def upsert_newest(records: DataFrame, table: Table, quarantine: Quarantine) -> D
     Returns the merged table with a ``merge_action``: ``inserted``, ``updated``, ``unchanged`` or ``kept``.
     """
     accepted, _ = admit_narrow(records, quarantine)
-    source = materialize(newest(accepted, MODEL_YEAR, RECORD_ORDER).select("record_id", *NARROW_COLUMNS))
+    latest = newest(accepted, MODEL_YEAR, RECORD_ORDER).select("record_id", *NARROW_COLUMNS)
+    source, key_count = materialize_counted(latest)
     table.create_if_absent(NARROW_TABLE)
     stored = table.read()
 
+    compared = stored
+    if key_count <= BROADCAST_KEYS:
+        compared = stored.join(F.broadcast(source.select(*MODEL_YEAR)), list(MODEL_YEAR), "left_semi")
     action = F.expr("CASE verdict WHEN 'source_only' THEN 'inserted' WHEN 'equal' THEN 'unchanged' ELSE 'updated' END")
-    touched = compare_model_years(source, stored).where("record_id IS NOT NULL")
+    touched = compare_model_years(source, compared).where("record_id IS NOT NULL")
     actions = materialize(touched.select(*MODEL_YEAR, action.alias("merge_action")))
     kept = stored.join(actions, list(MODEL_YEAR), "left_anti")
     table.replace(kept.unionByName(source.drop("record_id"), allowMissingColumns=True))
@@ -91,15 +98,14 @@ def replace_slices(log: DataFrame, table: Table, quarantine: Quarantine) -> Data
     kept = stored.join(answers, list(REQUEST_PAIR), "left_anti")
     table.replace(kept.unionByName(with_integer_year(records.where(loadable)), allowMissingColumns=True))
 
-    facts = before
-    for fact in (
-        answers.select(*REQUEST_PAIR, "response_id"),
-        table.read().selectExpr(*REQUEST_PAIR, "1L AS rows_after"),
-        quarantine.read(STEP).selectExpr("request_make AS make", "request_year AS year", "1L AS set_aside"),
-    ):
-        facts = facts.unionByName(fact, allowMissingColumns=True)
+    facts = {
+        "before": before,
+        "answer": answers.select(*REQUEST_PAIR, "response_id"),
+        "after": table.read().selectExpr(*REQUEST_PAIR, "1L AS rows_after"),
+        "quarantine": quarantine.read(STEP).selectExpr("request_make make", "request_year year", "1L AS set_aside"),
+    }
     counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("rows_before", "rows_after", "set_aside"))
-    return facts.groupBy(*REQUEST_PAIR).agg(F.max("response_id").alias("response_id"), *counts)
+    return union_batches(facts, "fact").groupBy(*REQUEST_PAIR).agg(F.max("response_id").alias("response_id"), *counts)
 
 
 def build_history(records: DataFrame, table: Table) -> int:

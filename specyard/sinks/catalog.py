@@ -12,7 +12,7 @@ from specyard.sinks.layout import even_sorted
 from specyard.sinks.table import fit
 from specyard.storage import files
 from specyard.storage.scratch import counting, materialize_counted
-from specyard.storage.versions import VersionedFolder
+from specyard.storage.versions import Version, VersionedFolder
 
 _ROOT, _REQUIRED, _SORT_BY = "specyard.root", "specyard.required", "specyard.sort_by"
 
@@ -21,13 +21,19 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _as_facts(definition: TableDefinition) -> dict:
+    return {"schema": definition.schema.jsonValue(), "sort_by": definition.sort_by}
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A catalog table; one that is created here is Parquet under ``location``, or under the warehouse folder.
 
     Spark forgets ``NOT NULL`` on Parquet tables, so the required columns and the sort order are kept as table
     properties and applied on every write. Replacing the rows writes a new folder and then points the table at it, so
-    a stop leaves the old rows or the new ones, and the new ones may be computed from the old.
+    a stop leaves the old rows or the new ones, and the new ones may be computed from the old. Each folder also records
+    the definition, so that a session without a metastore finds the table again. ``file_count`` fixes the number of
+    files that a write to a sorted table makes.
     """
 
     spark: SparkSession
@@ -36,21 +42,21 @@ class CatalogTable:
     file_count: int | None = None
 
     def create_if_absent(self, definition: TableDefinition) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            return
-        versions = VersionedFolder(self.spark, self._default_root())
-        # Without a metastore the catalog ends with the session; the next session finds the rows here again.
-        version = versions.current()
-        if version is None:
-            with versions.publish() as version:
-                files.make_folder(self.spark, version.folder)
-        self._register(definition, versions.location, version.folder)
+        if not self._exists():
+            with self._own_versions().publish() as version:
+                version.facts.update(_as_facts(definition))
+            self._register(self._own_versions(), version)
 
     def definition(self) -> TableDefinition:
         """The table's definition as the catalog holds it."""
-        return self._definition(self._properties())
+        schema, properties = self.read().schema, self._properties()
+        required = json.loads(properties.get(_REQUIRED, "[]"))
+        fields = [StructField(each.name, each.dataType, each.nullable and each.name not in required) for each in schema]
+        return TableDefinition(StructType(fields), tuple(json.loads(properties.get(_SORT_BY, "[]"))))
 
     def read(self) -> DataFrame:
+        if not self._exists():
+            raise LoadError(f"there is no table {self.name}")
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> int:
@@ -59,54 +65,62 @@ class CatalogTable:
         return observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> int:
-        properties = self._properties()
-        arranged = self._arranged(rows, self._definition(properties))
-        if _ROOT not in properties:
+        definition, root = self.definition(), self._properties().get(_ROOT)
+        if root is None:
             # A table made elsewhere keeps its own location, and is replaced as safely as its format allows.
-            staged, row_count = materialize_counted(arranged)
+            staged, row_count = materialize_counted(self._arranged(rows, definition))
             staged.write.insertInto(self.name, overwrite=True)
             return row_count
 
-        counted, observation = counting(arranged)
-        with VersionedFolder(self.spark, properties[_ROOT]).publish() as version:
+        counted, observation = counting(self._arranged(rows, definition))
+        with VersionedFolder(self.spark, root).publish() as version:
+            version.facts.update(_as_facts(definition))
             counted.write.parquet(version.folder)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version.folder)}")
         return observation.get["rows"]
 
     def recreate(self, rows: DataFrame) -> int:
-        root = self._properties().get(_ROOT) if self.spark.catalog.tableExists(self.name) else self._default_root()
+        root = self._properties().get(_ROOT) if self._exists() else self._own_versions().location
         if root is None:
             raise LoadError(f"{self.name} was made elsewhere, and dropping it could delete its files")
         counted, observation = counting(rows)
-        with VersionedFolder(self.spark, root).publish() as version:
+        versions = VersionedFolder(self.spark, root)
+        with versions.publish() as version:
+            version.facts.update(_as_facts(TableDefinition(rows.schema)))
             counted.write.parquet(version.folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._register(TableDefinition(rows.schema), root, version.folder)
+        self._register(versions, version)
         return observation.get["rows"]
 
-    def _default_root(self) -> str:
+    def _own_versions(self) -> VersionedFolder:
         warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
-        return files.absolute(self.spark, self.location or f"{warehouse}/{self.name}")
+        return VersionedFolder(self.spark, files.absolute(self.spark, self.location or f"{warehouse}/{self.name}"))
 
-    def _register(self, definition: TableDefinition, root: str, folder: str) -> None:
-        properties = {_ROOT: root, _REQUIRED: json.dumps(definition.required), _SORT_BY: json.dumps(definition.sort_by)}
+    def _exists(self) -> bool:
+        """Whether the table exists. One that the catalog has forgotten is registered again from its folder."""
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        versions = self._own_versions()
+        if version := versions.current():
+            self._register(versions, version)
+        return version is not None
+
+    def _register(self, versions: VersionedFolder, version: Version) -> None:
+        definition = TableDefinition(StructType.fromJson(version.facts["schema"]), tuple(version.facts["sort_by"]))
+        properties = {
+            _ROOT: versions.location,
+            _REQUIRED: json.dumps(definition.required),
+            _SORT_BY: json.dumps(definition.sort_by),
+        }
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({definition.schema.toDDL()}) USING parquet"
-            f" LOCATION {_literal(folder)} TBLPROPERTIES ({assignments})"
+            f" LOCATION {_literal(version.folder)} TBLPROPERTIES ({assignments})"
         )
 
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _definition(self, properties: dict[str, str]) -> TableDefinition:
-        required = json.loads(properties.get(_REQUIRED, "[]"))
-        fields = [
-            StructField(field.name, field.dataType, field.nullable and field.name not in required)
-            for field in self.read().schema
-        ]
-        return TableDefinition(StructType(fields), tuple(json.loads(properties.get(_SORT_BY, "[]"))))
-
     def _arranged(self, rows: DataFrame, definition: TableDefinition) -> DataFrame:
         fitted = fit(rows, definition)
         return even_sorted(fitted, definition.sort_by, self.file_count) if definition.sort_by else fitted

@@ -30,7 +30,7 @@ class Table(Protocol):
 
 def fit(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """The table's columns of ``rows``, in its order and types. A null in a required column fails the write."""
-    absent = set(definition.required) - set(rows.columns)
+    absent = {name.lower() for name in definition.required} - {name.lower() for name in rows.columns}
     if absent:
         raise LoadError(f"the rows lack the required columns {sorted(absent)}")
     guards = {

@@ -163,6 +163,12 @@ def test_widening_from_a_database(spark, database_table, catalog_table):
     assert tuples(catalog_table.read(), "frame", "dry_weight_kg", "total_weight_kg") == [(None, 9.5, None)]
 
 
+def test_json_lines_from_elsewhere_can_be_loaded(spark, tmp_path, catalog_table, quarantine):
+    folder = write_files(tmp_path / "typed", {"part-0.json": spec(year=2019, dry_weight_kg=9.5), "_SUCCESS": ""})
+    assert load.load_typed_stage(spark, folder, catalog_table, quarantine) == load.LoadResult(1, 0)
+    assert tuples(catalog_table.read(), "year", "dry_weight_kg") == [(2019, 9.5)]
+
+
 def test_typed_stages_keep_unusual_floats(spark, tmp_path):
     rows = normalize(records(spark, *(spec(dry_weight=text) for text in ("NaN", "-Infinity", "201.3", "1e-40"))))
     stage = TypedStage(spark, str(tmp_path))
@@ -198,7 +204,10 @@ def test_a_bulk_load_trusts_only_its_manifest(spark, tmp_path, catalog_table, qu
     assert catalog_table.read().count() == 40
 
 
-def test_upsert_twice(spark, table, quarantine):
+@pytest.mark.parametrize(("kind", "broadcast_keys"), [("catalog_table", 0), ("database_table", 100)])
+def test_upsert_twice(spark, quarantine, request, monkeypatch, kind, broadcast_keys):
+    monkeypatch.setattr(maintain, "BROADCAST_KEYS", broadcast_keys)
+    table = request.getfixturevalue(kind)
     table.create_if_absent(NARROW_TABLE)
     table.append(records(spark, *[spec(model=name) for name in ("gone", "same", "stale")] * 2))
     arrived = records(

@@ -91,8 +91,9 @@ def test_a_new_catalog_finds_the_rows_at_the_location(spark, catalog_table):
     catalog_table.replace(models(spark, "a"))
     catalog_table.append(models(spark, "b"))
     later = replace(catalog_table, name=f"{catalog_table.name}_later")
-    later.create_if_absent(NARROW_TABLE)
+    later.create_if_absent(WIDE_TABLE)
     assert values(later.read(), "model") == ["a", "b"]
+    assert later.definition() == NARROW_TABLE
 
 
 def test_a_location_may_hold_spaces_and_quotes(spark, catalog_table, tmp_path):
@@ -103,11 +104,13 @@ def test_a_location_may_hold_spaces_and_quotes(spark, catalog_table, tmp_path):
 
 
 def test_a_table_made_elsewhere_keeps_its_format_and_columns(spark, catalog_table):
-    spark.sql(f"CREATE TABLE {catalog_table.name} (model string, year int) USING orc PARTITIONED BY (year)")
+    spark.sql(f"CREATE TABLE {catalog_table.name} (MODEL string, year int) USING orc PARTITIONED BY (year)")
     table = CatalogTable(spark, catalog_table.name)
     table.create_if_absent(NARROW_TABLE)
     table.append(models(spark, "a", "a"))
     table.replace(table.read().distinct())
+    with pytest.raises(LoadError):
+        table.recreate(models(spark))
     assert tuples(table.read()) == [("a", 2019)]
 
 

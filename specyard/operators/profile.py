@@ -109,8 +109,14 @@ def profile_formats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def preview(rows: DataFrame, order: Sequence[str], limit: int = 20) -> DataFrame:
-    """The first rows in ``order``. A distributed table has no order of its own, so one must be named."""
-    return rows.orderBy(*order).limit(limit)
+    """The first rows in ``order``. A distributed table has no order of its own, so one must be named.
+
+    Only the leading order column is read in full. Its last value in the preview then becomes a filter, by which
+    Parquet skips nearly all of the other columns' data.
+    """
+    leading = F.col(quoted(order[0]))
+    (last,) = rows.select(leading).orderBy(leading).limit(limit).agg(F.max(leading)).toArrow()[0].to_pylist()
+    return rows.where(leading.isNull() | (leading <= last)).orderBy(*order).limit(limit)
 
 
 def upright(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

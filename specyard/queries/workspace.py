@@ -12,11 +12,15 @@ from specyard.sinks.jdbc import JdbcTable, embedded_database
 from specyard.sinks.json_files import unpack_files
 from specyard.sinks.quarantine import Quarantine
 from specyard.sources.tables import read_table
+from specyard.storage import files
 from specyard.storage.scratch import scratch_folder
 
 # The JDBC URL of a database in which queries may create tables. Spark hides settings with "secret" in their name.
 DATABASE_SETTING = "spark.specyard.secret.jdbcUrl"
 
+# About how many times larger the records are in a database than in Parquet.
+_UNPACKED_SIZE = 50
+
 
 class Workspace:
     """The landed tables in ``data_dir``, and a new scratch folder for everything that is written."""
@@ -42,12 +46,10 @@ class Workspace:
         url = self._spark.conf.get(DATABASE_SETTING, None)
         if url is None and not runs_in_one_process(self._spark):
             raise ConfigurationError(f"executors cannot see an embedded database; set {DATABASE_SETTING}")
-        return JdbcTable(
-            self._spark,
-            url or embedded_database(self._spark, self.path("database")),
-            f"{name}_{self._suffix}",
-            replace_in_place=replace_in_place,
-        )
+        if url is None:
+            landed_bytes = files.size_in_bytes(self._spark, f"{self._data_dir}/spec_records.parquet")
+            url = embedded_database(self._spark, self.path("database"), _UNPACKED_SIZE * landed_bytes)
+        return JdbcTable(self._spark, url, f"{name}_{self._suffix}", replace_in_place=replace_in_place)
 
     def narrow_table(self) -> CatalogTable:
         """A copy of the narrow warehouse table that a job may change."""

@@ -26,14 +26,16 @@ _FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:"
 _STAND_INS = {"Infinity": "3.4028235E38", "-Infinity": "-3.4028235E38", "NaN": "3.4028233E38"}
 
 
-def embedded_database(spark: SparkSession, folder: str) -> str:
-    """The URL of a Derby database in a new local ``folder``, for trials in a session that is a single process.
+def embedded_database(spark: SparkSession, folder: str, expected_bytes: int = 0) -> str:
+    """The URL of a new Derby database, for trials in a session that is a single process.
 
-    Derby runs inside the application's JVM and opens no port, so executors in other processes cannot reach it.
+    Derby runs inside the application's JVM and opens no port, so executors in other processes cannot reach it. The
+    database is kept in memory if it will take less than a tenth of the heap, and otherwise in the local ``folder``.
     """
-    path = urlparse(folder).path
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
-    return f"jdbc:derby:{path};create=true"
+    java, path = spark._jvm.java.lang, urlparse(folder).path
+    java.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
+    in_memory = expected_bytes < java.Runtime.getRuntime().maxMemory() / 10
+    return f"jdbc:derby:{'memory:' if in_memory else ''}{path};create=true"
 
 
 @dataclass(frozen=True)

@@ -173,6 +173,12 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, broadcast_points):
         assert abs(distance - nearest[no, place - 1]) < 1e-12 and abs(distance - distances[no, other]) < 1e-12
 
 
+@pytest.mark.parametrize("order", [["key", "id"], ["time", "id"]])
+def test_previews_with_nulls_and_ties_in_the_leading_column(skewed, order):
+    for limit in (3, 900):
+        assert profile.preview(skewed, order, limit).collect() == skewed.orderBy(*order).take(limit)
+
+
 def test_rows_at_far_positions(spark):
     rows = spark.range(30_000).selectExpr("-id AS id").repartition(5)
     assert tuples(profile.rows_at(rows, ["id"], [0, 29_999, 30_000])) == [(0, -29_999), (29_999, 0)]

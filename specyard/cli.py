@@ -17,6 +17,7 @@ from specyard.queries import catalog, cleaning, deliveries, extracts, loads, pro
 from specyard.session import build_session, small_table
 from specyard.sinks.catalog import CatalogTable
 from specyard.sinks.jdbc import JdbcTable
+from specyard.sinks.json_files import RECORDS_PER_FILE
 from specyard.sinks.quarantine import Quarantine
 from specyard.sinks.table import Table
 from specyard.sources.rest import HttpService
@@ -93,11 +94,12 @@ class Commands:
 
     def compact(self) -> int:
         """Copy a raw stage to one with files of bounded size."""
-        return transform.compact_stage(self.spark, self.options.raw, self.options.to, self._quarantine())
+        stages = (self.options.raw, self.options.to)
+        return transform.compact_stage(self.spark, *stages, self._quarantine(), self.options.records_per_file)
 
     def bulk_load(self) -> LoadResult:
         """Export the landed records as delimited files, and append those to the narrow table."""
-        load.export_for_bulk_load(self._landed("spec_records"), self.options.to, self._quarantine())
+        load.export_for_bulk_load(self._landed("spec_records", spread=True), self.options.to, self._quarantine())
         return load.bulk_load(self.spark, self.options.to, self._table())
 
     def upsert(self) -> DataFrame:
@@ -128,8 +130,8 @@ class Commands:
         result = QUERIES[self.options.name](self.spark, self.options.data_dir)
         return result.write.parquet(self.options.save) if self.options.save else result
 
-    def _landed(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.options.data_dir, name)
+    def _landed(self, name: str, spread: bool = False) -> DataFrame:
+        return read_table(self.spark, self.options.data_dir, name, spread)
 
     def _quarantine(self) -> Quarantine:
         return Quarantine(self.spark, self.options.quarantine, self.options.strict)
@@ -198,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = _option("--to", required=True, metavar="LOCATION", help="where the job writes its files")
     landed = _option("--data-dir", required=True, metavar="FOLDER", help="the folder of landed tables")
     refresh = _option("--refresh", action="store_true", help="extract even if a complete raw stage is there")
+    file_size = _option("--records-per-file", type=int, default=RECORDS_PER_FILE)
     loading = (_table_options, _quarantine_options)
     commands = {
         Commands.extract: (_service_options, raw, refresh, _quarantine_options),
@@ -208,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.recreate: (raw, *loading),
         Commands.extract_append: (_service_options, raw, *loading),
         Commands.extract_overwrite: (_service_options, raw, typed, refresh, *loading),
-        Commands.compact: (raw, target, _quarantine_options),
+        Commands.compact: (raw, target, file_size, _quarantine_options),
         Commands.bulk_load: (landed, target, *loading),
         Commands.upsert: (landed, *loading),
         Commands.append_new: (landed, *loading),

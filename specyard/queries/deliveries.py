@@ -45,7 +45,7 @@ def transform_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw stage as files of bounded size. One row per record, with its new file and its number of keys."""
     work = Workspace(spark, data_dir)
-    transform.compact_stage(spark, work.raw_stage(), work.path("compact"), work.quarantine)
+    transform.compact_stage(spark, work.raw_stage(), work.path("compact"), work.quarantine, records_per_file=1_000)
     records = F.arrays_zip(json_records("content", MODEL_YEAR), json_record_keys("content"))
     return (
         RawStage(spark, work.path("compact"))

@@ -124,7 +124,7 @@ def bulk_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed records as compressed delimited files, load those into the narrow table, and return it."""
     work = Workspace(spark, data_dir)
     table = work.catalog_table("narrow_specs")
-    load.export_for_bulk_load(work.read("spec_records"), work.path("export"), work.quarantine)
+    load.export_for_bulk_load(work.read("spec_records", spread=True), work.path("export"), work.quarantine)
     load.bulk_load(spark, work.path("export"), table)
     return table.read()
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from specyard.storage import files
 
-# An array file cannot be split, so one task reads it whole. These keep every such task small.
-RECORDS_PER_FILE = 1_000
-BYTES_PER_FILE = 64 * 2**20
+# An array file cannot be split, so one task reads it whole. These keep that task small without making countless files.
+RECORDS_PER_FILE = 20_000
+BYTES_PER_FILE = 32 * 2**20
 
 
 def _write_one_file_each(rows: DataFrame, folder: str) -> None:

@@ -1,7 +1,7 @@
 """Readers for the two forms of JSON files: one array per file, and one record per line.
 
-Both read text and parse it strictly. Spark's own JSON reader takes JSON Lines for a one-record file, returns the
-first half of a cut array, and passes over empty files, all without a word.
+Both read text and parse it strictly. Spark's own JSON reader takes an error object for a record and JSON Lines for a
+one-record file, and passes over empty files, all without a word.
 """
 
 from collections.abc import Sequence

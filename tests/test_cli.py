@@ -3,7 +3,7 @@
 import pytest
 
 from specyard.cli import API_KEY_VARIABLE, QUERIES, main
-from specyard.queries import cleaning_sql, extracts_sql
+from specyard.queries import cleaning_sql, extracts_sql, loads_sql
 from tests.support import assert_same, run_sql, write_tables
 
 # These describe their input, so they have rows even if it has none.
@@ -40,6 +40,16 @@ def test_the_steps_run_as_separate_commands(spark, odd_dir, tmp_path, catalog_ta
     assert_same(catalog_table.read(), run_sql(odd_dir, extracts_sql.STAGED_OVERWRITE_LOAD))
 
 
+def test_the_maintenance_commands_share_a_table(spark, odd_dir, tmp_path, catalog_table):
+    table = ["--table", catalog_table.name, "--table-location", catalog_table.location]
+    loading = [*table, "--data-dir", odd_dir, "--quarantine", str(tmp_path / "quarantine")]
+    assert main(["dedupe", *table]) == 1
+    assert main(["bulk-load", "--to", str(tmp_path / "export"), *loading]) == 0
+    assert main(["append-new", *loading]) == 0
+    assert main(["dedupe", *table]) == 0
+    assert_same(catalog_table.read(), run_sql(odd_dir, f"SELECT DISTINCT * FROM ({loads_sql.BULK_LOAD_FROM_FILES})"))
+
+
 def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
     assert main(["query", "normalize_specs", "--data-dir", odd_dir, "--save", str(tmp_path / "out")]) == 0
     assert_same(spark.read.parquet(str(tmp_path / "out")), run_sql(odd_dir, cleaning_sql.NORMALIZE_SPECS))

@@ -188,7 +188,8 @@ def test_every_value_survives_the_delimited_files(spark, tmp_path):
 
 def test_a_bulk_load_trusts_only_its_manifest(spark, tmp_path, catalog_table, quarantine):
     location = str(tmp_path / "export")
-    load.export_for_bulk_load(records(spark, *(spec(model=str(no)) for no in range(40)), {}), location, quarantine)
+    arrived = records(spark, *(spec(model=str(no)) for no in range(40)), {})
+    load.export_for_bulk_load(arrived.repartition(4), location, quarantine)
     first, *others = Path(location).rglob("part-*.gz")
     assert others and quarantine.reasons(load.STEP) == {"missing:make,model,year,type": 1}
     (first.parent / "unlisted.txt.gz").write_bytes(first.read_bytes())

@@ -5,12 +5,14 @@ import json
 import time
 import urllib.error
 import urllib.request
+import urllib.response
 import uuid
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from specyard.errors import DataQualityError, StageError
@@ -97,6 +99,29 @@ def test_the_request_rate_is_kept(spark, network):
     assert time.monotonic() - started > 1.5
 
 
+def test_pauses_double_and_follow_the_service_up_to_a_limit(monkeypatch):
+    pauses, replies = [], iter([Reply(), Reply(503), Reply(429, "", 7), Reply(429, "", 9999), Reply(200, "[]")])
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    service = HttpService("https://specs.example/v1", API_KEY, max_attempts=9, transport=lambda *_: next(replies))
+    (answers,) = service._fetch_share(None, [pa.record_batch({"make": ["a"]})])
+    assert answers.to_pylist() == [{"make": "a", "status": 200, "body": "[]", "attempts": 5}]
+    assert pauses == [0, 1, 2, 7, 60]
+
+
+def test_a_redirect_is_not_followed_with_the_key(monkeypatch):
+    asked = []
+
+    def redirect(handler, request):
+        asked.append(request.full_url)
+        moved = urllib.response.addinfourl(io.BytesIO(), {"location": "https://other.example"}, request.full_url, 302)
+        moved.msg = "Found"
+        return moved
+
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", redirect)
+    assert http_get("https://specs.example/v1", {"X-Api-Key": API_KEY}, 1).status == 302
+    assert asked == ["https://specs.example/v1"]
+
+
 def test_http_errors_and_timeouts_become_replies(monkeypatch):
     def fail_with(error):
         def refuse(self, request, timeout):

@@ -1,18 +1,13 @@
 """Clusters of things that are connected, through chains of any length, by sharing a key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specyard.operators.groups import salt
 from specyard.storage.scratch import materialize, materialize_counted
 
-# A graph is contracted across the cluster until this many edges (4 MB) are left; one task then finishes it.
-FINISHING_EDGES = 250_000
-
 
 def link_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Edges (``node``, ``other``) that connect all nodes of ``members`` that share ``keys``.
@@ -35,15 +30,17 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges, edge_count = materialize_counted(_simplified(edges))
     steps = []
-    while edge_count > FINISHING_EDGES:
+    while edge_count:
         leaders = materialize(_leaders(edges, len(steps)))
         steps.append(leaders)
         edges, edge_count = materialize_counted(_simplified(_contracted(edges, leaders)))
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))
+    labels = steps.pop() if steps else edges.withColumnRenamed("other", "leader")
     for leaders in reversed(steps):
-        labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+        later = labels.selectExpr("node AS leader", "leader AS last_leader")
+        labelled = leaders.join(later, "leader", "left")
+        labels = materialize(labelled.selectExpr("node", "coalesce(last_leader, leader) AS leader"))
+    labels = labels.withColumnRenamed("leader", "component")
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
@@ -69,18 +66,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between the leaders of their ends."""
     one_end = edges.join(leaders, "node").selectExpr("other AS node", "leader AS other")
     return one_end.join(leaders, "node").selectExpr("leader AS node", "other")
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of a small graph by hooking trees onto smaller roots and flattening them."""
-    pieces = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
-    if not pieces:
-        return
-    nodes, ends = np.unique(np.concatenate(pieces, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -108,9 +108,7 @@ def test_the_newest_rows_are_chosen_before_the_shuffle(skewed):
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 100, 10**6])
-def test_components_of_chains_stars_and_loners(spark, monkeypatch, finishing_edges):
-    monkeypatch.setattr(graph, "FINISHING_EDGES", finishing_edges)
+def test_components_of_chains_stars_and_loners(spark):
     chance = random.Random(2)
     members = [(node, f"chain {node + step}") for node in range(-40, 40) for step in (0, 1)]
     members += [(node, "star") for node in range(100, 300)]

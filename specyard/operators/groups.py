@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName, quoted
-from specyard.session import shuffle_partitions
+from specyard.session import fits_broadcast, shuffle_partitions
 from specyard.storage.scratch import materialize
 
-# An aggregate that can be applied to its own results (F.min, F.max or F.sum), and the value that it aggregates.
+# An aggregate function, such as F.min or F.sum, and the value that it aggregates.
 GroupFigure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
@@ -52,22 +52,37 @@ def with_group_sizes(chosen: DataFrame, rows: DataFrame, keys: Sequence[str], na
 
 
 def _salted_totals(
-    rows: DataFrame, keys: Sequence[str], row_id: str, figures: Mapping[str, GroupFigure]
+    rows: DataFrame, keys: Sequence[str], row_id: ColumnOrName, figures: Mapping[str, GroupFigure]
 ) -> tuple[DataFrame, DataFrame]:
     """``rows`` with a ``_salt``, and each group's figures once for each of its salts."""
     salted = rows.withColumn("_salt", salt(rows, row_id))
-    subtotals = salted.groupBy(*keys, "_salt").agg(
-        *(aggregate(value).alias(name) for name, (aggregate, value) in figures.items())
+    totals = salted.groupBy(*keys).agg(
+        F.collect_set("_salt").alias("_salt"),
+        *(aggregate(value).alias(name) for name, (aggregate, value) in figures.items()),
     )
-    group = Window.partitionBy(*keys)
-    totals = {name: aggregate(name).over(group) for name, (aggregate, _) in figures.items()}
-    return salted, subtotals.withColumns(totals)
+    return salted, totals.withColumn("_salt", F.explode("_salt"))
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], row_id: str, **figures: GroupFigure) -> DataFrame:
+def join_per_key(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, among which a key may be hot, to a stored ``table`` that has few rows per key.
+
+    The table is broadcast if its size in bytes allows that. Otherwise the rows are salted by ``row_id``, and each row
+    of the table is repeated for the salts that occur with its key. Neither way depends on adaptive execution.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", salt(rows, row_id))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    repeated = table.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], row_id: ColumnOrName, **figures: GroupFigure) -> DataFrame:
     """Add aggregates of its whole group to every row, as a window would, but without a group meeting in one task.
 
-    Groups are salted by ``row_id``, and only the salts' subtotals meet. Keys must not be null.
+    Only the tasks' subtotals meet, and the totals are joined back salted by ``row_id``. Keys must not be null.
     """
     salted, totals = _salted_totals(rows, keys, row_id, figures)
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")

@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the bytes of a stored table are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows, such as one per column of a schema, as a table that Spark reads without Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -70,10 +70,14 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from specyard.errors import ConfigurationError
+from specyard.session import runs_in_one_process
 from specyard.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine is given one if it has none."""
+    """The session's checkpoint folder. Only a session that runs in one process is given one if it has none."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(files.make_transient_folder(spark, tempfile.gettempdir(), "specyard"))
     return context.getCheckpointDir()
@@ -40,6 +41,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(counted), observation.get["rows"]
 
 
+def materialize_summed(rows: DataFrame, value: str) -> tuple[DataFrame, float]:
+    """:func:`materialize`, and the sum of the expression ``value`` over the rows that were written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, F.expr(f"coalesce(sum({value}), 0) AS total")))
+    return written, observation.get["total"]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and carry on from a Parquet copy on shared storage.
 

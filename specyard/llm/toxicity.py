@@ -3,8 +3,9 @@
 A logistic model scores each sentence from its cues (:mod:`specyard.llm.sentences`), and a noisy-or combines them:
 P(document) = 1 - (1 - leak) * product of (1 - P(sentence)). Only documents are labelled, and the likelihood of their
 labels is what training maximizes (Viola, Platt and Zhang, "Multiple instance boosting for object detection", 2005).
-The sentence scores then show where a document offends. Weights are never negative, so no amount of harmless text
-can outweigh an insult, and a penalty on their sum leaves only the cues that explain something.
+The sentence scores then show where a document offends. A sentence without cues scores 0 and weights are never
+negative, so harmless text, however much of it, neither adds up to toxicity nor outweighs an insult. A penalty on the
+weights' logarithms leaves only the cues that explain something.
 
 Texts are read whole, however long. A null or empty text has no sentence and scores the leak. Labels that are null,
 have a null ``doc_id`` or no document teach nothing, and a document labelled both ways counts as toxic. Without any
@@ -35,17 +36,16 @@ THRESHOLD = 0.3
 _CUES_PER_DOCUMENT = 24
 # A cue's share of toxic documents is taken as if it had also been seen in so many harmless ones.
 _DOUBT = 3
-_WEIGHT_PENALTY = 0.5
-_LOWEST_LOGIT = -12.0
-_STEPS, _STEP_SIZE = 600, 0.2
+# A weight w costs _PENALTY * log(1 + w / _PENALTY_SCALE).
+_PENALTY, _PENALTY_SCALE = 2.0, 0.5
+_BIAS, _FIRST_LEAK, _LOWEST_LEAK = -2.0, -4.0, -12.0
+_STEPS, _STEP_SIZE = 400, 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     cues: list[str]
     weights: np.ndarray
-    bias: float
-    """The logit of a sentence without cues."""
     leak: float
     """The logit of a document being toxic although none of its sentences is."""
 
@@ -57,8 +57,8 @@ class ToxicityModel:
         """
         sample = _labelled_sample(docs, labels, max_documents)
         cues = _promising_cues(sample, max_cues)
-        weights, bias, leak = _maximize_likelihood(_bags(sample, cues), len(cues))
-        return cls([cue for cue, weight in zip(cues, weights, strict=True) if weight], weights[weights > 0], bias, leak)
+        weights, leak = _maximize_likelihood(_bags(sample, cues), len(cues))
+        return cls([cue for cue, weight in zip(cues, weights, strict=True) if weight], weights[weights > 0], leak)
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a text is toxic."""
@@ -66,7 +66,7 @@ class ToxicityModel:
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for sentences in map(reader.get().read, slices(batches)):
-                hazards = Ragged(_softplus(self._logits(sentences)), sentences.text_offsets)
+                hazards = Ragged(self._hazards(sentences), sentences.text_offsets)
                 totals = np.bincount(hazards.row_numbers, hazards.values, len(hazards))
                 yield pa.array(-np.expm1(-totals - _softplus(self.leak)))
 
@@ -82,20 +82,26 @@ class ToxicityModel:
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 sentences, texts = reader.get().read(batch["text"]), batch["text"].to_pylist()
-                scores = Ragged(_sigmoid(self._logits(sentences)), sentences.text_offsets)
+                scores = Ragged(-np.expm1(-self._hazards(sentences)), sentences.text_offsets)
                 found = np.flatnonzero(scores.values >= threshold)
                 rows, places = scores.row_numbers[found], sentences.character_offsets
                 starts, ends = (places[at] - places[sentences.text_offsets[rows]] for at in (found, found + 1))
                 quotes = [texts[row][start:end] for row, start, end in zip(rows, starts, ends, strict=True)]
-                columns = [batch["doc_id"].take(rows), starts, ends, scores.values[found], pa.array(quotes, pa.string())]
-                yield pa.record_batch(columns, ["doc_id", "start", "end", "score", "sentence"])
+                spans = {"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends}
+                findings = {"score": scores.values[found], "sentence": pa.array(quotes, pa.string())}
+                yield pa.record_batch(spans | findings)
 
         schema = "doc_id bigint, start bigint, end bigint, score double, sentence string"
         return ids_and_texts(docs).mapInArrow(locate, schema)
 
-    def _logits(self, sentences: Sentences) -> np.ndarray:
+    def _hazards(self, sentences: Sentences) -> np.ndarray:
         cues = sentences.cues
-        return self.bias + np.bincount(cues.row_numbers, self.weights[cues.values], len(cues))
+        return _sentence_hazard(np.bincount(cues.row_numbers, self.weights[cues.values], len(cues)))
+
+
+def _sentence_hazard(evidence: np.ndarray) -> np.ndarray:
+    """The hazard of a logistic curve over the sum of a sentence's weights, rescaled to start from 0."""
+    return _softplus(_BIAS + evidence) - _softplus(_BIAS)
 
 
 def _softplus(logit: np.ndarray) -> np.ndarray:
@@ -138,7 +144,7 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> list[str]:
 
 
 def _bags(sample: DataFrame, cues: list[str]) -> pa.Table:
-    """For each sampled text: ``toxic``, ``n_sentences``, and for every cue found its ``sentence`` and ``cue``."""
+    """For each sampled text: whether it is ``toxic``, and for every cue found its ``sentence`` and ``cue``."""
     reader = PerWorker(sample.sparkSession, partial(SentenceReader, cues))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,42 +156,36 @@ def _bags(sample: DataFrame, cues: list[str]) -> pa.Table:
                 {
                     "bag": batch["bag"],
                     "toxic": batch["toxic"],
-                    "n_sentences": np.diff(sentences.text_offsets),
                     "sentence": Ragged(in_text, found.offsets).to_lists(),
                     "cue": found.to_lists(),
                 }
             )
 
-    schema = "bag bigint, toxic boolean, n_sentences bigint, sentence array<bigint>, cue array<int>"
+    schema = "bag bigint, toxic boolean, sentence array<bigint>, cue array<int>"
     return sample.mapInArrow(find, schema).toArrow().sort_by("bag")
 
 
-def _maximize_likelihood(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float, float]:
-    """The cues' weights, the bias and the leak, by gradient steps (Adam) that stop at the parameters' bounds."""
-    toxic, sentence_counts = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+def _maximize_likelihood(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
+    """The cues' weights and the leak, by gradient steps (Adam) that stop at the parameters' bounds."""
+    toxic = bags["toxic"].to_numpy()
     cues, places = (Ragged.of_lists(bags[name].combine_chunks()) for name in ("cue", "sentence"))
-    # Sentences without cues all score the bias, so only their number matters.
-    marked, bag_offsets = places.cut(places.values[1:] != places.values[:-1])
-    sentence_of_cue, bag_of_sentence = marked.row_numbers, np.repeat(np.arange(len(bags)), np.diff(bag_offsets))
-    plain_counts = sentence_counts - np.diff(bag_offsets)
-
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        logits = bias + np.bincount(sentence_of_cue, weights[cues.values], len(marked))
-        hazards = np.bincount(bag_of_sentence, _softplus(logits), len(bags))
-        hazards = hazards + plain_counts * _softplus(bias) + _softplus(leak)
+    sentences, bag_offsets = places.cut(places.values[1:] != places.values[:-1])
+    sentence_of_cue, bag_of_sentence = sentences.row_numbers, np.repeat(np.arange(len(bags)), np.diff(bag_offsets))
+
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        evidence = np.bincount(sentence_of_cue, weights[cues.values], len(sentences))
+        hazards = np.bincount(bag_of_sentence, _sentence_hazard(evidence), len(bags)) + _softplus(leak)
         by_hazard = 1 + toxic / np.expm1(-hazards)
-        by_logit = by_hazard[bag_of_sentence] * _sigmoid(logits)
-        by_weight = np.bincount(cues.values, by_logit[sentence_of_cue], cue_count) + _WEIGHT_PENALTY
-        by_bias = by_logit.sum() + by_hazard @ plain_counts * _sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+        by_evidence = by_hazard[bag_of_sentence] * _sigmoid(_BIAS + evidence)
+        by_weight = np.bincount(cues.values, by_evidence[sentence_of_cue], cue_count)
+        return np.append(by_weight + _PENALTY / (_PENALTY_SCALE + weights), by_hazard.sum() * _sigmoid(leak))
 
-    lowest = np.append(np.zeros(cue_count), [_LOWEST_LOGIT] * 2)
-    parameters = np.append(np.zeros(cue_count), [-6.0, -4.0])
+    lowest, parameters = (np.append(np.zeros(cue_count), leak) for leak in (_LOWEST_LEAK, _FIRST_LEAK))
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slope = gradient(parameters[:-2], *parameters[-2:])
+        slope = gradient(parameters[:-1], parameters[-1])
         momentum += 0.1 * (slope - momentum)
         spread += 0.01 * (slope**2 - spread)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         parameters = np.maximum(parameters - _STEP_SIZE * (1 - step / _STEPS) * direction, lowest)
-    return parameters[:-2], float(parameters[-2]), float(parameters[-1])
+    return parameters[:-1], float(parameters[-1])

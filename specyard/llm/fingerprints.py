@@ -71,8 +71,8 @@ def difference(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 def _code_words(digest: ColumnOrName) -> Column:
     """The buckets' codes as numbers of 15 digits, which is 30 buckets."""
-    starts = F.lit(list(range(_HEADER_DIGITS + 1, _HEADER_DIGITS + BUCKETS // 2 + 1, 15)))
-    return F.transform(starts, lambda start: F.conv(F.substr(digest, start, F.lit(15)), 16, 10).cast("long"))
+    digits = F.regexp_extract_all(F.substring(digest, _HEADER_DIGITS + 1, BUCKETS // 2), F.lit(".{1,15}"), 0)
+    return F.transform(digits, lambda word: F.conv(word, 16, 10).cast("long"))
 
 
 def _word_difference(one: Column, other: Column) -> Column:

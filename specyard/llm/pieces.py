@@ -9,8 +9,8 @@ A model's scores are used as they are if they are log probabilities. A BPE model
 become log probabilities by Zipf's law, so the pieces are that model's but the splits are the unigram ones.
 
 Texts are encoded whole, however long. A null or empty text has no pieces, and no pieces, or null, decode to the empty
-text. Control ids decode to nothing, and unknown or null ids and broken bytes to U+FFFD. Every row gives one row, whatever
-its ``doc_id``. An empty table gives an empty result. Further columns, whatever their names, play no part.
+text. Control ids decode to nothing, and unknown or null ids and broken bytes to U+FFFD. Every row gives one row,
+whatever its ``doc_id``. An empty table gives an empty result. Further columns, whatever their names, play no part.
 """
 
 from array import array

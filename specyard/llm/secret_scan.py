@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +92,8 @@ def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 * SLICE_BYTES):
-            words, counts = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten()).flatten()
+            uses = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten()
+            words, counts = pc.value_counts(uses).flatten()
             is_word = pc.match_substring_regex(words, f"^[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}$")
             yield pa.record_batch({"word": words, "uses": counts}).filter(is_word)
 
@@ -148,6 +149,7 @@ class SecretModel:
         if examples.select("label").distinct().count() < 2:
             return cls(measures, None)
         stages = [
+            VectorSizeHint(inputCol="measures", size=len(ValueMeasures([]).of(""))),
             HashingTF(inputCol="neighbours", outputCol="neighbour_flags", numFeatures=256, binary=True),
             HashingTF(inputCol="path_words", outputCol="path_flags", numFeatures=64, binary=True),
             VectorAssembler(inputCols=["measures", "neighbour_flags", "path_flags"], outputCol="features"),
@@ -169,7 +171,7 @@ class SecretModel:
         else:
             scored = self.forest.transform(_with_inputs(candidates, self.measures))
             scored = scored.withColumn("score", vector_to_array("probability")[1])
-        return scored.select("doc_id", "start", "end", "kind", "score", (F.col("score") >= threshold).alias("is_secret"))
+        return scored.selectExpr("doc_id", "start", "end", "kind", "score", f"score >= {threshold} AS is_secret")
 
 
 def _with_inputs(candidates: DataFrame, measures: PerWorker) -> DataFrame:

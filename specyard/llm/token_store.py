@@ -161,7 +161,8 @@ def read_positions(positions: DataFrame, folder: str) -> DataFrame:
     stretches = f"explode(sequence(start DIV {SEGMENT_TOKENS}, (start + n_tokens - 1) DIV {SEGMENT_TOKENS}))"
     segments = materialize(source.manifest(spark).withColumn("stretch", F.expr(stretches)))
     wanted = positions.selectExpr("bigint(position) AS position", f"position DIV {SEGMENT_TOKENS} AS stretch")
-    located = join_per_key(wanted, segments, ["stretch"], "position").where("position - start BETWEEN 0 AND n_tokens - 1")
+    nearby = join_per_key(wanted, segments, ["stretch"], "position")
+    located = nearby.where("position - start BETWEEN 0 AND n_tokens - 1")
     return located.sortWithinPartitions("position").mapInArrow(look_up, "position bigint, token_id bigint")
 
 

@@ -4,12 +4,13 @@ Left to itself, ``from_json`` ignores whatever follows the first value, reads a
 returns part of a damaged text. Each of these would turn a failed delivery into records. The text is therefore parsed
 inside an envelope, and accepted only if the envelope's last key comes directly after it and nothing was damaged.
 
-Values come out as text: strings decoded, other values as compact JSON, and JSON null as null. Where it matters whether
-the source sent ``0`` or ``"0"``, parse :func:`mark_strings` of the text and read the values with :func:`kind_of` and
-:func:`unmarked`.
+Values come out as text: strings decoded, other values as compact JSON with their numbers as written, and JSON null as
+null. Where it matters whether the source sent ``0`` or ``"0"``, parse :func:`mark_strings` of the text and read the
+values with :func:`kind_of` and :func:`unmarked`.
 """
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from specyard.functions.evaluation import bind
 from specyard.functions.text import ColumnOrName, matches
 from specyard.schemas import text_schema
 
-_FIRST_KEY, _LAST_KEY = "specyard:text", "specyard:end-of-text"
+# These are drawn anew in every process, so that no text can be made to contain them.
+_FIRST_KEY, _LAST_KEY, _NUMBER_TAG, _STRING_TAG = (f"~{secrets.token_hex(12)}~" for _ in range(4))
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 _MARK = "'"
@@ -28,11 +30,13 @@ _MARK = "'"
 # array, an object or the mark, or has only the characters of numbers, true and false up to its end or first escape.
 _LOOKALIKE_OPENING = r""":\s*+"(?=[\[{']|[-+.0-9Eaeflrstu]*+["\\])"""
 
-# How Spark prints a JSON number; one beyond the range of a double becomes a quoted "Infinity".
-_PRINTED_NUMBER = r'^(?:-?\d[-+.\dE]*+|"-?Infinity")\z'
+_NUMBER = r"^-?\d[-+.\deE]*+\z"
+_ZERO = r"^-?0(?:\.0++)?(?:[eE][-+]?\d++)?\z"
 
-# The marked forms of the values that say nothing: the empty string, zero, false, and empty collections.
-MARKED_BLANKS = (_MARK, "0", "0.0", "-0.0", "false", "[]", "{}")
+# Spark prints a number again from its value, which changes -0 and may change any with a fraction or an exponent.
+_FRAGILE = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
+_END_OF_FRAGILE = r"[-+.eE]\d++\s*+[,}\]]"
+_UP_TO_NEXT_FRAGILE = rf'''(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})[-+.\deE]++)*+)({_FRAGILE})'''
 
 
 def _parse_whole(text: ColumnOrName, data_type: DataType) -> Column:
@@ -48,14 +52,49 @@ def _parse_whole(text: ColumnOrName, data_type: DataType) -> Column:
     return bind(F.from_json(enveloped, schema, _OPTIONS), content)
 
 
+def _keeping_numbers(text: ColumnOrName, data_type: DataType, restore: Callable[[Column], Column]) -> Column:
+    """:func:`_parse_whole`, with fragile numbers taken through it as tagged strings that ``restore`` then untags.
+
+    Few texts have such a number, and the others are only searched for one.
+    """
+
+    def parse(original: Column, is_fragile: Column) -> Column:
+        tagged = F.regexp_replace(original, _UP_TO_NEXT_FRAGILE, f'$1"{_NUMBER_TAG}$2"')
+        parsed = _parse_whole(F.when(is_fragile, tagged).otherwise(original), data_type)
+        return bind(parsed, lambda value: F.when(is_fragile & value.isNotNull(), restore(value)).otherwise(value))
+
+    return bind(text, lambda original: bind(matches(original, _END_OF_FRAGILE), lambda found: parse(original, found)))
+
+
+def _untagged(value: Column) -> Column:
+    return F.regexp_replace(value, rf'"?{_NUMBER_TAG}([-+.\deE]++)"?', "$1")
+
+
+def _untagged_record(record: Column, schema: StructType) -> Column:
+    """Fields are taken by place, since their names may differ only in case."""
+    places = [f"_{place}" for place in range(len(schema))]
+    numbered = record.cast(text_schema(places))
+    untagged = bind(numbered, lambda fields: F.struct(*(_untagged(fields[place]) for place in places)))
+    return F.when(record.isNotNull(), untagged.cast(schema))
+
+
 def json_record(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """A JSON object as a struct with one text field per key; null if the text is anything else."""
-    return _parse_whole(text, text_schema(keys))
+    schema = text_schema(keys)
+    if not schema.fields:
+        return _parse_whole(text, schema)
+    return _keeping_numbers(text, schema, lambda record: _untagged_record(record, schema))
 
 
 def json_records(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """A JSON array of objects as an array of structs with one text field per key; null if the text is anything else."""
-    parsed = _parse_whole(text, ArrayType(text_schema(keys)))
+    schema = text_schema(keys)
+
+    def restore(records: Column) -> Column:
+        return F.transform(records, lambda record: _untagged_record(record, schema))
+
+    array = ArrayType(schema)
+    parsed = _keeping_numbers(text, array, restore) if schema.fields else _parse_whole(text, array)
     return bind(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
@@ -75,9 +114,18 @@ def json_record_keys(text: ColumnOrName) -> Column:
     return bind(parsed, keys)
 
 
-def json_record_texts(checked_text: ColumnOrName) -> Column:
-    """Each object of a text already known to be a JSON array of objects, as compact JSON with all keys and kinds."""
-    return F.from_json(checked_text, ArrayType(StringType()))
+def json_record_texts(text: ColumnOrName) -> Column:
+    """Each object of a JSON array of objects as compact JSON with all keys and kinds; null for any other text."""
+    # Once decoded, a stray string that starts with a brace would pass for an object, so such strings are tagged.
+    for opening in ("{", r"\u007"):
+        text = F.replace(text, F.lit(f'"{opening}'), F.lit(f'"{_STRING_TAG}{opening}'))
+    parsed = _keeping_numbers(text, ArrayType(StringType()), lambda records: F.transform(records, _untagged))
+
+    def objects(records: Column) -> Column:
+        only_objects = F.forall(records, lambda record: record.startswith("{"))
+        return F.when(only_objects, F.transform(records, lambda record: F.replace(record, F.lit(_STRING_TAG))))
+
+    return bind(parsed, objects)
 
 
 def json_entries(text: ColumnOrName) -> Column:
@@ -93,7 +141,13 @@ def json_entries(text: ColumnOrName) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_entries).otherwise(entries)
 
-    return bind(_parse_whole(text, MapType(StringType(), StringType())), last_of_each_key)
+    def untagged(entry: Column) -> Column:
+        is_tagged = entry["value"].contains(_NUMBER_TAG)
+        return F.when(is_tagged, entry.withField("value", _untagged(entry["value"]))).otherwise(entry)
+
+    # A map with a repeated key cannot be rebuilt, so its values are untagged once they are entries.
+    parsed = _keeping_numbers(text, MapType(StringType(), StringType()), lambda record: record)
+    return F.transform(bind(parsed, last_of_each_key), untagged)
 
 
 def mark_strings(text: ColumnOrName) -> Column:
@@ -118,6 +172,12 @@ def kind_of(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")
-        .when(matches(value, _PRINTED_NUMBER), "number")
+        .when(matches(value, _NUMBER), "number")
         .otherwise("string")
     )
+
+
+def is_blank(value: Column) -> Column:
+    """Whether a value parsed from marked JSON says nothing: the empty string, zero, false, or an empty collection."""
+    may_be_zero = value.startswith("0") | value.startswith("-0")
+    return value.isin(_MARK, "false", "[]", "{}") | (may_be_zero & matches(value, _ZERO))

@@ -11,7 +11,7 @@ from specyard.functions.evaluation import computed_once
 from specyard.functions.text import ColumnOrName, matches, quoted
 from specyard.schemas import SPEC_COLUMNS, text_schema
 
-# Keys become columns only up to this number. Beyond it they are data rather than a schema, and the job says so.
+# Unless told otherwise, a job that finds more keys than this takes them for data rather than a schema, and says so.
 MAX_COLUMNS = 10_000
 
 
@@ -40,11 +40,10 @@ def explode_arrays(
         return _explode(rows, keep, strict_json.json_records(text, columns))
 
     marked = _explode(rows, keep, strict_json.json_records(strict_json.mark_strings(text), columns))
-    blanks = F.lit(list(strict_json.MARKED_BLANKS))
     values = F.zip_with(
         F.array(*columns),
         F.lit([column in blank_as_null for column in columns]),
-        lambda value, drop_blank: F.when(~(drop_blank & F.array_contains(blanks, value)), strict_json.unmarked(value)),
+        lambda value, drop_blank: F.when(~(drop_blank & strict_json.is_blank(value)), strict_json.unmarked(value)),
     )
     cleaned = marked.select(*keep, "record_no", "readable", computed_once(values).alias("values"))
     named = (f"values[{place}] AS {quoted(column)}" for place, column in enumerate(columns))
@@ -89,11 +88,11 @@ def explode_entries(rows: DataFrame, text: str, keep: Sequence[str], pick: Seque
     )
 
 
-def collect_columns(per_key: DataFrame) -> list[Row]:
+def collect_columns(per_key: DataFrame, max_columns: int = MAX_COLUMNS) -> list[Row]:
     """The rows of a table that has one for each key; an error if they are too many to become columns."""
-    found = per_key.limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise LoadError(f"the records have more than {MAX_COLUMNS} different keys, too many for one table")
+    found = per_key.limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise LoadError(f"the records have more than {max_columns} different keys; raise max_columns if all are meant")
     return found
 
 
@@ -110,14 +109,16 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, st
     return names
 
 
-def records_to_table(rows: DataFrame, text: str, keep: Sequence[str] = (), declared: Sequence[str] = ()) -> DataFrame:
+def records_to_table(
+    rows: DataFrame, text: str, keep: Sequence[str] = (), declared: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """One row per JSON object in ``text``, with a text column for every top-level key found in any of them.
 
     The ``declared`` keys come first, found or not. The input is read twice, once for the keys. Each column's exact key
     is kept in its metadata, under ``json_key``.
     """
     found = rows.select(F.inline(strict_json.json_entries(text))).select("key").distinct()
-    keys = [*declared, *sorted({row.key for row in collect_columns(found)} - set(declared))]
+    keys = [*declared, *sorted({row.key for row in collect_columns(found, max_columns)} - set(declared))]
     names = column_names(keys, keep)
     record = strict_json.json_record(text, keys).cast(text_schema(names.values()))
     objects = rows.select(*keep, computed_once(record).alias("record")).where("record IS NOT NULL")

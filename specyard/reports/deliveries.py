@@ -8,7 +8,7 @@ from specyard.functions.evaluation import computed_once
 from specyard.functions.strict_json import json_record_keys
 from specyard.functions.text import digest
 from specyard.operators.groups import with_group_figures
-from specyard.operators.json_records import collect_columns, column_names, explode_entries
+from specyard.operators.json_records import MAX_COLUMNS, collect_columns, column_names, explode_entries
 from specyard.operators.ordered import OrderedGroups, following, position, previous, total
 from specyard.schemas import NARROW_COLUMNS, SPEC_COLUMNS, TableDefinition
 from specyard.storage.scratch import materialize, materialize_counted
@@ -49,9 +49,9 @@ def describe_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_definition(described_keys: DataFrame) -> TableDefinition:
+def to_definition(described_keys: DataFrame, max_columns: int = MAX_COLUMNS) -> TableDefinition:
     """The table definition that :func:`describe_keys` describes."""
-    columns = sorted(collect_columns(described_keys), key=lambda column: column.column_no)
+    columns = sorted(collect_columns(described_keys, max_columns), key=lambda column: column.column_no)
     names = column_names(column.column_name for column in columns)
     fields = [StructField(names[each.column_name], _DATA_TYPES[each.data_type], each.nullable) for each in columns]
     return TableDefinition(StructType(fields))

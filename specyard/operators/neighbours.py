@@ -1,54 +1,62 @@
 """Exact nearest neighbours among the points of other owners, without comparing all pairs.
 
-If the candidates are few enough to broadcast, every task searches them directly. Otherwise a sample of them cuts the
-space into cells of about equal population. A point's neighbours in the sample prove how far away its true neighbours
-can at most be, so it is shuffled only to the cells within that reach, and the cells' findings are merged.
+A sample of the candidates cuts the space into cells of about equal population, and a cell that is still too full is
+cut again by a sample of its own. A point's neighbours in a sample prove how far away its true neighbours can at most
+be, so it visits only the cells within that reach, and the cells' findings are merged. Samples travel through the
+shuffle like all other rows: nothing is collected, and no task holds more than a bounded number of points.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from specyard.operators.groups import first_rows
-from specyard.operators.point_index import PointIndex, Region
-from specyard.session import shuffle_partitions
-from specyard.storage.scratch import materialize, materialize_counted
+from specyard.operators.groups import first_rows, join_per_key
+from specyard.operators.point_index import PointIndex, Region, widened
+from specyard.storage.scratch import materialize, materialize_counted, materialize_summed
 
-# How many candidates, or sampled candidates, may be collected and sent to all tasks: about 10 MB.
-BROADCAST_POINTS = 200_000
+# How many candidates a cell may hold.
+CELL_POINTS = 8_192
 
-# How many candidates a cell should hold, and how many visiting points one task takes.
-CELL_POINTS = 50_000
+_TASK_POINTS = 65_536
+_SAMPLES_PER_CELL = 128
+_MOST_SAMPLES = 16_384
+_FOUND_SCHEMA = "id bigint, neighbour_id bigint, distance double"
 
-_SAMPLES_PER_CELL = 512
-_SEARCH_ROWS = 10_000
-_FOUND_SCHEMA = "id bigint, place int, neighbour_id bigint, distance double"
 
-_Batches = Iterable[pa.RecordBatch]
-
-
-def nearest_of_other_owners(points: DataFrame, axes: Sequence[str], k: int, max_distance: float) -> DataFrame:
+def nearest_of_other_owners(
+    points: DataFrame, axes: Sequence[str], k: int, max_distance: float, cell_points: int = CELL_POINTS
+) -> DataFrame:
     """For each point, the ``k`` nearest that have another ``owner`` and lie closer than ``max_distance``.
 
     ``points`` has a unique bigint ``id``, a bigint ``owner`` and finite doubles in ``axes``. The result has ``id``,
-    ``place`` from 1, ``neighbour_id`` and the Euclidean ``distance``.
+    ``neighbour_id``, the Euclidean ``distance`` and ``place`` from 1. Of equally distant points the one with the
+    smaller id comes first, so neither the partitioning nor ``cell_points`` has a say in the result.
     """
-    points = materialize(points.select("id", "owner", *axes))
-    # Of the points in one spot, k of each owner and 2k in all leave every searcher k choices, or all there are.
+    points, point_count = materialize_counted(points.select("id", "owner", *axes))
+    # Of the points in one spot, the first k of each owner and 2k in all leave every searcher its first k choices.
     per_owner = first_rows(points, [*axes, "owner"], ["id"], k).drop("place")
     candidates, candidate_count = materialize_counted(first_rows(per_owner, axes, ["id"], 2 * k).drop("place"))
-    search = _Search(tuple(axes), k, max_distance)
-    if candidate_count > BROADCAST_POINTS:
-        return _search_by_cell(points, candidates, _Cells.sampled_from(candidates, candidate_count, search))
+    search = _Search(tuple(axes), k, float(max_distance), max(cell_points, 8 * k))
 
-    shared = points.sparkSession.sparkContext.broadcast(candidates.toArrow())
-    return points.mapInArrow(lambda batches: search.among(shared.value, batches), _FOUND_SCHEMA)
+    # A searching point has a reach, and a candidate has none.
+    rows = points.withColumn("reach", F.lit(search.max_distance)).unionByName(candidates, allowMissingColumns=True)
+    crowded = rows.selectExpr("*", "'' AS cell", f"{candidate_count}L AS candidates", f"{point_count}L AS searchers")
+    settled, crowded_cells = [], 1
+    while crowded_cells:
+        rows, crowded_cells = _cut_cells(crowded, search)
+        settled.append(rows.where(f"candidates <= {search.cell_points}"))
+        crowded = rows.where(f"candidates > {search.cell_points}")
+
+    rows = reduce(DataFrame.unionByName, settled)
+    portions = _in_portions(rows.where("reach IS NOT NULL"), rows.where("reach IS NULL"), F.col("searchers"))
+    found = portions.applyInArrow(lambda portion: search.find(portion), _FOUND_SCHEMA)
+    return first_rows(found, ["id"], ["distance", "neighbour_id"], k)
 
 
 @dataclass(frozen=True)
@@ -56,81 +64,60 @@ class _Search:
     axes: tuple[str, ...]
     k: int
     max_distance: float
-
-    def among(self, candidates: pa.Table, batches: _Batches) -> Iterator[pa.RecordBatch]:
-        index = PointIndex(candidates, self.axes)
-        for batch in batches:
-            distances, ids = index.nearest(batch, self.k, self.max_distance)
-            rows, places = np.nonzero(distances < self.max_distance)
-            yield pa.record_batch(
-                {
-                    "id": batch["id"].take(rows),
-                    "place": pa.array(places + 1, pa.int32()),
-                    "neighbour_id": ids[rows, places],
-                    "distance": distances[rows, places],
-                }
-            )
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The cells into which a sample cuts the space. Every task derives the same ones from it."""
-
-    search: _Search
-    sample: Broadcast
-    samples_per_cell: int
-
-    @staticmethod
-    def sampled_from(candidates: DataFrame, candidate_count: int, search: _Search) -> "_Cells":
-        spark = candidates.sparkSession
-        cell_count = max(2 * shuffle_partitions(spark), candidate_count // CELL_POINTS)
-        stride = ceil(candidate_count / min(cell_count * _SAMPLES_PER_CELL, BROADCAST_POINTS))
-        sample = candidates.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow()
-        # A point's reach spans k sampled points. Cells with too few of those would multiply its visits.
-        return _Cells(search, spark.sparkContext.broadcast(sample), max(4 * search.k, len(sample) // cell_count))
-
-    def homes(self, batches: _Batches) -> Iterator[pa.RecordBatch]:
-        """Each point with the ``cell`` that it lies in."""
-        cells = PointIndex(self.sample.value, self.search.axes, self.samples_per_cell)
-        for batch in batches:
-            yield from _copies_by_cell(batch, cells.leaves(batch))
-
-    def visits(self, batches: _Batches, sole_owners: dict[int, int]) -> Iterator[pa.RecordBatch]:
-        """Each point once for every ``cell`` that may hold one of its neighbours."""
-        cells = PointIndex(self.sample.value, self.search.axes, self.samples_per_cell)
-        sample = PointIndex(self.sample.value, self.search.axes)
-        for batch in batches:
-            distances, _ = sample.nearest(batch, self.search.k, self.search.max_distance)
-            owners = batch["owner"].to_numpy()
-            in_reach = cells.leaves(batch, np.nextafter(distances[:, -1], np.inf))
-            worthwhile = ((cell, rows[owners[rows] != sole_owners.get(cell.number)]) for cell, rows in in_reach)
-            yield from _copies_by_cell(batch, worthwhile)
-
-
-def _copies_by_cell(batch: pa.RecordBatch, rows_by_cell: Iterable[tuple[Region, np.ndarray]]) -> _Batches:
-    pairs = [np.stack([rows, np.full(len(rows), cell.number)]) for cell, rows in rows_by_cell]
-    if pairs:
-        rows, numbers = np.concatenate(pairs, axis=1)
-        yield batch.take(rows).append_column("cell", pa.array(numbers))
-
-
-def _search_by_cell(points: DataFrame, candidates: DataFrame, cells: _Cells) -> DataFrame:
-    with_cell = f"{points.schema.toDDL()}, cell bigint"
-    placed = materialize(candidates.mapInArrow(cells.homes, with_cell))
-    # There are fewer cells than sampled points, which bounds both this summary and the broadcast below.
-    owner_ranges = placed.groupBy("cell").agg(F.min("owner"), F.max("owner")).collect()
-    sole_owners = {cell: least for cell, least, greatest in owner_ranges if least == greatest}
-    visits = materialize(points.mapInArrow(lambda batches: cells.visits(batches, sole_owners), with_cell))
-
-    # A cell with more visitors than one task should take is searched in slices, each with all of its candidates.
-    slices = F.broadcast(visits.groupBy("cell").agg(F.expr(f"ceil(count(1) / {CELL_POINTS}) AS slices")))
-    visitors = visits.join(slices, "cell").selectExpr("* EXCEPT (slices)", "pmod(xxhash64(id, cell), slices) AS slice")
-    residents = placed.join(slices, "cell").selectExpr("* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice")
-    search = cells.search
-
-    def search_slice(searchers: pa.Table, held: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(search.among(held, searchers.to_batches(_SEARCH_ROWS)))
-
-    by_slice = visitors.groupBy("cell", "slice").cogroup(residents.groupBy("cell", "slice"))
-    found = by_slice.applyInArrow(search_slice, _FOUND_SCHEMA)
-    return first_rows(found, ["id"], ["distance", "neighbour_id"], search.k)
+    cell_points: int
+
+    def route(self, portion: pa.Table) -> pa.Table:
+        """Each candidate with the ``part`` of its cell that it lies in, and each searcher with all within its reach."""
+        sample = portion.filter(pc.field("shared")).sort_by("id")
+        rows = portion.filter(~pc.field("shared")).select(["id", "owner", *self.axes, "cell", "reach"])
+        candidates, searchers = rows.filter(pc.field("reach").is_null()), rows.filter(pc.field("reach").is_valid())
+
+        half_a_cell = len(sample) * self.cell_points // (2 * portion["candidates"][0].as_py())
+        parts = PointIndex(sample, self.axes, leaf_size=max(1, min(half_a_cell, _SAMPLES_PER_CELL)))
+        distances, _ = PointIndex(sample, self.axes).nearest(searchers, self.k, self.max_distance)
+        reach = np.minimum(searchers["reach"].to_numpy(), widened(distances[:, -1]))
+        searchers = searchers.drop_columns("reach").append_column("reach", pa.array(reach))
+        homes, visits = parts.leaves(candidates), parts.leaves(searchers, reach)
+        return pa.concat_tables([_copies_by_part(candidates, homes), _copies_by_part(searchers, visits)])
+
+    def find(self, portion: pa.Table) -> pa.Table:
+        candidates, searchers = portion.filter(pc.field("shared")), portion.filter(~pc.field("shared"))
+        distances, ids = PointIndex(candidates, self.axes).nearest(searchers, self.k, self.max_distance)
+        found = np.nonzero(distances < self.max_distance)
+        columns = [searchers["id"].take(found[0]), ids[found], distances[found]]
+        return pa.table(columns, ["id", "neighbour_id", "distance"])
+
+
+def _copies_by_part(points: pa.Table, rows_by_part: Iterable[tuple[Region, np.ndarray]]) -> pa.Table:
+    pairs = (np.stack([rows, np.full(len(rows), part.number)]) for part, rows in rows_by_part)
+    rows, numbers = np.hstack([np.zeros((2, 0), np.int64), *pairs])
+    return points.take(rows).append_column("part", pa.array(numbers))
+
+
+def _in_portions(dealt: DataFrame, shared: DataFrame, dealt_in_cell: Column) -> GroupedData:
+    """The ``dealt`` rows of each cell in portions that a task can take, each with all the cell's ``shared`` rows."""
+    count = F.ceil(dealt_in_cell / _TASK_POINTS)
+    dealt = dealt.withColumns({"shared": F.lit(False), "portion": F.pmod(F.xxhash64("cell", "id"), count)})
+    shared = shared.withColumn("shared", F.lit(True)).withColumn("portion", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.unionByName(shared).groupBy("cell", "portion")
+
+
+def _cut_cells(rows: DataFrame, search: _Search) -> tuple[DataFrame, int]:
+    """The rows in the parts of their cells, and how many of those parts are still too full."""
+    wanted = f"least({_MOST_SAMPLES}, {_SAMPLES_PER_CELL} * (4 + 2 * candidates DIV {search.cell_points}))"
+    sample = rows.where(f"reach IS NULL AND pmod(xxhash64(id, cell), candidates) < {wanted}")
+    schema = rows.selectExpr("id", "owner", *search.axes, "cell", "reach", "0L AS part").schema.toNullable()
+    portions = _in_portions(rows, sample, F.col("candidates") + F.col("searchers"))
+    routed = portions.applyInArrow(lambda portion: search.route(portion), schema)
+    placed = materialize(routed.withColumn("cell", F.concat_ws("/", "cell", "part")).drop("part"))
+
+    owner = "if(reach IS NULL, owner, NULL)"
+    figures = placed.groupBy("cell").agg(
+        F.expr("count_if(reach IS NULL) AS candidates"),
+        F.count("reach").alias("searchers"),
+        F.expr(f"if(min({owner}) = max({owner}), min({owner}), NULL) AS sole_owner"),
+    )
+    needed = figures.where("candidates > 0 AND searchers > 0")
+    cells, crowded_cells = materialize_summed(needed, f"int(candidates > {search.cell_points})")
+    worthwhile = join_per_key(placed, cells, ["cell"], "id").where("reach IS NULL OR NOT owner <=> sole_owner")
+    return worthwhile.drop("sole_owner"), crowded_cells

@@ -1,85 +1,57 @@
 """Sigma clipping: discard the values far from their group's mean, again and again, until none is."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
 
-from specyard.storage.scratch import materialize, materialize_counted
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-# A group with up to this many different values is clipped in one task, from its value counts.
-TASK_VALUES = 100_000
+from specyard.operators.groups import join_per_key
+from specyard.storage.scratch import materialize, materialize_summed
 
-_FIGURES = {
-    "value_count": "bigint",
-    "kept_count": "bigint",
-    "passes": "bigint",
-    "least": "double",
-    "greatest": "double",
-    "mean": "double",
-}
+_UNSETTLED = "least < greatest AND (mean - least > reach OR greatest - mean > reach)"
 
 
 def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0) -> DataFrame:
     """Per non-null ``key``, clip the finite doubles in ``value`` at ``deviations`` sample standard deviations.
 
     The result has ``value_count`` before and ``kept_count`` after, the ``passes`` that discarded something, and the
-    ``least``, ``greatest`` and ``mean`` kept value. Measurements repeat, so a group's value counts are usually small
-    however many rows it has. A group for which they are not takes one aggregation across the cluster per pass.
+    ``least``, ``greatest`` and ``mean`` kept value. The rows are read once. Each pass then aggregates the counts of
+    the different values, and since kept values always form an interval, it needs only the last pass's figures.
     """
     values = rows.select(F.col(key).alias("key"), F.col(value).alias("value"))
-    histogram, histogram_rows = materialize_counted(values.groupBy("key", "value").count())
-    histogram = histogram.dropna()
-    if histogram_rows <= TASK_VALUES:
-        return _clip_in_tasks(histogram, deviations).withColumnRenamed("key", key)
-
-    large_keys = materialize(histogram.groupBy("key").count().where(f"count > {TASK_VALUES}").select("key"))
-    small = _clip_in_tasks(histogram.join(large_keys, "key", "left_anti"), deviations)
-    if large_keys.isEmpty():
-        return small.withColumnRenamed("key", key)
-    large = _clip_across_cluster(materialize(values.dropna().join(large_keys, "key", "left_semi")), deviations)
-    return small.unionByName(large).withColumnRenamed("key", key)
-
-
-def _clip_in_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    columns = {"key": histogram.schema["key"].dataType.simpleString(), **_FIGURES}
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    return histogram.groupBy("key").applyInArrow(lambda group: _clip_histogram(group, deviations), schema)
-
-
-def _clip_histogram(group: pa.Table, deviations: float) -> pa.Table:
-    ordered = group.sort_by("value")
-    values, counts = ordered["value"].to_numpy(), ordered["count"].to_numpy()
-    value_count, passes = counts.sum(), 0
-    while len(values) > 1:
-        distances = np.abs(values - np.average(values, weights=counts))
-        deviation = np.sqrt((counts * distances**2).sum() / (counts.sum() - 1))
-        far = distances > deviations * deviation
-        if not far.any():
+    histogram = materialize(values.groupBy("key", "value").agg(F.expr("count(1) AS repeats"))).dropna()
+    figures = _figures(histogram, ["key"], deviations).withColumn("value_count", F.col("kept_count"))
+    settled = []
+    while True:
+        groups, unsettled = materialize_summed(figures, f"int({_UNSETTLED})")
+        settled.append(groups.where(f"NOT ({_UNSETTLED})").selectExpr("*", f"{len(settled)}L AS passes"))
+        if not unsettled:
             break
-        values, counts, passes = values[~far], counts[~far], passes + 1
-    figures = (value_count, counts.sum(), passes, values[0], values[-1], np.average(values, weights=counts))
-    return pa.table({"key": group["key"][:1], **{name: [figure] for name, figure in zip(_FIGURES, figures)}})
+        judged = join_per_key(histogram, groups.where(_UNSETTLED), ["key"], "value")
+        kept = judged.where("value BETWEEN least AND greatest AND abs(value - mean) <= reach")
+        figures = _figures(kept, ["key", "value_count"], deviations)
+    columns = ("value_count", "kept_count", "passes", "least", "greatest", "mean")
+    return reduce(DataFrame.unionByName, settled).select(F.col("key").alias(key), *columns)
 
 
-def _clip_across_cluster(values: DataFrame, deviations: float) -> DataFrame:
-    """Kept values always form an interval, so each pass needs only the last pass's figures for each group."""
-    figures = [
-        F.count("value").alias("kept_count"),
+def _figures(histogram: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    """Weighted moments without a sum of squares, which one wild value would ruin.
+
+    Spark's own stable variance is taken among the values that repeat equally often, and these few parts are combined.
+    """
+    parts = histogram.groupBy(*keys, "repeats").agg(
+        F.sum("repeats").alias("size"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
-        F.avg("value").alias("mean"),
-        (deviations * F.stddev_samp("value")).alias("reach"),
-    ]
-    unsettled = F.expr("least < greatest AND (mean - least > reach OR greatest - mean > reach)")
-    first_pass = values.groupBy("key").agg(*figures).selectExpr("*", "kept_count AS value_count", "0L AS passes")
-    groups = materialize(first_pass)
-    while not groups.where(unsettled).isEmpty():
-        clipped = (
-            values.join(groups.where(unsettled), "key")
-            .where("value BETWEEN least AND greatest AND abs(value - mean) <= reach")
-            .groupBy("key", "value_count", F.expr("passes + 1 AS passes"))
-            .agg(*figures)
-        )
-        groups = materialize(groups.where(~unsettled).unionByName(clipped))
-    return groups.select("key", *_FIGURES)
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
+    )
+    group = Window.partitionBy(*keys)
+    centred = parts.withColumn("mean", F.sum(F.col("size") * F.col("centre")).over(group) / F.sum("size").over(group))
+    variance = "try_divide(sum(size * (variance + pow(centre - mean, 2))), sum(size) - 1)"
+    return centred.groupBy(*keys, "mean").agg(
+        F.sum("size").alias("kept_count"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        (deviations * F.sqrt(F.expr(variance))).alias("reach"),
+    )

@@ -11,6 +11,11 @@ import pyarrow as pa
 Points = pa.Table | pa.RecordBatch
 
 
+def widened(distances: np.ndarray) -> np.ndarray:
+    """A reach that takes in all points at these distances, ties included, however their sums were rounded."""
+    return distances * (1 + 1e-9)
+
+
 @dataclass(frozen=True)
 class Region:
     """A node of a k-d tree: a numbered leaf with ``rows``, or two ``halves`` that meet at ``cut`` on ``axis``."""
@@ -63,7 +68,10 @@ class PointIndex:
         return self._root.leaves(self._places_of(points), reach, np.arange(len(points)))
 
     def nearest(self, points: Points, k: int, max_distance: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's distances to its k nearest of other owners, and their ids; ``max_distance`` fills the gaps."""
+        """Each point's distances to its k nearest of other owners, and their ids, by which ties are broken.
+
+        ``max_distance`` fills the gaps.
+        """
         places, owners = self._places_of(points), points["owner"].to_numpy()
         # An owner's points in one spot have the same answer, so only one of them searches.
         spots = np.column_stack([owners, places.view(np.int64)])
@@ -74,23 +82,27 @@ class PointIndex:
     def _search(self, places: np.ndarray, owners: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
         everyone = np.arange(len(places))
         best, best_ids = np.full((len(places), k), float(limit)), np.zeros((len(places), k), np.int64)
+        reach = best[:, -1].copy()
 
         def compare(rows: np.ndarray, others: np.ndarray) -> None:
+            if not len(others):
+                return
             theirs = self._places[others]
             outside = places[rows] - places[rows].clip(theirs.min(axis=0), theirs.max(axis=0))
-            rows = rows[np.linalg.norm(outside, axis=1) < best[rows, -1]]
+            rows = rows[np.linalg.norm(outside, axis=1) <= reach[rows]]
             squares = sum((places[rows, axis, None] - theirs[:, axis]) ** 2 for axis in range(len(self._axes)))
             foreign = owners[rows, None] != self._owners[others]
             distances = np.hstack([best[rows], np.where(foreign, np.sqrt(squares), np.inf)])
             ids = np.hstack([best_ids[rows], np.broadcast_to(self._ids[others], foreign.shape)])
-            closest = distances.argsort(axis=1)[:, :k]
+            closest = np.lexsort((ids, distances))[:, :k]
             best[rows], best_ids[rows] = np.take_along_axis(distances, closest, 1), np.take_along_axis(ids, closest, 1)
+            reach[rows] = widened(best[rows, -1])
 
         # A point's own leaf comes first, because what is found there rules out most of the others.
         home = np.empty(len(places), np.int64)
         for leaf, rows in self._root.leaves(places, np.zeros(len(places)), everyone):
             home[rows] = leaf.number
             compare(rows, leaf.rows)
-        for leaf, rows in self._root.leaves(places, best[:, -1], everyone):
+        for leaf, rows in self._root.leaves(places, reach, everyone):
             compare(rows[home[rows] != leaf.number], leaf.rows)
         return best, best_ids

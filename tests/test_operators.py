@@ -108,6 +108,20 @@ def test_the_newest_rows_are_chosen_before_the_shuffle(skewed):
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_table_that_is_too_large_to_broadcast_is_joined_by_salt(spark, how):
+    rows = spark.range(900).selectExpr("nullif(if(id % 3 = 0, 0, id % 7), 6) AS key", "id")
+    table = small_table(spark, [(0, "hot"), (1, "one"), (1, "again"), (9, "unused")], "key bigint, note string")
+    expected = tuples(rows.join(table, "key", how))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = groups.join_per_key(rows, table, ["key"], "id", how)
+        assert "_salt" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+        assert tuples(joined) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_components_of_chains_stars_and_loners(spark):
     chance = random.Random(2)
     members = [(node, f"chain {node + step}") for node in range(-40, 40) for step in (0, 1)]
@@ -118,9 +132,7 @@ def test_components_of_chains_stars_and_loners(spark):
     assert connected_sets(labelled) == connected_sets(members + [(node, node) for node in range(-40, 700)])
 
 
-@pytest.mark.parametrize("task_values", [0, 20, 10**6])
-def test_clipping(spark, monkeypatch, task_values):
-    monkeypatch.setattr(outliers, "TASK_VALUES", task_values)
+def test_clipping(spark):
     chance = random.Random(3)
     samples = {
         "spread": [round(chance.gauss(150, 10), 1) for _ in range(400)] + [1e30, 1500.0, 1400.0, 300.0, 1.0],
@@ -143,13 +155,12 @@ def test_clipping(spark, monkeypatch, task_values):
     assert_same(actual, small_table(spark, expected, actual.schema.toDDL()))
 
 
-@pytest.mark.parametrize("broadcast_points", [60, 400, 10**6])
-def test_nearest_neighbours_are_exact(spark, monkeypatch, broadcast_points):
-    monkeypatch.setattr(neighbours, "BROADCAST_POINTS", broadcast_points)
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 300)
+@pytest.mark.parametrize("cell_points", [40, 300, neighbours.CELL_POINTS])
+def test_nearest_neighbours_are_exact_and_ties_go_to_the_smaller_id(spark, cell_points):
     chance = np.random.default_rng(4)
     parts = [
         (chance.normal(size=(700, 2)), chance.integers(0, 9, 700)),
+        (chance.integers(-20, -10, (500, 2)).astype(float), chance.integers(0, 4, 500)),
         (np.zeros((400, 2)), chance.integers(0, 30, 400)),
         (np.ones((300, 2)), np.full(300, 1)),
         (chance.normal(5, 0.01, size=(400, 2)), np.full(400, 2)),
@@ -159,14 +170,14 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, broadcast_points):
     places, owners = map(np.concatenate, zip(*parts))
     rows = [(no, owner, x, y) for no, (owner, (x, y)) in enumerate(zip(owners.tolist(), places.tolist()))]
     points = small_table(spark, rows, "id bigint, owner bigint, x double, y double")
-    result = neighbours.nearest_of_other_owners(points, ["x", "y"], 5, 100.0)
+    result = neighbours.nearest_of_other_owners(points, ["x", "y"], 5, 100.0, cell_points)
     found = tuples(result, "id", "place", "neighbour_id", "distance")
 
     distances = np.linalg.norm(places[:, None] - places, axis=2)
     distances[owners[:, None] == owners] = np.inf
     nearest = np.sort(distances, axis=1)[:, :5]
     assert [(no, place - 1) for no, place, _, _ in found] == list(zip(*np.nonzero(nearest < 100)))
-    assert len({(no, other) for no, _, other, _ in found}) == len(found)
+    assert [other for _, _, other, _ in found] == np.argsort(distances, kind="stable")[:, :5][nearest < 100].tolist()
     for no, place, other, distance in found:
         assert abs(distance - nearest[no, place - 1]) < 1e-12 and abs(distance - distances[no, other]) < 1e-12
 
@@ -217,10 +228,10 @@ def test_any_key_can_become_a_column(spark, tmp_path):
     assert [key for _, key in tuples(cells, "cell_text", "column_name")] == ["", "a", "A", "a_2", "id", "x.`y` z"]
 
 
-def test_too_many_keys_are_an_error_rather_than_lost(spark, monkeypatch):
-    monkeypatch.setattr(json_records, "MAX_COLUMNS", 2)
+def test_too_many_keys_are_an_error_rather_than_lost(spark):
+    lines = small_table(spark, [('{"a": 1, "b": 2, "c": 3}',)], "t string")
     with pytest.raises(LoadError):
-        json_records.records_to_table(small_table(spark, [('{"a": 1, "b": 2, "c": 3}',)], "t string"), "t")
+        json_records.records_to_table(lines, "t", max_columns=2)
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_storage(skewed):

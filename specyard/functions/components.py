@@ -52,15 +52,39 @@ FUEL_SYSTEM_KINDS = {
     "carburettor": r"carbs?|carburett?[eo]rs?",
 }
 
-_TWO_DISCS = r"(?:two|twin|dual|double|2 +x)(?: +[\w-]+){0,3} +(?:dis[ck]|rotor)s?"
+NUMBER_WORDS = {"one": 1, "single": 1, "two": 2, "twin": 2, "dual": 2, "double": 2, "three": 3, "four": 4, "six": 6}
+
+# "Dual" counts discs only if no other part stands between the two words, as one does in "dual piston single disc".
+_OTHER_PART = r"(?:pistons?|pots?|call?ipers?|channel|single)\b"
+_TWO_DISCS = rf"(?:two|twin|dual|double|2 *x)(?:[ -]+(?!{_OTHER_PART})\w+){{0,4}}[ -]+(?:dis[ck]|rotor)s?"
 _ANTI_LOCK = r"abs|anti[- ]?lock"
 _LINKED = r"linked|combined|cbs"
+_PISTONS = rf"(?i)\b(\d|{'|'.join(NUMBER_WORDS)})[- ]+(?:piston|pot)s?\b"
+
+# A length in millimetres is a diameter, unless the words on either side make it a distance that a part moves.
 _MILLIMETRES = r"(?i)(?<![\d.])(\d{2,3}) *mm\b"
-_PISTONS = r"(?i)\b(\d)[- ]+pistons?\b"
+_MOVEMENT = r"(?:travel|stroke)\b"
+_DISTANCE_MOVED = (
+    rf"(?i)\d+ *mm(?: *\([^()]{{0,20}}\))? +(?:of +)?(?:wheel +)?{_MOVEMENT}(?![ :]*\d)"
+    rf"|{_MOVEMENT}[ :]*(?:of +)?\d+ *mm"
+)
 
 
 def _mentions(column: str, words: str) -> Column:
-    return matches(column, rf"(?i)\b(?:{words})\b")
+    """Whether one of the words occurs without being denied, as in "no ABS", "non-ABS" or "ABS: none"."""
+    denied_before = r"(?<!\b(?:no|non|not|without|w/o)[ -]{1,3})"
+    denied_after = r"(?!:? *not (?:available|fitted|included)\b| *: *(?:no|none)\b)"
+    return matches(column, rf"(?i)\b(?=(?:{words})\b){denied_before}(?:{words})\b{denied_after}")
+
+
+def _diameter(column: str) -> Column:
+    return captured(F.regexp_replace(column, _DISTANCE_MOVED, ""), _MILLIMETRES, "int")
+
+
+def _pistons(column: str) -> Column:
+    counts = NUMBER_WORDS | {str(digit): digit for digit in range(1, 10)}
+    written = F.lower(F.regexp_extract(column, _PISTONS, 1))
+    return F.try_element_at(F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values()))), written)
 
 
 def _if_described(column: str, value: Column) -> Column:
@@ -80,8 +104,8 @@ def _brake_figures(wheel: str) -> dict[str, Column]:
     return {
         f"{wheel}_brake_kind": category(column, BRAKE_KINDS),
         f"{wheel}_brake_discs": discs,
-        f"{wheel}_brake_mm": captured(column, _MILLIMETRES, "int"),
-        f"{wheel}_brake_pistons": captured(column, _PISTONS, "int"),
+        f"{wheel}_brake_mm": _diameter(column),
+        f"{wheel}_brake_pistons": _pistons(column),
         f"{wheel}_anti_lock": _if_described(column, _mentions(column, _ANTI_LOCK)),
     }
 
@@ -93,11 +117,11 @@ def component_figures() -> dict[str, Column]:
         **_brake_figures("rear"),
         "linked_brakes": _if_described("rear_brakes", _mentions("rear_brakes", _LINKED)),
         "front_suspension_kind": category("front_suspension", FRONT_SUSPENSION_KINDS),
-        "fork_mm": captured("front_suspension", _MILLIMETRES, "int"),
+        "fork_mm": _diameter("front_suspension"),
         "rear_suspension_kind": category("rear_suspension", REAR_SUSPENSION_KINDS),
         "frame_kind": category("frame", FRAME_KINDS),
         "frame_material": category("frame", FRAME_MATERIALS, otherwise=None),
         "cooling_kind": category("cooling", COOLING_KINDS),
         "fuel_system_kind": category("fuel_system", FUEL_SYSTEM_KINDS),
-        "intake_mm": captured("fuel_system", _MILLIMETRES, "int"),
+        "intake_mm": _diameter("fuel_system"),
     }

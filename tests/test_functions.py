@@ -92,7 +92,9 @@ def test_only_whole_arrays_of_objects_are_records(spark):
     # Deliberately damaged JSON, made up for the test.
     damaged = [*DAMAGED, None, "{}", '[{"a":NaN}]', '[{"a":1},]', '[{"a":01}]', '[{"a":"\\x"}]', '[{"a":"x\n}]', '[""]']
     damaged += ["[{}]]", "[{}]}}", '[{}],"z":[]', '[]},"envelope":{"z":[]', "\ufeff[]"]
-    for parse in (strict_json.json_record_count, strict_json.json_record_keys):
+    damaged += ['[{}],"specyard:end-of-text":null}} <html>', '["{}"]', '["\\u007b}"]', "[1.5]", "[null]", "[[]]"]
+    damaged += ["[{1.5:2.5}]", '[{"a":01.5}]', '[{"a":.5e1}]', '[{"a":+1.5}]', '[{"a":1.5.5}]', '[{"a":1.,"b":1.5}]']
+    for parse in (strict_json.json_record_count, strict_json.json_record_keys, strict_json.json_record_texts):
         assert evaluate(spark, damaged, parse("text")) == [None] * len(damaged)
     assert evaluate(spark, damaged, strict_json.json_records("text", ["a", "make"])) == [None] * len(damaged)
     assert evaluate(spark, ["[]", "\n[ {} ,\r\n{} ]\t"], strict_json.json_record_count("text")) == [0, 2]
@@ -105,9 +107,19 @@ def test_keys_are_exact_and_a_repeated_one_has_its_last_value(spark):
     assert [tuple(entry.values()) for entry in entries] == [("A", "2"), ("a", None), ("b", '[1,{"c":"é"}]')]
 
 
+@pytest.mark.parametrize("number", ["1.50", "2e3", "12345678.9", "1e400", "1234567890.1234567890123", "-0", "-1E-07"])
+def test_numbers_stay_as_written(spark, number):
+    record, inner = f'{{"a":{number},"A":[{number},"{{x\\":1.0,"]}}', f'[{number},"{{x\\":1.0,"]'
+    spaced = f"[ {record.replace(number, f' {number} ')} ]"
+    assert evaluate(spark, [spaced], strict_json.json_record_texts("text")) == [[record]]
+    assert evaluate(spark, [spaced], strict_json.json_records("text", "aA")) == [[{"a": number, "A": inner}]]
+    assert evaluate(spark, [record], strict_json.json_record("text", "a")) == [{"a": number}]
+    assert evaluate(spark, [record], strict_json.json_entries("text")["value"]) == [[number, inner]]
+
+
 TRICKY_TEXT = st.text("0-.E1:\"'\\[]{}, é\n", max_size=5) | st.sampled_from(["true", "false", "null", '"Infinity"'])
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.sampled_from([0.0, -1.5, 2019.0]) | TRICKY_TEXT,
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(TRICKY_TEXT, inner, max_size=2),
     max_leaves=4,
 )
@@ -152,6 +164,10 @@ def test_validity_agrees_with_python_after_random_damage(spark, objects, chance)
     assert evaluate(spark, texts, strict_json.json_record_count("text")) == expected
     marked = strict_json.mark_strings("text")
     assert evaluate(spark, texts, F.array_size(strict_json.json_record_keys(marked))) == expected
+    assert evaluate(spark, texts, F.array_size(strict_json.json_record_texts("text"))) == expected
+
+
+ONE_DISC = {"front_brake_kind": "disc", "front_brake_discs": 1, "front_anti_lock": False}
 
 
 @pytest.mark.parametrize(
@@ -173,6 +189,13 @@ def test_validity_agrees_with_python_after_random_damage(spark, objects, chance)
         ),
         ({"front_brakes": "Expanding brake"}, {"front_brake_kind": "drum", "front_anti_lock": False}),
         ({"front_suspension": "Inverted Telescopic, 41mm"}, {"front_suspension_kind": "inverted_fork", "fork_mm": 41}),
+        ({"front_brakes": "Single disc, no ABS"}, ONE_DISC),
+        ({"front_brakes": "Disc. ABS: not available"}, ONE_DISC),
+        ({"front_brakes": "Dual piston caliper single disc"}, ONE_DISC | {"front_brake_pistons": 2}),
+        ({"front_brakes": "Disc. Two-piston calipers"}, ONE_DISC | {"front_brake_pistons": 2}),
+        ({"front_brakes": "Twin semi-floating discs"}, ONE_DISC | {"front_brake_discs": 2}),
+        ({"front_suspension": "Telescopic fork, 120 mm travel"}, {"front_suspension_kind": "telescopic_fork"}),
+        ({"front_suspension": "USD, travel 130mm, 43 mm"}, {"front_suspension_kind": "inverted_fork", "fork_mm": 43}),
         ({"rear_suspension": "Mono shocks"}, {"rear_suspension_kind": "monoshock"}),
         ({"rear_suspension": "Two coil-overs, 5 steps"}, {"rear_suspension_kind": "twin_shock"}),
         ({"frame": "Cast alloy beams"}, {"frame_kind": "twin_spar", "frame_material": "aluminium"}),

@@ -2,11 +2,11 @@
 
 Weights scale with sizes, so the model is linear in their logarithms, which Spark solves exactly in one aggregation.
 The total weight all but settles the matter, so the type and the other quantities count only where it is missing.
+The type enters as the typical weight of its machines, from a table beside the model, so there may be any number.
 """
 
 import logging
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -14,17 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specyard.operators.conform import with_measures
+from specyard.operators.groups import join_per_key
 from specyard.schemas import UNITS
 from specyard.storage.scratch import materialize
-from specyard.storage.versions import VersionedFolder
+from specyard.storage.versions import Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 PREDICTORS = tuple(column for column in UNITS if column != "dry_weight")
 
-# Only the commonest types get a coefficient; the rest share the baseline.
-TYPE_COEFFICIENTS = 16
-
 # A label that is off by more than this, in logarithms (a factor of 1.5), is taken for a slipped decimal or for pounds.
 MISLABEL_DISTANCE = 0.4
 
@@ -36,24 +34,24 @@ def _logarithms(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return measured.selectExpr(*keep, "dry_weight AS known_kg", "ln(dry_weight) AS label", *logs)
 
 
-def _learn_encoding(examples: DataFrame) -> dict[str, Any]:
-    """The types that get a coefficient, and each column's usual range, to which wild figures are pulled back."""
-    common_types = examples.where("type IS NOT NULL").groupBy("type").count().orderBy(F.desc("count"), "type")
+def _usual_ranges(examples: DataFrame) -> dict[str, list[float] | None]:
+    """Each column's usual range, to which wild figures are pulled back."""
     ranges = examples.agg(
         *(F.percentile_approx(column, [0.01, 0.99], 500).alias(column) for column in PREDICTORS),
         F.expr("if(count(label) > 0, array(min(label), max(label)), NULL) AS label"),
     )
-    return {"types": [row.type for row in common_types.take(TYPE_COEFFICIENTS)], "ranges": ranges.first().asDict()}
+    return ranges.first().asDict()
 
 
-def _with_features(examples: DataFrame, encoding: dict[str, Any]) -> DataFrame:
+def _with_features(examples: DataFrame, version: Version) -> DataFrame:
     def in_range(column: str) -> str:
-        low, high = encoding["ranges"][column] or (0.0, 0.0)
+        low, high = version.facts["ranges"][column] or (0.0, 0.0)
         return f"least(greatest({column}, {low}D), {high}D)"
 
     others = [column for column in PREDICTORS if column != "total_weight"]
     indirect = [
-        *(f"double(type_no <=> {number + 1})" for number in range(len(encoding["types"]))),
+        "coalesce(typical, 0D)",
+        "double(typical IS NULL)",
         *map(in_range, others),
         *(f"double({column} IS NULL)" for column in others),
     ]
@@ -62,8 +60,8 @@ def _with_features(examples: DataFrame, encoding: dict[str, Any]) -> DataFrame:
                array(0D, 0D, {', '.join(indirect)}),
                array(1D, {in_range('total_weight')}) || array_repeat(0D, {len(indirect)}))"""
     )
-    type_no = F.array_position(F.lit(encoding["types"]).cast("array<string>"), F.col("type"))
-    return examples.withColumn("type_no", type_no).withColumn("features", array_to_vector(terms))
+    types = examples.sparkSession.read.schema("type string, typical double").parquet(f"{version.folder}/types")
+    return join_per_key(examples, types, ["type"], "record_id", "left").withColumn("features", array_to_vector(terms))
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel:
@@ -78,16 +76,18 @@ def _fit(examples: DataFrame) -> LinearRegressionModel:
 def _train(examples: DataFrame, location: str) -> None:
     labelled = examples.where("label IS NOT NULL")
     with VersionedFolder(examples.sparkSession, location).publish() as version:
-        version.facts.update(_learn_encoding(labelled))
+        version.facts["ranges"] = _usual_ranges(labelled)
         if version.facts["ranges"]["label"]:
-            _fit(_with_features(labelled, version.facts)).save(f"{version.folder}/model")
+            types = labelled.groupBy("type").agg(F.percentile_approx("label", 0.5, 500).alias("typical"))
+            types.write.parquet(f"{version.folder}/types")
+            _fit(_with_features(labelled, version)).save(f"{version.folder}/model")
 
 
 def _predict(examples: DataFrame, location: str) -> DataFrame:
     version = VersionedFolder(examples.sparkSession, location).require_current()
     if not version.facts["ranges"]["label"]:
         return examples.selectExpr("record_id", "known_kg", "double(NULL) AS predicted_kg")
-    scored = LinearRegressionModel.load(f"{version.folder}/model").transform(_with_features(examples, version.facts))
+    scored = LinearRegressionModel.load(f"{version.folder}/model").transform(_with_features(examples, version))
     low, high = version.facts["ranges"]["label"]
     within_seen_weights = f"exp(least(greatest(prediction, {low}D), {high}D))"
     return scored.selectExpr("record_id", "known_kg", f"{within_seen_weights} AS predicted_kg")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specyard.errors import ConfigurationError
-from specyard.functions.text import folded
 from specyard.operators.conform import with_measures
 from specyard.schemas import OPTIONAL_COLUMNS, UNITS
 from specyard.storage.scratch import materialize
@@ -43,23 +42,21 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(examples)
 
 
-def _labels(labelled: DataFrame) -> dict[str, str]:
-    """Each type's folded name with its commonest spelling. A rare spelling is evidence for that type, not a new one."""
-    spellings = labelled.groupBy("known_type").count()
-    types = spellings.groupBy(folded("known_type")).agg(F.expr("min_by(known_type, struct(-count, known_type))"))
-    found = types.limit(MAX_TYPES + 1).collect()
-    if len(found) > MAX_TYPES:
-        raise ConfigurationError(f"type has more than {MAX_TYPES} different values, too many to be categories")
-    return dict(sorted(found))
+def _labels(labelled: DataFrame, max_types: int) -> list[str]:
+    """The different types, exactly as written."""
+    found = labelled.select("known_type").distinct().limit(max_types + 1).collect()
+    if len(found) > max_types:
+        raise ConfigurationError(f"type has more than {max_types} different values; raise max_types if all are meant")
+    return sorted(row.known_type for row in found)
 
 
-def _train(examples: DataFrame, location: str) -> None:
+def _train(examples: DataFrame, location: str, max_types: int) -> None:
     labelled = examples.where("known_type IS NOT NULL")
-    labels = _labels(labelled)
+    labels = _labels(labelled, max_types)
     with VersionedFolder(examples.sparkSession, location).publish() as version:
-        version.facts["labels"] = list(labels.values())
+        version.facts["labels"] = labels
         if labels:
-            label = F.array_position(F.lit(list(labels)), folded("known_type")) - 1
+            label = F.array_position(F.lit(labels), F.col("known_type")) - 1
             # Stating the number of classes spares Spark a pass over the data to find it.
             classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
             numbered = _with_features(labelled).select("features", label.alias("label", metadata=classes))
@@ -75,9 +72,9 @@ def _predict(examples: DataFrame, location: str) -> DataFrame:
     return model.transform(_with_features(examples)).select("record_id", "known_type", predicted)
 
 
-def train(records: DataFrame, location: str) -> None:
+def train(records: DataFrame, location: str, max_types: int = MAX_TYPES) -> None:
     """Learn from the records that have a type, and publish the model at ``location``."""
-    _train(_tokenized(records), location)
+    _train(_tokenized(records), location, max_types)
 
 
 def score(records: DataFrame, location: str) -> DataFrame:
@@ -90,13 +87,13 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.expr("avg(int(known_type = predicted_type))")).first()[0]
 
 
-def train_and_fill(records: DataFrame, held_out: Column, location: str) -> DataFrame:
+def train_and_fill(records: DataFrame, held_out: Column, location: str, max_types: int = MAX_TYPES) -> DataFrame:
     """Train without the ``held_out`` records, then predict for those and for all records without a type.
 
     The held-out accuracy is logged, and published at ``<location>/evaluation``.
     """
     examples = materialize(_tokenized(records.withColumn("held_out", held_out.eqNullSafe(True)), keep=["held_out"]))
-    _train(examples.where("NOT held_out"), location)
+    _train(examples.where("NOT held_out"), location, max_types)
     predictions = materialize(_predict(examples.where("held_out OR known_type IS NULL"), location))
     with VersionedFolder(records.sparkSession, f"{location}/evaluation").publish() as evaluation:
         evaluation.facts["accuracy"] = accuracy(predictions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from specyard.functions.figures import tire_figures
 from specyard.functions.text import matches, trimmed
 from specyard.operators.conform import with_figures, with_integer_year, with_measures, with_model_year
-from specyard.operators.groups import first_rows, newest, with_group_sizes
+from specyard.operators.groups import first_rows, join_per_key, newest, with_group_sizes
 from specyard.operators.neighbours import nearest_of_other_owners
 from specyard.operators.responses import RECORDS_PER_ANSWER
 from specyard.operators.validate import is_complete
@@ -39,7 +39,8 @@ def as_of(records: DataFrame, runs: DataFrame, moment: datetime) -> DataFrame:
     if moment.tzinfo is None:
         raise ValueError("the moment needs a time zone")
     finished = runs.where((F.col("run_state") == "success") & (F.col("ended_at") < moment))
-    usable = with_integer_year(records.join(finished, "run_id", "left_semi").where(is_complete()))
+    delivered = join_per_key(records, finished.select("run_id"), ["run_id"], "record_id", "left_semi")
+    usable = with_integer_year(delivered.where(is_complete()))
     return with_figures(newest(usable, MODEL_YEAR, RECORD_ORDER).select(*records.columns), WEIGHTS).drop("fetched_at")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specyard.functions.evaluation import computed_once
@@ -17,8 +17,14 @@ from specyard.session import shuffle_partitions, small_table
 # HyperLogLog with 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A quantile's rank is off by at most the number of values divided by this.
+# A sketch's ranks are off by at most the number of values divided by this, and merging grids adds as much again.
 QUANTILE_ACCURACY = 1_000
+_GRID_POINTS = QUANTILE_ACCURACY // 2
+
+
+def _task_group(rows: DataFrame) -> Column:
+    """Tasks' sketches are merged in groups first, so that no single task has to merge them all."""
+    return (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("tasks")
 
 
 def _summaries(columns: Sequence[str], sketch_function: str, size: int) -> list[Column]:
@@ -34,11 +40,11 @@ def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS
     # The sketch passes over empty strings, so it is given hashes.
     hashes = F.struct(*(F.expr(f"nvl2({name}, xxhash64({name}), NULL) AS {name}") for name in map(quoted, columns)))
     hashed = records.select("run_id", computed_once(hashes).alias("hashes")).select("run_id", "hashes.*")
-    per_run = hashed.groupBy("run_id").agg(*_summaries(columns, "hll_sketch_agg", HLL_PRECISION))
+    per_run = hashed.groupBy("run_id", _task_group(records)).agg(*_summaries(columns, "hll_sketch_agg", HLL_PRECISION))
     # These give each column its overall row even if there are no records.
     listed = small_table(records.sparkSession, [(column,) for column in columns], "column_name string")
     return (
-        per_run.unpivot("run_id", None, "column_name", "summary")
+        per_run.unpivot(["run_id", "tasks"], None, "column_name", "summary")
         .unionByName(listed, allowMissingColumns=True)
         .withColumn("run_id", F.expr("explode(array_distinct(array(run_id, NULL)))"))
         .groupBy("run_id", "column_name")
@@ -52,8 +58,10 @@ def column_cardinality(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS
 def summarize_runs(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:
     """Per run, its ``row_count`` and a ``sketch`` of its different rows, which is all that :func:`growth` needs."""
     hashed = records.select("run_id", computed_once(row_hash(columns)).alias("hash"))
-    sketch = F.hll_sketch_agg("hash", HLL_PRECISION)
-    return hashed.groupBy("run_id").agg(F.expr("count(1) AS row_count"), sketch.alias("sketch"))
+    partial = hashed.groupBy("run_id", _task_group(records)).agg(*_summaries(["hash"], "hll_sketch_agg", HLL_PRECISION))
+    return partial.groupBy("run_id").agg(
+        F.sum("hash.filled").alias("row_count"), F.hll_union_agg("hash.sketch").alias("sketch")
+    )
 
 
 def growth(summaries: DataFrame) -> DataFrame:
@@ -71,12 +79,25 @@ def growth(summaries: DataFrame) -> DataFrame:
 
 
 def weight_quantiles(records: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Per type and weight column, the number of usable weights and estimates of their percentiles."""
+    """Per type and weight column, the number of usable weights and estimates of their percentiles.
+
+    Each group of tasks hands on a grid of its own quantiles, and these are merged with the weight of their group.
+    """
     weights = cells(with_measures(records, WEIGHT_COLUMNS, keep=["type"]), WEIGHT_COLUMNS, keep=["type"])
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    shares = ", ".join(f"{(step + 0.5) / _GRID_POINTS}D" for step in range(_GRID_POINTS))
+    grid = F.expr(f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY}) AS grid")
+    partial = weights.groupBy("type", "column_name", _task_group(records)).agg(F.expr("count(1) AS filled"), grid)
+    ascending = Window.partitionBy("type", "column_name").orderBy("value")
+    ranked = partial.selectExpr("type", "column_name", "filled", "explode(grid) AS value").withColumns(
+        {
+            "so_far": F.sum("filled").over(ascending),
+            "in_all": F.sum("filled").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    estimates = F.array(*(F.expr(f"min(if(so_far / in_all >= {percent} / 100, value, NULL))") for percent in percents))
     return (
-        weights.groupBy("type", "column_name")
-        .agg(F.expr("count(1) AS value_count"), estimates.alias("estimates"))
+        ranked.groupBy("type", "column_name")
+        .agg(F.expr(f"sum(filled) DIV {_GRID_POINTS} AS value_count"), estimates.alias("estimates"))
         .selectExpr(
             "* EXCEPT (estimates)", *(f"estimates[{place}] AS p{percent:02d}" for place, percent in enumerate(percents))
         )
@@ -90,9 +111,7 @@ def dominant_values(records: DataFrame, columns: Sequence[str] = SPEC_COLUMNS, s
     below a quarter of ``share``.
     """
     counters, top = ceil(14 / share), ceil(2 / share) + 1
-    # Tasks' sketches are merged in groups first, so that no single task has to merge them all.
-    task_group = F.spark_partition_id() % shuffle_partitions(records.sparkSession)
-    partial = records.groupBy(task_group.alias("tasks")).agg(*_summaries(columns, "approx_top_k_accumulate", counters))
+    partial = records.groupBy(_task_group(records)).agg(*_summaries(columns, "approx_top_k_accumulate", counters))
     merged = (
         partial.unpivot("tasks", None, "column_name", "summary")
         .groupBy("column_name")

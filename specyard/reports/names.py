@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specyard.functions.text import digest, folded, row_text, words
 from specyard.operators.graph import link_by_shared_key, with_components
-from specyard.operators.groups import with_group_figures
+from specyard.operators.groups import join_per_key, with_group_figures
 from specyard.storage.scratch import materialize
 
 # The columns that together identify an engine, and a chassis.
@@ -87,4 +87,4 @@ def platform_families(records: DataFrame) -> DataFrame:
         F.expr("count(1) AS family_models"),
         F.count_distinct("make").alias("family_makes"),
     )
-    return models.join(materialize(families), "component").drop("component", "node")
+    return join_per_key(models, materialize(families), ["component"], "node").drop("component", "node")

@@ -8,6 +8,7 @@ from specyard.functions.figures import loose_weight
 from specyard.functions.numbers import is_unreadable_quantity
 from specyard.operators import quantiles
 from specyard.operators.conform import with_measures
+from specyard.operators.groups import join_per_key
 from specyard.operators.outliers import clip_outliers
 from specyard.operators.profile import cells
 from specyard.schemas import WEIGHT_COLUMNS
@@ -39,8 +40,8 @@ def fill_missing(records: DataFrame) -> DataFrame:
     weights = with_measures(records, WEIGHT_COLUMNS, keep=["record_id", "type"])
     ratios = materialize(weight_ratios(weights))
     overall = ratios.where("type IS NULL").select("ratio").scalar()
-    with_ratio = weights.join(ratios, "type", "left").withColumn("ratio", F.coalesce("ratio", overall))
-    return with_ratio.selectExpr(
+    with_ratio = join_per_key(weights, ratios, ["type"], "record_id", "left")
+    return with_ratio.withColumn("ratio", F.coalesce("ratio", overall)).selectExpr(
         "record_id",
         "coalesce(dry_weight, try_divide(total_weight, ratio)) AS dry_weight_kg",
         "coalesce(total_weight, dry_weight * ratio) AS total_weight_kg",

@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from specyard.errors import ConfigurationError, SpecyardError
+from specyard.operators.json_records import MAX_COLUMNS
 from specyard.operators.responses import MODEL_YEARS, MONTHLY_QUOTA
-from specyard.plans import flows, load, maintain, transform
+from specyard.plans import flows, load, maintain, replay, transform
 from specyard.plans.extract import ExtractPlan, ExtractResult, extract_unless_staged
 from specyard.plans.load import LoadResult
 from specyard.queries import catalog, cleaning, deliveries, extracts, loads, profiles, streams
@@ -61,7 +62,8 @@ class Commands:
 
     def extract(self) -> ExtractResult:
         """Publish a raw stage from the service, unless a complete one is there."""
-        return extract_unless_staged(self._plan(), self.options.raw, self._quarantine(), self.options.refresh)
+        options = self.options
+        return extract_unless_staged(self._plan(), options.raw, self._quarantine(), options.refresh, options.resume)
 
     def transform(self) -> int:
         """Turn a raw stage into a typed stage."""
@@ -81,16 +83,26 @@ class Commands:
 
     def recreate(self) -> LoadResult:
         """Make a table anew from a raw stage, with a column for every key in it."""
-        return load.recreate_from_raw_stage(self.spark, self.options.raw, self._table(), self._quarantine())
+        raw, max_columns = self.options.raw, self.options.max_columns
+        return load.recreate_from_raw_stage(self.spark, raw, self._table(), self._quarantine(), max_columns)
+
+    def load_log(self) -> LoadResult:
+        """Replace the rows of the wide table with the records in the request log."""
+        return replay.load_responses(self._landed("api_responses"), self._table(), self._quarantine())
+
+    def replay_quarantine(self) -> DataFrame:
+        """Complete the records that load-log set aside, and append those that are then acceptable."""
+        return replay.replay_quarantine(self._quarantine(), self._table()).groupBy("released").count()
 
     def extract_append(self) -> LoadResult:
         """Extract afresh and append to the narrow table."""
-        return flows.append_flow(self._plan(), self.options.raw, self._table(), self._quarantine())
+        return flows.append_flow(self._plan(), self.options.raw, self._table(), self._quarantine(), self.options.resume)
 
     def extract_overwrite(self) -> LoadResult:
         """Extract or reuse the raw stage, transform it, and replace the rows of the wide table."""
         stages = (self.options.raw, self.options.typed)
-        return flows.overwrite_flow(self._plan(), *stages, self._table(), self._quarantine(), self.options.refresh)
+        choices = (self.options.refresh, self.options.resume)
+        return flows.overwrite_flow(self._plan(), *stages, self._table(), self._quarantine(), *choices)
 
     def compact(self) -> int:
         """Copy a raw stage to one with files of bounded size."""
@@ -99,7 +111,7 @@ class Commands:
 
     def bulk_load(self) -> LoadResult:
         """Export the landed records as delimited files, and append those to the narrow table."""
-        load.export_for_bulk_load(self._landed("spec_records", spread=True), self.options.to, self._quarantine())
+        load.export_for_bulk_load(self._landed("spec_records"), self.options.to, self._quarantine(), self.options.files)
         return load.bulk_load(self.spark, self.options.to, self._table())
 
     def upsert(self) -> DataFrame:
@@ -130,8 +142,8 @@ class Commands:
         result = QUERIES[self.options.name](self.spark, self.options.data_dir)
         return result.write.parquet(self.options.save) if self.options.save else result
 
-    def _landed(self, name: str, spread: bool = False) -> DataFrame:
-        return read_table(self.spark, self.options.data_dir, name, spread)
+    def _landed(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.options.data_dir, name)
 
     def _quarantine(self) -> Quarantine:
         return Quarantine(self.spark, self.options.quarantine, self.options.strict)
@@ -139,8 +151,10 @@ class Commands:
     def _table(self) -> Table:
         options = self.options
         if not options.jdbc_url:
-            return CatalogTable(self.spark, options.table, options.table_location)
+            return CatalogTable(self.spark, options.table, options.table_location, bucket_count=options.buckets)
         login = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+        if options.jdbc_driver:
+            login["driver"] = options.jdbc_driver
         return JdbcTable(
             self.spark, options.jdbc_url, options.table, login, options.jdbc_connections, create_options=options.layout
         )
@@ -180,7 +194,9 @@ def _service_options(parser: argparse.ArgumentParser) -> None:
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="the table's name in the catalog or database")
     parser.add_argument("--table-location", metavar="FOLDER", help="where a catalog table keeps its files")
+    parser.add_argument("--buckets", type=int, help="into how many buckets the first merge deals a catalog table")
     parser.add_argument("--jdbc-url", help=f"a SQL database; log in with ${' and $'.join(DATABASE_VARIABLES.values())}")
+    parser.add_argument("--jdbc-driver", metavar="CLASS", help="the JDBC class, such as org.postgresql.Driver")
     parser.add_argument("--jdbc-connections", type=int, default=4)
     parser.add_argument("--layout", default="", metavar="SQL", help="clauses that end the database's CREATE TABLE")
 
@@ -199,20 +215,25 @@ def build_parser() -> argparse.ArgumentParser:
     typed = _option("--typed", required=True, metavar="LOCATION", help="the typed stage")
     target = _option("--to", required=True, metavar="LOCATION", help="where the job writes its files")
     landed = _option("--data-dir", required=True, metavar="FOLDER", help="the folder of landed tables")
-    refresh = _option("--refresh", action="store_true", help="extract even if a complete raw stage is there")
+    refresh = _option("--refresh", action="store_true", help="ask for everything again, whatever is staged")
+    resume = _option("--resume", action="store_true", help="keep the answers of the last run that stopped")
+    max_columns = _option("--max-columns", type=int, default=MAX_COLUMNS, help="refuse records with more keys")
+    file_count = _option("--files", type=int, help="how many files the export has")
     file_size = _option("--records-per-file", type=int, default=RECORDS_PER_FILE)
     loading = (_table_options, _quarantine_options)
     commands = {
-        Commands.extract: (_service_options, raw, refresh, _quarantine_options),
+        Commands.extract: (_service_options, raw, refresh, resume, _quarantine_options),
         Commands.transform: (raw, typed, _quarantine_options),
         Commands.load: (typed, *loading),
         Commands.append: (raw, *loading),
         Commands.overwrite: (raw, *loading),
-        Commands.recreate: (raw, *loading),
-        Commands.extract_append: (_service_options, raw, *loading),
-        Commands.extract_overwrite: (_service_options, raw, typed, refresh, *loading),
+        Commands.recreate: (raw, max_columns, *loading),
+        Commands.load_log: (landed, *loading),
+        Commands.replay_quarantine: loading,
+        Commands.extract_append: (_service_options, raw, resume, *loading),
+        Commands.extract_overwrite: (_service_options, raw, typed, refresh, resume, *loading),
         Commands.compact: (raw, target, file_size, _quarantine_options),
-        Commands.bulk_load: (landed, target, *loading),
+        Commands.bulk_load: (landed, target, file_count, *loading),
         Commands.upsert: (landed, *loading),
         Commands.append_new: (landed, *loading),
         Commands.replace_slices: (landed, *loading),

@@ -2,16 +2,18 @@
 
 Requests cost quota, and Spark repeats whatever is not stored. Answers are therefore written to a journal beside the
 stage before anything looks at them. The journal is also what a restart works from: it asks only for the pairs that
-have had no good answer since the stage was last published.
+have no good answer in it. A refresh opens a new journal, so it never publishes the answers of an abandoned run.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from specyard.functions.evaluation import computed_once
 from specyard.functions.strict_json import json_record_texts
 from specyard.operators import responses
 from specyard.schemas import REQUEST_PAIR
@@ -20,6 +22,7 @@ from specyard.sinks.quarantine import Quarantine
 from specyard.sources.service import Service
 from specyard.stages import RawStage
 from specyard.storage import files
+from specyard.storage.versions import Version
 
 STEP = "extract"
 
@@ -46,19 +49,33 @@ class ExtractResult:
     cache_hit: bool
     requests: int
     failed_requests: int
-    staged_records: int
+    stage: RawStage = field(repr=False)
+    version: Version = field(repr=False)
+
+    @cached_property
+    def staged_records(self) -> int:
+        """The records in the stage as this run left it, counted in its files."""
+        return self.stage.count_records(self.version)
 
 
 class AnswerJournal:
-    """The answers collected for the next version of a raw stage, in one folder per pass."""
+    """The answers collected for the next version of a raw stage, in one folder per pass.
+
+    With ``resume`` it is the latest journal since the stage was published, if there is one; otherwise it is new.
+    """
 
-    SCHEMA = "make string, year int, status int, body string, attempts int, record_count int, pass_no int"
+    SCHEMA = (
+        "make string, year int, status int, body string, attempts int, cut_short boolean, records array<string>,"
+        " record_count int, pass_no int"
+    )
 
-    def __init__(self, stage: RawStage):
+    def __init__(self, stage: RawStage, resume: bool = True):
         stage.versions.claim()
         version = stage.versions.current()
         self._spark = stage.spark
-        self._folder = f"{stage.location}/answers/after-{version.name if version else 'nothing'}"
+        journals = f"{stage.location}/journals/after-{version.name if version else 'nothing'}"
+        latest = max(map(int, files.list_names(self._spark, journals)), default=0)
+        self._folder = f"{journals}/{latest if latest and resume else latest + 1}"
         files.make_folder(self._spark, self._folder)
 
     def last_pass(self) -> int:
@@ -67,7 +84,7 @@ class AnswerJournal:
         return max((int(name.removeprefix("pass_no=")) for name in passes), default=0)
 
     def read(self) -> DataFrame:
-        """Every request of every pass. ``record_count`` is null where it failed."""
+        """Every request of every pass. A good answer has ``records`` and their count, and a failed one its ``body``."""
         return self._spark.read.schema(self.SCHEMA).parquet(self._folder)
 
     def good_answers(self) -> DataFrame:
@@ -75,56 +92,68 @@ class AnswerJournal:
         return self.read().where("record_count IS NOT NULL")
 
     def add_pass(self, answers: DataFrame) -> dict[str, int]:
-        """Store answers, and count the ``requests`` and the ``attempts`` made for them."""
+        """Parse and store answers, and count the ``requests``, their ``attempts`` and those that were ``cut_short``."""
         counts = Observation()
-        judged = answers.withColumn("record_count", responses.record_count()).observe(
-            counts, F.expr("count(1) AS requests"), F.expr("coalesce(sum(attempts), 0) AS attempts")
-        )
-        judged.write.parquet(f"{self._folder}/pass_no={self.last_pass() + 1}")
+        parsed = answers.withColumn("records", computed_once(json_record_texts(responses.answered_body())))
+        failed_body = F.when(F.isnull("records"), F.col("body"))
+        judged = parsed.withColumns({"record_count": F.array_size("records"), "body": failed_body})
+        tallies = ("count(1) AS requests", "coalesce(sum(attempts), 0) AS attempts", "sum(int(cut_short)) cut_short")
+        judged.observe(counts, *map(F.expr, tallies)).write.parquet(f"{self._folder}/pass_no={self.last_pass() + 1}")
         return counts.get
 
 
-def collect_answers(plan: ExtractPlan, journal: AnswerJournal) -> int:
-    """Ask once for each wanted pair that has no good answer yet, and return how many those were. Publishes nothing."""
+def collect_answers(plan: ExtractPlan, journal: AnswerJournal) -> tuple[int, DataFrame]:
+    """Ask for each wanted pair that has no good answer yet. Returns their number, and the requests that failed.
+
+    Requests that were cut short go into a further pass for as long as any quota is left. Nothing is published.
+    """
     years = sorted(set(plan.years))
-    resuming, requests, quota = journal.last_pass() > 0, 0, plan.quota
+    earlier_passes, continued_passes, requests, quota = journal.last_pass(), [], 0, plan.quota
     for pass_years in batched(years, plan.years_per_pass or max(1, len(years))):
         pending = responses.parameter_grid(plan.makes, pass_years)
-        if resuming:
+        if earlier_passes:
             pending = pending.join(journal.good_answers(), list(REQUEST_PAIR), "left_anti")
         counts = journal.add_pass(plan.service.fetch(pending, quota))
         requests += counts["requests"]
-        quota = None if quota is None else max(0, quota - counts["attempts"])
-    return requests
+        while quota and (quota := max(0, quota - counts["attempts"])) and counts["cut_short"]:
+            continued_passes.append(journal.last_pass())
+            pending = journal.read().where(f"pass_no = {continued_passes[-1]} AND cut_short").select(*REQUEST_PAIR)
+            counts = journal.add_pass(plan.service.fetch(pending, quota))
 
+    asked_again = F.col("cut_short") & F.col("pass_no").isin(continued_passes)
+    failures = journal.read().where(f"pass_no > {earlier_passes} AND record_count IS NULL").where(~asked_again)
+    reason = F.when(F.col("cut_short"), "over_quota").otherwise(responses.failure_reason())
+    return requests, failures.select(*REQUEST_PAIR, "status", "body", "attempts", reason.alias("reason"))
 
-def extract(plan: ExtractPlan, location: str, quarantine: Quarantine) -> ExtractResult:
-    """Run or resume the extract, and replace the raw stage at ``location``.
+
+def extract(plan: ExtractPlan, location: str, quarantine: Quarantine, resume: bool = True) -> ExtractResult:
+    """Run the extract, and replace the raw stage at ``location``. With ``resume``, a stopped run's answers count.
 
     Failed requests go to the quarantine with their parameters; if that is strict, nothing is published.
     """
     stage = RawStage(plan.makes.sparkSession, location)
-    journal = AnswerJournal(stage)
+    journal = AnswerJournal(stage, resume)
     earlier_passes = journal.last_pass()
-    requests = collect_answers(plan, journal)
-
-    reason = F.when(F.col("attempts") == 0, "over_quota").otherwise(responses.failure_reason())
-    failures = journal.read().where(f"pass_no > {earlier_passes} AND record_count IS NULL")
-    failed_requests = quarantine.put(STEP, failures.drop("record_count", "pass_no").withColumn("reason", reason))
+    requests, failures = collect_answers(plan, journal)
+    failed_requests = quarantine.put(STEP, failures)
 
     answers = journal.read().where("record_count > 0")
     if earlier_passes:
         # The run that stopped may have wanted other pairs.
         answers = answers.join(responses.parameter_grid(plan.makes, plan.years), list(REQUEST_PAIR), "left_semi")
-    records = answers.select(F.explode(json_record_texts("body")).alias("record"))
-    return ExtractResult(location, False, requests, failed_requests, stage.write(records, plan.records_per_file))
+    stage.write(answers.select(F.explode("records").alias("record")), plan.records_per_file)
+    return ExtractResult(location, False, requests, failed_requests, stage, stage.versions.require_current())
 
 
 def extract_unless_staged(
-    plan: ExtractPlan, location: str, quarantine: Quarantine, refresh: bool = False
+    plan: ExtractPlan, location: str, quarantine: Quarantine, refresh: bool = False, resume: bool = False
 ) -> ExtractResult:
-    """Reuse a complete raw stage, asking and writing nothing. Extract if there is none or a ``refresh`` is ordered."""
-    version = None if refresh else RawStage(plan.makes.sparkSession, location).published()
+    """Reuse a complete raw stage, asking and writing nothing. If there is none, extract, or finish a stopped run.
+
+    A ``refresh`` asks for every pair again, unless it is told to ``resume`` the last run that stopped.
+    """
+    stage = RawStage(plan.makes.sparkSession, location)
+    version = None if refresh else stage.published()
     if version is None:
-        return extract(plan, location, quarantine)
-    return ExtractResult(location, True, 0, 0, version.facts["records"])
+        return extract(plan, location, quarantine, resume or not refresh)
+    return ExtractResult(location, True, 0, 0, stage, version)

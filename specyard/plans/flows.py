@@ -7,9 +7,11 @@ from specyard.sinks.quarantine import Quarantine
 from specyard.sinks.table import Table
 
 
-def append_flow(plan: ExtractPlan, raw_location: str, table: Table, quarantine: Quarantine) -> LoadResult:
-    """Extract afresh, and append the records to the narrow table."""
-    staged = extract(plan, raw_location, quarantine)
+def append_flow(
+    plan: ExtractPlan, raw_location: str, table: Table, quarantine: Quarantine, resume: bool = False
+) -> LoadResult:
+    """Extract afresh, or ``resume`` an extract that stopped, and append the records to the narrow table."""
+    staged = extract(plan, raw_location, quarantine, resume)
     return append_raw_stage(plan.makes.sparkSession, staged.location, table, quarantine)
 
 
@@ -20,12 +22,13 @@ def overwrite_flow(
     table: Table,
     quarantine: Quarantine,
     refresh: bool = False,
+    resume: bool = False,
 ) -> LoadResult:
     """Extract or reuse the raw stage, transform it into the typed stage, and replace the rows of the wide table.
 
     Every step publishes its output whole or not at all, so after a stop at any point a rerun finishes the job.
     """
     spark = plan.makes.sparkSession
-    staged = extract_unless_staged(plan, raw_location, quarantine, refresh)
+    staged = extract_unless_staged(plan, raw_location, quarantine, refresh, resume)
     transform_stage(spark, staged.location, typed_location, quarantine)
     return load_typed_stage(spark, typed_location, table, quarantine)

@@ -10,7 +10,7 @@ from specyard.functions.evaluation import computed_once
 from specyard.functions.numbers import cast_integer
 from specyard.operators import history, responses, validate
 from specyard.operators.conform import union_batches, with_integer_year, with_model_year
-from specyard.operators.groups import newest
+from specyard.operators.groups import join_per_key, newest
 from specyard.operators.json_records import explode_arrays
 from specyard.operators.reconcile import compare_model_years
 from specyard.plans.load import STEP, admit_narrow
@@ -18,6 +18,7 @@ from specyard.reports.estimates import summarize_runs
 from specyard.schemas import (
     MODEL_YEAR,
     NARROW_COLUMNS,
+    NARROW_OPTIONAL_COLUMNS,
     NARROW_TABLE,
     RECORD_ORDER,
     REQUEST_PAIR,
@@ -26,10 +27,7 @@ from specyard.schemas import (
 )
 from specyard.sinks.quarantine import Quarantine
 from specyard.sinks.table import Table
-from specyard.storage.scratch import materialize, materialize_counted
-
-# A merge of up to this many model years picks their rows out of the table first, instead of shuffling all of it.
-BROADCAST_KEYS = 500_000
+from specyard.storage.scratch import materialize
 
 
 def upsert_newest(records: DataFrame, table: Table, quarantine: Quarantine) -> DataFrame:
@@ -38,20 +36,15 @@ def upsert_newest(records: DataFrame, table: Table, quarantine: Quarantine) -> D
     Returns the merged table with a ``merge_action``: ``inserted``, ``updated``, ``unchanged`` or ``kept``.
     """
     accepted, _ = admit_narrow(records, quarantine)
-    latest = newest(accepted, MODEL_YEAR, RECORD_ORDER).select("record_id", *NARROW_COLUMNS)
-    source, key_count = materialize_counted(latest)
+    source = materialize(newest(accepted, MODEL_YEAR, RECORD_ORDER).select("record_id", *NARROW_COLUMNS))
+    keys = source.select(*MODEL_YEAR)
     table.create_if_absent(NARROW_TABLE)
-    stored = table.read()
 
-    compared = stored
-    if key_count <= BROADCAST_KEYS:
-        compared = stored.join(F.broadcast(source.select(*MODEL_YEAR)), list(MODEL_YEAR), "left_semi")
     action = F.expr("CASE verdict WHEN 'source_only' THEN 'inserted' WHEN 'equal' THEN 'unchanged' ELSE 'updated' END")
-    touched = compare_model_years(source, compared).where("record_id IS NOT NULL")
+    touched = compare_model_years(source, table.read(near=keys)).where("record_id IS NOT NULL")
     actions = materialize(touched.select(*MODEL_YEAR, action.alias("merge_action")))
-    kept = stored.join(actions, list(MODEL_YEAR), "left_anti")
-    table.replace(kept.unionByName(source.drop("record_id"), allowMissingColumns=True))
-    return table.read().join(actions, list(MODEL_YEAR), "left").fillna({"merge_action": "kept"})
+    table.replace_keys(keys, source)
+    return join_per_key(table.read(), actions, MODEL_YEAR, F.struct("*"), "left").fillna({"merge_action": "kept"})
 
 
 def append_new_rows(records: DataFrame, table: Table, quarantine: Quarantine) -> DataFrame:
@@ -85,7 +78,8 @@ def replace_slices(log: DataFrame, table: Table, quarantine: Quarantine) -> Data
     good = log.withColumn("record_count", computed_once(responses.record_count())).where("record_count >= 0")
     answers = materialize(newest(good, REQUEST_PAIR, RESPONSE_ORDER).select(*REQUEST_PAIR, "response_id", "body"))
     asked = answers.withColumnsRenamed({"make": "request_make", "year": "request_year"})
-    records = explode_arrays(asked, "body", ["response_id", "request_make", "request_year"], NARROW_COLUMNS)
+    origin = ["response_id", "request_make", "request_year"]
+    records = materialize(explode_arrays(asked, "body", origin, NARROW_COLUMNS, NARROW_OPTIONAL_COLUMNS))
 
     complete = validate.is_complete()
     loadable = complete & (F.col("make") == F.col("request_make")) & (cast_integer("year") == F.col("request_year"))
@@ -93,10 +87,8 @@ def replace_slices(log: DataFrame, table: Table, quarantine: Quarantine) -> Data
     quarantine.put(STEP, records.where(~loadable).drop("readable").withColumn("reason", reason))
 
     table.create_if_absent(NARROW_TABLE)
-    stored = table.read()
-    before = materialize(stored.groupBy(*REQUEST_PAIR).agg(F.expr("count(1) AS rows_before")))
-    kept = stored.join(answers, list(REQUEST_PAIR), "left_anti")
-    table.replace(kept.unionByName(with_integer_year(records.where(loadable)), allowMissingColumns=True))
+    before = materialize(table.read().groupBy(*REQUEST_PAIR).agg(F.expr("count(1) AS rows_before")))
+    table.replace_keys(answers.select(*REQUEST_PAIR), with_integer_year(records.where(loadable)))
 
     facts = {
         "before": before,
@@ -115,18 +107,18 @@ def build_history(records: DataFrame, table: Table) -> int:
     return table.replace(versions)
 
 
-def merge_history(batch: DataFrame, earlier: DataFrame, table: Table) -> int:
-    """Merge a batch of landed records into the table of versions, and return the number of versions in it.
+def merge_history(batch: DataFrame, earlier: DataFrame, table: Table) -> None:
+    """Merge a batch of landed records into the table of versions.
 
     ``earlier`` holds the records that the table was made from. A late record can split a version that is already
-    closed, so the model years in the batch are rebuilt from all their records, and the others are carried over.
+    closed, so the model years in the batch are rebuilt from all their records, and the others are left as they are.
     """
     records = with_model_year(batch)
     touched = materialize(records.select(*MODEL_YEAR).distinct())
-    their_past = with_model_year(earlier).join(touched, list(MODEL_YEAR), "left_semi")
+    their_past = join_per_key(with_model_year(earlier), touched, MODEL_YEAR, "record_id", "left_semi")
     versions = history.versions(materialize(records.unionByName(their_past)))
     table.create_if_absent(TableDefinition(versions.schema))
-    return table.replace(table.read().join(touched, list(MODEL_YEAR), "left_anti").unionByName(versions))
+    table.replace_keys(touched, versions)
 
 
 def update_run_summaries(records: DataFrame, table: Table) -> int:

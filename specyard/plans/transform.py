@@ -1,17 +1,17 @@
 """Jobs that turn one set of files into another and leave their input as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from specyard.errors import ConfigurationError
 from specyard.operators.conform import normalize
-from specyard.operators.json_records import explode_arrays, records_to_table
+from specyard.operators.json_records import MAX_COLUMNS, explode_arrays, records_to_table
 from specyard.schemas import SPEC_COLUMNS
 from specyard.sinks.json_files import RECORDS_PER_FILE
 from specyard.sinks.quarantine import Quarantine
-from specyard.sources.json_files import scan_json_lines, split_into_records, unreadable_files
+from specyard.sources.json_files import report_unreadable, scan_json_lines, split_into_records
 from specyard.stages import RawStage, TypedStage
 from specyard.storage import files
+from specyard.storage.scratch import materialize
 from specyard.storage.versions import VersionedFolder
 
 
@@ -26,9 +26,9 @@ def transform_stage(spark: SparkSession, raw_location: str, typed_location: str,
     Unreadable files are reported to the quarantine. If that is strict, they and unreadable weights stop the job.
     """
     _require_apart(spark, raw_location, typed_location)
-    array_files = RawStage(spark, raw_location).read_files()
-    quarantine.put("transform", unreadable_files(array_files))
-    records = explode_arrays(array_files, "content", keep=()).where("readable").select(*SPEC_COLUMNS)
+    parsed = materialize(explode_arrays(RawStage(spark, raw_location).read_files(), "content", ["file_path"]))
+    quarantine.put("transform", report_unreadable(parsed.where("NOT readable")))
+    records = parsed.where("readable").select(*SPEC_COLUMNS)
     return TypedStage(spark, typed_location).write(normalize(records, quarantine.strict))
 
 
@@ -46,15 +46,17 @@ def compact_stage(
 
 def read_json_lines(spark: SparkSession, path: str, quarantine: Quarantine) -> DataFrame:
     """The records and damaged lines of a JSON Lines folder. The damaged lines also go to the quarantine."""
-    damaged = scan_json_lines(spark, path, columns=()).where("corrupt_line IS NOT NULL")
-    quarantine.put("scan", damaged.withColumn("reason", F.lit("damaged_line")))
-    return scan_json_lines(spark, path)
+    rows = materialize(scan_json_lines(spark, path))
+    damaged = rows.where("corrupt_line IS NOT NULL")
+    quarantine.put("scan", damaged.selectExpr("corrupt_line", "'damaged_line' AS reason"))
+    return rows
 
 
-def publish_all_keys(lines: DataFrame, location: str) -> DataFrame:
+def publish_all_keys(lines: DataFrame, location: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Replace the table at ``location`` with one that has a column for every key in the lines, and read it back."""
     spark = lines.sparkSession
-    table = records_to_table(lines.select("line_id", "payload").distinct(), "payload", keep=["line_id"])
+    each_once = lines.select("line_id", "payload").distinct()
+    table = records_to_table(each_once, "payload", keep=["line_id"], max_columns=max_columns)
     with VersionedFolder(spark, location).publish() as version:
         table.write.parquet(version.folder)
     return spark.read.parquet(version.folder)

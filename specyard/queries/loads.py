@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specyard.functions.numbers import parse_quantity
+from specyard.functions.text import quoted
 from specyard.operators.conform import normalize, to_narrow_values, with_integer_year
 from specyard.operators.groups import newest
 from specyard.operators.reconcile import compare_model_years
 from specyard.operators.validate import is_complete
-from specyard.plans import load, maintain
+from specyard.plans import load, maintain, replay
 from specyard.queries.workspace import Workspace
 from specyard.schemas import (
     MODEL_YEAR,
@@ -15,6 +17,7 @@ from specyard.schemas import (
     RECORD_ORDER,
     REQUIRED_COLUMNS,
     SPEC_COLUMNS,
+    WEIGHTS,
     WIDE_TABLE,
     TableDefinition,
 )
@@ -51,7 +54,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the narrow table into a SQL database, replace its rows there by each row once, and return the table."""
     work = Workspace(spark, data_dir)
-    table = work.database_table("narrow_specs", replace_in_place=True)
+    table = work.database_table("narrow_specs")
     table.create_if_absent(NARROW_TABLE)
     table.replace(work.read("narrow_specs"))
     table.replace(table.read().distinct())
@@ -71,13 +74,18 @@ def _typed_stage(work: Workspace, spark: SparkSession) -> TypedStage:
 
 
 def load_stage_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a typed stage into a SQL database twice, the second load replacing the first, and return the table."""
+    """Load a typed stage into a SQL database twice, the second load replacing the first, and return the table.
+
+    Where the database could not store a weight of NaN or infinity, the figure is read again from the text beside it.
+    """
     work = Workspace(spark, data_dir)
     stage = _typed_stage(work, spark)
-    table = work.database_table("wide_specs", replace_in_place=True)
+    table = work.database_table("wide_specs")
     for _ in range(2):
         load.load_typed_stage(spark, stage.location, table, work.quarantine)
-    return table.read()
+    figures = {each.figure_column: parse_quantity(each.column, each.unit) for each in WEIGHTS}
+    unstorable = {name: F.when(F.abs(figure) >= float("inf"), figure) for name, figure in figures.items()}
+    return table.read().withColumns({name: F.coalesce(name, figure) for name, figure in unstorable.items()})
 
 
 def narrow_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +102,28 @@ def profile_transform_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     return load.overwrite_from_raw_stage(spark, work.raw_stage(), work.catalog_table("wide_specs"), work.quarantine)
 
 
+def recreate_with_found_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a table with a column for every key in the raw stage, and return it.
+
+    So that the result has fixed columns, those beyond the wide table's are joined as ``name=value|name|...``.
+    """
+    work = Workspace(spark, data_dir)
+    table = work.catalog_table("all_specs")
+    renamed = load.recreate_from_raw_stage(spark, work.raw_stage(), table, work.quarantine).renamed_keys
+    stored = table.read()
+    others = sorted((renamed.get(name, name), name) for name in stored.columns if name not in WIDE_TABLE.columns)
+    cells = (F.concat_ws("=", F.lit(key), quoted(name)) for key, name in others)
+    return stored.select(*WIDE_TABLE.columns, F.concat_ws("|", *cells).alias("other_columns"))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the logged answers, then complete the records that were set aside. One row for each, with its fate."""
+    work = Workspace(spark, data_dir)
+    table = work.catalog_table("wide_specs")
+    replay.load_responses(work.read("api_responses"), table, work.quarantine)
+    return replay.replay_quarantine(work.quarantine, table)
+
+
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the landed records into accepted and rejected ones, and return the rejected with what they lack."""
     work = Workspace(spark, data_dir)
@@ -124,7 +154,7 @@ def bulk_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed records as compressed delimited files, load those into the narrow table, and return it."""
     work = Workspace(spark, data_dir)
     table = work.catalog_table("narrow_specs")
-    load.export_for_bulk_load(work.read("spec_records", spread=True), work.path("export"), work.quarantine)
+    load.export_for_bulk_load(work.read("spec_records"), work.path("export"), work.quarantine)
     load.bulk_load(spark, work.path("export"), table)
     return table.read()
 
@@ -153,15 +183,10 @@ def replace_refetched_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spec_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each model year with the period in which it was current.
-
-    The table is built from the earlier runs, and the latest run is then merged into it, as each new run would be.
-    """
+    """Every version of each model year with the period in which it was current."""
     work = Workspace(spark, data_dir)
-    records, table = work.read("spec_records"), work.catalog_table("spec_history")
-    in_latest_run = F.col("run_id") == records.agg(F.max("run_id")).first()[0]
-    maintain.build_history(records.where(~in_latest_run), table)
-    maintain.merge_history(records.where(in_latest_run), records.where(~in_latest_run), table)
+    table = work.catalog_table("spec_history")
+    maintain.build_history(work.read("spec_records"), table)
     return table.read()
 
 

@@ -55,6 +55,32 @@ SELECT *, (SELECT count(*) FROM raw) AS raw_rows,
 FROM ({_COLUMN_COUNTS})
 """
 
+RECREATE_WITH_FOUND_KEYS = f"""
+WITH records AS MATERIALIZED (SELECT row_number() OVER () AS number, record FROM {FILE_RECORDS}),
+     entries AS (
+        SELECT number, entry.key AS name, json_extract_string(entry.value, '$') AS text
+        FROM records, json_each(record) entry WHERE entry.key NOT IN ({each("'#'", WIDE_TABLE.columns)})),
+     others AS (
+        SELECT number, string_agg(concat_ws('=', name, text), '|' ORDER BY name) AS other_columns
+        FROM (SELECT number, unnest((SELECT list(DISTINCT name) FROM entries)) AS name FROM records)
+        LEFT JOIN entries USING (number, name) GROUP BY number)
+SELECT {SPECS}, dry_weight_kg, total_weight_kg, coalesce(other_columns, '') AS other_columns
+FROM {normalized(f'(SELECT number, {texts()} FROM records)')} LEFT JOIN others USING (number)
+"""
+
+REPLAY_QUARANTINE = f"""
+WITH records AS MATERIALIZED {with_year(RESPONSE_RECORDS)},
+     usual AS (
+        SELECT make, model, type AS usual_type FROM records WHERE {IS_COMPLETE} GROUP BY make, model, type
+        QUALIFY row_number() OVER (PARTITION BY make, model ORDER BY count(*) DESC, type) = 1),
+     requested AS (
+        SELECT * REPLACE (coalesce(make, request_make) AS make, coalesce(year, request_year) AS year)
+        FROM records WHERE NOT ({IS_COMPLETE}))
+SELECT *, {IS_COMPLETE} AS released
+FROM (SELECT response_id, record_no, make, model, year, coalesce(type, usual_type) AS type
+      FROM requested LEFT JOIN usual USING (make, model))
+"""
+
 REQUIRE_COLUMNS = f"""
 SELECT record_id, run_id, make, model, year, type,
        concat_ws(',', CASE WHEN make IS NULL THEN 'make' END, CASE WHEN model IS NULL THEN 'model' END,

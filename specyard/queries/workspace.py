@@ -9,18 +9,14 @@ from specyard.schemas import NARROW_TABLE
 from specyard.session import runs_in_one_process
 from specyard.sinks.catalog import CatalogTable
 from specyard.sinks.jdbc import JdbcTable, embedded_database
-from specyard.sinks.json_files import unpack_files
+from specyard.sinks.json_files import write_one_file_each
 from specyard.sinks.quarantine import Quarantine
 from specyard.sources.tables import read_table
-from specyard.storage import files
 from specyard.storage.scratch import scratch_folder
 
 # The JDBC URL of a database in which queries may create tables. Spark hides settings with "secret" in their name.
 DATABASE_SETTING = "spark.specyard.secret.jdbcUrl"
 
-# About how many times larger the records are in a database than in Parquet.
-_UNPACKED_SIZE = 50
-
 
 class Workspace:
     """The landed tables in ``data_dir``, and a new scratch folder for everything that is written."""
@@ -41,15 +37,14 @@ class Workspace:
         """A catalog table that does not exist yet."""
         return CatalogTable(self._spark, f"{name}_{self._suffix}", self.path(name), file_count)
 
-    def database_table(self, name: str, replace_in_place: bool = False) -> JdbcTable:
+    def database_table(self, name: str) -> JdbcTable:
         """A database table that does not exist yet, in the configured database or else in an embedded one."""
         url = self._spark.conf.get(DATABASE_SETTING, None)
         if url is None and not runs_in_one_process(self._spark):
             raise ConfigurationError(f"executors cannot see an embedded database; set {DATABASE_SETTING}")
         if url is None:
-            landed_bytes = files.size_in_bytes(self._spark, f"{self._data_dir}/spec_records.parquet")
-            url = embedded_database(self._spark, self.path("database"), _UNPACKED_SIZE * landed_bytes)
-        return JdbcTable(self._spark, url, f"{name}_{self._suffix}", replace_in_place=replace_in_place)
+            url = embedded_database(self._spark, self.path("database"))
+        return JdbcTable(self._spark, url, f"{name}_{self._suffix}")
 
     def narrow_table(self) -> CatalogTable:
         """A copy of the narrow warehouse table that a job may change."""
@@ -60,5 +55,5 @@ class Workspace:
 
     def raw_stage(self) -> str:
         """The location of the archived raw stage, unpacked into the files that it was."""
-        unpack_files(self.read("raw_files"), self.path("delivered"))
+        write_one_file_each(self.read("raw_files", spread=True), self.path("delivered"))
         return self.path("delivered")

@@ -1,28 +1,37 @@
 """Warehouse tables in Spark's catalog."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from specyard.errors import LoadError
 from specyard.schemas import TableDefinition
+from specyard.session import shuffle_partitions
+from specyard.sinks.buckets import Buckets
 from specyard.sinks.layout import even_sorted
-from specyard.sinks.table import fit
+from specyard.sinks.table import fit, without_keys
 from specyard.storage import files
 from specyard.storage.scratch import counting, materialize_counted
 from specyard.storage.versions import Version, VersionedFolder
 
-_ROOT, _REQUIRED, _SORT_BY = "specyard.root", "specyard.required", "specyard.sort_by"
+_ROOT, _VERSION, _REQUIRED, _SORT_BY = "specyard.root", "specyard.version", "specyard.required", "specyard.sort_by"
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _as_facts(definition: TableDefinition) -> dict:
-    return {"schema": definition.schema.jsonValue(), "sort_by": definition.sort_by}
+def _buckets(version: Version) -> Buckets | None:
+    return Buckets(**version.facts["buckets"]) if "buckets" in version.facts else None
+
+
+def _data_path(version: Version, buckets: Buckets | None) -> str:
+    """Where the rows of a version are: in its own folder, or in the buckets that it lists."""
+    return buckets.pattern(version.folder.rpartition("/")[0]) if buckets and buckets.parts else version.folder
 
 
 @dataclass(frozen=True)
@@ -30,22 +39,25 @@ class CatalogTable:
     """A catalog table; one that is created here is Parquet under ``location``, or under the warehouse folder.
 
     Spark forgets ``NOT NULL`` on Parquet tables, so the required columns and the sort order are kept as table
-    properties and applied on every write. Replacing the rows writes a new folder and then points the table at it, so
-    a stop leaves the old rows or the new ones, and the new ones may be computed from the old. Each folder also records
-    the definition, so that a session without a metastore finds the table again. ``file_count`` fixes the number of
-    files that a write to a sorted table makes.
+    properties and applied on every write. Replacing the rows publishes a new folder and then points the table at it,
+    so a stop leaves the old rows or the new ones, and the new ones may be computed from the old. The published folder
+    is what counts: a catalog that lags behind it, or has forgotten the table, is set right at the next use.
+    ``file_count`` fixes the number of files that a write to a sorted table makes.
+
+    The first merge deals the rows into ``bucket_count`` hash buckets of its key, by default one per shuffle partition.
+    Later merges write only the buckets that they touch. Anyone can read such a table, but only this class can write it.
     """
 
     spark: SparkSession
     name: str
     location: str | None = None
     file_count: int | None = None
+    bucket_count: int | None = None
 
     def create_if_absent(self, definition: TableDefinition) -> None:
         if not self._exists():
-            with self._own_versions().publish() as version:
-                version.facts.update(_as_facts(definition))
-            self._register(self._own_versions(), version)
+            with self._next_version(self._own_versions(), definition):
+                pass
 
     def definition(self) -> TableDefinition:
         """The table's definition as the catalog holds it."""
@@ -54,69 +66,120 @@ class CatalogTable:
         fields = [StructField(each.name, each.dataType, each.nullable and each.name not in required) for each in schema]
         return TableDefinition(StructType(fields), tuple(json.loads(properties.get(_SORT_BY, "[]"))))
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
         if not self._exists():
             raise LoadError(f"there is no table {self.name}")
-        return self.spark.table(self.name)
+        buckets = None if near is None else self._buckets_for(near)
+        return self._rows_in(buckets.only(buckets.touched_by(near))) if buckets else self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> int:
-        counted, observation = counting(self._arranged(rows, self.definition()))
+        definition, versions = self.definition(), self._versions()
+        if buckets := versions and _buckets(versions.require_current()):
+            fitted, row_count = materialize_counted(fit(rows, definition))
+            self._add_to_buckets(buckets, fitted, definition)
+            return row_count
+        counted, observation = counting(self._arranged(rows, definition))
         counted.write.insertInto(self.name)
         return observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> int:
-        definition, root = self.definition(), self._properties().get(_ROOT)
-        if root is None:
+        definition, versions = self.definition(), self._versions()
+        if versions is None:
             # A table made elsewhere keeps its own location, and is replaced as safely as its format allows.
             staged, row_count = materialize_counted(self._arranged(rows, definition))
             staged.write.insertInto(self.name, overwrite=True)
             return row_count
 
         counted, observation = counting(self._arranged(rows, definition))
-        with VersionedFolder(self.spark, root).publish() as version:
-            version.facts.update(_as_facts(definition))
+        with self._next_version(versions, definition) as version:
             counted.write.parquet(version.folder)
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version.folder)}")
         return observation.get["rows"]
 
-    def recreate(self, rows: DataFrame) -> int:
-        root = self._properties().get(_ROOT) if self._exists() else self._own_versions().location
-        if root is None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        definition = self.definition()
+        if buckets := self._buckets_for(keys):
+            touched = buckets.touched_by(keys)
+            rewritten, kept = self._rows_in(buckets.only(touched)), buckets.without(touched)
+        else:
+            rewritten, kept = self.read(), Buckets(keys.columns, self.bucket_count or shuffle_partitions(self.spark))
+        merged = without_keys(rewritten, keys).unionByName(fit(rows, definition))
+        if self._versions():
+            self._add_to_buckets(kept, merged, definition)
+        else:
+            self.replace(merged)
+
+    def recreate(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        versions = self._versions() if self._exists() else self._own_versions()
+        if versions is None:
             raise LoadError(f"{self.name} was made elsewhere, and dropping it could delete its files")
-        counted, observation = counting(rows)
-        versions = VersionedFolder(self.spark, root)
-        with versions.publish() as version:
-            version.facts.update(_as_facts(TableDefinition(rows.schema)))
+        definition = TableDefinition(rows.schema.toNullable(), tuple(sort_by))
+        counted, observation = counting(self._arranged(rows, definition))
+        with self._next_version(versions, definition) as version:
             counted.write.parquet(version.folder)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._register(versions, version)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         return observation.get["rows"]
 
+    def _buckets_for(self, keys: DataFrame) -> Buckets | None:
+        """The table's buckets, if ``keys`` tell which of them a row is in."""
+        versions = self._versions()
+        buckets = versions and _buckets(versions.require_current())
+        return buckets if buckets and set(buckets.keys) <= set(keys.columns) else None
+
+    def _rows_in(self, buckets: Buckets) -> DataFrame:
+        table = self.spark.table(self.name)
+        path = _data_path(self._versions().require_current(), buckets)
+        return self.spark.read.schema(table.schema).parquet(path) if buckets.parts else table.limit(0)
+
+    def _add_to_buckets(self, buckets: Buckets, rows: DataFrame, definition: TableDefinition) -> None:
+        with self._next_version(self._versions(), definition) as version:
+            version.facts["buckets"] = asdict(buckets.with_rows(rows, version, definition.sort_by))
+
+    @contextmanager
+    def _next_version(self, versions: VersionedFolder, definition: TableDefinition) -> Iterator[Version]:
+        with versions.publish() as version:
+            version.facts.update(schema=definition.schema.jsonValue(), sort_by=definition.sort_by)
+            yield version
+        self._point_at(versions, version)
+
+    def _versions(self) -> VersionedFolder | None:
+        """The folders of an existing table; none if it was made elsewhere."""
+        root = self._properties().get(_ROOT)
+        return VersionedFolder(self.spark, root) if root else None
+
     def _own_versions(self) -> VersionedFolder:
         warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
         return VersionedFolder(self.spark, files.absolute(self.spark, self.location or f"{warehouse}/{self.name}"))
 
     def _exists(self) -> bool:
-        """Whether the table exists. One that the catalog has forgotten is registered again from its folder."""
-        if self.spark.catalog.tableExists(self.name):
+        """Whether the table exists. If the catalog has forgotten it or its last version, the folder decides."""
+        known = self.spark.catalog.tableExists(self.name)
+        properties = self._properties() if known else {_ROOT: self._own_versions().location}
+        if _ROOT not in properties:
             return True
-        versions = self._own_versions()
-        if version := versions.current():
-            self._register(versions, version)
-        return version is not None
-
-    def _register(self, versions: VersionedFolder, version: Version) -> None:
+        versions = VersionedFolder(self.spark, properties[_ROOT])
+        version = versions.current()
+        if version and version.name != properties.get(_VERSION):
+            self._point_at(versions, version)
+        return known or version is not None
+
+    def _point_at(self, versions: VersionedFolder, version: Version) -> None:
+        location = _literal(_data_path(version, _buckets(version)))
         definition = TableDefinition(StructType.fromJson(version.facts["schema"]), tuple(version.facts["sort_by"]))
         properties = {
             _ROOT: versions.location,
+            _VERSION: version.name,
             _REQUIRED: json.dumps(definition.required),
             _SORT_BY: json.dumps(definition.sort_by),
         }
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({definition.schema.toDDL()}) USING parquet"
-            f" LOCATION {_literal(version.folder)} TBLPROPERTIES ({assignments})"
-        )
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({definition.schema.toDDL()}) USING parquet"
+                f" LOCATION {location} TBLPROPERTIES ({assignments})"
+            )
 
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

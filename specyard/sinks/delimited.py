@@ -4,7 +4,6 @@ A row is one line and null is ``\\N``. Backslashes, bars and line breaks in a va
 the text format of SQL ``COPY``. CSV is not used because Spark's reader cannot tell its null marker from the same text.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +11,8 @@ from pyspark.sql.types import StructType
 from specyard.errors import StageError
 from specyard.functions.evaluation import computed_once
 from specyard.functions.text import quoted
+from specyard.session import shuffle_partitions
+from specyard.storage.scratch import counting
 from specyard.storage.versions import VersionedFolder
 
 DELIMITER = "|"
@@ -22,32 +23,38 @@ _ESCAPES = {"\\": r"\134", DELIMITER: r"\174", "\n": r"\012", "\r": r"\015", "\u
 _MANIFEST_SCHEMA = "file_name string, row_count bigint"
 
 
-def export_delimited(rows: DataFrame, location: str) -> None:
-    """Publish ``rows`` as one gzip file per partition, and a manifest that lists the files with their row counts."""
+def export_delimited(rows: DataFrame, location: str, file_count: int | None = None) -> None:
+    """Publish ``rows`` as gzip files of equal size, and a manifest that lists the files with their row counts.
+
+    A warehouse loads one file per worker, so there are ``file_count`` of them however the rows were partitioned: by
+    default one per shuffle partition, and at least four. Nothing is published unless they hold every row.
+    """
     spark = rows.sparkSession
     values = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in rows.columns)})")
-    lines = rows.select(F.array_join(F.transform(values, _escaped), DELIMITER, NULL_MARKER))
+    dealt = rows.repartition(file_count or max(4, shuffle_partitions(spark)))
+    lines, sent = counting(dealt.select(F.array_join(F.transform(values, _escaped), DELIMITER, NULL_MARKER)))
     with VersionedFolder(spark, location).publish() as version:
         lines.write.text(f"{version.folder}/data", compression="gzip")
         _row_counts(spark.read.text(f"{version.folder}/data")).write.json(f"{version.folder}/manifest")
+        listed, first_name = _manifest(spark, version.folder).agg(F.sum("row_count"), F.min("file_name")).first()
+        if (listed or 0) != sent.get["rows"]:
+            raise StageError(f"the files in {version.folder} hold {listed} rows instead of {sent.get['rows']}")
+        # The files of one write are named part-<task>-<id of the write>-<number>.
+        version.facts["file_pattern"] = f"part-*-{'-'.join(first_name.split('-')[2:-1])}-*" if listed else "part-*"
 
 
 def read_delimited(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows of exactly the files in the manifest. Raises if one is missing or has another number of rows."""
-    folder = VersionedFolder(spark, location).require_current().folder
-    manifest = spark.read.json(f"{folder}/manifest", _MANIFEST_SCHEMA, mode="FAILFAST")
-    try:
-        lines = spark.read.text([f"{folder}/data/{row.file_name}" for row in manifest.collect()])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise StageError(f"a file in the manifest is missing: {error.getMessage()}") from error
-
-    found = _row_counts(lines).withColumnRenamed("row_count", "found")
+    version = VersionedFolder(spark, location).require_current()
+    manifest = _manifest(spark, version.folder)
+    exported = spark.read.text(f"{version.folder}/data", pathGlobFilter=version.facts["file_pattern"])
+    found = _row_counts(exported).withColumnRenamed("row_count", "found")
     wrong = manifest.join(found, "file_name", "left").where("found IS DISTINCT FROM row_count").first()
     if wrong:
-        raise StageError(f"{wrong.file_name} in {folder} has {wrong.found or 0} rows instead of {wrong.row_count}")
+        problem = f"has {wrong.found} rows instead of {wrong.row_count}" if wrong.found else "is missing or empty"
+        raise StageError(f"{wrong.file_name} in {version.folder} {problem}")
 
+    lines = exported.select("value", "_metadata.file_name").join(manifest, "file_name", "left_semi")
     values = F.transform(F.split("value", f"[{DELIMITER}]"), _unescaped)
     return lines.select(computed_once(values).alias("values")).selectExpr(
         *(
@@ -57,6 +64,10 @@ def read_delimited(spark: SparkSession, location: str, schema: StructType) -> Da
     )
 
 
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.json(f"{folder}/manifest", _MANIFEST_SCHEMA, mode="FAILFAST")
+
+
 def _row_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("_metadata.file_name").agg(F.expr("count(1) AS row_count"))
 

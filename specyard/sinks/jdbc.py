@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -11,31 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from specyard.errors import LoadError
+from specyard.errors import ConfigurationError, LoadError
 from specyard.functions.text import quoted
 from specyard.schemas import TableDefinition
-from specyard.sinks.table import fit
+from specyard.sinks.jdbc_ranges import range_conditions
+from specyard.sinks.layout import even_sorted
+from specyard.sinks.table import fit, without_keys
 from specyard.storage.scratch import materialize_counted
 
 logger = logging.getLogger(__name__)
 
 _FILL_ATTEMPTS = 3
 
-# These databases refuse floats that are not finite. There, the three most extreme floats are stored in their place.
+# These databases cannot store NaN or an infinity. They are given null, which no reader can mistake for a figure.
 _FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:")
-_STAND_INS = {"Infinity": "3.4028235E38", "-Infinity": "-3.4028235E38", "NaN": "3.4028233E38"}
 
 
-def embedded_database(spark: SparkSession, folder: str, expected_bytes: int = 0) -> str:
-    """The URL of a new Derby database, for trials in a session that is a single process.
+def embedded_database(spark: SparkSession, folder: str) -> str:
+    """The URL of a new Derby database in a local ``folder``, for trials in a session that is a single process.
 
-    Derby runs inside the application's JVM and opens no port, so executors in other processes cannot reach it. The
-    database is kept in memory if it will take less than a tenth of the heap, and otherwise in the local ``folder``.
+    Derby runs inside the application's JVM and opens no port, so executors in other processes cannot reach it. Being
+    for trials, it does not wait for the disk.
     """
-    java, path = spark._jvm.java.lang, urlparse(folder).path
-    java.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
-    in_memory = expected_bytes < java.Runtime.getRuntime().maxMemory() / 10
-    return f"jdbc:derby:{'memory:' if in_memory else ''}{path};create=true"
+    place = urlparse(folder)
+    if place.scheme not in ("", "file"):
+        raise ConfigurationError(f"an embedded database cannot be kept at {folder}")
+    settings = spark._jvm.java.lang.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.file", f"{place.path}.log")
+    settings.putIfAbsent("derby.system.durability", "test")
+    return f"jdbc:derby:{place.path};create=true"
 
 
 @dataclass(frozen=True)
@@ -43,13 +47,11 @@ class JdbcTable:
     """A database table that is never given more than ``connections`` connections at a time.
 
     Spark commits each partition by itself, and sends it again if the executor is lost just after the commit. Rows
-    therefore go to a staging table, are counted there, and move to the table in one transaction. With
-    ``replace_in_place`` a replacement skips the staging table: that halves the database's work, but readers see the
-    table fill up, and after a stop the load must be run again.
+    therefore go to a staging table, are counted there, and move to the table in one transaction.
 
-    ``properties`` are JDBC options such as ``user`` and ``password``. ``create_options`` ends the ``CREATE TABLE``
-    statement, for layout clauses such as ``DISTSTYLE EVEN SORTKEY (year)``. ``split_by`` is an integer expression in
-    the database's SQL over which reads are split; by default it is made from the required columns.
+    ``properties`` are JDBC options such as ``user``, ``password`` and ``driver``, the name of the driver's class.
+    ``create_options`` ends the ``CREATE TABLE`` statement, for a layout such as ``DISTSTYLE EVEN SORTKEY (year)``.
+    Reads are split into ranges of the integer column ``split_by``, by default the table's first.
     """
 
     spark: SparkSession
@@ -60,9 +62,9 @@ class JdbcTable:
     batch_rows: int = 1_000
     create_options: str = ""
     split_by: str | None = None
-    replace_in_place: bool = False
 
     def create_if_absent(self, definition: TableDefinition) -> None:
+        self._report_unkept_layout(definition)
         self._create(self.name, definition, self.create_options)
 
     def definition(self) -> TableDefinition:
@@ -75,39 +77,51 @@ class JdbcTable:
             StructType([StructField(column.name, column.dataType, flag) for column, flag in zip(schema, nullable)])
         )
 
-    def read(self) -> DataFrame:
-        split_by = self.split_by or self._default_split()
-        share = f"COALESCE(ABS(MOD({split_by}, {self.connections})), 0)"
-        predicates = [f"{share} = {number}" for number in range(self.connections)] if split_by else None
-        originals = {stand_in: original for original, stand_in in _STAND_INS.items()}
-        return self._swap_floats(self._scan(self.name, predicates), originals)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        with self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        types = self._scan(self.name).dtypes
+        names = {name: f"{quote}{name.replace(quote, 2 * quote)}{quote}" for name, _ in types}
+        split_by = self.split_by or next((name for name, data_type in types if data_type in ("int", "bigint")), None)
+        lengths = [f"COALESCE(LENGTH({names[name]}), 0)" for name, data_type in types if data_type == "string"]
+        column, scatter = names[split_by] if split_by else "0", " + ".join(lengths) or "0"
+        return self._scan(self.name, range_conditions(self._ask, self.name, column, scatter, self.connections))
 
     def append(self, rows: DataFrame) -> int:
         definition = self.definition()
-        settled, row_count = self._settle(fit(rows, definition))
+        settled, row_count = self._settle(rows, definition)
         with self._staged(settled, row_count, definition) as staging:
             self._execute(f"INSERT INTO {self.name} SELECT * FROM {staging}")
         return row_count
 
     def replace(self, rows: DataFrame) -> int:
         definition = self.definition()
-        settled, row_count = self._settle(fit(rows, definition))
-        if self.replace_in_place:
-            self._fill(self.name, settled, row_count)
-        else:
-            with self._staged(settled, row_count, definition) as staging:
-                self._execute(f"DELETE FROM {self.name}", f"INSERT INTO {self.name} SELECT * FROM {staging}")
+        settled, row_count = self._settle(rows, definition)
+        with self._staged(settled, row_count, definition) as staging:
+            self._execute(f"DELETE FROM {self.name}", f"INSERT INTO {self.name} SELECT * FROM {staging}")
         return row_count
 
-    def recreate(self, rows: DataFrame) -> int:
-        settled, row_count = self._settle(rows)
-        self._create(self.name, TableDefinition(rows.schema), self.create_options, if_present="overwrite")
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Spark matches the keys and replaces the whole table, as many databases ignore case or trailing spaces."""
+        self.replace(without_keys(self.read(), keys).unionByName(fit(rows, self.definition())))
+
+    def recreate(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
+        definition = TableDefinition(rows.schema.toNullable(), tuple(sort_by))
+        settled, row_count = self._settle(rows, definition)
+        self._report_unkept_layout(definition)
+        self._create(self.name, definition, self.create_options, if_present="overwrite")
         self._fill(self.name, settled, row_count)
         return row_count
 
-    def _settle(self, rows: DataFrame) -> tuple[DataFrame, int]:
+    def _report_unkept_layout(self, definition: TableDefinition) -> None:
+        if definition.sort_by and not self.create_options:
+            message = "%s is sent its rows in order of %s, but has no layout clause that would keep them so"
+            logger.warning(message, self.name, ", ".join(definition.sort_by))
+
+    def _settle(self, rows: DataFrame, definition: TableDefinition) -> tuple[DataFrame, int]:
         """Compute and count rows before the table changes, since they may be bad or be computed from the table."""
-        return materialize_counted(self._swap_floats(rows, _STAND_INS))
+        settled, row_count = materialize_counted(self._storable(fit(rows, definition)))
+        return even_sorted(settled, definition.sort_by, self.connections) if definition.sort_by else settled, row_count
 
     @contextmanager
     def _staged(self, rows: DataFrame, row_count: int, definition: TableDefinition) -> Iterator[str]:
@@ -127,35 +141,26 @@ class JdbcTable:
             self._execute(f"TRUNCATE TABLE {table}")
             writer = rows.write.options(numPartitions=self.connections, batchsize=self.batch_rows)
             writer.jdbc(self.url, table, "append", dict(self.properties))
-            arrived = self._scan(f"(SELECT COUNT(*) AS arrived FROM {table}) counted").first()[0]
+            ((arrived,),) = self._ask(f"SELECT COUNT(*) AS arrived FROM {table}")
             if arrived == row_count:
                 return
             logger.warning("%s holds %d rows instead of %d", table, arrived, row_count)
         raise LoadError(f"{table} did not receive exactly {row_count} rows in {_FILL_ATTEMPTS} attempts")
 
-    def _swap_floats(self, rows: DataFrame, swaps: Mapping[str, str]) -> DataFrame:
+    def _storable(self, rows: DataFrame) -> DataFrame:
         if not self.url.startswith(_FINITE_ONLY):
             return rows
-        cases = " ".join(f"WHEN float('{old}') THEN float('{new}')" for old, new in swaps.items())
-        floats = [name for name, data_type in rows.dtypes if data_type == "float"]
-        swapped = {name: F.expr(f"CASE {quoted(name)} {cases} ELSE {quoted(name)} END") for name in floats}
-        return rows.withColumns(swapped)
+        # Spark orders NaN above infinity.
+        floats = {name: F.col(quoted(name)) for name, data_type in rows.dtypes if data_type in ("float", "double")}
+        return rows.withColumns({name: F.when(F.abs(value) < float("inf"), value) for name, value in floats.items()})
 
     def _create(self, table: str, definition: TableDefinition, options: str = "", if_present: str = "ignore") -> None:
         no_rows = self.spark.createDataFrame([], definition.schema).limit(0)
         no_rows.write.option("createTableOptions", options).jdbc(self.url, table, if_present, dict(self.properties))
 
-    def _default_split(self) -> str:
-        """A sum of the required columns' integers and text lengths, so that no single year or make decides."""
-        required = [column for column in self.definition().schema if not column.nullable]
-        with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        forms = {"string": "LENGTH({})", "int": "MOD({}, 1009)", "bigint": "MOD({}, 1009)"}
-        return " + ".join(
-            forms[column.dataType.simpleString()].format(f"{quote}{column.name}{quote}")
-            for column in required
-            if column.dataType.simpleString() in forms
-        )
+    def _ask(self, query: str) -> list[tuple]:
+        """The few rows of a query that the database answers itself."""
+        return self._scan(f"({query}) asked").collect()
 
     def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         # Derby stores text in a type that it cannot compare, so there Spark must do the filtering itself.
@@ -164,6 +169,10 @@ class JdbcTable:
 
     def _connection(self):
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            # A class from a jar that was added to the session is found only through Spark's own register.
+            register = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            register.register(self.properties["driver"])
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)

@@ -2,43 +2,23 @@
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from specyard.storage import files
-
 # An array file cannot be split, so one task reads it whole. These keep that task small without making countless files.
 RECORDS_PER_FILE = 20_000
 BYTES_PER_FILE = 32 * 2**20
 
 
-def _write_one_file_each(rows: DataFrame, folder: str) -> None:
-    rows.select("content").write.option("maxRecordsPerFile", 1).text(folder)
-
-
-def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write the ``content`` of each row, which has a unique ``file_id``, as a file of its own in a new folder."""
-    target = urlsplit(files.absolute(archive.sparkSession, folder))
-    if target.scheme != "file":
-        _write_one_file_each(archive, folder)
-        return
-
-    # On a mounted folder Hadoop starts two processes for every file, which takes ten times as long as writing it.
-    def write_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                draft = Path(target.path, f".{file_id}.{TaskContext.get().taskAttemptId()}")
-                draft.write_bytes(content.as_buffer())
-                draft.replace(Path(target.path, f"{file_id}.json"))
-            yield batch.select(["file_id"])
-
-    files.make_folder(archive.sparkSession, folder)
-    archive.select("file_id", "content").mapInArrow(write_directly, "file_id bigint").count()
+def write_one_file_each(rows: DataFrame, folder: str) -> None:
+    """Write the ``content`` of each row as a file of its own, below a new folder."""
+    # Without a partition column, Spark's first task would write a file even if it has no row.
+    marked = rows.selectExpr("content", "'json' AS format")
+    marked.write.option("maxRecordsPerFile", 1).partitionBy("format").text(folder)
 
 
 def write_array_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> int:
@@ -50,23 +30,25 @@ def write_array_files(records: DataFrame, folder: str, records_per_file: int = R
         partial(_pack, records_per_file, BYTES_PER_FILE), "content string, records bigint"
     )
     written = Observation()
-    _write_one_file_each(arrays.observe(written, F.expr("coalesce(sum(records), 0) AS records")), folder)
+    write_one_file_each(arrays.observe(written, F.expr("coalesce(sum(records), 0) AS records")), folder)
     return written.get["records"]
 
 
 def _pack(max_records: int, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_array(records: list[bytes]) -> pa.RecordBatch:
-        content = pa.array([b"[" + b",".join(records) + b"]"], pa.string())
+    def as_array(records: pa.Array) -> pa.RecordBatch:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), b",")
+        content = pc.binary_join_element_wise(b"[", joined, b"]", b"").view(pa.string())
         return pa.record_batch({"content": content, "records": [len(records)]})
 
-    held, held_bytes = [], 0
+    held = pa.array([], pa.binary())
     for batch in batches:
-        for record in batch["record"].to_pylist():
-            if held and (len(held) == max_records or held_bytes + len(record) > max_bytes):
-                yield as_array(held)
-                held, held_bytes = [], 0
-            held.append(record)
-            held_bytes += len(record) + 1
-    # Spark's first task always writes a file, which must be an array too even if that task has no records.
-    if held or TaskContext.get().partitionId() == 0:
+        held = pa.concat_arrays([held, batch["record"].cast(pa.binary())])
+        while True:
+            file_sizes = np.cumsum(pc.binary_length(held[:max_records]).to_numpy() + 1)
+            fitting = max(1, np.searchsorted(file_sizes, max_bytes))
+            if fitting >= len(held):
+                break
+            yield as_array(held[:fitting])
+            held = held[fitting:]
+    if len(held):
         yield as_array(held)

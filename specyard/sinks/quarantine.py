@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specyard.errors import DataQualityError
 from specyard.storage.scratch import counting
-from specyard.storage.versions import VersionedFolder
+from specyard.storage.versions import Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -24,10 +24,11 @@ class Quarantine:
     location: str
     strict: bool = False
 
-    def put(self, step: str, rows: DataFrame) -> int:
-        """Store what ``step`` sets aside, and return the number of rows."""
+    def put(self, step: str, rows: DataFrame, **facts: str) -> int:
+        """Store what ``step`` sets aside, with any ``facts`` about it, and return the number of rows."""
         counted, observation = counting(rows)
         with self._versions(step).publish() as version:
+            version.facts.update(facts)
             counted.write.parquet(version.folder)
         row_count = observation.get["rows"]
         if row_count and self.strict:
@@ -36,9 +37,13 @@ class Quarantine:
             logger.warning("the %s step set %d rows aside in %s", step, row_count, version.folder)
         return row_count
 
+    def version(self, step: str) -> Version:
+        """The folder and the facts of the last run of ``step``."""
+        return self._versions(step).require_current()
+
     def read(self, step: str) -> DataFrame:
         """What the last run of ``step`` set aside."""
-        return self.spark.read.parquet(self._versions(step).require_current().folder)
+        return self.spark.read.parquet(self.version(step).folder)
 
     def reasons(self, step: str) -> dict[str, int]:
         """How many rows the last run of ``step`` set aside for each of the few possible reasons."""

@@ -1,5 +1,6 @@
 """What the load jobs need from a warehouse table, wherever it lives."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from specyard.errors import LoadError
 from specyard.functions.text import quoted
 from specyard.operators.conform import project_to_schema
+from specyard.operators.groups import join_per_key
 from specyard.schemas import TableDefinition
 
 
@@ -15,8 +17,8 @@ class Table(Protocol):
     def create_if_absent(self, definition: TableDefinition) -> None:
         """Create the table empty. An existing one keeps its rows and its definition."""
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Given the keys that matter, ``near``, it may leave out rows that have none of them."""
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, matching columns by name, and return their number."""
@@ -24,10 +26,19 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, keeping its definition, and return their number."""
 
-    def recreate(self, rows: DataFrame) -> int:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In one step, remove the rows that match a row of the stored table ``keys``, and add ``rows``, which do."""
+
+    def recreate(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Make the table anew with the columns and rows of ``rows``, and return their number."""
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of the stored table ``keys``."""
+    whole_row = F.struct(*map(quoted, rows.columns))
+    return join_per_key(rows, keys, keys.columns, whole_row, "left_anti").select(*map(quoted, rows.columns))
+
+
 def fit(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """The table's columns of ``rows``, in its order and types. A null in a required column fails the write."""
     absent = {name.lower() for name in definition.required} - {name.lower() for name in rows.columns}

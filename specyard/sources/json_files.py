@@ -4,20 +4,21 @@ Both read text and parse it strictly. Spark's own JSON reader takes an error obj
 one-record file, and passes over empty files, all without a word.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specyard.functions.strict_json import json_record_count, json_record_texts
-from specyard.operators.json_records import explode_lines, records_to_table
+from specyard.functions.strict_json import json_record_texts
+from specyard.operators.json_records import MAX_COLUMNS, explode_lines, records_to_table
 from specyard.schemas import SPEC_COLUMNS
-from specyard.session import small_table
 from specyard.storage import files
 from specyard.storage.scratch import materialize
 
 UNREADABLE_FILE = "unreadable_file"
 
+_FROM_FOLDER = "from_folder"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,41 +29,66 @@ def read_whole_files(spark: SparkSession, path: str, with_empty: bool = True) ->
     """
     scan = spark.read.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     contents = scan.selectExpr("_metadata.file_path", "string(content) AS content")
-    if not with_empty or scan.count() == files.count_listed(scan):
-        return contents
-    listing = [(uri.replace(":///", ":/", 1), "") for uri in scan.inputFiles()]
-    listed = small_table(spark, listing, "file_path string, content string")
-    return contents.union(listed.join(contents.select("file_path"), "file_path", "left_anti"))
+    return _with_empty_files(contents, files.listed_by(scan)) if with_empty else contents
+
+
+def _with_empty_files(contents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add a row for each ``uri`` in ``listed`` that gave none. Only the files' names are compared."""
+    as_scanned = listed.selectExpr("regexp_replace(uri, '^([^:/]+):///', '$1:/') AS file_path", "'' AS content")
+    return contents.union(as_scanned.join(contents.select("file_path"), "file_path", "left_anti"))
 
 
 def stream_whole_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The non-empty files that land in a folder, as a stream of (``file_id``, ``file_path``, ``content``)."""
+    """The files that land in a folder, as a stream of (``file_id``, ``file_path``, ``content``).
+
+    Files of zero bytes give no row until a batch is passed through :func:`complete_batch`.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA).selectExpr(
-        "xxhash64(path) AS file_id", "path AS file_path", "string(content) AS content"
-    )
+    content = F.col("content").cast("string").alias("content", metadata={_FROM_FOLDER: True})
+    return _with_file_ids(reader.load(folder, "binaryFile", _FILE_SCHEMA).select("_metadata.file_path", content))
+
+
+def complete_batch(batch: DataFrame, batch_id: int, progress: str) -> DataFrame:
+    """A micro-batch of :func:`stream_whole_files` with its empty files, which the stream's saved ``progress`` lists.
+
+    A batch of any other stream is complete as it is.
+    """
+    if _FROM_FOLDER not in batch.schema["content"].metadata:
+        return batch
+    spark = batch.sparkSession
+
+    def listings_through(number: int) -> int:
+        offsets = files.read_text(spark, f"{progress}/offsets/{number}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"] + 1
+
+    numbers = range(listings_through(batch_id - 1) if batch_id else 0, listings_through(batch_id))
+    listings = [f"{progress}/sources/0/{{{number},{number}.compact}}" for number in numbers]
+    listed = spark.read.json(listings, "path string, batchId bigint").where(f"batchId >= {numbers.start}")
+    return _with_file_ids(_with_empty_files(batch.drop("file_id"), listed.selectExpr("path AS uri").distinct()))
 
 
-def unreadable_files(array_files: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file that is not a JSON array of objects, with a ``reason``."""
-    return _report(array_files.where(json_record_count("content").isNull()))
+def _with_file_ids(contents: DataFrame) -> DataFrame:
+    return contents.selectExpr("xxhash64(file_path) AS file_id", "*")
 
 
 def split_into_records(array_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each whole ``record`` of the readable files as compact JSON, and the :func:`unreadable_files`, from one read."""
-    texts = F.when(json_record_count("content").isNotNull(), json_record_texts("content"))
-    rows = materialize(array_files.select("file_path", F.explode(texts.otherwise(F.lit([None]))).alias("record")))
-    return rows.where("record IS NOT NULL").select("record"), _report(rows.where("record IS NULL"))
+    """Each whole ``record`` of the readable files as compact JSON, and a report of the others, from one parse."""
+    texts = F.coalesce(json_record_texts("content"), F.lit([None]))
+    rows = materialize(array_files.select("file_path", F.explode(texts).alias("record")))
+    return rows.where("record IS NOT NULL").select("record"), report_unreadable(rows.where("record IS NULL"))
 
 
-def _report(unreadable: DataFrame) -> DataFrame:
+def report_unreadable(unreadable: DataFrame) -> DataFrame:
+    """The ``file_path`` of files that are not a JSON array of objects, with a ``reason``."""
     return unreadable.select("file_path", F.lit(UNREADABLE_FILE).alias("reason"))
 
 
-def scan_array_files(array_files: DataFrame, declared: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The records with a text column for each ``declared`` key and every other, and the :func:`unreadable_files`."""
+def scan_array_files(
+    array_files: DataFrame, declared: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """The records with a text column for each ``declared`` key and every other, and a report of unreadable files."""
     records, unreadable = split_into_records(array_files)
-    return records_to_table(records, "record", declared=declared), unreadable
+    return records_to_table(records, "record", declared=declared, max_columns=max_columns), unreadable
 
 
 def scan_json_lines(spark: SparkSession, path: str, columns: Sequence[str] = SPEC_COLUMNS) -> DataFrame:

@@ -6,14 +6,14 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 # No answer, or a status that says "not now" rather than "no".
 RETRYABLE_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
@@ -22,6 +22,7 @@ _ANSWER_FIELDS = (
     StructField("status", IntegerType()),
     StructField("body", StringType()),
     StructField("attempts", IntegerType()),
+    StructField("cut_short", BooleanType()),
 )
 
 
@@ -94,9 +95,15 @@ class HttpService:
     transport: Transport = http_get
 
     def fetch(self, requests: DataFrame, quota: int | None = None) -> DataFrame:
-        """The requests with their answers. Every action on the result asks again, so write it out exactly once."""
+        """The requests with their answers. Every action on the result asks again, so write it out exactly once.
+
+        Each connection gets an equal share of ``quota``, so a request can be cut short while another share is not
+        used up. Such requests are to be fetched again with what is left; each time at least one of them is finished.
+        """
         schema = StructType([*requests.schema, *_ANSWER_FIELDS])
-        return requests.repartition(self.connections).mapInArrow(partial(self._fetch_share, quota), schema)
+        affordable = self.connections if quota is None else max(1, quota // self.max_attempts)
+        service = replace(self, connections=min(self.connections, affordable))
+        return requests.repartition(service.connections).mapInArrow(partial(service._fetch_share, quota), schema)
 
     def _fetch_share(self, quota: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ask for one partition's requests, one at a time."""
@@ -110,13 +117,17 @@ class HttpService:
                     requests.append_column("status", pa.array([reply.status for reply in replies], pa.int32()))
                     .append_column("body", pa.array([reply.body for reply in replies], pa.string()))
                     .append_column("attempts", pa.array(attempts, pa.int32()))
+                    .append_column("cut_short", pa.array(map(self._wants_attempt, replies, attempts), pa.bool_()))
                 )
 
+    def _wants_attempt(self, reply: Reply, attempts: int) -> bool:
+        return reply.status in RETRYABLE_STATUSES and attempts < self.max_attempts
+
     def _ask(self, parameters: Mapping[str, object], allowance: _Allowance) -> tuple[Reply, int]:
         """The last reply to a request and the attempts made, pausing twice as long before each retry."""
         url = f"{self.url}{'&' if '?' in self.url else '?'}{urllib.parse.urlencode(parameters)}"
         reply, attempts, pause_s = Reply(), 0, 0.0
-        while reply.status in RETRYABLE_STATUSES and attempts < self.max_attempts and allowance.take(pause_s):
+        while self._wants_attempt(reply, attempts) and allowance.take(pause_s):
             reply = self.transport(url, {self.key_header: self.api_key}, self.timeout_s)
             pause_s = min(max(self.first_pause_s * 2**attempts, reply.retry_after_s), self.longest_pause_s)
             attempts += 1

@@ -14,8 +14,8 @@ class Service(Protocol):
     def fetch(self, requests: DataFrame, quota: int | None = None) -> DataFrame:
         """Each row of ``requests`` once, with the answer's ``status`` and ``body`` and the ``attempts`` it took.
 
-        ``status`` is null if there was no answer. A service that counts requests sends at most ``quota`` of them and
-        returns the rest with 0 attempts.
+        ``status`` is null if there was no answer. A service that counts requests sends at most ``quota`` of them. A
+        request is ``cut_short`` if it got fewer attempts than it needed, perhaps none, for want of quota.
         """
 
 
@@ -30,4 +30,5 @@ class LoggedService:
         choose = {"newest": newest, "oldest": oldest}[self.answer]
         answers = choose(self.log, REQUEST_PAIR, RESPONSE_ORDER).select(*REQUEST_PAIR, "status", "body")
         # Bodies compress so well that their size on disk says little, so they must never be chosen for a broadcast.
-        return requests.join(answers.hint("merge"), list(REQUEST_PAIR), "left").withColumn("attempts", F.lit(1))
+        answered = requests.join(answers.hint("merge"), list(REQUEST_PAIR), "left")
+        return answered.withColumns({"attempts": F.lit(1), "cut_short": F.lit(False)})

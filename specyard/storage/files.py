@@ -43,9 +43,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def count_listed(scan: DataFrame) -> int:
-    """How many files Spark has listed for a scan, without fetching their names from the JVM."""
-    return len(scan._jdf.inputFiles())
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, from the listing that Spark holds anyway. No name leaves the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
 
 
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:

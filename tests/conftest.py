@@ -9,6 +9,7 @@ from specyard.sinks.catalog import CatalogTable
 from specyard.sinks.jdbc import JdbcTable, embedded_database
 from specyard.sinks.quarantine import Quarantine
 from tests.odd_rows import write_odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every DataFrame that is written during the test."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or writer(rows)))
+    return plans
+
+
 @pytest.fixture
 def quarantine(spark, tmp_path) -> Quarantine:
     return Quarantine(spark, str(tmp_path / "quarantine"))

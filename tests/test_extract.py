@@ -104,7 +104,7 @@ def test_pauses_double_and_follow_the_service_up_to_a_limit(monkeypatch):
     monkeypatch.setattr(time, "sleep", pauses.append)
     service = HttpService("https://specs.example/v1", API_KEY, max_attempts=9, transport=lambda *_: next(replies))
     (answers,) = service._fetch_share(None, [pa.record_batch({"make": ["a"]})])
-    assert answers.to_pylist() == [{"make": "a", "status": 200, "body": "[]", "attempts": 5}]
+    assert answers.to_pylist() == [{"make": "a", "status": 200, "body": "[]", "attempts": 5, "cut_short": False}]
     assert pauses == [0, 1, 2, 7, 60]
 
 
@@ -149,10 +149,29 @@ def test_each_pair_is_asked_once_and_failures_are_set_aside(spark, network, raw,
 def test_the_quota_covers_retries_and_all_passes(spark, network, raw, quarantine):
     plan = ExtractPlan(makes(spark, "a", "silent"), network.service(connections=2), years_per_pass=3, quota=9)
     result = extract(plan, raw, quarantine)
-    assert network.calls().total() <= 9
+    assert network.calls().total() == 9
     assert result.requests == 16 and quarantine.reasons(STEP)["over_quota"] >= 7
 
 
+def test_no_pair_is_over_quota_while_quota_is_left(spark, network, raw, quarantine):
+    plan = ExtractPlan(makes(spark, "silent", *map(str, range(39))), network.service(), [2019], quota=48)
+    result = extract(plan, raw, quarantine)
+    assert (result.requests, result.staged_records, quarantine.reasons(STEP)) == (40, 39, {"timeout": 1})
+    assert network.calls().total() <= 48
+
+
+@pytest.mark.parametrize(("resume", "requests", "models"), [(False, 2, ["new", "new"]), (True, 1, ["new", "stale"])])
+def test_a_refresh_asks_again_unless_told_to_resume(spark, raw, strict, resume, requests, models):
+    def plan(model, second_status):
+        log = [response(1, [spec(model=model)]), response(2, [spec(model=model)], year=2020, status=second_status)]
+        return ExtractPlan(makes(spark, "Alder"), LoggedService(landed(spark, "api_responses", log)), [2019, 2020])
+
+    with pytest.raises(DataQualityError):
+        extract_unless_staged(plan("stale", 500), raw, strict, refresh=True)
+    assert extract_unless_staged(plan("new", 200), raw, strict, refresh=True, resume=resume).requests == requests
+    assert sorted(record["model"] for array in staged_arrays(spark, raw) for record in array) == models
+
+
 def test_staged_files_are_bounded_arrays_with_all_keys_and_kinds(spark, raw, quarantine):
     sent = [spec(year=2019, seats=no, aids=["a", {"b": None}], abs=False, note='🏁"\n') for no in range(35)]
     plan = ExtractPlan(makes(spark, "Alder"), LoggedService(landed(spark, "api_responses", [response(1, sent)])))
@@ -214,7 +233,7 @@ def test_a_stage_without_its_marker_is_a_miss_but_a_damaged_one_is_an_error(spar
     (half_written / "part-0.txt").write_text("[{}, {}]")
     assert extract_unless_staged(plan, raw, quarantine).staged_records == 1
 
-    next(Path(RawStage(spark, raw).published().folder).glob("part-*")).unlink()
+    next(Path(RawStage(spark, raw).published().folder).rglob("part-*")).unlink()
     with pytest.raises(StageError, match="missing"):
         extract_unless_staged(plan, raw, quarantine)
 
@@ -222,5 +241,5 @@ def test_a_stage_without_its_marker_is_a_miss_but_a_damaged_one_is_an_error(spar
 def test_an_extract_without_records_is_still_a_stage(spark, raw, strict):
     plan = ExtractPlan(makes(spark, "Alder"), LoggedService(landed(spark, "api_responses", [response(1, [])])), [2019])
     assert extract(plan, raw, strict).staged_records == 0
-    assert not any(staged_arrays(spark, raw))
+    assert staged_arrays(spark, raw) == []
     assert extract_unless_staged(plan, raw, strict).cache_hit

@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,15 +12,27 @@ from pyspark.sql import functions as F
 from specyard.errors import ConfigurationError, DataQualityError, StageError
 from specyard.operators.conform import normalize
 from specyard.plans import flows, load, maintain, transform
-from specyard.plans.extract import ExtractPlan
-from specyard.queries import loads_sql
+from specyard.plans.extract import ExtractPlan, extract
+from specyard.queries import loads, loads_sql
 from specyard.schemas import NARROW_TABLE, WIDE_TABLE
 from specyard.session import small_table
 from specyard.sinks.delimited import export_delimited, read_delimited
 from specyard.sources.service import LoggedService
 from specyard.sources.tables import read_table
 from specyard.stages import RawStage, TypedStage
-from tests.support import assert_same, landed, records, response, run_sql, snapshot, spec, tuples, values, write_files
+from tests.support import (
+    assert_same,
+    landed,
+    records,
+    response,
+    run_sql,
+    snapshot,
+    spec,
+    tuples,
+    values,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -87,6 +100,13 @@ def test_recreating_follows_the_keys_found(spark, tmp_path, table, quarantine):
         assert tuples(table.read(), "year", "dry_weight_kg", f"`{key}`") == [(None, None, None), (2019, 9.0, "5")]
 
 
+def test_keys_that_differ_only_in_case_each_get_a_column(spark, tmp_path):
+    content = '[{"make": "a", "Make": 1.50, "dry_weight_kg": 7, "Dry_Weight_Kg": "", "z.z": null}]'
+    tables = write_tables(tmp_path, raw_files=[{"file_id": 1, "content": content}])
+    found = tuples(loads.recreate_with_found_keys(spark, tables), "make", "dry_weight_kg", "other_columns")
+    assert found == [("a", None, "Dry_Weight_Kg=|Make=1.50|z.z")]
+
+
 def test_transform_keeps_types_and_empty_columns_and_leaves_its_input(spark, delivered, tmp_path, quarantine):
     before, typed = snapshot(delivered), str(tmp_path / "typed")
     for _ in range(2):
@@ -124,6 +144,24 @@ def replay(spark, *sent):
     return ExtractPlan(small_table(spark, [("Alder",)], "make string"), LoggedService(log), [2019])
 
 
+def test_numbers_reach_a_compacted_stage_as_written(spark, tmp_path, quarantine):
+    body = '[{"year":2e3,"a":1.50,"b":[12345678.9,1e400],"c":1234567890.1234567890123}]'
+    service = LoggedService(landed(spark, "api_responses", [response(1, body)]))
+    extract(replace(replay(spark), service=service), f"{tmp_path}/raw", quarantine)
+    transform.compact_stage(spark, f"{tmp_path}/raw", f"{tmp_path}/compact", quarantine)
+    assert values(RawStage(spark, f"{tmp_path}/compact").read_files(), "content") == [f"{body}\n"]
+
+
+def test_compacting_no_records_writes_no_file(spark, tmp_path, quarantine):
+    transform.compact_stage(spark, write_files(tmp_path / "raw", {"a.json": []}), f"{tmp_path}/compact", quarantine)
+    assert not list((tmp_path / "compact").rglob("part-*"))
+
+
+def test_each_step_of_the_staged_flow_parses_once(spark, tmp_path, catalog_table, quarantine, written_plans):
+    flows.overwrite_flow(replay(spark, spec()), f"{tmp_path}/raw", f"{tmp_path}/typed", catalog_table, quarantine)
+    assert sum(plan.count("from_json(") + plan.count("FileScan json") for plan in written_plans) == 3
+
+
 def test_a_rerun_finishes_the_staged_flow_without_asking_again(spark, tmp_path, table, quarantine, monkeypatch):
     stages = (str(tmp_path / "raw"), str(tmp_path / "typed"))
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
@@ -189,10 +227,11 @@ def test_every_value_survives_the_delimited_files(spark, tmp_path):
 def test_a_bulk_load_trusts_only_its_manifest(spark, tmp_path, catalog_table, quarantine):
     location = str(tmp_path / "export")
     arrived = records(spark, *(spec(model=str(no)) for no in range(40)), {})
-    load.export_for_bulk_load(arrived.repartition(4), location, quarantine)
+    load.export_for_bulk_load(arrived.coalesce(1), location, quarantine, file_count=5)
     first, *others = Path(location).rglob("part-*.gz")
-    assert others and quarantine.reasons(load.STEP) == {"missing:make,model,year,type": 1}
-    (first.parent / "unlisted.txt.gz").write_bytes(first.read_bytes())
+    assert len(others) == 4 and quarantine.reasons(load.STEP) == {"missing:make,model,year,type": 1}
+    (first.parent / "unlisted.txt.gz").write_bytes(b"not even gzip")
+    first.with_name(f"part-9{first.name[6:]}").write_bytes(first.read_bytes())
     assert load.bulk_load(spark, location, catalog_table).loaded_rows == 40
 
     (first.parent / f".{first.name}.crc").unlink(missing_ok=True)
@@ -205,10 +244,7 @@ def test_a_bulk_load_trusts_only_its_manifest(spark, tmp_path, catalog_table, qu
     assert catalog_table.read().count() == 40
 
 
-@pytest.mark.parametrize(("kind", "broadcast_keys"), [("catalog_table", 0), ("database_table", 100)])
-def test_upsert_twice(spark, quarantine, request, monkeypatch, kind, broadcast_keys):
-    monkeypatch.setattr(maintain, "BROADCAST_KEYS", broadcast_keys)
-    table = request.getfixturevalue(kind)
+def test_upsert_twice(spark, table, quarantine):
     table.create_if_absent(NARROW_TABLE)
     table.append(records(spark, *[spec(model=name) for name in ("gone", "same", "stale")] * 2))
     arrived = records(
@@ -249,9 +285,10 @@ def test_removing_copies_keeps_the_definition(spark, table):
 def test_replacing_slices(spark, catalog_table, quarantine):
     catalog_table.create_if_absent(NARROW_TABLE)
     catalog_table.append(records(spark, *(spec(model="old", year=year) for year in ("2017", "2018", "2019"))))
+    with_blanks = spec(model="new", power=0.0, cooling="", starter=[], engine="0")
     log = [
         response(1, [spec(model="superseded")]),
-        response(2, [spec(model="new"), spec(year="2017"), spec(type=None)]),
+        response(2, [with_blanks, spec(year="2017"), spec(type=None)]),
         response(3, "[", year=2019),
         response(4, [], year=2018),
         response(5, [], year=2017, status=500),
@@ -259,6 +296,7 @@ def test_replacing_slices(spark, catalog_table, quarantine):
     for _ in range(2):
         maintain.replace_slices(landed(spark, "api_responses", log), catalog_table, quarantine)
         assert tuples(catalog_table.read(), "year", "model") == [(2017, "old"), (2019, "new")]
+    assert tuples(catalog_table.read(), "power", "cooling", "starter", "engine")[1] == (None, None, None, "0")
     assert quarantine.reasons(load.STEP) == {"other_slice": 1, "missing:type": 1}
 
 

@@ -51,6 +51,8 @@ STATEMENTS = {
     loads.load_stage_to_database: loads_sql.LOAD_STAGE_TO_DATABASE,
     loads.narrow_append_load: loads_sql.NARROW_APPEND_LOAD,
     loads.profile_transform_overwrite: loads_sql.PROFILE_TRANSFORM_OVERWRITE,
+    loads.recreate_with_found_keys: loads_sql.RECREATE_WITH_FOUND_KEYS,
+    loads.replay_quarantine: loads_sql.REPLAY_QUARANTINE,
     loads.require_columns: loads_sql.REQUIRE_COLUMNS,
     loads.widen_narrow_table: loads_sql.WIDEN_NARROW_TABLE,
     loads.bulk_load_from_files: loads_sql.BULK_LOAD_FROM_FILES,

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from specyard.errors import ConfigurationError, LoadError
-from specyard.schemas import NARROW_TABLE, REQUIRED_COLUMNS, WIDE_TABLE
+from specyard.operators.conform import with_integer_year
+from specyard.schemas import MODEL_YEAR, NARROW_TABLE, REQUIRED_COLUMNS, WIDE_TABLE
+from specyard.session import small_table
 from specyard.sinks.catalog import CatalogTable
-from specyard.storage import scratch
+from specyard.storage import files, scratch
 from specyard.storage.versions import VersionedFolder
 from tests.support import records, spec, tuples, values
 
@@ -64,9 +66,8 @@ def test_a_write_survives_tasks_that_are_lost_halfway(spark, table, write):
     assert values(table.read(), "model") == list("abcdef")
 
 
-@pytest.mark.parametrize("in_place", [False, True])
-def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, database_table, monkeypatch, in_place):
-    table = replace(database_table, replace_in_place=in_place)
+def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, database_table, monkeypatch):
+    table = database_table
     table.create_if_absent(NARROW_TABLE)
     send, repeats = DataFrameWriter.jdbc, ["once"]
 
@@ -82,8 +83,69 @@ def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, data
 
 def test_a_database_is_read_over_all_connections_even_for_a_single_year(spark, database_table):
     database_table.create_if_absent(NARROW_TABLE)
-    database_table.append(models(spark, *("x" * length for length in range(30))))
-    assert values(database_table.read().groupBy(F.spark_partition_id()).count(), "count") == [10, 10, 10]
+    database_table.append(records(spark, *(spec(engine="x" * length) for length in range(55))))
+    assert values(database_table.read().groupBy(F.spark_partition_id()).count(), "count") == [18, 18, 19]
+
+
+def test_a_database_is_read_in_ranges_whatever_its_extremes(spark, database_table):
+    years = [None, -(2**31), 2**31 - 1, *[*range(2000, 2029)] * 2]
+    database_table.recreate(small_table(spark, [(year,) for year in years], "year int"))
+    shares = database_table.read().groupBy(F.spark_partition_id()).agg(F.max("year"), F.count("*"))
+    assert tuples(shares) == [(0, 2008, 20), (1, 2018, 20), (2, 2**31 - 1, 21)]
+
+
+def test_a_database_holds_no_stand_in_for_nan_and_changes_no_real_float(spark, database_table):
+    texts = ["NaN", "Infinity", "-Infinity", "3.4028235E38", "3.4028233E38", "1.5"]
+    weights = small_table(spark, [(text,) for text in texts], "text string").selectExpr("float(text) AS kg")
+    database_table.recreate(weights)
+    assert values(database_table.read(), "kg") == [None] * 3 + values(weights, "kg")[1:4]
+    assert spark.read.jdbc(database_table.url, '(SELECT COUNT("kg") AS n FROM specs) t').first()[0] == 3
+
+
+def test_a_named_driver_is_used_and_an_unkept_layout_is_reported(spark, database_table, caplog):
+    with pytest.raises(Exception, match="no.such.Driver"):
+        replace(database_table, properties={"driver": "no.such.Driver"}).read()
+    table = replace(database_table, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    table.create_if_absent(WIDE_TABLE)
+    assert table.append(models(spark, "a")) == 1 and "no layout clause" in caplog.text
+
+
+def merge_one(spark, table, model):
+    rows = with_integer_year(records(spark, spec(model=model, power="merged")))
+    table.replace_keys(rows.select(*MODEL_YEAR), rows)
+
+
+def test_a_merge_of_one_key_leaves_the_files_of_other_buckets_alone(spark, catalog_table):
+    catalog_table.create_if_absent(NARROW_TABLE)
+    catalog_table.append(models(spark, *map(str, range(99))))
+    merge_one(spark, catalog_table, "1")
+    before = set(spark.table(catalog_table.name).inputFiles())
+    merge_one(spark, catalog_table, "2")
+    after = set(spark.table(catalog_table.name).inputFiles())
+    assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+
+    assert catalog_table.append(models(spark, "3", "new")) == 2
+    merge_one(spark, catalog_table, "3")
+    forgotten = replace(catalog_table, name=f"{catalog_table.name}_later").read()
+    assert forgotten.count() == 100 and values(forgotten.where("power = 'merged'"), "model") == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize(("published", "power"), [(False, None), (True, "merged")])
+def test_a_stopped_merge_leaves_the_old_table_or_the_new(spark, catalog_table, monkeypatch, published, power):
+    catalog_table.create_if_absent(NARROW_TABLE)
+    catalog_table.append(models(spark, "a", "b"))
+    merge_one(spark, catalog_table, "a")
+    publish = files.write_text
+
+    def stop(*arguments):
+        if published:
+            publish(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(files, "write_text", stop)
+        merge_one(spark, catalog_table, "b")
+    assert tuples(catalog_table.read(), "model", "power") == [("a", "merged"), ("b", power)]
 
 
 def test_a_new_catalog_finds_the_rows_at_the_location(spark, catalog_table):
@@ -132,7 +194,8 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

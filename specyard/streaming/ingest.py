@@ -12,7 +12,7 @@ from specyard.operators.groups import newest
 from specyard.operators.json_records import explode_arrays
 from specyard.operators.validate import split_complete, split_exploded
 from specyard.schemas import MODEL_YEAR, RECORD_ORDER, SPEC_COLUMNS, WEIGHTS
-from specyard.sources.json_files import UNREADABLE_FILE
+from specyard.sources.json_files import UNREADABLE_FILE, complete_batch
 from specyard.streaming.job import StreamJob, cached, once_each
 from specyard.streaming.tables import AppendedTable, MergedTable
 
@@ -36,8 +36,7 @@ class ResponseIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         origin = ["response_id", "request_make", "request_year", "status"]
-        with cached(batch):
-            records = explode_arrays(batch, responses.answered_body(), origin)
+        with cached(explode_arrays(batch, responses.answered_body(), origin)) as records:
             accepted, rejected = split_exploded(records, responses.failure_reason())
             self.quarantine.append(rejected, batch_id)
             self.records.append(normalize(accepted.select("response_id", "record_no", *SPEC_COLUMNS)), batch_id)
@@ -59,8 +58,9 @@ class RawFileLoad(StreamJob):
         self.ledger = AppendedTable(spark, f"{location}/ledger")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted, rejected = split_exploded(explode_arrays(batch, "content", ["file_id"]), F.lit(UNREADABLE_FILE))
+        batch = complete_batch(batch, batch_id, self.progress)
+        with cached(explode_arrays(batch, "content", ["file_id"])) as records:
+            accepted, rejected = split_exploded(records, F.lit(UNREADABLE_FILE))
             set_aside = self.quarantine.append(rejected, batch_id)
             loaded = self.records.append(normalize(accepted), batch_id)
             outcomes = (

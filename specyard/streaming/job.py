@@ -3,14 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specyard.session import runs_in_one_process, task_slots
+from specyard.session import runs_in_one_process, shuffle_partitions, task_slots
 
 # Deliveries may be late by any amount, so no watermark can retire state. It is therefore kept on disk.
 STATE_SETTINGS = {
@@ -28,6 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
+        self.progress = f"{location}/progress"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that needs streaming state."""
@@ -50,7 +49,7 @@ class StreamJob(ABC):
             # State partitions are never merged, and Spark's default of 200 stores would swamp a single machine.
             settings["spark.sql.shuffle.partitions"] = str(task_slots(self.spark))
         with _unless_set(self.spark, settings):
-            return writer.foreachBatch(self.write_batch).start(checkpointLocation=f"{self.location}/progress")
+            return writer.foreachBatch(self.write_batch).start(checkpointLocation=self.progress)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the table."""
@@ -83,12 +82,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def once_each(stream: DataFrame, key: str) -> DataFrame:
     """The first row for each value of the never-null ``key``, however far apart its repeats arrive.
 
-    Streaming deduplication shuffles every copy to the task that owns the key. The copies within each Arrow batch are
-    dropped first, so a row that is repeated without end reaches that task a few times instead of millions.
+    Streaming deduplication shuffles every copy to the task that owns the key. The copies from each input partition
+    therefore meet in a task of their own first, and a row that is repeated without end leaves each of those once.
     """
-    return stream.mapInArrow(partial(_first_in_each_batch, key), stream.schema).dropDuplicates([key])
-
-
-def _first_in_each_batch(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+    origin = F.spark_partition_id() % (8 * shuffle_partitions(stream.sparkSession))
+    return stream.withColumn("_origin", origin).dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])

@@ -59,8 +59,7 @@ class OpenFailures(StreamJob):
         good = responses.record_count().isNotNull()
         arrived = batch.select(*REQUEST_PAIR, *RESPONSE_ORDER, "status", good.alias("good"))
         if batch_id > 0:
-            touched = batch.select(*REQUEST_PAIR).distinct()
-            earlier = self.remembered.read(before=batch_id).join(touched, list(REQUEST_PAIR), "left_semi")
+            earlier = self.remembered.read(before=batch_id, among=batch.select(*REQUEST_PAIR).distinct())
             arrived = arrived.unionByName(earlier.drop("matters"))
 
         order = F.struct(*RESPONSE_ORDER)

@@ -16,12 +16,20 @@ from specyard.storage.versions import MARKER
 # A merged table is written out afresh once it has this many folders of changes, whatever their size.
 MAX_CHANGE_FOLDERS = 64
 
+# An appended table joins this many batches into one folder, this many such folders into one again, and so on.
+JOINED_FOLDERS = 64
+
 
 class _Batch(NamedTuple):
     batch_id: int
     kind: str
     folder: str
 
+    @property
+    def span(self) -> int:
+        """How many appended batches, up to this one, the folder holds."""
+        return int(self.kind.removeprefix("last")) if self.kind.startswith("last") else 1
+
 
 @dataclass(frozen=True)
 class _BatchFolders:
@@ -35,7 +43,7 @@ class _BatchFolders:
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         """Write a batch unless an earlier attempt finished it, and return its folder."""
-        for marker in files.glob(self.spark, f"{self.location}/{batch_id:010d}-*/{MARKER}"):
+        for marker in files.glob(self.spark, f"{self.location}/{batch_id:010d}-{kind}-*/{MARKER}"):
             # The rows must still be computed, since that is what brings the stream's state up to this batch.
             rows.write.format("noop").mode("append").save()
             return marker.removesuffix(f"/{MARKER}")
@@ -56,10 +64,28 @@ class AppendedTable(_BatchFolders):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, and return its rows as they were stored."""
+        span = 1
+        while batch_id and batch_id % (span * JOINED_FOLDERS) == 0:
+            span *= JOINED_FOLDERS
+        if span > 1:
+            earlier = [batch for batch in self._live() if batch_id - span <= batch.batch_id < batch_id]
+            self._write(self._read(earlier), batch_id - 1, f"last{span}")
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, batch_id, "rows"))
 
     def read(self) -> DataFrame:
-        return self._read(self._batches())
+        return self._read(self._live())
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows have been joined into a larger one."""
+        return [batch.folder for batch in sorted(set(self._batches()) - set(self._live()))]
+
+    def _live(self) -> list[_Batch]:
+        """The fewest folders that hold every batch once, newest first."""
+        live = []
+        for batch in sorted(self._batches(), key=lambda batch: (batch.batch_id, batch.span), reverse=True):
+            if not live or batch.batch_id <= live[-1].batch_id - live[-1].span:
+                live.append(batch)
+        return live
 
 
 @dataclass(frozen=True)
@@ -86,10 +112,16 @@ class MergedTable(_BatchFolders):
         else:
             self._write(changes, batch_id, "changes")
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
+    def read(self, before: float = float("inf"), among: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch.
+
+        ``among`` holds values of columns that never change for a key. Other rows are dropped before any are resolved.
+        """
         live = self._live(before)
-        return (self._resolved(self._read(live)) if len(live) > 1 else self._read(live)).drop("_batch_id")
+        rows = self._read(live)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return (self._resolved(rows) if len(live) > 1 else rows).drop("_batch_id")
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last batch needs any more."""

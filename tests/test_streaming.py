@@ -11,7 +11,18 @@ from specyard.streaming import tables
 from specyard.streaming.ingest import DistinctRecords, LatestRecords, RawFileLoad, ResponseIngest
 from specyard.streaming.job import STATE_SETTINGS
 from specyard.streaming.monitors import KeyRegistry, OpenFailures, RequestHealth
-from tests.support import arrow_table, assert_same, at, response, run_sql, spec, tuples, values, write_files
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    physical_plan,
+    response,
+    run_sql,
+    spec,
+    tuples,
+    values,
+    write_files,
+)
 
 JOBS = {
     ResponseIngest: ("api_responses", streams_sql.STREAM_RESPONSE_INGEST),
@@ -96,10 +107,11 @@ def test_failed_responses_and_incomplete_records_are_quarantined_once(spark, tmp
 def test_files_are_loaded_as_they_land_in_a_folder(spark, tmp_path):
     job = RawFileLoad(spark, str(tmp_path / "job"))
     content = [spec(dry_weight="9 kg"), {}]
-    for contents in ({"a.json": content, "cut.json": "[{"}, {"later/copy.json": content, "none.json": []}):
+    first = {"a é%.json": content, "cut.json": "[{", "zero bytes.json": ""}
+    for contents in (first, {"alone.json": ""}, {"later/copy.json": content, "none.json": []}):
         ledger = job.catch_up(stream_whole_files(spark, write_files(tmp_path / "landing", contents)))
     counts = tuples(ledger, "readable", "loaded_rows", "rejected_rows")
-    assert counts == [(False, 0, 0), (True, 0, 0), (True, 1, 1), (True, 1, 1)]
+    assert counts == [(False, 0, 0)] * 3 + [(True, 0, 0), (True, 1, 1), (True, 1, 1)]
     assert values(job.records.read(), "file_id") == values(ledger.where("loaded_rows = 1"), "file_id")
     assert tuples(job.records.read(), "year", "dry_weight_kg") == [(2019, 9.0)] * 2
 
@@ -114,3 +126,29 @@ def test_small_batches_do_not_rewrite_a_merged_table(spark, tmp_path, monkeypatc
     assert kinds == ["snapshot", "changes", "changes", "changes", "snapshot", "changes"]
     assert tuples(table.read().where("id < 8")) == [(0, 5), (6, 6), (7, 7)]
     assert table.superseded() == [str(folder) for folder in sorted(tmp_path.iterdir())[:4]]
+
+
+def test_an_appended_table_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "JOINED_FOLDERS", 2)
+    table = tables.AppendedTable(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert values(table.read(), "id") == list(range(7))
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) == 3
+
+
+def test_a_merged_table_is_filtered_before_it_is_resolved(spark, tmp_path):
+    table = tables.MergedTable(spark, str(tmp_path), ["id"])
+    for batch_id, size in enumerate([5000, 3]):
+        table.merge(spark.range(size).selectExpr("id", "id % 2500 AS pair"), batch_id)
+    touched = table.read(among=spark.range(1).toDF("pair"))
+    assert physical_plan(touched).index("Exchange hashpartitioning(id") < physical_plan(touched).index("LeftSemi")
+    assert values(touched, "id") == [0, 2500]
+
+
+@pytest.mark.parametrize("job_class", [ResponseIngest, RawFileLoad])
+def test_the_outputs_of_a_batch_share_one_parse_in_the_jvm(spark, odd_dir, tmp_path, written_plans, job_class):
+    job, stream = job_class(spark, str(tmp_path)), stream_table(spark, odd_dir, JOBS[job_class][0])
+    job.catch_up(stream)
+    assert written_plans and not any("from_json(" in plan.partition("InMemoryRelation")[0] for plan in written_plans)
+    assert "Arrow" not in job.prepare(stream)._jdf.queryExecution().analyzed().toString()

@@ -1,7 +1,13 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the folder of
-the tables ``documents`` and ``labels``. All stages but the last return the columns of ``documents``.
+the tables ``documents`` and ``labels``. All stages but the last return the columns of ``docs`` unchanged, also
+further ones, whatever their names.
+
+Every stage reads whole texts and turns an empty table into an empty one. A null text counts as empty: it is not toxic,
+one of all such rows survives deduplication, it is no near copy, and having no words it is not taken into the mix. Of
+rows that are repeated whole, deduplication keeps one. A null source is a source of its own, and a row with a null id
+is kept only if no copy of it has an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +19,7 @@ from specyard.storage.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that the model rejects."""
-    model = toxicity.ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
+    model = toxicity.ToxicityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") < toxicity.THRESHOLD)
 
 

@@ -3,8 +3,9 @@ joins", 2012).
 
 A region that is too heavy for one task is split around pivots by many tasks, round after round, and the recursion
 goes on inside a task once it fits. Some regions are so dense that every window covers them, as in a large group of
-near copies. Those are cut into blocks, and each two blocks meet in a task of their own. That work is spread evenly
-and its output is one row per set and task, but it does grow with the square of the number of different sets.
+near copies. There the triangle inequality works the other way: the sets close to the pivot all link, and are counted
+without being compared. The rest are cut into blocks, and each two blocks meet in a task of their own. That work is
+spread evenly and gives one row per set and task, but it grows with the square of the sets outside the core.
 """
 
 from fractions import Fraction
@@ -20,17 +21,17 @@ from pyspark.sql.types import StructType
 
 from specyard.llm import voronoi
 from specyard.llm.batches import Ragged, offsets_of
-from specyard.operators.groups import join_per_key
+from specyard.operators.groups import join_per_key, with_group_figures
 from specyard.session import shuffle_partitions
-from specyard.storage.scratch import materialize
+from specyard.storage.scratch import materialize, materialize_summed
 
 # The load that a task takes on: 8 MB of shingles, or about 500 sets.
 TASK_LOAD = 2**20
 _SET_LOAD = 2048
 _MAX_ROUNDS = 12
 
-# The lowest bit of ``visits`` is the caller's. Two mark the blocks of a task, and the levels of pivots take the rest.
-_FIRST_BLOCK, _SECOND_BLOCK, _FIRST_LEVEL = 2, 4, 3
+# The lowest bit of ``visits`` is the caller's. Three mark the core and a task's blocks, and the pivots take the rest.
+_CORE, _FIRST_BLOCK, _SECOND_BLOCK, _FIRST_LEVEL = 2, 4, 8, 4
 
 
 def load(size: str) -> Column:
@@ -57,8 +58,15 @@ def join_regions(members: DataFrame, similarity: Fraction, task_load: int = TASK
         found = np.hstack(list(voronoi.join(voronoi.Region.of(region), similarity, level)))
         return pa.table(list(found), names=["node", "other", "links"])
 
-    tasks = _in_block_pairs(reduce(DataFrame.unionByName, settled, members), task_load)
-    return tasks.groupBy("region", "low", "high").applyInArrow(join_in_task, "node bigint, other bigint, links bigint")
+    members = reduce(DataFrame.unionByName, settled, members)
+    tasks = _in_block_pairs(members, task_load).groupBy("region", "low", "high")
+    return tasks.applyInArrow(join_in_task, "node bigint, other bigint, links bigint").union(_core_links(members))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    core = members.where(f"dense AND visits = {_CORE}").select("region", "node", "copies")
+    counted = with_group_figures(core, ["region"], "node", other=(F.min, "node"), documents=(F.sum, "copies"))
+    return counted.selectExpr("node", "other", "documents - copies AS links")
 
 
 def _split(crowded: DataFrame, similarity: Fraction, level: int, task_load: int) -> DataFrame:
@@ -75,49 +83,67 @@ def _split(crowded: DataFrame, similarity: Fraction, level: int, task_load: int)
     )
     judged = join_per_key(placed.drop("dense"), materialize(outcomes), ["region"], "node")
     in_cells = judged.withColumn("cell", F.explode_outer(F.when(~F.col("dense"), F.col("cells"))))
+    # A set that has met others elsewhere stays out of the core, whose links are all counted here.
+    joins_core = "dense AND in_core AND visits = 0 AND size(earlier) = 0"
     moved = {
         "region": "concat_ws('/', region, cell)",
         "region_sets": "coalesce(figures[cell].sets, region_sets)",
         "region_load": "coalesce(figures[cell].load, region_load)",
-        "visits": f"visits | if(cell != own_cell, {1 << level}L, 0L)",
+        "visits": f"if({joins_core}, {_CORE}L, visits | if(cell != own_cell, {1 << level}L, 0L))",
     }
     return in_cells.withColumns({name: F.expr(value) for name, value in moved.items()}).select(crowded.columns)
 
 
 def _placed(crowded: DataFrame, similarity: Fraction, level: int, task_load: int) -> DataFrame:
-    """Add ``own_cell`` and ``cells``. A region is dealt out in portions, and each gets the same pivot candidates."""
+    """Add ``own_cell``, ``cells`` and ``in_core``. Each portion of a region gets the same candidates for pivots."""
     portions = F.least("region_sets", F.ceil(4 * F.col("region_load") / task_load))
     is_candidate = F.pmod(F.xxhash64("node", "region"), "region_sets") < voronoi.PIVOT_CANDIDATES
     every_portion = F.explode(F.sequence(F.lit(0), portions - 1))
     candidates = crowded.where(is_candidate).withColumn("portion", every_portion).withColumn("pivot", F.lit(True))
     dealt = crowded.withColumns({"portion": F.pmod(F.xxhash64("node", F.lit(level)), portions), "pivot": F.lit(False)})
-    columns = crowded.columns
+    columns, added = crowded.columns, StructType.fromDDL("own_cell bigint, cells array<bigint>, in_core boolean")
 
     def place(portion: pa.Table) -> pa.Table:
         pivots = portion.filter(portion["pivot"]).sort_by("node")
         sets = portion.filter(pc.invert(portion["pivot"])).select(columns)
-        own, in_cell = voronoi.place(voronoi.sets_of(sets), voronoi.sets_of(pivots), similarity)
-        cells = Ragged(np.nonzero(in_cell)[1], offsets_of(in_cell.sum(axis=1)))
-        return sets.append_column("own_cell", pa.array(own)).append_column("cells", cells.to_lists())
+        own, in_cell, in_core = voronoi.place(voronoi.sets_of(sets), voronoi.sets_of(pivots), similarity)
+        cells = Ragged(np.nonzero(in_cell)[1], offsets_of(in_cell.sum(axis=1))).to_lists()
+        return pa.table([*sets.columns, own, cells, in_core], [*columns, *added.names])
 
-    schema = StructType([*crowded.schema, *StructType.fromDDL("own_cell bigint, cells array<bigint>")])
+    schema = StructType([*crowded.schema, *added]).toNullable()
     return dealt.unionByName(candidates).groupBy("region", "portion").applyInArrow(place, schema)
 
 
 def _in_block_pairs(members: DataFrame, task_load: int) -> DataFrame:
     """Send each set to the pairs of blocks (``low``, ``high``) that its block is in. A light region is one block.
 
-    Blocks are as heavy as they can be while the heavy regions together still give every partition work.
+    Sets of one *clan* need not be compared, because they are in the core or have met elsewhere. The blocks of a
+    region's largest clan therefore meet only the other blocks, and not each other.
     """
     is_heavy = F.col("region_load") > task_load
-    work = members.where(is_heavy).agg(F.sum(load("size").cast("double") * F.col("region_load"))).first()[0] or 0
-    even_share = sqrt(work / (4 * shuffle_partitions(members.sparkSession)))
-    block_load = min(max(even_share, task_load / 8), task_load)
-    blocks = F.when(is_heavy, F.least("region_sets", F.ceil(F.col("region_load") / block_load))).otherwise(1)
+    members = members.withColumn("clan", F.expr("coalesce(get(earlier, 0), nullif(-visits, 0))"))
+    clans = members.where(is_heavy).groupBy("region", "region_load", "clan")
+    clans = clans.agg(F.sum(load("size")).alias("load"), F.count("*").alias("sets"))
+    largest = F.expr("max(nvl2(clan, struct(load, sets, clan), NULL)) AS largest")
+    heavy_regions, work = materialize_summed(
+        clans.groupBy("region", "region_load").agg(largest), "pow(region_load, 2) - pow(coalesce(largest.load, 0), 2)"
+    )
+    # Blocks are as heavy as they can be while the heavy regions together still give every partition work.
+    block_load = min(max(sqrt(work / (4 * shuffle_partitions(members.sparkSession))), task_load / 8), task_load)
+
+    def blocks(set_count: Column, total_load: Column) -> Column:
+        return F.least(set_count, F.ceil(total_load / block_load))
+
+    clan_sets, clan_load = F.zeroifnull("largest.sets"), F.zeroifnull("largest.load")
+    others = F.when(is_heavy, blocks(F.col("region_sets") - clan_sets, F.col("region_load") - clan_load)).otherwise(1)
+    counted = join_per_key(members, heavy_regions.drop("region_load"), ["region"], "node", "left").withColumns(
+        {"others": others, "of_clan": blocks(clan_sets, clan_load), "in_clan": F.expr("clan = largest.clan")}
+    )
+    own_block = "if(in_clan, others + pmod(xxhash64(node), of_clan), pmod(xxhash64(node), others))"
     return (
-        members.where("region_sets > 1")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        counted.where("region_sets > 1 AND others > 0")
+        .withColumn("block", F.expr(own_block))
+        .withColumn("partner", F.expr("explode(sequence(0, others + if(in_clan, 0, of_clan) - 1))"))
         .selectExpr(
             "region",
             "least(block, partner) AS low",

@@ -16,7 +16,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from specyard.llm.batches import Ragged, places_in, run_offsets
+from specyard.llm.batches import Ragged, offsets_of, places_in, run_offsets
 
 PIVOT_CANDIDATES = 16
 # Sets that are farther than this from every pivot share one outer cell, and so lie in few windows or none.
@@ -55,21 +55,27 @@ def sets_of(members: pa.Table) -> Ragged:
     return Ragged(packed.values.view(np.int64), packed.offsets // 8)
 
 
-def place(sets: Ragged, candidates: Ragged, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's own cell, and a matrix of sets by cells that marks this cell and those in the set's window.
+def place(sets: Ragged, candidates: Ragged, similarity: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each set's own cell, a matrix that marks this cell and those in its window, and whether it is in the core.
 
-    The pivots are the ``candidates`` that lie outside the cells of earlier pivots. The outer cell comes last.
+    The outer cell comes last. The *core* is the ball of radius r / 2 around the first pivot: all sets in it link.
     """
-    chosen = []
-    for number, distances in enumerate(_distances(candidates, candidates)):
-        if (distances[chosen] > CELL_RADIUS).all():
-            chosen.append(number)
     reach = float(1 - similarity) + _ROUNDING
-    to_pivots = _distances(sets, candidates.take(np.array(chosen, int)))
-    to_cells = np.column_stack([to_pivots, np.full(len(sets), CELL_RADIUS)])
+    to_cells = np.column_stack([_distances(sets, _pivots(candidates)), np.full(len(sets), CELL_RADIUS)])
     own = to_cells.argmin(axis=1)
     window = np.minimum(to_cells.min(axis=1) + 2 * reach, CELL_RADIUS + reach)
-    return own, (to_cells <= window[:, None]) & (np.arange(len(chosen) + 1) <= own[:, None])
+    in_cell = (to_cells <= window[:, None]) & (np.arange(to_cells.shape[1]) <= own[:, None])
+    return own, in_cell, to_cells[:, 0] < reach / 2 - _ROUNDING
+
+
+def _pivots(candidates: Ragged) -> Ragged:
+    """One pivot for each group of candidates that lie within a cell's radius: the shingles that most of them have."""
+    chosen, pivots = [], []
+    for number, is_near in enumerate(_distances(candidates, candidates) <= CELL_RADIUS):
+        if not is_near[chosen].any():
+            chosen.append(number)
+            pivots.append(_held_by_more_than(is_near.sum() // 2, candidates.take(np.flatnonzero(is_near))))
+    return Ragged(np.concatenate([candidates.values[:0], *pivots]), offsets_of(list(map(len, pivots))))
 
 
 def join(region: Region, similarity: Fraction, level: int) -> Iterator[np.ndarray]:
@@ -81,7 +87,7 @@ def join(region: Region, similarity: Fraction, level: int) -> Iterator[np.ndarra
     count = len(region.nodes)
     if count > _LEAF_SETS and level < _VISIT_BITS:
         drawn = np.random.default_rng(level).choice(count, min(PIVOT_CANDIDATES, count // 2), replace=False)
-        own, in_cell = place(region.sets, region.sets.take(drawn), similarity)
+        own, in_cell, _ = place(region.sets, region.sets.take(drawn), similarity)
         if (in_cell.sum(axis=0) ** 2).sum() <= WORTHWHILE_SHARE * count**2:
             for cell, rows in enumerate(map(np.flatnonzero, in_cell.T)):
                 part = region.take(rows)
@@ -105,8 +111,7 @@ def _compare(cell: Region, similarity: Fraction) -> np.ndarray:
 
 
 def _distances(sets: Ragged, pivots: Ragged) -> np.ndarray:
-    elements = np.sort(pivots.values)
-    elements = elements[run_offsets(elements)[:-1]]
+    elements = _held_by_more_than(0, pivots)
     width = _MATRIX_CELLS // max(len(sets), len(pivots), 1)
     shared = np.zeros((len(sets), len(pivots)))
     for left, right in zip(_incidence(sets, elements, width), _incidence(pivots, elements, width), strict=True):
@@ -118,13 +123,17 @@ def _mutual_overlaps(sets: Ragged) -> np.ndarray:
     """How many elements each two different sets share."""
     shared = np.zeros((len(sets), len(sets)), np.int64)
     if len(sets.values):
-        elements = np.sort(sets.values)
-        runs = run_offsets(elements)
-        for matrix in _incidence(sets, elements[runs[:-1][np.diff(runs) > 1]], _MATRIX_CELLS // len(sets)):
+        for matrix in _incidence(sets, _held_by_more_than(1, sets), _MATRIX_CELLS // len(sets)):
             shared += (matrix @ matrix.T).astype(np.int64)
     return shared
 
 
+def _held_by_more_than(count: int, sets: Ragged) -> np.ndarray:
+    elements = np.sort(sets.values)
+    runs = run_offsets(elements)
+    return elements[runs[:-1][np.diff(runs) > count]]
+
+
 def _incidence(sets: Ragged, elements: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Which set has which element, ``width`` elements at a time: few enough for single precision to count exactly."""
     rows, columns = sets.row_numbers, places_in(elements, sets.values)

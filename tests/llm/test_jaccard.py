@@ -100,6 +100,18 @@ def test_pivots_and_windows_find_each_link_once_across_tasks(spark):
     assert_finds_each_link_once(tuples(found), links(texts, 4, 0.85))
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    compare = voronoi._compare
+
+    def compare_few(cell, similarity):
+        assert len(cell.nodes) < 10
+        return compare(cell, similarity)
+
+    monkeypatch.setattr(voronoi, "_compare", compare_few)
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('{prose(1, 80)} page', id DIV 2) AS text")
+    assert tuples(jaccard_join(docs).groupBy("component_id", "n_links").count()) == [(0, 2999, 3000)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{no}" for no in range(23)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))]

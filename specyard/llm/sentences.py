@@ -23,9 +23,8 @@ def cues_of_word(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def cues_of_text(text: str) -> list[str]:
-    """The different cues of a text."""
-    return list({cue for word in set(_WORD.findall(text.lower())) for cue in cues_of_word(word)})
+def words_of(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ labels every score is near 0. Every row gets a score, repeated or not, and only
 play no part. An empty table gives an empty result.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName
-from specyard.llm.batches import PerWorker, Ragged, ids_and_texts, or_empty, slices
+from specyard.llm.batches import SLICE_BYTES, PerWorker, Ragged, ids_and_texts, or_empty, slices
 from specyard.llm.sampling import bounded_sample
-from specyard.llm.sentences import SentenceReader, Sentences, cues_of_text
+from specyard.llm.sentences import SentenceReader, Sentences, cues_of_word, words_of
 from specyard.operators.groups import first_rows, join_per_key
 from specyard.session import task_slots
 from specyard.storage.scratch import materialize
@@ -127,18 +128,27 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> list[str]:
 
     def list_cues(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            yield pa.array(map(cues_of_text, texts.to_pylist()), pa.list_(pa.string()))
+            cues = ({cue for word in words_of(text) for cue in cues_of_word(word)} for text in texts.to_pylist())
+            yield pa.array(map(list, cues), pa.list_(pa.string()))
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4 * SLICE_BYTES):
+            counts = Counter(word for text in batch["text"].to_pylist() for word in words_of(text))
+            cues = pa.array(map(cues_of_word, counts), pa.list_(pa.string()))
+            yield pa.record_batch({"cues": cues, "misses": pa.array(counts.values(), pa.int64())})
 
     each_cue = F.explode(F.arrow_udf(list_cues, "array<string>")("text")).alias("cue")
+    hits = materialize(sample.where("toxic").select("bag", each_cue))
+    misses = sample.where("NOT toxic").mapInArrow(count_words, "cues array<string>, misses bigint")
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     telling = materialize(
-        sample.select("toxic", each_cue)
+        hits.unionByName(misses.selectExpr("explode(cues) AS cue", "misses"), allowMissingColumns=True)
         .groupBy("cue")
-        .agg(F.count_if("toxic").alias("hits"), F.count("*").alias("seen"))
+        .agg(F.count("bag").alias("hits"), F.expr("count(bag) + coalesce(sum(misses), 0) AS seen"))
         .where(f"hits >= 2 AND hits / seen >= {min(2 * base_rate, (1 + base_rate) / 2)}")
         .selectExpr("cue", f"hits / (seen + {_DOUBT}) AS precision")
     )
-    held = join_per_key(materialize(sample.where("toxic").select("bag", each_cue)), telling, ["cue"], "bag")
+    held = join_per_key(hits, telling, ["cue"], "bag")
     named = first_rows(held, ["bag"], [F.desc("precision"), "cue"], _CUES_PER_DOCUMENT)
     return [row.cue for row in named.groupBy("cue").count().orderBy(F.desc("count"), "cue").limit(max_cues).collect()]
 

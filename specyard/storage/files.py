@@ -1,7 +1,8 @@
 """Listings and small control files, on any file system that Spark itself can reach. Data never passes through here."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,17 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A folder with a new, random name under ``parent``. That folder alone goes when the block ends."""
+    folder = make_transient_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:

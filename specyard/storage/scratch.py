@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     join broadcasts them only if they are below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both
     sides afresh, which is the form in which Spark can split a hot key.
     """
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for a large table that is needed only within the block, after which its space is freed."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with files.temporary_folder(spark, shared_folder(spark), "rows") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from specyard.functions.text import quoted
 from specyard.llm.batches import ids_and_texts, or_empty, slices
@@ -27,7 +28,7 @@ from specyard.llm.neighbourhoods import choose_probes, with_anchors
 from specyard.llm.shingles import set_digests, shingle_sets
 from specyard.operators.graph import with_components
 from specyard.operators.groups import first_rows, join_per_key, with_group_figures
-from specyard.storage.scratch import materialize, materialize_counted, materialize_summed
+from specyard.storage.scratch import materialize, materialize_counted, materialize_summed, materialized
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8, task_load: int = TASK_LOAD) -> DataFrame:
@@ -67,15 +68,16 @@ def _linked(docs: DataFrame, width: int, similarity: float, task_load: int) -> D
         raise ValueError("a shingle needs at least one word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = ids_and_texts(docs)
-    rows, probe_count = materialize_summed(_described(texts, width, threshold), "length(probes) DIV 8")
-    sets = materialize(
-        rows.where("size > 0")
-        .groupBy("digest", "size", "spare")
-        .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    anchored = materialize(with_anchors(sets, rows.select("node", "probes"), probe_count))
-    members = materialize(_with_shingles(_starting_regions(anchored, threshold), texts, width))
-    links = materialize(join_regions(members, threshold, task_load))
+    with materialized(_described(texts, width, threshold)) as described:
+        rows, probe_count = materialize_summed(described.drop("probes"), "probe_count")
+        sets = materialize(
+            rows.where("size > 0")
+            .groupBy("digest", "size", "spare")
+            .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        )
+        anchored = materialize(with_anchors(sets, described.select("node", "probes"), probe_count))
+    with materialized(_with_shingles(_starting_regions(anchored, threshold), texts, width)) as members:
+        links = materialize(join_regions(members, threshold, task_load))
 
     link_counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     counted = sets.join(link_counts, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
@@ -104,11 +106,13 @@ def _described(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
             # The first row with a set stands for it, so later ones need no probes.
             is_first = np.zeros(len(sets), bool)
             is_first[np.unique(digests.dictionary_encode().indices, return_index=True)[1]] = True
-            probes = sets.spans(sets.offsets[:-1], probe_counts * is_first).to_bytes()
-            found = {"size": sets.lengths, "digest": digests, "spare": spare, "probes": probes}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **found})
+            probes = sets.spans(sets.offsets[:-1], probe_counts * is_first)
+            found = [sets.lengths, digests, spare, probes.lengths, probes.to_bytes()]
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], *found], schema.names)
 
-    schema = "doc_id bigint, text_hash bigint, size bigint, digest binary, spare bigint, probes binary"
+    schema = StructType.fromDDL(
+        "doc_id bigint, text_hash bigint, size bigint, digest binary, spare bigint, probe_count bigint, probes binary"
+    )
     described = texts.select("*", _text_hash()).mapInArrow(describe, schema)
     return described.withColumn("node", F.monotonically_increasing_id())
 

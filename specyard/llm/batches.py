@@ -48,6 +48,8 @@ def slices(batches: Iterable[pa.RecordBatch | pa.Array], size: int = SLICE_BYTES
         starts = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
         for first, end in pairwise(run_offsets(starts // size)):
             yield batch.slice(first, end - first)
+    # The worker lives on after the task, and Arrow would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

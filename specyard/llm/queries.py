@@ -16,8 +16,14 @@ from specyard.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = mixing.weights_in_turn(5, 2, 1)
 
+# Spark holds several copies of each batch that it sends to Python, all outside the heap. Its default is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts. Unless the session says otherwise, they will go to Python in small batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

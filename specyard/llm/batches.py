@@ -24,9 +24,14 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: ColumnOrName) -> Column:
+    """A text as Python can take it: null is made empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text made empty."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    """Only ``doc_id`` and the :func:`decodable` ``text``."""
+    return docs.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

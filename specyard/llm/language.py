@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName
-from specyard.llm.batches import PerWorker, Ragged, or_empty, slices, unpacked
+from specyard.llm.batches import PerWorker, Ragged, decodable, slices, unpacked
 from specyard.llm.sampling import draw
 from specyard.session import shuffle_partitions, small_table
 
@@ -100,7 +100,7 @@ class LanguageModel:
         def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield from map(shared.get().classify, slices(batches, _SLICE_BYTES))
 
-        return F.arrow_udf(predictions, "struct<lang: string, score: double>")(or_empty(text))
+        return F.arrow_udf(predictions, "struct<lang: string, score: double>")(decodable(text))
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -158,6 +158,7 @@ def _train(
         labelled.withColumn("draw", draw("doc_id", "text"))
         .join(F.broadcast(small_table(spark, roles, "lang string, contest int, sign int, share double")), "lang")
         .where("draw < share")
+        .withColumn("text", decodable("text"))
     )
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1)))
     with_passage = F.explode(F.array("text", F.substr("text", start, F.lit(_PASSAGE_CHARACTERS))))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from specyard.llm.batches import SLICE_BYTES, PerWorker, ids_and_texts, or_empty, slices
+from specyard.llm.batches import SLICE_BYTES, PerWorker, decodable, ids_and_texts, or_empty, slices
 from specyard.llm.sampling import bounded_sample
 from specyard.storage.scratch import materialize, scratch_folder
 
@@ -83,7 +83,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             suspects = batch.filter(pc.match_substring_regex(batch["text"], telltale)).to_pylist()
             yield pa.RecordBatch.from_pylist([row for doc in suspects for row in candidates(**doc)], _CANDIDATE)
 
-    rows = docs.select(F.col("doc_id").cast("long"), or_empty("path").alias("path"), or_empty("text").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), decodable("path").alias("path"), decodable("text").alias("text"))
     return rows.mapInArrow(scan, from_arrow_schema(_CANDIDATE))
 
 

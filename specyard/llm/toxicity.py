@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName
-from specyard.llm.batches import SLICE_BYTES, PerWorker, Ragged, ids_and_texts, or_empty, slices
+from specyard.llm.batches import SLICE_BYTES, PerWorker, Ragged, decodable, ids_and_texts, slices
 from specyard.llm.sampling import bounded_sample
 from specyard.llm.sentences import SentenceReader, Sentences, cues_of_word, words_of
 from specyard.operators.groups import first_rows, join_per_key
@@ -71,7 +71,7 @@ class ToxicityModel:
                 totals = np.bincount(hazards.row_numbers, hazards.values, len(hazards))
                 yield pa.array(-np.expm1(-totals - _softplus(self.leak)))
 
-        return F.arrow_udf(scores, "double")(or_empty(text))
+        return F.arrow_udf(scores, "double")(decodable(text))
 
     def offending_sentences(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The sentences that score at least ``threshold``: ``doc_id``, ``start``, ``end``, ``score``, ``sentence``.

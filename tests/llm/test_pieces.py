@@ -80,6 +80,12 @@ def test_odd_rows_come_back(spark, model):
     assert figures[1:3] == [(0, 0, 0, True), (1, 0, 0, True)] and figures[3][2] > 0 and all(row[3] for row in figures)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, model):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert tuples(pieces.decode(pieces.encode(docs, model), model)) == [(1, "a\ufffdb")]
+
+
 def test_odd_ids_decode(spark, model):
     rows = [(1, None), (2, [1, 272, 2]), (3, [0, 10**6, -1, None]), (4, [3 + 0xC3])]
     decoded = pieces.decode(corpus(spark, rows, "doc_id bigint, piece_ids array<int>"), model)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specyard.functions.text import quoted
-from specyard.llm.batches import ids_and_texts, or_empty, slices
+from specyard.llm.batches import decodable, ids_and_texts, slices
 from specyard.llm.bloom import BloomFilter
 from specyard.llm.metric_join import TASK_LOAD, join_regions, load
 from specyard.llm.neighbourhoods import choose_probes, with_anchors
@@ -60,7 +60,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, t
 
 def _text_hash() -> Column:
     """Tells apart rows that share an id."""
-    return F.xxhash64(or_empty("text")).alias("text_hash")
+    return F.xxhash64(decodable("text")).alias("text_hash")
 
 
 def _linked(docs: DataFrame, width: int, similarity: float, task_load: int) -> DataFrame:

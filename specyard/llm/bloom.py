@@ -1,8 +1,12 @@
 """Bloom filters that let most rows of a table bypass a shuffle.
 
-A key sets five bits of one 64-bit word (Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters",
-2007). Tasks note which bits their keys set once and which twice. Two such notes merge without the keys: a bit is set
-twice if it is so in either note, or once in both. Notes are merged shard by shard on the executors.
+A key sets one bit in each of five lanes of one 64-bit word (Putze, Sanders and Singler, "Cache-, hash- and
+space-efficient Bloom filters", 2007).
+
+To find repeated keys, tasks note which bits their keys set once and which twice. Two such notes merge without the
+keys: a bit is set twice if it is so in either note, or once in both. This filter over all keys exists only in shards
+on the executors. Its few words that have a bit set twice in every lane are folded into the filter that is broadcast,
+whose size therefore follows the number of repeated keys and not that of the rows.
 """
 
 from collections.abc import Iterator
@@ -17,16 +21,16 @@ from pyspark.sql import functions as F
 
 from specyard.functions.text import quoted
 from specyard.llm.batches import Ragged, run_offsets, unpacked
-from specyard.storage.scratch import materialize
+from specyard.storage.scratch import materialize, materialize_counted
 
 MAX_FILTER_BYTES = 2**28
 
 _KEYS_PER_WORD = 4
 # With more keys than this in a word, most other keys would pass too, and the filter would save nothing.
 _MOST_KEYS_PER_WORD = 24
-_BITS_PER_KEY = 5
+_LANES, _LANE_BITS = 5, 12
 _PAGE_WORDS = 32
-_SHARD_WORDS = 128 * _PAGE_WORDS
+_SHARD_WORDS = 2**16
 _NOTE = np.dtype([("word", "<i8"), ("once", "<i8"), ("twice", "<i8")])
 
 
@@ -34,8 +38,8 @@ _NOTE = np.dtype([("word", "<i8"), ("once", "<i8"), ("twice", "<i8")])
 class BloomFilter:
     """A filter of at most ``max_bytes``, which is the bound on what is broadcast.
 
-    Below the bound, under one key in a hundred passes by mistake; at the bound that share grows with the keys. If
-    they are too many for a filter to help, none is built and every key passes. No key is ever held back by mistake.
+    Below the bound, about one key in a hundred passes by mistake at most; at the bound that share grows with the keys.
+    If they are too many for a filter to help, none is built and every key passes. No key is ever held back by mistake.
     """
 
     word_count: int
@@ -43,49 +47,45 @@ class BloomFilter:
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: Column, row_count: int, max_bytes: int = MAX_FILTER_BYTES) -> Self:
-        """Passes every ``key`` of ``rows``, of which there are at most ``row_count``."""
-        return cls._build(rows, key, row_count, max_bytes, "once")
+        """Passes every ``key`` of the ``row_count`` ``rows``."""
+        return cls._folded(_words_and_bits(rows, key, 2**62), 2**62, row_count, max_bytes)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Column, row_count: int, max_bytes: int = MAX_FILTER_BYTES) -> Self:
-        """Passes every ``key`` that two or more of ``rows`` have."""
-        return cls._build(rows, key, row_count, max_bytes, "twice")
+        """Passes every ``key`` that two or more of ``rows`` have. There are at most ``row_count`` of those."""
+        word_count = 1 << row_count.bit_length()
+        notes = _words_and_bits(rows, key, word_count).mapInArrow(_take_notes, "shard bigint, notes binary")
+        repeated = notes.groupBy("shard").applyInArrow(_repeated_words, "word bigint, bits bigint")
+        words, key_count = materialize_counted(repeated)
+        return cls._folded(words, word_count, key_count, max_bytes)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be in the filter, and those whose key is surely not. Neither is shuffled."""
         if self.pages is None:
             return rows, rows.limit(0)
-        hashed = rows.select(F.struct(*map(quoted, rows.columns)).alias("row"), F.xxhash64(key).alias("hash"))
-        placed = _with_bits(hashed, self.word_count).withColumn("page", F.expr(f"word DIV {_PAGE_WORDS}"))
-        probed = placed.join(F.broadcast(self.pages), "page", "left")
+        placed = _words_and_bits(rows, key, self.word_count, row=F.struct(*map(quoted, rows.columns)))
+        probed = placed.join(F.broadcast(self.pages), F.expr(f"word DIV {_PAGE_WORDS} = page"), "left")
         passes = F.expr(f"(words[int(word % {_PAGE_WORDS})] & bits) <=> bits")
         return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
 
     @classmethod
-    def _build(cls, rows: DataFrame, key: Column, row_count: int, max_bytes: int, plane: str) -> Self:
-        word_count = max(1, min(ceil(row_count / _KEYS_PER_WORD), max_bytes // 8))
-        if row_count > _MOST_KEYS_PER_WORD * word_count:
+    def _folded(cls, words: DataFrame, word_count: int, key_count: int, max_bytes: int) -> Self:
+        """Halve a filter, by laying one half over the other, until it is as small as its keys or the bound demand."""
+        while word_count > 1 and (word_count >= 2 * ceil(key_count / _KEYS_PER_WORD) or 8 * word_count > max_bytes):
+            word_count //= 2
+        if key_count > _MOST_KEYS_PER_WORD * word_count:
             return cls(word_count, None)
-
-        def merge(shard: pa.Table) -> pa.Table:
-            notes = _merged(unpacked(shard["notes"], _NOTE))
-            notes = notes[notes[plane] != 0]
-            pages, page_numbers = np.unique(notes["word"] // _PAGE_WORDS, return_inverse=True)
-            words = np.zeros((len(pages), _PAGE_WORDS), np.int64)
-            words[page_numbers, notes["word"] % _PAGE_WORDS] = notes[plane]
-            lists = Ragged(words.ravel(), np.arange(len(pages) + 1) * _PAGE_WORDS).to_lists()
-            return pa.table({"page": pages, "words": lists})
-
-        placed = _with_bits(rows.select(F.xxhash64(key).alias("hash")), word_count).select("word", "bits")
-        shards = placed.mapInArrow(_take_notes, "shard bigint, notes binary").groupBy("shard")
-        return cls(word_count, materialize(shards.applyInArrow(merge, "page bigint, words array<bigint>")))
+        each_word = ", ".join(f"bit_or(if(word % {_PAGE_WORDS} = {place}, bits, 0))" for place in range(_PAGE_WORDS))
+        folded = words.withColumn("word", F.col("word") % word_count)
+        pages = folded.groupBy(F.expr(f"word DIV {_PAGE_WORDS} AS page")).agg(F.expr(f"array({each_word}) AS words"))
+        return cls(word_count, materialize(pages))
 
 
-def _with_bits(hashed: DataFrame, word_count: int) -> DataFrame:
-    """Add the ``word`` that each ``hash`` falls in, and the ``bits`` that it sets there."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * number}) & 63))" for number in range(_BITS_PER_KEY))
-    word = F.shiftrightunsigned("hash", 6 * _BITS_PER_KEY) % word_count
-    return hashed.withColumns({"word": word, "bits": F.expr(bits)})
+def _words_and_bits(rows: DataFrame, key: Column, word_count: int, **kept: Column) -> DataFrame:
+    """The ``word`` that each key falls in, of a number that is a power of two, and the ``bits`` that it sets there."""
+    hashed = rows.select(F.xxhash64(key).alias("hashed"), *(column.alias(name) for name, column in kept.items()))
+    bits = (f"shiftleft(1L, {lane * _LANE_BITS} + pmod(hash(hashed, {lane}), {_LANE_BITS}))" for lane in range(_LANES))
+    return hashed.selectExpr(*kept, f"hashed & {word_count - 1} AS word", f"{' | '.join(bits)} AS bits")
 
 
 def _take_notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +98,12 @@ def _take_notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": shards[offsets[:-1]], "notes": Ragged(notes, offsets).to_bytes()})
 
 
+def _repeated_words(shard: pa.Table) -> pa.Table:
+    notes = _merged(unpacked(shard["notes"], _NOTE))
+    lanes = (notes["twice"][:, None] >> _LANE_BITS * np.arange(_LANES)) % 2**_LANE_BITS
+    return pa.table({"word": notes["word"], "bits": notes["twice"]}).filter(lanes.all(axis=1))
+
+
 def _merged(notes: np.ndarray) -> np.ndarray:
     """One note per word, in ascending order. Each step merges a word's notes in pairs."""
     notes = notes[np.argsort(notes["word"])]

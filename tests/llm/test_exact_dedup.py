@@ -11,7 +11,7 @@ from tests.support import physical_plan, tuples, values
 ROWS = [
     *odd_rows(),
     *((100 + no, "a third of all rows") for no in range(150)),
-    *((300 + no, f"text {no % 280}") for no in range(300)),
+    *((300 + no, f"text {no % 260}") for no in range(300)),
     (None, "x"),
     (900, "X"),
     (901, "x "),
@@ -23,7 +23,7 @@ def keeper(text):
     return max((doc_id for doc_id in ids if doc_id is not None), default=None), len(ids)
 
 
-@pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 256, 8], ids=["roomy", "crowded", "useless"])
+@pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 32, 8], ids=["roomy", "crowded", "useless"])
 def test_copies_are_exact_whatever_the_filter(spark, filter_bytes):
     docs = corpus(spark, ROWS)
     found = tuples(find_copies(docs, filter_bytes))

@@ -5,7 +5,7 @@ other, how much of it consists of dictionary words, the document's path, and the
 al., "Secrets in source code: reducing false positives using machine learning", 2020).
 
 Texts are scanned whole, however long. A null or empty text has no candidates, and a null path is an empty one.
-Repeated rows give repeated findings, whatever their ``doc_id``. Where patterns overlap, the one that starts first
+Repeated rows give repeated findings, whatever their ``doc_id``. Where values overlap, the one that starts first
 wins, then the one listed first. An empty table gives an empty result. Further columns, whatever their names, play no
 part. Findings without a label teach nothing, and unless both labels occur nothing is removed: every score is 1.
 """
@@ -65,18 +65,14 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     A row has the ``start`` and ``end`` of the ``value`` in code points from 0, its ``kind``, and the text ``before``
     and ``after`` it. A long token counts only if it has a digit, or a capital after a small letter.
     """
-    any_kind = re.compile("|".join(PATTERNS.values()), re.ASCII)
-    unlike_a_word = re.compile("[0-9]|[a-z][A-Z]")
-    kinds = list(PATTERNS)
     # Prose has none of this, and RE2 passes over it many times faster than Python's matcher.
     telltale = "[0-9=:]|[a-z][A-Z]|-----"
 
     def candidates(doc_id: int | None, path: str, text: str) -> Iterator[dict]:
-        for found in any_kind.finditer(text):
-            kind, value, (start, end) = kinds[found.lastindex - 1], found[found.lastindex], found.span(found.lastindex)
-            if kind != "long_token" or unlike_a_word.search(value):
-                before, after = text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + _CONTEXT_CHARACTERS]
-                yield dict(zip(_CANDIDATE.names, (doc_id, start, end, kind, value, before, after, path), strict=True))
+        for start, end, kind in _spans(text):
+            before, after = text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + _CONTEXT_CHARACTERS]
+            row = (doc_id, start, end, kind, text[start:end], before, after, path)
+            yield dict(zip(_CANDIDATE.names, row, strict=True))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -87,6 +83,21 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(scan, from_arrow_schema(_CANDIDATE))
 
 
+def _spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """The start, end and kind of each candidate. Kinds are sought apart, so that a long name cannot hide its value."""
+    matches = (
+        (*found.span(1), kind)
+        for kind, pattern in PATTERNS.items()
+        for found in re.finditer(pattern, text, re.ASCII)
+        if kind != "long_token" or re.search("[0-9]|[a-z][A-Z]", found[1])
+    )
+    taken_until = 0
+    for start, end, kind in sorted(matches, key=lambda match: match[0]):
+        if start >= taken_until:
+            taken_until = end
+            yield start, end, kind
+
+
 def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> list[str]:
     """The ``size`` commonest words of ASCII letters in all of ``docs``, among those that occur more than once."""
 

@@ -14,9 +14,18 @@ from specyard.queries.parts_sql import (
     quantity,
     trimmed,
 )
-from specyard.reports.quality import SECOND_UNITS
 from specyard.schemas import CONTENT_COLUMNS, NARROW_OPTIONAL_COLUMNS, QUANTITIES, SPEC_COLUMNS, UNITS, WEIGHT_COLUMNS
 
+# Stated here apart from the library's own table, so that a wrong unit or factor there shows as a difference.
+_CONVERSIONS = {
+    "kg": ("pounds", 2.20462),
+    "ccm": ("cubic inches", 0.0610237),
+    "km/h": ("mph", 0.621371),
+    "litres": ("US gallons", 0.264172),
+    "mm": ("inches", 0.0393701),
+}
+_SECOND_UNITS = {column: _CONVERSIONS[unit] for column, unit in UNITS.items() if unit in _CONVERSIONS}
+
 _FIGURE = "([0-9]+(?:[.][0-9]+)?)"
 _IS_UNREADABLE_WEIGHT = f"value <> '' AND {quantity('value', 'DOUBLE', 'kg')} IS NULL"
 
@@ -129,7 +138,7 @@ _BOTH_FIGURES = " UNION ALL ".join(
     f"""SELECT record_id, '{column}' AS column_name, {_captured(column, pattern, 'DOUBLE', 1)} AS metric_value,
                {_captured(column, pattern, 'DOUBLE', 2)} AS stated_value, metric_value * {factor} AS expected_value
         FROM spec_records"""
-    for column, (second_unit, factor) in SECOND_UNITS.items()
+    for column, (second_unit, factor) in _SECOND_UNITS.items()
     for pattern in [f"^{_FIGURE} {UNITS[column]} [(]{_FIGURE} {second_unit}[)]$"]
 )
 

@@ -132,7 +132,8 @@ class CatalogTable:
 
     def _add_to_buckets(self, buckets: Buckets, rows: DataFrame, definition: TableDefinition) -> None:
         with self._next_version(self._versions(), definition) as version:
-            version.facts["buckets"] = asdict(buckets.with_rows(rows, version, definition.sort_by))
+            written = buckets.with_rows(rows, version, definition.sort_by)
+            version.facts.update(buckets=asdict(written), builds_on=sorted({name for name, _ in buckets.parts}))
 
     @contextmanager
     def _next_version(self, versions: VersionedFolder, definition: TableDefinition) -> Iterator[Version]:

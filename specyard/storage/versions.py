@@ -67,10 +67,11 @@ class VersionedFolder:
         return version
 
     def superseded(self) -> list[str]:
-        """The folders that are older than the version in force."""
+        """The folders that are older than the version in force, except those that its fact ``builds_on`` names."""
         version = self.current()
         names = files.list_names(self.spark, self._root) if version else []
-        return [f"{self._root}/{name}" for name in names if name < version.name]
+        older = (name for name in names if name < version.name)
+        return [f"{self._root}/{name}" for name in older if name not in version.facts.get("builds_on", ())]
 
     @contextmanager
     def publish(self) -> Iterator[Version]:

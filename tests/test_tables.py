@@ -123,6 +123,8 @@ def test_a_merge_of_one_key_leaves_the_files_of_other_buckets_alone(spark, catal
     merge_one(spark, catalog_table, "2")
     after = set(spark.table(catalog_table.name).inputFiles())
     assert (len(before), len(after), len(before & after)) == (8, 8, 7)
+    (removable,) = VersionedFolder(spark, catalog_table.location).superseded()
+    assert not any(removable in path for path in after)
 
     assert catalog_table.append(models(spark, "3", "new")) == 2
     merge_one(spark, catalog_table, "3")

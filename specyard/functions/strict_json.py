@@ -11,6 +11,7 @@ values with :func:`kind_of` and :func:`unmarked`.
 
 import secrets
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ _ZERO = r"^-?0(?:\.0++)?(?:[eE][-+]?\d++)?\z"
 
 # Spark prints a number again from its value, which changes -0 and may change any with a fraction or an exponent.
 _FRAGILE = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
-_END_OF_FRAGILE = r"[-+.eE]\d++\s*+[,}\]]"
+_TAGGED_NUMBER = rf'"?{_NUMBER_TAG}([-+.\deE]++)"?'
 _UP_TO_NEXT_FRAGILE = rf'''(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})[-+.\deE]++)*+)({_FRAGILE})'''
+# A quick test for such a number. It lets short decimals such as 12.75 pass, which are printed as they were written.
+_END_OF_FRAGILE = r"[-+.eE]\d++(?=\s*+[,}\]])(?<!\D\d{1,3}\.\d?[1-9])"
 
 
 def _parse_whole(text: ColumnOrName, data_type: DataType) -> Column:
@@ -67,15 +70,15 @@ def _keeping_numbers(text: ColumnOrName, data_type: DataType, restore: Callable[
 
 
 def _untagged(value: Column) -> Column:
-    return F.regexp_replace(value, rf'"?{_NUMBER_TAG}([-+.\deE]++)"?', "$1")
+    return F.regexp_replace(value, _TAGGED_NUMBER, "$1")
 
 
-def _untagged_record(record: Column, schema: StructType) -> Column:
+def _untagged_records(records: Column, schema: StructType) -> Column:
     """Fields are taken by place, since their names may differ only in case."""
     places = [f"_{place}" for place in range(len(schema))]
-    numbered = record.cast(text_schema(places))
-    untagged = bind(numbered, lambda fields: F.struct(*(_untagged(fields[place]) for place in places)))
-    return F.when(record.isNotNull(), untagged.cast(schema))
+    fields = ", ".join(f"regexp_replace(record.{place}, r'{_TAGGED_NUMBER}', '$1')" for place in places)
+    untag = F.expr(f"record -> if(record IS NULL, NULL, struct({fields}))")
+    return F.call_function("transform", records.cast(ArrayType(text_schema(places))), untag).cast(ArrayType(schema))
 
 
 def json_record(text: ColumnOrName, keys: Iterable[str]) -> Column:
@@ -83,17 +86,13 @@ def json_record(text: ColumnOrName, keys: Iterable[str]) -> Column:
     schema = text_schema(keys)
     if not schema.fields:
         return _parse_whole(text, schema)
-    return _keeping_numbers(text, schema, lambda record: _untagged_record(record, schema))
+    return _keeping_numbers(text, schema, lambda record: F.get(_untagged_records(F.array(record), schema), 0))
 
 
 def json_records(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """A JSON array of objects as an array of structs with one text field per key; null if the text is anything else."""
     schema = text_schema(keys)
-
-    def restore(records: Column) -> Column:
-        return F.transform(records, lambda record: _untagged_record(record, schema))
-
-    array = ArrayType(schema)
+    array, restore = ArrayType(schema), partial(_untagged_records, schema=schema)
     parsed = _keeping_numbers(text, array, restore) if schema.fields else _parse_whole(text, array)
     return bind(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
@@ -116,16 +115,19 @@ def json_record_keys(text: ColumnOrName) -> Column:
 
 def json_record_texts(text: ColumnOrName) -> Column:
     """Each object of a JSON array of objects as compact JSON with all keys and kinds; null for any other text."""
-    # Once decoded, a stray string that starts with a brace would pass for an object, so such strings are tagged.
-    for opening in ("{", r"\u007"):
-        text = F.replace(text, F.lit(f'"{opening}'), F.lit(f'"{_STRING_TAG}{opening}'))
-    parsed = _keeping_numbers(text, ArrayType(StringType()), lambda records: F.transform(records, _untagged))
 
-    def objects(records: Column) -> Column:
-        only_objects = F.forall(records, lambda record: record.startswith("{"))
-        return F.when(only_objects, F.transform(records, lambda record: F.replace(record, F.lit(_STRING_TAG))))
+    def objects(original: Column, may_pose: Column) -> Column:
+        tagged = F.when(may_pose, F.regexp_replace(original, r'"(?=\{|\\u007)', f'"{_STRING_TAG}')).otherwise(original)
+        parsed = _keeping_numbers(tagged, ArrayType(StringType()), lambda records: F.transform(records, _untagged))
+
+        def checked(records: Column) -> Column:
+            untagged = F.when(may_pose, F.transform(records, lambda record: F.replace(record, F.lit(_STRING_TAG))))
+            return F.when(F.forall(records, lambda record: record.startswith("{")), untagged.otherwise(records))
+
+        return bind(parsed, checked)
 
-    return bind(parsed, objects)
+    # Once decoded, a stray string that starts with a brace could pose as an object, so such strings are tagged.
+    return bind(text, lambda whole: bind(whole.contains('"{') | whole.contains(r"\u007"), partial(objects, whole)))
 
 
 def json_entries(text: ColumnOrName) -> Column:

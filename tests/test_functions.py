@@ -117,6 +117,11 @@ def test_numbers_stay_as_written(spark, number):
     assert evaluate(spark, [record], strict_json.json_entries("text")["value"]) == [[number, inner]]
 
 
+def test_every_short_decimal_stays_as_written(spark):
+    numbers = ",".join(f"{whole}.{cents:02d}".rstrip("0") for whole in range(1000) for cents in range(1, 100))
+    assert evaluate(spark, [f'{{"a":[{numbers}]}}'], strict_json.json_record("text", "a")) == [{"a": f"[{numbers}]"}]
+
+
 TRICKY_TEXT = st.text("0-.E1:\"'\\[]{}, é\n", max_size=5) | st.sampled_from(["true", "false", "null", '"Infinity"'])
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT,

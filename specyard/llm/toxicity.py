@@ -51,13 +51,13 @@ class ToxicityModel:
     """The logit of a document being toxic although none of its sentences is."""
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 20_000) -> Self:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Self:
         """Learn from a sample of at most ``max_documents`` that have a label (``doc_id``, ``toxic`` 0 or 1).
 
-        Spark picks at most ``max_cues`` cues and finds them in the sample. Only those finds are collected.
+        Spark picks the best cues of each toxic one and finds them in the sample. Only those finds are collected.
         """
         sample = _labelled_sample(docs, labels, max_documents)
-        cues = _promising_cues(sample, max_cues)
+        cues = _promising_cues(sample)
         weights, leak = _maximize_likelihood(_bags(sample, cues), len(cues))
         return cls([cue for cue, weight in zip(cues, weights, strict=True) if weight], weights[weights > 0], leak)
 
@@ -123,7 +123,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     return materialize(labelled.withColumn("bag", F.xxhash64("text")).repartition(task_slots(docs.sparkSession)))
 
 
-def _promising_cues(sample: DataFrame, max_cues: int) -> list[str]:
+def _promising_cues(sample: DataFrame) -> list[str]:
     """The cues that best explain some toxic document. Every such document has the same say, whatever its length."""
 
     def list_cues(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -150,7 +150,7 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> list[str]:
     )
     held = join_per_key(hits, telling, ["cue"], "bag")
     named = first_rows(held, ["bag"], [F.desc("precision"), "cue"], _CUES_PER_DOCUMENT)
-    return [row.cue for row in named.groupBy("cue").count().orderBy(F.desc("count"), "cue").limit(max_cues).collect()]
+    return sorted(named.select("cue").distinct().toArrow()["cue"].to_pylist())
 
 
 def _bags(sample: DataFrame, cues: list[str]) -> pa.Table:

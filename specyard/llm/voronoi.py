@@ -69,12 +69,13 @@ def place(sets: Ragged, candidates: Ragged, similarity: Fraction) -> tuple[np.nd
 
 
 def _pivots(candidates: Ragged) -> Ragged:
-    """One pivot for each group of candidates that lie within a cell's radius: the shingles that most of them have."""
-    chosen, pivots = [], []
-    for number, is_near in enumerate(_distances(candidates, candidates) <= CELL_RADIUS):
-        if not is_near[chosen].any():
+    """For each group of candidates within a cell's radius, largest first: the shingles that most of them have."""
+    near, chosen, pivots = _distances(candidates, candidates) <= CELL_RADIUS, [], []
+    for number in np.argsort(-near.sum(axis=1), kind="stable"):
+        if not near[number, chosen].any():
             chosen.append(number)
-            pivots.append(_held_by_more_than(is_near.sum() // 2, candidates.take(np.flatnonzero(is_near))))
+            group = candidates.take(np.flatnonzero(near[number]))
+            pivots.append(_held_by_more_than(len(group) // 2, group))
     return Ragged(np.concatenate([candidates.values[:0], *pivots]), offsets_of(list(map(len, pivots))))
 
 

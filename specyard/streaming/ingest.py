@@ -58,7 +58,10 @@ class RawFileLoad(StreamJob):
         self.ledger = AppendedTable(spark, f"{location}/ledger")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = complete_batch(batch, batch_id, self.progress)
+        with cached(batch):
+            self._load(complete_batch(batch, batch_id, self.progress), batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         with cached(explode_arrays(batch, "content", ["file_id"])) as records:
             accepted, rejected = split_exploded(records, F.lit(UNREADABLE_FILE))
             set_aside = self.quarantine.append(rejected, batch_id)

@@ -77,7 +77,7 @@ def _linked(docs: DataFrame, width: int, similarity: float, task_load: int) -> D
         )
         anchored = materialize(with_anchors(sets, described.select("node", "probes"), probe_count))
     with materialized(_with_shingles(_starting_regions(anchored, threshold), texts, width)) as members:
-        links = materialize(join_regions(members, threshold, task_load))
+        links = join_regions(members, threshold, task_load)
 
     link_counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     counted = sets.join(link_counts, "node", "left").withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))

@@ -40,7 +40,7 @@ def load(size: str) -> Column:
 
 
 def join_regions(members: DataFrame, similarity: Fraction, task_load: int = TASK_LOAD) -> DataFrame:
-    """The links within regions, as rows (``node``, ``other``, ``links``).
+    """The links within regions, as stored rows (``node``, ``other``, ``links``).
 
     ``members`` is stored, and has the fields of a :class:`voronoi.Region`, each set's ``size``, and its ``region``
     with that one's ``region_sets`` and ``region_load``. The edges from ``node`` to ``other`` connect exactly what the
@@ -60,7 +60,8 @@ def join_regions(members: DataFrame, similarity: Fraction, task_load: int = TASK
 
     members = reduce(DataFrame.unionByName, settled, members)
     tasks = _in_block_pairs(members, task_load).groupBy("region", "low", "high")
-    return tasks.applyInArrow(join_in_task, "node bigint, other bigint, links bigint").union(_core_links(members))
+    compared = materialize(tasks.applyInArrow(join_in_task, "node bigint, other bigint, links bigint"))
+    return compared.union(materialize(_core_links(members)))
 
 
 def _core_links(members: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ an id (8 bits), that id and its number of tokens (64 bits each), and ends with a
 
 Texts are encoded whole, however long; a null or empty one gives ``end_id`` alone. The spelling of a special token in
 a text is ordinary text. Every row is written: null ids come first, and rows with the same id follow each other by
-text. An empty table gives no file. Further columns, whatever their names, play no part.
+the ``xxhash64`` of their text. An empty table gives no file. Further columns, whatever their names, play no part.
 """
 
 import json
@@ -113,9 +113,8 @@ def write_tokens(
         for row in target.write(segments(batches), ".dac", file_bytes=file_bytes):
             yield pa.RecordBatch.from_pylist([row])
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = f"{BLOCK_COLUMNS}, n_documents bigint, n_tokens bigint"
-    written, count = materialize_counted(ordered.mapInArrow(write, schema))
+    written, count = materialize_counted(_in_stream_order(docs).mapInArrow(write, schema))
     summed = OrderedGroups(written, [], ["file", "offset"], count).annotate(written, end=running("n_tokens"))
     target.commit(summed.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start")))
 
@@ -166,6 +165,16 @@ def read_positions(positions: DataFrame, folder: str) -> DataFrame:
     return located.sortWithinPartitions("position").mapInArrow(look_up, "position bigint, token_id bigint")
 
 
+def _in_stream_order(docs: DataFrame) -> DataFrame:
+    """Ranges of ids, which may end inside an id that many rows have.
+
+    Rows that are repeated whole are told apart by the partition that they come from, which a task run again keeps.
+    """
+    keyed = ids_and_texts(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange("doc_id", "text_hash", "origin")
+    return ranges.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+
+
 def _document_entries(doc_ids: pa.Array, token_counts: np.ndarray) -> np.ndarray:
     entries = np.zeros(len(doc_ids), _DOCUMENT)
     entries["has_id"], entries["doc_id"], entries["n_tokens"] = doc_ids.is_valid(), doc_ids.fill_null(0), token_counts

@@ -3,6 +3,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -12,7 +13,7 @@ from specyard.llm import addressable_codes
 from specyard.llm.block_files import BLOCK_COLUMNS, BlockFolder
 from specyard.llm.token_store import TextEncoder, read_documents, read_positions, write_tokens
 from tests.llm.support import corpus, odd_rows, prose, tokenizer_path
-from tests.support import tuples
+from tests.support import tuples, values
 
 
 def library_tokenizer(name="byte_bpe_50k.json"):
@@ -21,6 +22,12 @@ def library_tokenizer(name="byte_bpe_50k.json"):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def stream_order(row):
+    """Null ids first, then by id, then by Spark's hash of the text: seeded with 42, and signed."""
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 @pytest.mark.parametrize("different", [0, 1, 256, 257, 5000, 70_001])
 def test_any_code_is_read_from_a_few_bytes(different):
     chance = np.random.default_rng(different)
@@ -53,7 +60,7 @@ def test_documents_and_single_positions_come_back_in_order(spark, tmp_path):
     write_tokens(corpus(spark, rows), folder, tokenizer, 2, segment_tokens=900, file_bytes=4000)
 
     encode, stream, expected = library_tokenizer(), [], []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1])):
+    for doc_id, text in sorted(rows, key=stream_order):
         ids = [*encode(text), 2]
         expected.append((doc_id, len(stream), len(ids), np.array(ids, "<u4").tobytes()))
         stream += ids
@@ -64,6 +71,16 @@ def test_documents_and_single_positions_come_back_in_order(spark, tmp_path):
     assert tuples(read_positions(positions, folder)) == list(enumerate(stream))[::97]
 
 
+@pytest.mark.parametrize("text", ["'the same'", "'number ' || id"])
+def test_rows_that_all_have_one_id_are_written_by_many_tasks(spark, tmp_path, text):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(0, 800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    write_tokens(docs, str(tmp_path), tokenizer_path("byte_bpe_50k.json"), 2)
+    sizes = values(BlockFolder(spark, str(tmp_path)).manifest(spark), "n_documents")
+    assert sum(sizes) == 800 and max(sizes) <= 200
+
+
 def test_a_task_that_is_lost_after_writing_leaves_no_second_file(spark, tmp_path):
     folder = BlockFolder(spark, str(tmp_path))
     folder.create(spark)

@@ -5,8 +5,9 @@ dictionary trained on a sample of the records wins that back. Every file carries
 
 A payload is the page's whole HTML in UTF-8, however long; null is empty. Of equal payloads that are large enough,
 the one with the largest ``page_id`` is stored as a response and the others as revisits of it. Rows that tie for
-that id are all responses, and a null id loses to any other. A null or empty URL reads back as null, and control
-characters and spaces in one are percent-encoded. An empty table gives no file. Further columns play no part.
+that id are all responses, and a null id loses to any other. A null or empty URL reads back as null, control
+characters and spaces in one are percent-encoded, and bytes that are not UTF-8 become U+FFFD; a payload keeps such
+bytes. An empty table gives no file. Further columns play no part.
 """
 
 import base64
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from specyard.functions.text import digest
-from specyard.llm.batches import or_empty, slices
+from specyard.llm.batches import decodable, or_empty, slices
 from specyard.llm.block_files import BLOCK_COLUMNS, FILE_BYTES, BlockFolder
 from specyard.llm.bloom import BloomFilter
 from specyard.llm.sampling import bounded_sample
@@ -64,7 +65,8 @@ def write_archives(
     target = BlockFolder(spark, folder)
     target.create(spark)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("text"))
+    payload = or_empty("html").cast("binary")
+    pages = pages.select(F.col("page_id").cast("long"), decodable("url").alias("url"), payload.alias("text"))
     dictionary = _train_dictionary(pages, date, sample_records, dictionary_bytes)
     schema = StructType.fromDDL(f"{BLOCK_COLUMNS}, page_ids array<bigint>, record_lengths array<bigint>")
     arrow_schema = to_arrow_schema(schema)

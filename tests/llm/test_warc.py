@@ -34,6 +34,13 @@ def test_pages_come_back_and_large_copies_revisit_the_largest_id(spark, tmp_path
     assert [urls[no] for no in (3, 100, 200, 201)] == ["https://site.example/3", None, None, "a%20b%0D%0Ac"]
 
 
+def test_bytes_that_are_not_utf8_stay_in_a_payload_and_are_replaced_in_a_url(spark, tmp_path):
+    # Broken on purpose for the test: "a/" and the byte FF.
+    pages = spark.sql("SELECT 1 AS page_id, string(X'612FFF') AS url, string(X'612FFF') AS html")
+    write_archives(pages, str(tmp_path))
+    assert tuples(read_archives(spark, str(tmp_path)), "url", "payload") == [("a/\ufffd", b"a/\xff")]
+
+
 def test_files_start_with_their_dictionary_and_each_record_stands_alone(spark, tmp_path):
     rows = [(no, f"<html>{prose(0, 200)}<p>{prose(no, 30)}</p></html>", "https://site.example") for no in range(300)]
     write_archives(corpus(spark, rows, COLUMNS), str(tmp_path), datetime(2024, 2, 29, tzinfo=UTC))

@@ -10,11 +10,13 @@ rows that are repeated whole, deduplication keeps one. A null source is a source
 is kept only if no copy of it has an id.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from specyard.llm import exact_dedup, jaccard, mixing, pieces, toxicity
 from specyard.llm.queries import SOURCE_WEIGHTS, piece_model, read_table
-from specyard.storage.scratch import materialize
+from specyard.storage.scratch import materialize, materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage as Parquet and read from there."""
+    """Apply the stages to ``documents``. Each result is written to shared storage as Parquet and read from there.
+
+    A result is freed as soon as the next one is written, so that the stages' copies of the corpus do not pile up.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from specyard.storage import files
 from specyard.storage.scratch import materialize
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import tuples, values
@@ -48,6 +49,20 @@ def test_the_whole_run(spark, tables):
     assert Counter(no % 2 for no, _ in encoded) == {0: round(160 * 5 / 7), 1: round(160 * 2 / 7)}
 
 
+def test_a_result_is_freed_once_the_next_is_written_and_the_input_stays(spark, tables, monkeypatch):
+    read, present = [], []
+
+    def note_files(spark, docs, _):
+        read.append(docs.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in read])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note_files", note_files)] * 4)
+    assert corpus_pipeline.run(spark, tables).count() == 200
+    assert present[-1] == [True, False, False, True]
+    assert [files.exists(spark, path) for path in read] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table(spark, tables, stage):
     assert stage(spark, corpus(spark, [], COLUMNS), tables).count() == 0

@@ -1,7 +1,7 @@
 """The recursion of the Jaccard join across the cluster (after Silva and Reed, "Exploiting MapReduce-based similarity
 joins", 2012).
 
-A region that is too heavy for one task is split around pivots by many tasks, round after round, and the recursion
+A region that is too heavy for one task is split around pivots by many tasks, level after level, and the recursion
 goes on inside a task once it fits. Some regions are so dense that every window covers them, as in a large group of
 near copies. There the triangle inequality works the other way: the sets close to the pivot all link, and are counted
 without being compared. The rest are cut into blocks, and each two blocks meet in a task of their own. That work is

@@ -42,6 +42,8 @@ PATTERNS = {
         r"(?i:passw(?:or)?d|pwd|secret|token|key|credentials?|auth)[\w-]{0,24}[\"']?[ \t]{0,4}[=:][ \t]{0,4}"
         r"[\"']?([^\s\"',;]{7,})"
     ),
+    "access_key_id": r"\b(A[KS]IA[A-Z0-9]{16})\b",
+    "web_token": r"(?<![\w-])(eyJ[\w-]{8,}\.[\w-]+\.[\w-]{8,})",
     "long_token": r"([A-Za-z0-9+/_-]{16,}={0,2})",
 }
 # Words that stand in for a secret in examples and templates.
@@ -66,7 +68,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     and ``after`` it. A long token counts only if it has a digit, or a capital after a small letter.
     """
     # Prose has none of this, and RE2 passes over it many times faster than Python's matcher.
-    telltale = "[0-9=:]|[a-z][A-Z]|-----"
+    telltale = "[0-9=:]|[a-z][A-Z]|-----|A[KS]IA"
 
     def candidates(doc_id: int | None, path: str, text: str) -> Iterator[dict]:
         for start, end, kind in _spans(text):

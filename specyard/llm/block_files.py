@@ -26,6 +26,11 @@ FILE_BYTES = 2**30
 BLOCK_COLUMNS = "file string, offset bigint, length bigint"
 
 
+def dealt_out(blocks: DataFrame) -> DataFrame:
+    """Blocks spread over all partitions: their rows are tiny, but each stands for many bytes to read."""
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), F.xxhash64("file", "offset"))
+
+
 class BlockFolder:
     """Files under ``<folder>/data`` and their blocks in ``<folder>/manifest``. Tasks may capture this object."""
 
@@ -46,8 +51,7 @@ class BlockFolder:
         return spark.read.parquet(f"{self._folder}/manifest")
 
     def blocks_to_read(self, spark: SparkSession) -> DataFrame:
-        """The manifest, dealt out: its rows are tiny, but each stands for megabytes."""
-        return self.manifest(spark).repartition(shuffle_partitions(spark), F.xxhash64("file", "offset"))
+        return dealt_out(self.manifest(spark))
 
     def write(
         self,

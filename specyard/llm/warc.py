@@ -15,9 +15,10 @@ import hashlib
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from itertools import accumulate
+from itertools import accumulate, chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -29,10 +30,11 @@ from pyspark.sql.types import StructType
 
 from specyard.functions.text import digest
 from specyard.llm.batches import decodable, or_empty, slices
-from specyard.llm.block_files import BLOCK_COLUMNS, FILE_BYTES, BlockFolder
+from specyard.llm.block_files import BLOCK_COLUMNS, FILE_BYTES, BlockFolder, dealt_out
 from specyard.llm.bloom import BloomFilter
 from specyard.llm.sampling import bounded_sample
-from specyard.operators.groups import with_group_figures
+from specyard.operators.groups import join_per_key, with_group_figures
+from specyard.storage.scratch import materialize
 
 # What the WARC standard and its Zstandard annex prescribe.
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -44,6 +46,8 @@ _NO_URL = "urn:specyard:no-url"
 # The dictionary learns from this much of either end of a sampled record, which is where pages resemble each other.
 _SAMPLED_END_BYTES = 4096
 _FEWEST_SAMPLES = 64
+# The manifest tells where each record lies in its block.
+_INDEX_COLUMN = "records array<struct<page_id: bigint, start: bigint, size: bigint>>"
 
 
 def write_archives(
@@ -68,7 +72,7 @@ def write_archives(
     payload = or_empty("html").cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), decodable("url").alias("url"), payload.alias("text"))
     dictionary = _train_dictionary(pages, date, sample_records, dictionary_bytes)
-    schema = StructType.fromDDL(f"{BLOCK_COLUMNS}, page_ids array<bigint>, record_lengths array<bigint>")
+    schema = StructType.fromDDL(f"{BLOCK_COLUMNS}, {_INDEX_COLUMN}")
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +82,9 @@ def write_archives(
 
         def block(batch: pa.RecordBatch) -> tuple[bytes, dict[str, Any]]:
             frames = [compress(_page_record(page, date)) for page in batch.to_pylist()]
-            index = {"page_ids": batch["page_id"].to_pylist(), "record_lengths": list(map(len, frames))}
-            return b"".join(frames), index
+            sizes = list(map(len, frames))
+            index = zip(batch["page_id"].to_pylist(), accumulate(sizes, initial=0), sizes, strict=False)
+            return b"".join(frames), {"records": list(index)}
 
         for row in target.write(map(block, slices(batches)), ".warc.zst", lead, file_bytes):
             yield pa.RecordBatch.from_pylist([row], arrow_schema)
@@ -94,27 +99,58 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     that holds it. A response whose payload does not match its digest stops the read.
     """
     source = BlockFolder(spark, folder)
+    return _records_in(source, source.blocks_to_read(spark))
+
+
+def fetch_pages(wanted: DataFrame, folder: str) -> DataFrame:
+    """The records of the pages whose ``page_id`` is in ``wanted``, as in :func:`read_archives`, all with a payload.
+
+    Only these records and the ones that they revisit are read. Ids that are repeated, null or not archived add nothing.
+    """
+    spark = wanted.sparkSession
+    source = BlockFolder(spark, folder)
+    index = source.manifest(spark).select("file", "offset", F.inline("records"))
+
+    def records_of(ids: DataFrame) -> DataFrame:
+        single_records = index.join(ids.distinct(), "page_id").selectExpr(
+            "file", "offset + start AS offset", "size AS length", "array(struct(0L AS start, size)) AS records"
+        )
+        return _records_in(source, dealt_out(single_records))
+
+    found = materialize(records_of(wanted.select(F.col("page_id").cast("long"))))
+    revisits, link = found.where("record_type = 'revisit'").drop("payload"), ["refers_to", "payload_digest"]
+    originals = records_of(revisits.selectExpr("refers_to AS page_id")).where("record_type = 'response'")
+    payloads = originals.selectExpr("page_id AS refers_to", "payload_digest", "payload").dropDuplicates(link)
+    completed = join_per_key(revisits, materialize(payloads), link, "offset")
+    return found.where("record_type = 'response'").unionByName(completed)
+
+
+def _records_in(source: BlockFolder, blocks: DataFrame) -> DataFrame:
+    """The ``records`` of each block. A task opens a file and loads its dictionary only once."""
     schema = StructType.fromDDL(
         "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint,"
         f" payload_digest string, payload binary, {BLOCK_COLUMNS}"
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def records(block: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
-        with source.open(block["file"]) as stream:
+    def read_file(name: str, in_file: Iterable[Mapping[str, Any]]) -> Iterator[pa.RecordBatch]:
+        with source.open(name) as stream:
             decompress = zstandard.ZstdDecompressor(_embedded_dictionary(stream)).decompress
-            data = stream.read_at(block["length"], block["offset"])
-        lengths = block["record_lengths"]
-        for start, length in zip(accumulate(lengths, initial=0), lengths, strict=False):
-            place = {"file": block["file"], "offset": block["offset"] + start, "length": length}
-            yield _parsed(decompress(data[start : start + length])) | place
+            for block in in_file:
+                data = stream.read_at(block["length"], block["offset"])
+                records = [
+                    _parsed(decompress(data[start : start + size]))
+                    | {"file": name, "offset": block["offset"] + start, "length": size}
+                    for start, size in map(itemgetter("start", "size"), block["records"])
+                ]
+                yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(records(block)), arrow_schema)
+        rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        for name, in_file in groupby((row.as_py() for row in rows), itemgetter("file")):
+            yield from read_file(name, in_file)
 
-    return source.blocks_to_read(spark).mapInArrow(read, schema)
+    return blocks.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:

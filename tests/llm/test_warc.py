@@ -7,7 +7,7 @@ import pytest
 import zstandard
 
 from specyard.errors import StageError
-from specyard.llm.warc import read_archives, write_archives
+from specyard.llm.warc import fetch_pages, read_archives, write_archives
 from tests.llm.support import corpus, odd_rows, prose, unordered
 from tests.support import tuples
 
@@ -60,6 +60,26 @@ def test_files_start_with_their_dictionary_and_each_record_stands_alone(spark, t
     assert record in reader.stream_reader(io.BytesIO(data), read_across_frames=True).readall()
 
 
+def test_single_pages_are_fetched_whole_without_reading_the_others(spark, tmp_path):
+    rows = [(no, prose(no % 20, 300), None) for no in range(60)] + [(70, None, None), (None, "has no id", None)]
+    write_archives(corpus(spark, [*rows, rows[43]], COLUMNS), str(tmp_path))
+    # Damaged on purpose for the test: every record that is neither asked for nor revisited.
+    others = read_archives(spark, str(tmp_path)).where("page_id NOT IN (3, 23, 43, 55, 70)")
+    for name, offset, length in tuples(others, "file", "offset", "length"):
+        with (tmp_path / "data" / name).open("r+b") as archive:
+            archive.seek(offset)
+            archive.write(bytes(length))
+
+    wanted = corpus(spark, [(no,) for no in (3, 3, 23, 55, 70, 999, None)], "page_id int")
+    assert tuples(fetch_pages(wanted, str(tmp_path)), "page_id", "refers_to", "payload") == [
+        (3, 43, rows[3][1].encode()),
+        (23, 43, rows[3][1].encode()),
+        (55, None, rows[55][1].encode()),
+        (70, None, b""),
+    ]
+    assert fetch_pages(wanted.limit(0), str(tmp_path)).count() == 0
+
+
 def test_an_empty_table_gives_no_file_and_a_folder_is_written_once(spark, tmp_path):
     with pytest.raises(StageError):
         read_archives(spark, str(tmp_path))

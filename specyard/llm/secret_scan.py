@@ -23,16 +23,16 @@ from typing import Self
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from specyard.llm.batches import SLICE_BYTES, PerWorker, decodable, ids_and_texts, or_empty, slices
 from specyard.llm.sampling import bounded_sample
-from specyard.storage.scratch import materialize, scratch_folder
+from specyard.storage.scratch import materialize
 
 # The kinds of candidate. Each pattern has one group, the possible secret.
 PATTERNS = {
@@ -55,6 +55,8 @@ PLACEHOLDER_WORDS = (
 _CONTEXT_CHARACTERS = 48
 _NEIGHBOURS = 2
 _WORD_LENGTHS = range(3, 17)
+# The trees draw their examples partition by partition, so a fixed number gives the same forest on every cluster.
+_TRAINING_PARTITIONS = 8
 _CANDIDATE = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64()}
     | dict.fromkeys(("kind", "value", "before", "after", "path"), pa.string())
@@ -158,20 +160,12 @@ class SecretModel:
         measures = PerWorker(findings.sparkSession, partial(ValueMeasures, dictionary))
         labelled = findings.where("is_secret IS NOT NULL").select(*_CANDIDATE.names, F.expr("int(is_secret) AS label"))
         sample = bounded_sample(materialize(labelled), max_findings, *labelled.columns)
-        examples = materialize(_with_inputs(sample, measures))
-        if examples.select("label").distinct().count() < 2:
-            return cls(measures, None)
-        stages = [
-            VectorSizeHint(inputCol="measures", size=len(ValueMeasures([]).of(""))),
-            HashingTF(inputCol="neighbours", outputCol="neighbour_flags", numFeatures=256, binary=True),
-            HashingTF(inputCol="path_words", outputCol="path_flags", numFeatures=64, binary=True),
-            VectorAssembler(inputCols=["measures", "neighbour_flags", "path_flags"], outputCol="features"),
-            RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0),
-        ]
-        # A forest fresh from training holds on to its session, which tasks cannot carry. A stored one does not.
-        folder = f"{scratch_folder(findings.sparkSession, 'forest')}/model"
-        Pipeline(stages=stages).fit(examples).save(folder)
-        return cls(measures, PipelineModel.load(folder))
+        examples = _with_inputs(sample.repartition(_TRAINING_PARTITIONS), measures).cache()
+        try:
+            has_both_labels = examples.agg(F.min("label") < F.max("label")).first()[0]
+            return cls(measures, _untrained_forest(trees).fit(examples) if has_both_labels else None)
+        finally:
+            examples.unpersist()
 
     def scan(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Every candidate of ``docs``: ``doc_id``, ``start``, ``end``, ``kind``, ``score`` and ``is_secret``.
@@ -183,10 +177,27 @@ class SecretModel:
             scored = candidates.withColumn("score", F.lit(1.0))
         else:
             scored = self.forest.transform(_with_inputs(candidates, self.measures))
-            scored = scored.withColumn("score", vector_to_array("probability")[1])
         return scored.selectExpr("doc_id", "start", "end", "kind", "score", f"score >= {threshold} AS is_secret")
 
 
+def _untrained_forest(trees: int) -> Pipeline:
+    """Its ``score`` is the share of secrets in a candidate's leaf, averaged over the trees.
+
+    On labels of 0 and 1, regression trees split as the Gini index does. Spark's classifier would hold on to its
+    session, which tasks cannot carry.
+    """
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0)
+    return Pipeline(
+        stages=[
+            VectorSizeHint(inputCol="measures", size=len(ValueMeasures([]).of(""))),
+            HashingTF(inputCol="neighbours", outputCol="neighbour_flags", numFeatures=256, binary=True),
+            HashingTF(inputCol="path_words", outputCol="path_flags", numFeatures=64, binary=True),
+            VectorAssembler(inputCols=["measures", "neighbour_flags", "path_flags"], outputCol="features"),
+            forest.setPredictionCol("score"),
+        ]
+    )
+
+
 def _with_inputs(candidates: DataFrame, measures: PerWorker) -> DataFrame:
     """Add the ``measures`` of each value, its ``neighbours`` with its kind, and the ``path_words``."""
 

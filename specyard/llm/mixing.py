@@ -8,9 +8,10 @@ to the next duel, first within a small group and then up a tree of groups. Duels
 undecided document is rounded to the nearer end, so a source misses its target by at most half of one document.
 
 A null source is a source of its own. Words are counted in whole texts, however long; a null text has none, and a
-document without words is not taken. Rows that share ``source`` and ``doc_id``, null or not, duel as one document and
-get the same number of copies. An empty table gives an empty result. Further columns, whatever their names, play no
-part. Draws depend on ids and the seed only, so reruns agree however the rows are partitioned.
+document without words is not taken. Rows without a ``doc_id``, or with the same one, are told apart by their texts.
+Rows that agree in source, id and text duel as one document and get the same number of copies. An empty table gives an
+empty result. Further columns, whatever their names, play no part. Draws depend on the rows' values and the seed only,
+so reruns agree however the rows are partitioned.
 """
 
 from collections.abc import Callable, Mapping
@@ -73,7 +74,7 @@ class Mix:
             raise ValueError("a node of the tree needs at least two documents")
         self._docs = docs
         size = F.regexp_count(or_empty("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-        self._sizes = materialize(docs.select(_unit(), size.alias("size")))
+        self._sizes = materialize(docs.select(_unit(), F.col("doc_id").cast("long"), size.alias("size")))
         by_source = self._sizes.groupBy("unit.source").agg(
             F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
         )
@@ -93,7 +94,7 @@ class Mix:
     def plan(self) -> DataFrame:
         """For every row: its ``size`` in words, its source's size and ``target``, the words ``taken``, ``copies``."""
         return self._sizes.join(self._units, "unit").selectExpr(
-            "unit.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "unit.source"
+            "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "unit.source"
         )
 
     def documents(self) -> DataFrame:
@@ -104,9 +105,9 @@ class Mix:
 
 
 def _unit() -> Column:
-    """What is rounded as one. As a struct it also matches where its fields are null."""
-    source, doc_id = F.col("source").cast("string"), F.col("doc_id").cast("long")
-    return F.struct(source.alias("source"), doc_id.alias("doc_id")).alias("unit")
+    """What is rounded as one. As a struct it also matches where the source is null."""
+    key = F.xxhash64(F.col("doc_id").cast("long"), or_empty("text"))
+    return F.struct(F.col("source").cast("string").alias("source"), key.alias("key")).alias("unit")
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -130,23 +131,23 @@ def _rounded_up(units: DataFrame, node_count: int, fan_in: int, seed: int) -> Da
     undecided = units.where("rate > floor(rate)").select(
         "unit.source",
         F.pmod(F.xxhash64("unit", F.lit(seed)), "leaves").alias("node"),
-        F.expr("named_struct('doc_id', unit.doc_id, 'words', words, 'mass', words * (rate - floor(rate))) AS open"),
+        F.expr("named_struct('key', unit.key, 'words', words, 'mass', words * (rate - floor(rate))) AS open"),
     )
     winners = []
     while True:
-        drawn = (F.lit(seed), F.lit(len(winners)), "source", "open.doc_id")
+        drawn = (F.lit(seed), F.lit(len(winners)), "source", "open.key")
         entrant = F.struct(draw(*drawn).alias("turn"), "open", draw(*drawn, F.lit("duel")).alias("draw"))
         nodes = undecided.groupBy("source", "node").agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
         first = F.expr("named_struct('open', entrants[0].open, 'winners', cast(array() AS array<bigint>))")
         outcome = F.aggregate(F.expr("slice(entrants, 2, size(entrants))"), first, _duel)
         level = materialize(nodes.select("source", "node", outcome.alias("outcome")))
-        winners.append(level.select("source", F.explode("outcome.winners").alias("doc_id")))
+        winners.append(level.select("source", F.explode("outcome.winners").alias("key")))
         undecided = level.selectExpr("source", f"node DIV {fan_in} AS node", "outcome.open")
         if node_count == 1:
             break
         node_count = ceil(node_count / fan_in)
-    winners.append(undecided.where("2 * open.mass >= open.words").select("source", "open.doc_id"))
-    return reduce(DataFrame.union, winners).select(_unit())
+    winners.append(undecided.where("2 * open.mass >= open.words").select("source", "open.key"))
+    return reduce(DataFrame.union, winners).select(F.struct("source", "key").alias("unit"))
 
 
 def _duel(state: Column, entrant: Column) -> Column:
@@ -160,7 +161,7 @@ def _duel(state: Column, entrant: Column) -> Column:
     def transfer(taker: Column, giver: Column) -> Column:
         taker_is_in = F.struct(
             giver.withField("mass", mass - taker["words"]).alias("open"),
-            F.array_append(state["winners"], taker["doc_id"]).alias("winners"),
+            F.array_append(state["winners"], taker["key"]).alias("winners"),
         )
         giver_is_out = F.struct(taker.withField("mass", mass).alias("open"), state["winners"].alias("winners"))
         return F.when(mass >= taker["words"], taker_is_in).otherwise(giver_is_out)

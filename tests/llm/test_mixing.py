@@ -44,6 +44,14 @@ def test_short_and_long_documents_keep_the_same_probability(spark):
     assert [share for _, share in tuples(plan.groupBy("size").avg("copies"))] == pytest.approx([0.3, 0.3], abs=0.02)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_the_target_is_met_when_a_third_of_the_rows_share_an_id(spark, shared_id):
+    rows = [(no if no % 3 else shared_id, f"text {no}", "web") for no in range(600)]
+    plan = tuples(Mix(corpus(spark, rows, COLUMNS), weights_in_turn(1), share=0.5).plan(), "doc_id", "taken")
+    assert sum(taken for _, taken in plan) == 600
+    assert sum(taken for doc_id, taken in plan if doc_id == shared_id) == pytest.approx(200, abs=50)
+
+
 def test_odd_rows_are_repeated_as_planned(spark):
     rows = [(doc_id, text, None if no % 2 else "web") for no, (doc_id, text) in enumerate(odd_rows())]
     docs = corpus(spark, rows, COLUMNS)

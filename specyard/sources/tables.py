@@ -1,7 +1,5 @@
 """The landed tables: ``<data_dir>/<name>.parquet``, each a file or a folder, read with a declared schema."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from specyard.schemas import NARROW_OPTIONAL_COLUMNS, SPEC_COLUMNS
@@ -60,8 +58,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
 def _leaves_cores_idle(table: DataFrame) -> bool:
     spark = table.sparkSession
     enough, pieces = task_slots(spark) // 2, 0
-    for path in table.inputFiles():
-        pieces += files.count_row_groups(spark, unquote(path))
+    for path in files.paths_of(table):
+        pieces += files.count_row_groups(spark, path)
         if pieces >= enough:
             return False
     return True

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,11 @@ def listed_by(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
 
 
+def paths_of(scan: DataFrame) -> Iterator[str]:
+    """The files of a scan. Each name leaves the JVM only when it is asked for, so stopping early saves the rest."""
+    return map(unquote, scan._jdf.inputFiles())
+
+
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
     """How many row groups, and so how many independently readable pieces, a Parquet file has."""
     _, hadoop_path = _resolve(spark, parquet_file)

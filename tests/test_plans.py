@@ -69,7 +69,8 @@ def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in physical_plan(query(spark, sample_dir))
 
 
-def test_a_table_with_enough_pieces_is_not_spread(spark, sample_dir, tmp_path):
+def test_a_table_with_enough_pieces_is_neither_spread_nor_listed_whole(spark, sample_dir, tmp_path, monkeypatch):
     records = spark.read.parquet(f"{sample_dir}/spec_records.parquet")
+    monkeypatch.setattr(type(records), "inputFiles", lambda _: pytest.fail("every file name was fetched"))
     records.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "spec_records.parquet"))
     assert "Exchange" not in physical_plan(cleaning.unit_mismatches(spark, str(tmp_path)))

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from specyard.functions.text import ColumnOrName, quoted
 from specyard.session import fits_broadcast, shuffle_partitions
-from specyard.storage.scratch import materialize
+from specyard.storage.scratch import materialize, materialize_counted
 
 # An aggregate function, such as F.min or F.sum, and the value that it aggregates.
 GroupFigure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
+# A Bloom filter has one 64-bit word for every few keys. At its largest size, more keys only let more other rows pass.
+MAX_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+
 
 def salt(rows: DataFrame, *columns: ColumnOrName) -> Column:
     """A number that deals the rows of a group out over the shuffle partitions, the same way in every attempt."""
@@ -88,10 +92,28 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], row_id: ColumnOrNam
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def _probably_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of repeated groups and a few lone ones, picked by a broadcast Bloom filter of the keys' hashes."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated, key_count = materialize_counted(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    # The low 30 bits of a hash choose five bits of a word, and the others choose the word.
+    word = f"pmod(shiftright(_hash, 30), {min(key_count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in range(0, 30, 6))
+    words = materialize(repeated.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passing = hashed.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits"))
+    return passing.drop("_hash", "_word", "_bits")
+
+
 def in_repeated_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows that are not alone in their group. If such groups are few, only the keys are ever shuffled."""
-    salted, totals = _salted_totals(rows, keys, row_id, {"size": (F.sum, F.lit(1))})
-    return salted.join(materialize(totals.where("size > 1")), [*keys, "_salt"], "left_semi").drop("_salt")
+    """The rows that are not alone in their group. A row with a null key is in no group.
+
+    Nearly all lone rows are dropped where they are read, so only their keys' hashes are shuffled. Those that pass the
+    filter are found by their exact keys.
+    """
+    candidates = _probably_repeated(rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)), keys)
+    lone = materialize(candidates.groupBy(*keys).agg(F.expr("count(1) AS _size")).where("_size = 1"))
+    # Spark would move an anti join ahead of the filter, where it might shuffle every row.
+    return join_per_key(candidates, lone, keys, row_id, "left").where("_size IS NULL").drop("_size")
 
 
 def varying_columns(columns: Iterable[str]) -> Column:

@@ -120,6 +120,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle_bytes(collected: DataFrame) -> int:
+    """The uncompressed size of the largest shuffle that it took to collect some rows."""
+    sizes, nodes = [0], [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return max(sizes)
+
+
 def connected_sets(members: Iterable[tuple]) -> set[frozenset]:
     """The sets of things that are connected by sharing keys, from pairs (thing, key), by brute force."""
     by_key, set_of = {}, {}

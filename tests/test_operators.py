@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from specyard.errors import DataQualityError, LoadError
 from specyard.operators import conform, graph, groups, json_records, neighbours, ordered, outliers, profile, quantiles
 from specyard.session import small_table
-from tests.support import assert_same, at, connected_sets, physical_plan, records, spec, tuples, values
+from tests.support import (
+    assert_same,
+    at,
+    connected_sets,
+    largest_shuffle_bytes,
+    physical_plan,
+    records,
+    spec,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -96,6 +106,29 @@ def test_group_figures_equal_a_window(skewed):
     assert_same(actual, rows.withColumns({"least": F.min("id").over(group), "size": F.count("id").over(group)}))
 
 
+@pytest.mark.parametrize(("filter_words", "threshold"), [(2**20, "10m"), (1, "10m"), (1, "-1")])
+def test_repeated_groups_are_exact_even_with_an_overfull_filter(spark, monkeypatch, filter_words, threshold):
+    monkeypatch.setattr(groups, "MAX_FILTER_WORDS", filter_words)
+    key = "CASE WHEN id < 300 THEN 0 WHEN id < 900 THEN id DIV 2 WHEN id < 2990 THEN id END AS key"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        repeated = groups.in_repeated_groups(spark.range(3000).selectExpr(key, "id"), ["key"], "id")
+        assert_same(repeated, spark.range(900).selectExpr(key, "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lone_rows_are_not_shuffled_when_the_repeated_keys_are_too_many_to_broadcast(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 1000, id DIV 2, id) AS key", "id", "lpad(id, 1000, 'x') AS text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = groups.in_repeated_groups(rows, ["key"], "id")
+        assert sorted(row.id for row in repeated.collect()) == list(range(1000))
+        assert largest_shuffle_bytes(repeated) < 2 * 1000 * 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("limit", [3, 1001])
 def test_first_rows(spark, limit):
     rows = spark.range(4000).selectExpr("id % 2 AS key", "id")

@@ -22,6 +22,7 @@ from specyard.schemas import (
     TableDefinition,
 )
 from specyard.session import task_slots
+from specyard.sinks.layout import files_needed
 from specyard.sources.tables import read_table
 from specyard.stages import TypedStage
 
@@ -132,10 +133,13 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def even_sorted_layout(spark: SparkSession, data_dir: str, file_count: int | None = None) -> DataFrame:
-    """Store the landed records evenly over files, each in year order, and return where each record stands."""
+    """Store the landed records evenly over files, each in year order, and return where each record stands.
+
+    Without a ``file_count``, the files grow in number with the records, and are at least four and one for each core.
+    """
     work = Workspace(spark, data_dir)
     records = with_integer_year(work.read("spec_records"))
-    table = work.catalog_table("laid_out", file_count or max(4, task_slots(spark)))
+    table = work.catalog_table("laid_out", file_count or max(4, task_slots(spark), files_needed(records)))
     table.create_if_absent(TableDefinition(records.schema, sort_by=("year",)))
     table.replace(records)
     place = ("_metadata.file_name", "_metadata.row_index AS row_in_file")

@@ -1,9 +1,18 @@
 """The physical layout of a table: rows spread evenly over files, each file sorted."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# One task sorts and writes a whole file. This keeps that task small however large the table is.
+ROWS_PER_FILE = 200_000
+
+
+def files_needed(rows: DataFrame) -> int:
+    """How many files a stored table needs for each to hold about ``ROWS_PER_FILE`` rows at most."""
+    return math.ceil(rows.count() / ROWS_PER_FILE)
+
 
 def even_sorted(rows: DataFrame, sort_by: Sequence[str], file_count: int | None = None) -> DataFrame:
     """``rows`` dealt out in turn, whatever their values, and sorted within each partition only.

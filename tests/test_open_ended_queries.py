@@ -15,9 +15,11 @@ from specyard.plans.maintain import update_run_summaries
 from specyard.queries import catalog, deliveries, loads, parts_sql, profiles
 from specyard.reports import estimates, names
 from specyard.schemas import MODEL_YEAR, SPEC_COLUMNS, WEIGHT_COLUMNS
+from specyard.session import task_slots
+from specyard.sinks import layout
 from specyard.sources.tables import read_table
 from specyard.storage.versions import VersionedFolder
-from tests.support import assert_same, connected_sets, records, run_sql, spec, tuples
+from tests.support import assert_same, connected_sets, records, run_sql, spec, tuples, write_tables
 
 
 def frame(data_dir: str, statement: str = "SELECT * FROM spec_records") -> pd.DataFrame:
@@ -56,6 +58,17 @@ def test_layout_is_even_and_sorted(spark, data_dir):
         assert rows.year.fillna(-np.inf).is_monotonic_increasing
 
 
+def test_more_records_make_more_files_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 20)
+    file_count = task_slots(spark) + 5
+    landed = [spec(record_id=no, year=str(2022 - no % 7)) for no in range(20 * file_count - 3)]
+    result = loads.even_sorted_layout(spark, write_tables(tmp_path, spec_records=landed)).toPandas()
+    assert sorted(result.record_id) == list(range(len(landed)))
+    files = result.sort_values("row_in_file").groupby("file_name")
+    assert len(files) == file_count and set(files.size()) == {19, 20}
+    assert files.year.is_monotonic_increasing.all()
+
+
 def test_samples_cover_every_type_evenly(spark, data_dir):
     sample, everything = profiles.review_sample(spark, data_dir).toPandas(), frame(data_dir)
     by_type = everything.groupby("type", dropna=False).record_id

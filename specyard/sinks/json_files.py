@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 RECORDS_PER_FILE = 20_000
 BYTES_PER_FILE = 32 * 2**20
 
+_RECORDS_PER_COPY = 500
+
 
 def write_one_file_each(rows: DataFrame, folder: str) -> None:
     """Write the ``content`` of each row as a file of its own, below a new folder."""
@@ -35,20 +37,31 @@ def write_array_files(records: DataFrame, folder: str, records_per_file: int = R
 
 
 def _pack(max_records: int, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_array(records: pa.Array) -> pa.RecordBatch:
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), b",")
-        content = pc.binary_join_element_wise(b"[", joined, b"]", b"").view(pa.string())
-        return pa.record_batch({"content": content, "records": [len(records)]})
-
-    held = pa.array([], pa.binary())
+    """One row per file. Beside the batch that is being read, only one copy of one file is ever held."""
+    content, count = bytearray(), 0
     for batch in batches:
-        held = pa.concat_arrays([held, batch["record"].cast(pa.binary())])
-        while True:
-            file_sizes = np.cumsum(pc.binary_length(held[:max_records]).to_numpy() + 1)
-            fitting = max(1, np.searchsorted(file_sizes, max_bytes))
-            if fitting >= len(held):
-                break
-            yield as_array(held[:fitting])
-            held = held[fitting:]
-    if len(held):
-        yield as_array(held)
+        records = batch["record"].cast(pa.binary())
+        while len(records):
+            offered = records[: min(max_records - count, _RECORDS_PER_COPY)]
+            file_sizes = len(content) + np.cumsum(pc.binary_length(offered).to_numpy() + 1)
+            fitting = max(0 if count else 1, int(np.searchsorted(file_sizes, max_bytes)))
+            if fitting:
+                content += b"," if count else b"["
+                content += pc.binary_join(pa.ListArray.from_arrays([0, fitting], offered), b",")[0].as_buffer()
+                records, count = records[fitting:], count + fitting
+            else:
+                yield from _close_file(content, count)
+                content, count = bytearray(), 0
+    if count:
+        yield from _close_file(content, count)
+
+
+def _close_file(content: bytearray, count: int) -> Iterator[pa.RecordBatch]:
+    """End the array in ``content``, and hand it over without copying it."""
+    content += b"]"
+    offsets = pa.py_buffer(np.array([0, len(content)], np.int32))
+    text = pa.StringArray.from_buffers(1, offsets, pa.py_buffer(content))
+    batch = pa.record_batch({"content": text, "records": [count]})
+    yield batch
+    # Spark holds a batch until it gets the next, so an empty one frees this file before another is filled.
+    yield pa.RecordBatch.from_pylist([], batch.schema)
